@@ -1,0 +1,88 @@
+"""Streams that judge predictions as their outcomes arrive, and that retrain as days complete."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from quotemill.learning.model import score
+from quotemill.learning.tracking import latest_run, load_model
+from quotemill.learning.trees import TreeSettings
+from quotemill.marts.features import LAGS, price_features
+from quotemill.marts.staging import PANEL_KEY, price_panel
+from quotemill.monitoring.predictions import daily_accuracy, is_call
+from quotemill.operators.history import history_from
+from quotemill.plans.building import absorb_arrivals
+from quotemill.plans.training import FORECAST_RUN, train_on_all_history
+from quotemill.sources.schemas import PRICE, RAW_KEY
+from quotemill.sources.scratch import materialize
+from quotemill.sources.warehouse import Warehouse
+from quotemill.streaming.prices import merge_prices
+from quotemill.streaming.runner import start
+
+
+def track_outcomes(warehouse: Warehouse, predictions: DataFrame, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the daily accuracy of the logged predictions current as predictions and prices arrive.
+
+    An outcome lies in the coin's next row, however distant, and a revision can overturn it at any time,
+    so no time-bounded stream join can find it. Both streams are stored instead, and a batch has the days
+    judged again from the earliest one that it can affect.
+    """
+    prices, calls = (warehouse.working_table("outcomes", name) for name in ("prices", "calls"))
+    call_columns = ["prediction_id", *PANEL_KEY, "predicted"]
+    dated = F.col("report_date")
+
+    def judge(batch: DataFrame) -> None:
+        new_calls = materialize(batch.where(is_call() & dated.isNotNull()).select(call_columns).distinct())
+        calls.upsert(new_calls, ["prediction_id", "report_date"], partitions=calls.partitions_of(new_calls))
+        new_prices, days = merge_prices(prices, batch.select("row_id", *RAW_KEY, PRICE))
+        panel = prices.read()
+        affected = new_calls.select(dated).union(new_prices.select(dated))
+        if days:
+            earlier = history_from(panel, new_prices.select("coin_id").distinct(), "coin_id", min(days), 1)
+            waiting = earlier.where(dated < min(days)).groupBy("coin_id").agg(F.max(dated))
+            affected = affected.union(waiting.drop("coin_id"))
+        since = dated >= affected.agg(F.min(dated)).first()[0]
+        judged = daily_accuracy(calls.read().where(since), panel.where(since))
+        warehouse.daily_accuracy.upsert(judged.withColumn("month", F.trunc(dated, "month")), ["month", "report_date"])
+
+    both = predictions.select(call_columns).unionByName(raw.select("row_id", *RAW_KEY, PRICE), allowMissingColumns=True)
+    return start(both, warehouse, "outcomes", judge, every)
+
+
+def retrain_and_score(
+    warehouse: Warehouse, raw: DataFrame, every: str | None = None, settings: TreeSettings = TreeSettings()
+) -> StreamingQuery:
+    """Refit whenever a later day has arrived, and score each batch's coin-days with the newest model.
+
+    A day's examples are complete once the next day's prices are in. A score is a true forecast
+    (`is_forecast`) unless its row arrived so late that the model had already been trained past its day.
+    """
+    facts = warehouse.working_table("retraining", "facts")
+    dated = F.col("report_date")
+
+    def learn(batch: DataFrame) -> None:
+        arrived = materialize(price_panel(batch).select(*PANEL_KEY))
+        first_day, last_day = arrived.agg(F.min(dated), F.max(dated)).first()
+        if first_day is None:
+            return
+        absorb_arrivals(facts, batch)
+        stored = facts.read()
+        run_id, trained_on = latest_run(warehouse, FORECAST_RUN)
+        if trained_on is None or trained_on < last_day:
+            run_id, trained_on = train_on_all_history(warehouse, price_features(stored), settings, last_day), last_day
+        coins = arrived.select(F.col("coin_id").alias("id")).distinct()
+        rows = price_features(history_from(stored, coins, "id", first_day, max(LAGS))).join(arrived, list(PANEL_KEY))
+        scores = score(rows, load_model(warehouse, run_id)).select(
+            *PANEL_KEY,
+            "price",
+            "prob_up",
+            "predicted",
+            F.lit(trained_on).alias("model_date"),
+            (dated >= trained_on).alias("is_forecast"),
+            F.lit(run_id).alias("run_id"),
+        )
+        warehouse.live_scores.upsert(scores, PANEL_KEY)
+
+    return start(raw, warehouse, "retraining", learn, every)
