@@ -1,38 +1,39 @@
 """Paths on whatever file system the session reads: local, HDFS or an object store."""
 
 import uuid
-from dataclasses import dataclass
+from copy import copy
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
 class SharedPath:
     """The few `pathlib` operations that markers and schema files need, through Hadoop's file system."""
 
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str):
+        self._location = location.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here = False
 
     def __str__(self) -> str:
-        return self.location
+        return self._location
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self.spark, f"{self.location.rstrip('/')}/{name}")
+        child = copy(self)
+        child._location, child._made_here = f"{self._location}/{name}", False
+        return child
 
     def exists(self) -> bool:
-        system, path = self._resolve()
-        return system.exists(path)
+        return self._system.exists(self._path())
 
     def names(self) -> list[str]:
         """The sorted names of the entries in this folder; none if the folder is missing."""
-        system, path = self._resolve()
-        if not system.exists(path):
+        if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path()))
 
     def read_text(self) -> str:
-        system, path = self._resolve()
-        stream = system.open(path)
+        stream = self._system.open(self._path())
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -40,33 +41,28 @@ class SharedPath:
 
     def create(self, text: str = "") -> None:
         """Write a new file that appears whole or not at all. An existing file is left as it is."""
-        system, path = self._resolve()
-        if system.exists(path):
+        if self.exists():
             return
-        _, draft = SharedPath(self.spark, f"{path.getParent()}/_draft-{uuid.uuid4().hex}")._resolve()
-        stream = system.create(draft, False)
+        draft = self._hadoop_path(self._path().getParent(), f"_draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not system.rename(draft, path):
+        if not self._system.rename(draft, self._path()):
             raise OSError(f"could not create {self}")
 
-    def new_folder(self, prefix: str) -> "OwnFolder":
+    def new_folder(self, prefix: str) -> "SharedPath":
         """Make a uniquely named folder below this one."""
-        folder = OwnFolder(self.spark, str(self / f"{prefix}-{uuid.uuid4().hex}"))
-        system, path = folder._resolve()
-        system.mkdirs(path)
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder._made_here = self._system.mkdirs(folder._path())
         return folder
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-
-class OwnFolder(SharedPath):
-    """A folder that this run made with `new_folder`: the only kind of path that can be removed."""
-
     def remove(self) -> None:
-        system, path = self._resolve()
-        system.delete(path, True)
+        """Delete a folder that `new_folder` returned in this run. No other path can be removed."""
+        if not self._made_here:
+            raise PermissionError(f"{self} was not made by this run")
+        self._system.delete(self._path(), True)
+
+    def _path(self):
+        return self._hadoop_path(self._location)
