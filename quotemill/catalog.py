@@ -1,0 +1,29 @@
+"""The named queries: the public functions of each package's `queries` module.
+
+Every one takes a session and a folder of input tables, and returns a DataFrame.
+"""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+PACKAGES = ("ingest", "marts", "quality", "plans", "learning", "monitoring", "market", "streaming")
+
+type Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    modules = [import_module(f"quotemill.{package}.queries") for package in PACKAGES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def summary(function: Callable) -> str:
+    """The first line of a function's docstring."""
+    return inspect.getdoc(function).splitlines()[0]

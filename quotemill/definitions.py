@@ -1,20 +1,30 @@
 """What each exact query returns, stated a second time as plain SQL for DuckDB.
 
-The statements lie in the `sql` folder of each package. They are written for clarity instead of scale, and
-the tests hold the Spark jobs to them.
+A query's statement lies beside its code, as `sql/<name>.sql`. The statements are written for clarity instead
+of scale, and the tests hold the Spark jobs to them.
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
+from quotemill.catalog import Query
 
-def sql_definition(package: str, name: str) -> str:
+
+def has_sql_definition(query: Query) -> bool:
+    return _statement_file(query).is_file()
+
+
+def sql_definition(query: Query) -> str:
     """A self-contained statement over the input tables, which it expects as views under their own names."""
-    shared = (files("quotemill.marts") / "sql" / "shared_relations.sql").read_text()
-    own = (files(f"quotemill.{package}") / "sql" / f"{name}.sql").read_text()
-    return f"{shared}\nSELECT * FROM (\n{own})"
+    return with_shared_relations(_statement_file(query).read_text())
+
+
+def with_shared_relations(statement: str) -> str:
+    """Put the relations that all definitions build on, such as `panel` and `examples`, before a statement."""
+    shared = (files("quotemill") / "sql" / "shared_relations.sql").read_text()
+    return f"{shared}\nSELECT * FROM (\n{statement})"
 
 
-def defined_queries(package: str) -> list[str]:
-    """The names of the package's queries that have an SQL definition."""
-    names = (entry.name.removesuffix(".sql") for entry in (files(f"quotemill.{package}") / "sql").iterdir())
-    return sorted(name for name in names if name != "shared_relations")
+def _statement_file(query: Query) -> Traversable:
+    package = query.__module__.rpartition(".")[0]
+    return files(package) / "sql" / f"{query.__name__}.sql"

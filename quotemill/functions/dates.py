@@ -1,4 +1,4 @@
-"""Calendar expressions. None of them depends on the session's time zone or on the clock."""
+"""Calendar arithmetic, in Python and on columns. None of it depends on the session's time zone."""
 
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -13,6 +13,10 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 _REQUEST_DATE = r"\A([0-9]{2})-([0-9]{2})-((?!0000)[0-9]{4})\z"
 
 
+def utc_today() -> date:
+    return datetime.now(UTC).date()
+
+
 def report_day(logical_date: date) -> date:
     """The day that the run of `logical_date` loads: the one before, which is complete by then."""
     return logical_date - timedelta(days=1)
@@ -29,6 +33,11 @@ def shifted_days(days: Iterable[date], offsets: Sequence[int]) -> list[date]:
     return [date.fromordinal(ordinal) for ordinal in sorted(ordinals) if 1 <= ordinal <= date.max.toordinal()]
 
 
+def date_literal(day: date) -> Column:
+    """`day` as a column. A plain literal passes through Java's old calendar, which lacks ten days of 1582."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def each_day(first: Column | date, last: Column | date) -> Column:
     """Generate one row per day from `first` to `last`, both included; none if `last` is earlier."""
     first, last = F.lit(first), F.lit(last)
@@ -36,11 +45,17 @@ def each_day(first: Column | date, last: Column | date) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The day on which `instant` falls in UTC."""
     micros = F.unix_micros(instant)
     whole_days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY
     return F.date_from_unix_date(whole_days.cast("int"))
 
 
+def utc_midnight(day: Column) -> Column:
+    """The instant at which `day` begins in UTC."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * MICROS_PER_DAY)
+
+
 def hours_since(day: Column | str, moment: datetime) -> Column:
     """Hours from 00:00 UTC on `day` to `moment`, which is read as UTC if it names no zone."""
     moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -49,6 +64,7 @@ def hours_since(day: Column | str, moment: datetime) -> Column:
 
 
 def format_request_date(day: Column | str) -> Column:
+    """`day` written DD-MM-YYYY, as a request to the provider names it."""
     parts = (F.dayofmonth(day), F.month(day), F.year(day))
     return F.when(F.isnotnull(day), F.format_string("%02d-%02d-%04d", *parts))
 

@@ -10,10 +10,12 @@ def relative_change(value: Column, base: Column) -> Column:
 
 
 def ratio_or_zero(part: Column, whole: Column) -> Column:
+    """`part` divided by `whole`; 0 where that is undefined."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
 def if_positive(name: str) -> Column:
+    """The column where it is above zero and null elsewhere, so that aggregates skip the other rows."""
     return F.when(F.col(name) > 0, F.col(name))
 
 
@@ -42,6 +44,11 @@ def direction_label(price: Column, next_price: Column) -> Column:
     return F.when(next_price.isNotNull(), F.coalesce(move(price, next_price), F.lit(-1)))
 
 
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array of non-null doubles; 0 for an empty one."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def varies(name: str) -> Column:
     """Aggregate: whether the values differ at all, which a computed variance cannot tell exactly."""
     return F.min(name) < F.max(name)

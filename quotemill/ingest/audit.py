@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import each_day, format_request_date
-from quotemill.ingest.answers import LIST_ENTRY, list_entries
-from quotemill.operators.keyed import lookup
-from quotemill.sources.schemas import PRICE
+from quotemill.ingest.lists import LIST_ENTRY, list_entries
+from quotemill.marts.staging import days_late, has_key
+from quotemill.operators.joins import lookup
+from quotemill.sources.schemas import PRICE, RAW_KEY
 
 
 def missing_requests(raw: DataFrame, coin_lists: DataFrame, first: date, last: date) -> DataFrame:
@@ -96,3 +97,26 @@ def reconcile_loads(raw: DataFrame, load_runs: DataFrame, coin_lists: DataFrame)
             (F.col("n_rows") - F.col("n_expected")).alias("n_unexpected"),
         )
     )
+
+
+def arrival_delays(raw: DataFrame) -> DataFrame:
+    """Per number of days late: the coin-days whose first and whose final row came that late, and their shares so far.
+
+    `known_share` tells how complete a day is at that age, and `settled_share` how much of it is not loaded
+    again afterwards.
+    """
+    coin_days = (
+        raw.where(has_key())
+        .groupBy(*RAW_KEY)
+        .agg(F.min_by(days_late(), "row_id").alias("first"), F.max_by(days_late(), "row_id").alias("final"))
+    )
+    delays = (
+        coin_days.unpivot([], ["first", "final"], "row", "days_late")
+        .groupBy("days_late")
+        .agg(*(F.count_if(F.col("row") == row).alias(f"n_{row}") for row in ("first", "final")))
+    )
+    # One row per number of days is left here, so a window over all of them is small.
+    so_far = Window.orderBy("days_late")
+    every = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shares = {"known_share": "n_first", "settled_share": "n_final"}
+    return delays.withColumns({name: F.sum(n).over(so_far) / F.sum(n).over(every) for name, n in shares.items()})

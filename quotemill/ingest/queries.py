@@ -1,10 +1,12 @@
-"""Reports on the landed answers and the load history, run on a folder of input tables."""
+"""Reports on the landed answers, the coin lists and the load history, run on a folder of input tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.ingest import audit, profile
+from quotemill import snapshot
+from quotemill.ingest import audit, lists, profile
+from quotemill.marts.reading import read_raw
 from quotemill.sources.inputs import read_input
 
 
@@ -14,22 +16,31 @@ def response_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_request_plan(
-    spark: SparkSession, data_dir: str, first: date = date(2025, 1, 30), last: date = date(2025, 5, 31)
+    spark: SparkSession, data_dir: str, first: date = snapshot.FIRST_LOADED_DAY, last: date = snapshot.LAST_LOADED_DAY
 ) -> DataFrame:
     """The provider requests that would complete the history of report days `first` to `last`."""
-    raw, coin_lists = (read_input(spark, data_dir, name) for name in ("raw_prices", "coin_lists"))
-    return audit.missing_requests(raw, coin_lists, first, last)
+    return audit.missing_requests(read_raw(spark, data_dir), read_input(spark, data_dir, "coin_lists"), first, last)
 
 
 def pending_runs(
-    spark: SparkSession, data_dir: str, first: date = date(2025, 1, 31), last: date = date(2025, 6, 11)
+    spark: SparkSession, data_dir: str, first: date = snapshot.FIRST_RUN, last: date = snapshot.LAST_DUE_RUN
 ) -> DataFrame:
     """The logical dates from `first` to `last` that each list still has to run, in order."""
-    coin_lists, load_runs = (read_input(spark, data_dir, name) for name in ("coin_lists", "load_runs"))
+    coin_lists, load_runs = read_input(spark, data_dir, "coin_lists"), read_input(spark, data_dir, "load_runs")
     return audit.pending_runs(coin_lists, load_runs, first, last)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load attempt against its list and its rows, to find silent losses and writes by failed attempts."""
-    tables = (read_input(spark, data_dir, name) for name in ("raw_prices", "load_runs", "coin_lists"))
-    return audit.reconcile_loads(*tables)
+    coin_lists, load_runs = read_input(spark, data_dir, "coin_lists"), read_input(spark, data_dir, "load_runs")
+    return audit.reconcile_loads(read_raw(spark, data_dir), load_runs, coin_lists)
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late coin-days first arrive and how late they settle, to choose how far back to rebuild."""
+    return audit.arrival_delays(read_raw(spark, data_dir))
+
+
+def coin_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blank, repeated, misspelt and unknown entries of the coin lists, with the id probably meant."""
+    return lists.faulty_entries(read_input(spark, data_dir, "coin_lists"), read_raw(spark, data_dir))

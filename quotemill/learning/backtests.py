@@ -1,5 +1,6 @@
 """Training many models at once: one per coin list, or one per month of a walk forward in time."""
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
 
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from quotemill.ingest.answers import list_entries
 from quotemill.learning.boosting import MAX_TRAINING_SETS, fit_each, fit_in_task
 from quotemill.learning.examples import CHRONOLOGICAL, TRAIN_PERCENT, train_size
-from quotemill.learning.model import score_by
-from quotemill.learning.trees import TreeSettings
-from quotemill.operators.keyed import lookup, salted_join
+from quotemill.learning.scoring import score_by
+from quotemill.learning.trees import DEFAULT_SETTINGS, TreeSettings
+from quotemill.operators.joins import lookup, salted_join
 from quotemill.operators.ordered import running_totals
 from quotemill.session import shuffle_width
 from quotemill.sources.inputs import from_records
@@ -27,51 +28,59 @@ RESULT_COLUMNS = ("n_train", "n_test", "baseline_accuracy", "accuracy")
 _RESULT_SCHEMA = "n_train bigint, n_test bigint, baseline_accuracy double, accuracy double, model string"
 
 
-def per_list_models(examples: DataFrame, coin_lists: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def per_list_models(examples: DataFrame, coin_lists: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Split each list's examples in time, fit a model to it alone, and give its scores and `model` as JSON."""
-    members = list_entries(coin_lists)
-    sizes = lookup(members, examples.groupBy("coin_id").count(), ["coin_id"]).groupBy("list_id")
-    eligible = sizes.agg(F.sum("count").alias("size")).where(F.col("size") >= MIN_LIST_EXAMPLES)
-    members = materialize(lookup(members, eligible, ["list_id"]))
+    entries = list_entries(coin_lists)
+    counted = lookup(entries, examples.groupBy("coin_id").count(), ["coin_id"])
+    sizes = counted.groupBy("list_id").agg(F.sum("count").alias("size"))
+    members = materialize(lookup(entries, sizes.where(F.col("size") >= MIN_LIST_EXAMPLES), ["list_id"]))
     is_small = F.col("size") <= MAX_TASK_EXAMPLES
+    small = _fit_small_lists(members.where(is_small), examples, settings)
+    return reduce(DataFrame.unionByName, _fit_large_lists(members.where(~is_small), examples, settings), small)
 
-    def fit_list(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(list(CHRONOLOGICAL))
-        n_train = len(rows) * TRAIN_PERCENT // 100
-        model, test = fit_in_task(rows[:n_train], settings), rows[n_train:]
-        guessed, predicted = model.commoner_label, model.prob_up(test) > 0.5
-        scores = [(test["label"] == call).mean() for call in (guessed, predicted)]
-        return pd.DataFrame([(*key, n_train, len(test), *scores, model.to_json())])
-
-    small_lists = salted_join(members.where(is_small), examples.drop("label_date"), "coin_id")
-    # Fitting takes far longer than its few bytes suggest, so the partitions must not be merged by size.
-    spread = small_lists.repartition(shuffle_width(examples.sparkSession), "list_id")
-    results = [spread.groupBy("list_id").applyInPandas(fit_list, f"list_id bigint, {_RESULT_SCHEMA}")]
-    large_ids = (row.list_id for row in members.where(~is_small).select("list_id").distinct().toLocalIterator())
-    for list_ids in batched(large_ids, MAX_TRAINING_SETS):
-        rows = materialize(salted_join(members.where(F.col("list_id").isin(*list_ids)), examples, "coin_id"))
-        numbered = materialize(running_totals(rows, ["list_id"], CHRONOLOGICAL, {"n": F.lit(1)}))
-        in_train = F.col("n_so_far") <= train_size(F.col("n_total"))
-        results.append(_fit_and_test(numbered.where(in_train), numbered.where(~in_train), "list_id", settings))
-    return reduce(DataFrame.unionByName, results)
 
-
-def walk_forward(examples: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def walk_forward(examples: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """For each month, fit to the examples whose label was known before it, and test on those dated in it."""
-    month_number = F.unix_date(F.trunc("report_date", "month"))
+    # Training sets go by whole numbers, so here a month is the number of its first day.
+    dated_in = F.unix_date(F.trunc("report_date", "month"))
     known_in = F.unix_date(F.trunc("label_date", "month"))
-    counts = examples.groupBy(month_number, known_in).count().collect()
+    counts = examples.groupBy(dated_in, known_in).count().collect()
     months = [
         month
         for month in sorted({dated for dated, _, _ in counts})
         if sum(n for _, known, n in counts if known < month) >= MIN_MONTH_TRAIN_EXAMPLES
     ]
-    results = [from_records(examples.sparkSession, [], f"month bigint, {_RESULT_SCHEMA}")]
+    results = from_records(examples.sparkSession, [], f"month int, {_RESULT_SCHEMA}")
     for batch in batched(months, MAX_TRAINING_SETS):
         train = examples.withColumn("month", F.explode(F.lit(list(batch)))).where(known_in < F.col("month"))
-        test = examples.withColumn("month", month_number).where(F.col("month").isin(*batch))
-        results.append(_fit_and_test(train, test, "month", settings))
-    return reduce(DataFrame.unionByName, results).withColumn("month", F.date_from_unix_date(F.col("month").cast("int")))
+        test = examples.withColumn("month", dated_in).where(F.col("month").isin(*batch))
+        results = results.unionByName(_fit_and_test(train, test, "month", settings))
+    return results.withColumn("month", F.date_from_unix_date("month"))
+
+
+def _fit_small_lists(members: DataFrame, examples: DataFrame, settings: TreeSettings) -> DataFrame:
+    def fit_list(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(list(CHRONOLOGICAL))
+        n_train = len(rows) * TRAIN_PERCENT // 100
+        model, test = fit_in_task(rows[:n_train], settings), rows[n_train:]
+        baseline_accuracy = (test["label"] == model.commoner_label).mean()
+        accuracy = (test["label"] == (model.prob_up(test) > 0.5)).mean()
+        return pd.DataFrame([(*key, n_train, len(test), baseline_accuracy, accuracy, model.to_json())])
+
+    # The leading coin is on every list, so its examples are the larger part of the join's output.
+    rows = salted_join(members, examples.drop("label_date"), "coin_id")
+    # Fitting takes far longer than its few bytes suggest, so the partitions must not be merged by size.
+    spread = rows.repartition(shuffle_width(examples.sparkSession), "list_id")
+    return spread.groupBy("list_id").applyInPandas(fit_list, f"list_id bigint, {_RESULT_SCHEMA}")
+
+
+def _fit_large_lists(members: DataFrame, examples: DataFrame, settings: TreeSettings) -> Iterator[DataFrame]:
+    all_ids = (list_id for (list_id,) in members.select("list_id").distinct().toLocalIterator())
+    for list_ids in batched(all_ids, MAX_TRAINING_SETS):
+        rows = materialize(salted_join(members.where(F.col("list_id").isin(*list_ids)), examples, "coin_id"))
+        numbered = materialize(running_totals(rows, ["list_id"], CHRONOLOGICAL, {"n": F.lit(1)}))
+        in_train = F.col("n_so_far") <= train_size(F.col("n_total"))
+        yield _fit_and_test(numbered.where(in_train), numbered.where(~in_train), "list_id", settings)
 
 
 def _fit_and_test(train: DataFrame, test: DataFrame, key: str, settings: TreeSettings) -> DataFrame:

@@ -7,11 +7,13 @@ The functions that order examples read them several times, so they should be sto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.dates import date_literal
 from quotemill.marts.features import LABEL, NUMERIC_FEATURES, training_rows
 from quotemill.marts.staging import PANEL_KEY, by_coin
 from quotemill.operators.ordered import rows_at_ranks, running_totals
 from quotemill.sources.scratch import materialize
 
+TRAIN, TEST = "train", "test"
 TRAIN_PERCENT = 80
 N_FOLDS = 5
 CHRONOLOGICAL = ("report_date", "coin_id")
@@ -32,7 +34,7 @@ def train_size(n_examples: Column) -> Column:
 
 
 def is_train() -> Column:
-    return F.col("split") == "train"
+    return F.col("split") == TRAIN
 
 
 def numbered_split(examples: DataFrame) -> DataFrame:
@@ -45,12 +47,12 @@ def numbered_split(examples: DataFrame) -> DataFrame:
 
 def with_split(examples: DataFrame) -> DataFrame:
     """Add the same `split` without moving the examples: only the first test example is looked up."""
-    first_test = rows_at_ranks(examples.select(*CHRONOLOGICAL), [], CHRONOLOGICAL, lambda n: [train_size(n) + 1])
-    boundary = first_test.select(*CHRONOLOGICAL).first()
-    if boundary is None:
-        return examples.withColumn("split", F.lit("test"))
-    day = F.col("report_date")
-    is_earlier = (day < boundary.report_date) | ((day == boundary.report_date) & (F.col("coin_id") < boundary.coin_id))
+    keys = examples.select(*CHRONOLOGICAL)
+    first_test = rows_at_ranks(keys, [], CHRONOLOGICAL, lambda n: [train_size(n) + 1]).first()
+    if first_test is None:
+        return examples.withColumn("split", F.lit(TEST))
+    day, cut_day = F.col("report_date"), date_literal(first_test.report_date)
+    is_earlier = (day < cut_day) | ((day == cut_day) & (F.col("coin_id") < first_test.coin_id))
     return examples.withColumn("split", _split_name(is_earlier))
 
 
@@ -66,15 +68,20 @@ def with_folds(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     return numbered.select(*train.columns, fold.cast("int").alias("fold"))
 
 
-def coin_codes(split_examples: DataFrame) -> DataFrame:
-    """Number the coins from 0 in code-point order, with their examples on each side of the split."""
-    coins = split_examples.groupBy("coin_id").agg(
-        F.count_if(is_train()).alias("n_train"), F.count_if(~is_train()).alias("n_test")
+def coin_codes(examples: DataFrame) -> DataFrame:
+    """Number the coins from 0 in code-point order, with their `examples` on each side of the `split`."""
+    coins = examples.groupBy("coin_id").agg(
+        F.count_if(is_train()).alias("n_train"),
+        F.count_if(~is_train()).alias("n_test"),
     )
     return running_totals(materialize(coins), [], ["coin_id"], {"coins": F.lit(1)}).select(
-        "coin_id", (F.col("coins_so_far") - 1).alias("coin_code"), "n_train", "n_test", (F.col("n_train") == 0).alias("unseen")
+        "coin_id",
+        (F.col("coins_so_far") - 1).alias("coin_code"),
+        "n_train",
+        "n_test",
+        (F.col("n_train") == 0).alias("unseen"),
     )
 
 
 def _split_name(is_earlier: Column) -> Column:
-    return F.when(is_earlier, "train").otherwise("test")
+    return F.when(is_earlier, TRAIN).otherwise(TEST)

@@ -1,11 +1,9 @@
 """A small logistic model of the next move, as a readable baseline for the boosted trees."""
 
-from functools import reduce
 from itertools import product
-from operator import add
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.sources.scratch import materialize
@@ -19,21 +17,28 @@ MAX_STEPS = 100
 def fit_logistic(train: DataFrame) -> dict[str, float]:
     """The weight of each term that minimises the summed log loss plus half the sum of squared weights.
 
-    Inputs are clipped to between -1 and 1, and unknown ones count as 0. The penalty covers the intercept,
-    which MLlib cannot do; Newton's method gets there in a few steps, each of them one aggregation.
+    Inputs are clipped to between -1 and 1, and unknown ones count as 0. The penalty covers the intercept
+    too. Newton's method gets there in a few steps, each of them one aggregation over the examples.
     """
-    clipped = [F.greatest(F.lit(-1.0), F.least(F.zeroifnull(name), F.lit(1.0))).alias(name) for name in LOGISTIC_INPUTS]
-    design = materialize(train.select(*clipped, F.lit(1.0).alias("intercept"), "label"))
+    design = materialize(train.select(*map(_clipped, LOGISTIC_INPUTS), F.lit(1.0).alias("intercept"), "label"))
     inputs, prob_up = [F.col(term) for term in TERMS], F.col("prob_up")
-    gradient = F.array(*(F.zeroifnull(F.sum((prob_up - F.col("label")) * x)) for x in inputs))
-    hessian = F.array(*(F.zeroifnull(F.sum(prob_up * (1 - prob_up) * x * y)) for x, y in product(inputs, repeat=2)))
+    gradient = F.array(*(_total((prob_up - F.col("label")) * x) for x in inputs))
+    hessian = F.array(*(_total(prob_up * (1 - prob_up) * x * y) for x, y in product(inputs, repeat=2)))
 
     weights = np.zeros(len(TERMS))
     for _ in range(MAX_STEPS):
-        margin = reduce(add, (x * weight for x, weight in zip(inputs, weights.tolist())))
+        margin = sum(x * weight for x, weight in zip(inputs, weights.tolist(), strict=True))
         slope, curvature = design.withColumn("prob_up", 1 / (1 + F.exp(-margin))).agg(gradient, hessian).first()
         step = np.linalg.solve(np.reshape(curvature, (len(TERMS), -1)) + np.eye(len(TERMS)), slope + weights)
         weights -= step
         if np.abs(step).max() < TOLERANCE:
-            return dict(zip(TERMS, weights.tolist()))
+            return dict(zip(TERMS, weights.tolist(), strict=True))
     raise ArithmeticError(f"the logistic fit did not converge in {MAX_STEPS} steps")
+
+
+def _clipped(name: str) -> Column:
+    return F.greatest(F.lit(-1.0), F.least(F.zeroifnull(name), F.lit(1.0))).alias(name)
+
+
+def _total(value: Column) -> Column:
+    return F.zeroifnull(F.sum(value))

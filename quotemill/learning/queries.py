@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.learning import boosting, examples
+from quotemill.learning import boosting, examples, search
 from quotemill.learning.examples import is_train
-from quotemill.learning.logistic import fit_logistic
-from quotemill.learning.model import IMPORTANCE_SCHEMA, score
-from quotemill.marts.queries import price_features
+from quotemill.learning.logistic import LOGISTIC_INPUTS, fit_logistic
+from quotemill.learning.model import IMPORTANCE_SCHEMA, DirectionModel
+from quotemill.learning.scoring import score
+from quotemill.learning.trees import DEFAULT_SETTINGS, TreeSettings
+from quotemill.marts.reading import read_features
 from quotemill.marts.staging import PANEL_KEY
 from quotemill.sources.inputs import from_records
 from quotemill.sources.scratch import materialize
@@ -14,39 +16,53 @@ from quotemill.sources.scratch import materialize
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example's position in time; the first 80 percent train and the rest test."""
-    return examples.numbered_split(_labels(spark, data_dir))
+    return examples.numbered_split(_narrow_examples(spark, data_dir))
 
 
-def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = examples.N_FOLDS) -> DataFrame:
     """The training examples in five unshuffled folds that each keep the share of rises and falls."""
-    train = examples.with_split(_labels(spark, data_dir)).where(is_train())
-    return examples.with_folds(train.drop("split"))
+    train = examples.with_split(_narrow_examples(spark, data_dir)).where(is_train())
+    return examples.with_folds(train.drop("split"), n_folds)
 
 
 def coin_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense code for each coin, and which coins the hold-out has that training never saw."""
-    return examples.coin_codes(examples.with_split(_labels(spark, data_dir)))
+    return examples.coin_codes(examples.with_split(_narrow_examples(spark, data_dir)))
 
 
 def direction_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four weights of a logistic model of the next move."""
-    weights = fit_logistic(examples.split_examples(price_features(spark, data_dir)).where(is_train()))
-    records = [{"term": term, "weight": weight} for term, weight in weights.items()]
+    """The four weights of a logistic model of the next move, which the trees have to beat."""
+    train = examples.with_split(_narrow_examples(spark, data_dir, *LOGISTIC_INPUTS)).where(is_train())
+    records = [{"term": term, "weight": weight} for term, weight in fit_logistic(train).items()]
     return from_records(spark, records, "term string, weight double")
 
 
-def direction_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def direction_predictions(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every example's probability of a rise, from boosted trees fitted to the training examples."""
-    split = examples.split_examples(price_features(spark, data_dir))
-    model = boosting.fit(split.where(is_train()))
+    split, model = _split_and_fit(spark, data_dir, settings)
     return score(split, model).select(*PANEL_KEY, "split", "label", "prob_up", "predicted")
 
 
-def direction_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the 23 inputs those trees use, by number of splits and by share of gain."""
-    model = boosting.fit(examples.split_examples(price_features(spark, data_dir)).where(is_train()))
+def direction_feature_importance(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Which of the 23 inputs the fitted trees use, by number of splits and by share of gain."""
+    _, model = _split_and_fit(spark, data_dir, settings)
     return from_records(spark, model.importances(), IMPORTANCE_SCHEMA)
 
 
-def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(examples.labelled_examples(price_features(spark, data_dir)).select(*PANEL_KEY, "label"))
+def direction_learning_curve(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Train and test scores after each tree, to see how many trees help before they only fit noise."""
+    return search.learning_curve(*_split_and_fit(spark, data_dir, settings))
+
+
+def _narrow_examples(spark: SparkSession, data_dir: str, *inputs: str) -> DataFrame:
+    """The examples with only the given inputs, so that Spark computes and stores no others."""
+    return materialize(examples.labelled_examples(read_features(spark, data_dir)).select(*PANEL_KEY, *inputs, "label"))
+
+
+def _split_and_fit(spark: SparkSession, data_dir: str, settings: TreeSettings) -> tuple[DataFrame, DirectionModel]:
+    split = examples.split_examples(read_features(spark, data_dir))
+    return split, boosting.fit(split.where(is_train()), settings)

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import varies
@@ -20,20 +20,24 @@ MAX_ITERATIONS = 300
 def behaviour_traits(panel: DataFrame) -> DataFrame:
     """Per coin: the mean size of its daily moves, each limited to 1, and the shares of rises and of ties."""
     change = F.col("daily_return")
-    traits = daily_returns(panel).groupBy("coin_id").agg(
-        F.count("*").alias("n_days"),
-        F.avg(F.least(F.abs(change), F.lit(1.0))).alias("mean_move"),
-        F.avg((change > 0).cast("double")).alias("up_share"),
-        F.avg((change == 0).cast("double")).alias("flat_share"),
+    return (
+        daily_returns(panel)
+        .groupBy("coin_id")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.avg(F.least(F.abs(change), F.lit(1.0))).alias("mean_move"),
+            F.avg((change > 0).cast("double")).alias("up_share"),
+            F.avg((change == 0).cast("double")).alias("flat_share"),
+        )
+        .where(F.col("n_days") >= MIN_DAYS)
+        .drop("n_days")
     )
-    return traits.where(F.col("n_days") >= MIN_DAYS).drop("n_days")
 
 
 def behaviour_clusters(panel: DataFrame, n_clusters: int = 4, n_starts: int = 4) -> DataFrame:
     """The traits with a `cluster` from k-means on their standard scores, the best of several starts."""
     traits = materialize(behaviour_traits(panel))
-    moments = traits.agg(*(F.when(varies(t), F.struct(F.avg(t), F.stddev_pop(t))) for t in TRAITS)).first()
-    scores = [(F.col(trait) - moment[0]) / moment[1] for trait, moment in zip(TRAITS, moments) if moment and moment[1]]
+    scores = _standard_scores(traits)
     if not scores:
         return traits.withColumn("cluster", F.lit(0))
     points = traits.withColumn("features", array_to_vector(F.array(*scores)))
@@ -46,3 +50,11 @@ def behaviour_clusters(panel: DataFrame, n_clusters: int = 4, n_starts: int = 4)
     with ThreadPoolExecutor(n_starts) as pool:
         best = min(pool.map(fit, range(n_starts)), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
+
+
+def _standard_scores(traits: DataFrame) -> list[Column]:
+    """Each trait scaled to mean 0 and variance 1. One that is the same for all coins is left out."""
+    means = F.array(*map(F.avg, TRAITS))
+    spreads = F.array(*(F.when(varies(trait), F.stddev_pop(trait)) for trait in TRAITS))
+    measured = zip(TRAITS, *traits.agg(means, spreads).first(), strict=True)
+    return [(F.col(trait) - mean) / spread for trait, mean, spread in measured if spread]

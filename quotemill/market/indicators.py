@@ -74,21 +74,22 @@ def max_drawdown(panel: DataFrame) -> DataFrame:
     """Each coin's worst fall from an earlier peak, with the dates of the peak, the trough and the recovery."""
     so_far = by_coin().rowsBetween(Window.unboundedPreceding, 0)
     whole_series = by_coin().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    fall = F.struct(
-        (F.col("price") / F.col("peak.price") - 1).alias("change"), F.col("report_date").alias("trough_date"), "peak"
-    )
-    has_recovered = (F.col("report_date") > F.col("worst.trough_date")) & (F.col("price") >= F.col("worst.peak.price"))
-    coins = (
-        panel.where(F.col("price") > 0)
-        .withColumn("peak", F.max(F.struct("price", "report_date")).over(so_far))
-        .withColumn("worst", F.min(F.when(fall["change"] < 0, fall)).over(whole_series))
+    price, day = F.col("price"), F.col("report_date")
+    change = price / F.col("peak.price") - 1
+    # Structs compare field by field, so the greatest peak is the latest one, and the least fall the earliest.
+    fall = F.struct(change.alias("change"), day.alias("trough_date"), "peak")
+    has_recovered = (day > F.col("worst.trough_date")) & (price >= F.col("worst.peak.price"))
+    return (
+        panel.where(price > 0)
+        .withColumn("peak", F.max(F.struct(price, day)).over(so_far))
+        .withColumn("worst", F.min(F.when(change < 0, fall)).over(whole_series))
         .groupBy("coin_id")
-    )
-    return coins.agg(
-        F.zeroifnull(-F.first("worst.change")).alias("max_drawdown"),
-        F.first("worst.peak.report_date").alias("peak_date"),
-        F.first("worst.trough_date").alias("trough_date"),
-        F.min(F.when(has_recovered, F.col("report_date"))).alias("recovery_date"),
+        .agg(
+            F.zeroifnull(-F.first("worst.change")).alias("max_drawdown"),
+            F.first("worst.peak.report_date").alias("peak_date"),
+            F.first("worst.trough_date").alias("trough_date"),
+            F.min(F.when(has_recovered, day)).alias("recovery_date"),
+        )
     )
 
 

@@ -30,7 +30,8 @@ def daily_summary(panel: DataFrame) -> DataFrame:
 
     returns = rows.where(change.isNotNull()).select(*PANEL_KEY, change)
     middle = rows_at_ranks(returns, ["report_date"], [change, "coin_id"], middle_two)
-    return totals.join(middle.groupBy("report_date").agg(F.avg(change).alias("median_return")), "report_date", "left")
+    medians = middle.groupBy("report_date").agg(F.avg(change).alias("median_return"))
+    return totals.join(medians, "report_date", "left")
 
 
 def top_movers(panel: DataFrame, places: int = 10) -> DataFrame:

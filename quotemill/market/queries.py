@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.market import clusters, indicators, overview, relations
-from quotemill.marts.queries import read_panel
+from quotemill.marts.reading import read_panel
 from quotemill.sources.inputs import read_input
 
 

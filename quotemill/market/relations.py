@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import correlation, varies
-from quotemill.ingest.answers import list_entries
+from quotemill.ingest.lists import list_entries
 from quotemill.marts.staging import PANEL_KEY, by_coin, daily_returns, with_daily_return
-from quotemill.operators.keyed import lookup, salted_join
+from quotemill.operators.joins import lookup, salted_join
 from quotemill.operators.similarity import cosine_peers
 from quotemill.sources.scratch import materialize
 
@@ -25,8 +25,9 @@ def market_beta(panel: DataFrame) -> DataFrame:
     returns = daily_returns(panel).select(*PANEL_KEY, F.col("daily_return").alias("own"))
     market = returns.groupBy("report_date").agg(F.avg("own").alias("market"))
     beta = F.when(varies("market"), F.try_divide(F.covar_pop("own", "market"), F.var_pop("market")))
+    # The market has one row per calendar day. Broadcasting it leaves the returns gathered by coin, as they are.
     return (
-        lookup(returns, market, ["report_date"])
+        returns.join(F.broadcast(market), "report_date")
         .groupBy("coin_id")
         .agg(
             F.count("*").alias("n_days"),
@@ -75,8 +76,9 @@ def list_correlations(panel: DataFrame, coin_lists: DataFrame) -> DataFrame:
     def both(_day: Column, a: Column, b: Column) -> Column:
         return F.struct(a.alias("a"), b.alias("b"))
 
+    days = F.map_values(F.map_zip_with("returns_a", "returns_b", both))
     return (
-        pairs.select("coin_a", "coin_b", "n_lists", F.inline(F.map_values(F.map_zip_with("returns_a", "returns_b", both))))
+        pairs.select("coin_a", "coin_b", "n_lists", F.inline(days))
         .dropna()
         .groupBy("coin_a", "coin_b", "n_lists")
         .agg(F.count("*").alias("n_days"), correlation("a", "b").alias("correlation"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.marts.staging import by_coin
 from quotemill.operators.components import connected_components
-from quotemill.operators.keyed import lookup
+from quotemill.operators.joins import lookup
 from quotemill.sources.scratch import materialize
 
 ATTRIBUTES = ("symbol", "name", "image__small")

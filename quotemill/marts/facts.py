@@ -1,24 +1,22 @@
 """The price fact model: staged rows with moving averages over their coin's last seven rows.
 
-The frame counts rows, whereas a daily build looks back a fixed number of days. The two agree until days
-go missing, so the model comes in both forms, and `lookback_divergence` lists where they part.
+Here a frame reaches as far back as it takes to find seven rows. `lookback` has the form that a daily build
+gives, which sees only the last few days.
 """
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import days_between, utc_date
-from quotemill.marts.staging import PANEL_KEY, by_coin, has_key, latest_rows, short_names
+from quotemill.marts.staging import by_coin, latest_rows
 from quotemill.operators.history import history_from
 from quotemill.operators.ordered import over_trailing_rows
 from quotemill.sources.schemas import CAP, PRICE, RAW_KEY, VOLUME
 from quotemill.sources.scratch import materialize
 
 FRAME_ROWS = 7
-LOOKBACK_DAYS = 7
 
 COPIED_COLUMNS = ("row_id", "id", "symbol", "name", "image__small", "report_date", PRICE, CAP, VOLUME)
 AVERAGES = {"price_moving_avg_7d": PRICE, "cap_moving_avg_7d": CAP, "volume_moving_avg_7d": VOLUME}
@@ -30,14 +28,10 @@ def last_seven_rows(series: WindowSpec) -> WindowSpec:
 
 
 def moving_averages(series: WindowSpec, sources: Mapping[str, str] = AVERAGES) -> dict[str, Column]:
+    """For each `name: source column`, the mean of its non-null values in the frame."""
     return {name: F.avg(source).over(last_seven_rows(series)) for name, source in sources.items()}
 
 
-def lookback_days(first: date, last: date) -> list[date]:
-    """The days that building the facts of `first` to `last` reads."""
-    return days_between(first - timedelta(days=LOOKBACK_DAYS), last)
-
-
 def full_refresh(staged: DataFrame) -> DataFrame:
     """One fact row per staged row. Repeated and null keys stay, and each takes a place in the frame.
 
@@ -47,44 +41,12 @@ def full_refresh(staged: DataFrame) -> DataFrame:
     return over_trailing_rows(staged.select(*COPIED_COLUMNS), ["id"], order, FRAME_ROWS - 1, moving_averages)
 
 
-def daily_increment(staged: DataFrame, day: date) -> DataFrame:
-    """The fact rows of one day, computed from that day and its lookback alone."""
-    recent = staged.where(F.col("report_date").isin(lookback_days(day, day)))
-    return full_refresh(recent).where(F.col("report_date") == day)
-
-
 def unique_facts(staged: DataFrame) -> DataFrame:
     """One fact row per coin and day, from the row appended last."""
     latest = latest_rows(staged.select(*COPIED_COLUMNS))
     return latest.withColumns(moving_averages(by_coin("id"))).select(*FACT_COLUMNS)
 
 
-def backfill(staged: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
-    """The unique facts that building `first` to `last` day by day would leave, but in a single pass."""
-    dated = F.col("report_date")
-    if first:
-        staged = staged.where(dated >= F.date_sub(F.lit(first), LOOKBACK_DAYS))
-    if last:
-        staged = staged.where(dated <= last)
-    averages = {name: _lookback_average(source, "id") for name, source in AVERAGES.items()}
-    facts = _with_day_number(latest_rows(staged.select(*COPIED_COLUMNS))).withColumns(averages)
-    return (facts.where(dated >= first) if first else facts).select(*FACT_COLUMNS)
-
-
-def lookback_divergence(panel: DataFrame) -> DataFrame:
-    """The rows whose frame reaches further back than a daily build looks, with both averages."""
-    rows, days = _frames("coin_id")
-    n_dropped = F.count("*").over(rows) - F.count("*").over(days)
-    audited = _with_day_number(panel).select(
-        *PANEL_KEY,
-        F.min("report_date").over(rows).alias("oldest_date"),
-        n_dropped.cast("int").alias("n_dropped"),
-        F.avg("price").over(rows).alias("full_avg"),
-        F.avg("price").over(days).alias("increment_avg"),
-    )
-    return audited.where(F.col("n_dropped") > 0)
-
-
 def repair(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The fact rows to upsert into the unique facts `stored` so that they take in the raw `arrivals`.
 
@@ -95,81 +57,29 @@ def repair(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     incoming = materialize(latest_rows(arrivals.select(*COPIED_COLUMNS)))
     earliest = incoming.agg(F.min("report_date")).first()[0] or date.max
     history = history_from(stored, incoming.select("id").distinct(), "id", earliest, FRAME_ROWS - 1)
-    known = history.select(
-        *COPIED_COLUMNS, F.col("row_id").alias("old_row_id"), F.col("price_moving_avg_7d").alias("old_avg")
-    )
-    newest = [F.max_by(name, "row_id").alias(name) for name in COPIED_COLUMNS if name not in RAW_KEY]
-    # Both sides hold a key once at most, so one shuffle by coin serves the merge and the window.
-    merged = (
-        known.unionByName(incoming, allowMissingColumns=True)
-        .repartition("id")
-        .groupBy(*RAW_KEY)
-        .agg(*newest, F.max("old_row_id").alias("old_row_id"), F.max("old_avg").alias("old_avg"))
-    )
     is_new = ~F.col("row_id").eqNullSafe(F.col("old_row_id"))
     frame_changed = F.bool_or(is_new).over(last_seven_rows(by_coin("id")))
     action = F.when(F.isnull("old_row_id"), "insert").otherwise("update")
     return (
-        merged.withColumns({**moving_averages(by_coin("id")), "frame_changed": frame_changed})
+        _newer_of(history, incoming)
+        .withColumns({**moving_averages(by_coin("id")), "frame_changed": frame_changed})
         .where("frame_changed")
         .select(*FACT_COLUMNS, action.alias("action"), "old_avg")
     )
 
 
-def point_in_time_averages(raw: DataFrame) -> DataFrame:
-    """Each coin-day's price and average as known on its run day, the day after, beside their final values.
-
-    A day enters the averages of the next seven days, each with a cut-off of its own. One aggregation keeps
-    its price as of each of these cut-offs, so no raw row is joined or multiplied.
-    """
-    ages = range(LOOKBACK_DAYS + 1)
-    days_late = F.datediff(utc_date("loaded_at"), "report_date") - 1
-    price_at_age = [F.max_by("price", F.when(F.col("days_late") <= age, F.col("row_id"))) for age in ages]
-    versions = (
-        short_names(raw.where(has_key()))
-        .withColumn("days_late", days_late)
-        .groupBy(*PANEL_KEY)
-        .agg(
-            F.max_by("price", "row_id").alias("final_price"),
-            F.min("days_late").alias("days_late"),
-            F.array(*price_at_age).alias("price_at_age"),
-        )
-    )
-    series = by_coin().orderBy("day_number")
-    was_loaded, prices = [], []
-    for back in ages:
-        age = F.col("day_number") - F.lag("day_number", back).over(series)
-        was_loaded.append((age <= LOOKBACK_DAYS) & (F.lag("days_late", back).over(series) <= age))
-        prices.append(F.get(F.lag("price_at_age", back).over(series), age))
-    # The lookback holds one day more than the frame; its oldest row counts only if another one was missing.
-    prices[-1] = F.when(F.array_contains(F.array(*was_loaded[:-1]), False), prices[-1])
-    framed = _with_day_number(versions).withColumns(
-        {"known": F.array(*reversed(prices)), "final_avg": _lookback_average("final_price", "coin_id")}
+def _newer_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per coin and day the newer of the two rows, with the stored one's `old_row_id` and `old_avg`."""
+    known = stored.select(
+        *COPIED_COLUMNS,
+        F.col("row_id").alias("old_row_id"),
+        F.col("price_moving_avg_7d").alias("old_avg"),
     )
-    known = F.array_compact("known")
-    known_avg = F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, price: total + price), F.size(known))
-    was_known = F.col("days_late") <= 0
-    return framed.select(
-        *PANEL_KEY,
-        was_known.alias("was_known"),
-        F.col("price_at_age")[0].alias("known_price"),
-        F.when(was_known, known_avg).alias("known_avg"),
-        "final_price",
-        "final_avg",
+    newest = [F.max_by(name, "row_id").alias(name) for name in COPIED_COLUMNS if name not in RAW_KEY]
+    # Both sides hold a key once at most, so one shuffle by coin serves this merge and the windows after it.
+    return (
+        known.unionByName(incoming, allowMissingColumns=True)
+        .repartition("id")
+        .groupBy(*RAW_KEY)
+        .agg(*newest, F.max("old_row_id").alias("old_row_id"), F.max("old_avg").alias("old_avg"))
     )
-
-
-def _with_day_number(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day_number", F.unix_date("report_date"))
-
-
-def _frames(key: str) -> tuple[WindowSpec, WindowSpec]:
-    """The last seven rows, and the lookback in days, over one sort."""
-    series = by_coin(key).orderBy("day_number")
-    return last_seven_rows(series), series.rangeBetween(-LOOKBACK_DAYS, 0)
-
-
-def _lookback_average(source: str, key: str) -> Column:
-    # With one row per day one frame always contains the other, so their overlap is simply the smaller.
-    rows, days = _frames(key)
-    return F.when(F.count("*").over(days) < FRAME_ROWS, F.avg(source).over(days)).otherwise(F.avg(source).over(rows))

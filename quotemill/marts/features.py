@@ -23,11 +23,11 @@ def _bases(measure: str) -> dict[str, str]:
     return {**lagged, f"{measure}_diff_avg_7d": f"{measure}_moving_avg_7d"}
 
 
-NUMERIC_FEATURES = (
-    *(name for measure in MEASURES for name in (measure, *_bases(measure).values())),
-    *(name for measure in MEASURES for name in _bases(measure)),
-    "rsi_7d",
-)
+# Such as price, lag_price_1d, lag_price_7d and price_moving_avg_7d.
+LEVELS = tuple(name for measure in MEASURES for name in (measure, *_bases(measure).values()))
+# Such as price_diff_1d, price_diff_7d and price_diff_avg_7d.
+RELATIVE_CHANGES = tuple(name for measure in MEASURES for name in _bases(measure))
+NUMERIC_FEATURES = (*LEVELS, *RELATIVE_CHANGES, "rsi_7d")
 MODEL_INPUTS = ("coin_id", *NUMERIC_FEATURES)
 FEATURE_COLUMNS = (*PANEL_KEY, *NUMERIC_FEATURES, LABEL)
 
@@ -57,8 +57,8 @@ def in_reading_order(features: DataFrame) -> DataFrame:
 def rolling_volatility(panel: DataFrame) -> DataFrame:
     """The sample standard deviation of the last seven prices, and the two averages behind `rsi_7d`."""
     lagged = panel.withColumn("lag_price_1d", F.lag("price").over(by_coin()))
-    volatility = F.stddev_samp("price").over(last_seven_rows(by_coin()))
-    return _with_gain_and_loss(lagged).select(*PANEL_KEY, volatility.alias("volatility_7d"), "avg_gain", "avg_loss")
+    volatility = F.stddev_samp("price").over(last_seven_rows(by_coin())).alias("volatility_7d")
+    return _with_gain_and_loss(lagged).select(*PANEL_KEY, volatility, "avg_gain", "avg_loss")
 
 
 def training_rows(features: DataFrame) -> DataFrame:
@@ -85,4 +85,5 @@ def day_update(stored: DataFrame, panel: DataFrame, day: date) -> DataFrame:
 def _with_gain_and_loss(lagged: DataFrame) -> DataFrame:
     change = F.col("price") - F.col("lag_price_1d")
     frame = last_seven_rows(by_coin())
-    return lagged.withColumns({"avg_gain": F.avg(gain(change)).over(frame), "avg_loss": F.avg(loss(change)).over(frame)})
+    averages = {"avg_gain": F.avg(gain(change)).over(frame), "avg_loss": F.avg(loss(change)).over(frame)}
+    return lagged.withColumns(averages)

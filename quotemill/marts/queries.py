@@ -2,23 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.marts import coins, facts, features, staging, views
-from quotemill.sources.inputs import read_input
-
-
-def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's raw prices as one row per coin and day."""
-    return staging.price_panel(read_input(spark, data_dir, "raw_prices"))
+from quotemill.marts import coins, features, lookback, views
+from quotemill.marts.reading import read_features, read_panel, read_raw
 
 
 def staging_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view: every row and column of the declared source, unchanged."""
-    return views.staging_view(read_input(spark, data_dir, "raw_prices"))
+    return views.staging_view(read_raw(spark, data_dir))
 
 
 def staging_clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned, renamed row per coin and day, also published as the view `clean_prices`."""
-    return views.clean_view(read_input(spark, data_dir, "raw_prices"))
+    return views.clean_view(read_raw(spark, data_dir))
 
 
 def price_features(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
@@ -26,7 +21,7 @@ def price_features(spark: SparkSession, data_dir: str, ordered: bool = False) ->
 
     With `ordered` the rows come sorted by coin and date.
     """
-    rows = views.feature_view_from_raw(read_input(spark, data_dir, "raw_prices"))
+    rows = read_features(spark, data_dir)
     return features.in_reading_order(rows) if ordered else rows
 
 
@@ -37,14 +32,14 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coin-days on which a daily build and a full refresh average different rows."""
-    return facts.lookback_divergence(read_panel(spark, data_dir))
+    return lookback.divergence(read_panel(spark, data_dir))
 
 
 def point_in_time_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices and averages as known on their run day beside the final ones, which exposes look-ahead."""
-    return facts.point_in_time_averages(read_input(spark, data_dir, "raw_prices"))
+    return lookback.point_in_time_averages(read_raw(spark, data_dir))
 
 
 def coin_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids under which one asset was listed and relisted, so that its history can be joined."""
-    return coins.identity_groups(read_input(spark, data_dir, "raw_prices"))
+    return coins.identity_groups(read_raw(spark, data_dir))

@@ -8,6 +8,7 @@ in that way, and work across them goes through aggregates or `operators.ordered`
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotemill.functions.dates import utc_date
 from quotemill.functions.numbers import if_positive
 from quotemill.operators.keyed import latest_per_key
 from quotemill.sources.schemas import ACCOUNTS, CAP, COMMENTS, POSTS, PRICE, RAW_KEY, VOLUME
@@ -23,6 +24,7 @@ SHORT_NAMES = {
 }
 PANEL_KEY = ("coin_id", "report_date")
 MEASURES = ("price", "cap", "volume")
+FORUM_MEASURES = ("posts_48h", "comments_48h", "accounts_active_48h")
 
 
 def has_key() -> Column:
@@ -30,6 +32,11 @@ def has_key() -> Column:
     return F.isnotnull("id") & F.isnotnull("report_date")
 
 
+def days_late() -> Column:
+    """How many days after its run day, the one that follows its report date, a raw row was loaded."""
+    return F.datediff(utc_date("loaded_at"), "report_date") - 1
+
+
 def latest_rows(raw: DataFrame, count_as: str | None = None) -> DataFrame:
     """For each coin and day, the raw row appended last, even where it has a null that an earlier one filled."""
     return latest_per_key(raw.where(has_key()), RAW_KEY, "row_id", count_as)
@@ -47,9 +54,8 @@ def price_panel(raw: DataFrame) -> DataFrame:
 def clean_prices(raw: DataFrame) -> DataFrame:
     """The panel for outside readers: trimmed texts, and how many raw rows each row stands for."""
     trimmed = [F.nullif(F.trim(name), F.lit("")).alias(name) for name in ("symbol", "name")]
-    return short_names(latest_rows(raw, count_as="n_versions")).select(
-        *PANEL_KEY, "row_id", *trimmed, *MEASURES, "posts_48h", "comments_48h", "accounts_active_48h", "n_versions"
-    )
+    panel = short_names(latest_rows(raw, count_as="n_versions"))
+    return panel.select(*PANEL_KEY, "row_id", *trimmed, *MEASURES, *FORUM_MEASURES, "n_versions")
 
 
 def by_coin(key: str = "coin_id") -> WindowSpec:

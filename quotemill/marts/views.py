@@ -1,4 +1,8 @@
-"""The models as named views of the session, for `spark.sql` and `spark.table`."""
+"""The models as named views of the session, for `spark.sql` and `spark.table`.
+
+Each function publishes its view and returns the same rows, so models compose in dependency order and Spark
+runs any chain of them as one plan.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -14,21 +18,22 @@ FEATURE_VIEW = "price_features"
 
 
 def staging_view(raw: DataFrame) -> DataFrame:
-    """Declare `raw` as the source, and stage it unchanged: models read the view, never the source."""
+    """Declare `raw` as the source, and stage all its rows and columns unchanged."""
     return _publish(STAGING_VIEW, _publish(SOURCE_VIEW, raw))
 
 
 def clean_view(raw: DataFrame) -> DataFrame:
+    """Publish staging, and on top of it one cleaned row per coin and day."""
     return _publish(CLEAN_VIEW, clean_prices(staging_view(raw)))
 
 
 def feature_view(facts: DataFrame) -> DataFrame:
-    """Publish the unique `facts` and the features on top of them."""
+    """Publish `facts`, which hold each coin and day once, and the features on top of them."""
     return _publish(FEATURE_VIEW, price_features(_publish(FACT_VIEW, facts)))
 
 
 def feature_view_from_raw(raw: DataFrame) -> DataFrame:
-    """Publish staging, facts and features, each reading the one before. Spark runs them as one plan."""
+    """Publish staging, facts and features, each built on the one before."""
     return feature_view(unique_facts(staging_view(raw)))
 
 

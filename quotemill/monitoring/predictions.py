@@ -27,14 +27,17 @@ def run_confusion_matrices(predictions: DataFrame, panel: DataFrame) -> DataFram
 
 
 def run_metrics(predictions: DataFrame, panel: DataFrame) -> DataFrame:
+    """Accuracy, precision, recall and F1 for every run that has a call with an outcome."""
     return metrics.binary_metrics(_judged(predictions.where(is_call()), panel, "predicted"), ["run_id"])
 
 
 def run_ranking_metrics(predictions: DataFrame, panel: DataFrame) -> DataFrame:
+    """ROC AUC and Brier score for every run that has a valid probability with an outcome."""
     return metrics.ranking_metrics(_judged_probabilities(predictions, panel), ["run_id"])
 
 
 def calibration(predictions: DataFrame, panel: DataFrame) -> DataFrame:
+    """The reliability table of all runs' probabilities together."""
     return metrics.calibration(_judged_probabilities(predictions, panel))
 
 
@@ -57,7 +60,7 @@ def returns_by_call(predictions: DataFrame, panel: DataFrame) -> DataFrame:
     """Per day, the next day's mean return of the coins last called up, and of those last called down."""
     newest = F.max_by("predicted", F.struct("scored_at", "prediction_id"))
     calls = predictions.where(is_call()).groupBy(*PANEL_KEY).agg(newest.alias("predicted"))
-    outcomes = daily_returns(panel).select("coin_id", F.date_sub("report_date", 1).alias("report_date"), "daily_return")
+    outcomes = daily_returns(panel).withColumn("report_date", F.date_sub("report_date", 1))
     up, down = (F.when(F.col("predicted") == call, F.col("daily_return")) for call in (1, 0))
     return (
         calls.join(outcomes, list(PANEL_KEY))

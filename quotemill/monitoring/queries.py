@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill import snapshot
 from quotemill.learning.examples import labelled_examples
-from quotemill.marts.queries import price_features, read_panel
-from quotemill.monitoring import predictions, searches, signals
+from quotemill.marts.reading import read_features, read_panel
+from quotemill.monitoring import distributions, predictions, searches, signals
 from quotemill.sources.inputs import read_input
 
 
@@ -48,22 +49,22 @@ def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's label balance, with two naive guesses that any direction model has to beat."""
-    return signals.label_baselines(price_features(spark, data_dir))
+    return signals.label_baselines(read_features(spark, data_dir))
 
 
 def rsi_zone_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether relative strength says anything about the next move, month by month."""
-    return signals.rsi_zone_outcomes(labelled_examples(price_features(spark, data_dir)))
+    return signals.rsi_zone_outcomes(labelled_examples(read_features(spark, data_dir)))
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the measures and their daily changes, for profiles and range checks."""
-    return signals.feature_percentiles(price_features(spark, data_dir))
+    return distributions.feature_percentiles(read_features(spark, data_dir))
 
 
-def feature_drift(spark: SparkSession, data_dir: str, baseline_end: date = date(2025, 3, 1)) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, baseline_end: date = snapshot.BASELINE_END) -> DataFrame:
     """How far each month's relative changes have drifted from those before `baseline_end`."""
-    return signals.feature_drift(price_features(spark, data_dir), baseline_end)
+    return distributions.feature_drift(read_features(spark, data_dir), baseline_end)
 
 
 def _predictions_and_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

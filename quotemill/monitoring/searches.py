@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.learning.examples import N_FOLDS
+
 GRID_POINT = ("n_estimators", "max_depth", "learning_rate")
 FINISHED = "FINISHED"
 
 
-def leaderboard(cv_scores: DataFrame, n_folds: int = 5) -> DataFrame:
+def leaderboard(cv_scores: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Each run's grid points, ranked by mean accuracy. Only a point with all its folds can be the best.
 
     Ties go to the gentler and simpler model. After the aggregation a run has one row per grid point, so
@@ -18,10 +20,14 @@ def leaderboard(cv_scores: DataFrame, n_folds: int = 5) -> DataFrame:
         cv_scores.select("run_id", *GRID_POINT, "fold", "accuracy")
         .distinct()
         .groupBy("run_id", *GRID_POINT)
-        .agg(n_scored.cast("int").alias("n_folds"), F.when(n_scored == n_folds, F.avg("accuracy")).alias("mean_accuracy"))
+        .agg(
+            n_scored.cast("int").alias("n_folds"),
+            F.when(n_scored == n_folds, F.avg("accuracy")).alias("mean_accuracy"),
+        )
     )
     # Means that are equal on paper can differ in the last bits with the order of addition.
-    ranking = Window.partitionBy("run_id").orderBy(F.desc_nulls_last(F.round("mean_accuracy", 9)), *reversed(GRID_POINT))
+    best_first = F.desc_nulls_last(F.round("mean_accuracy", 9))
+    ranking = Window.partitionBy("run_id").orderBy(best_first, "learning_rate", "max_depth", "n_estimators")
     placed = points.withColumn("place", F.row_number().over(ranking))
     return placed.withColumn("is_best", (F.col("place") == 1) & F.isnotnull("mean_accuracy"))
 

@@ -1,21 +1,12 @@
-"""What the labels and the features look like before any model sees them."""
+"""What the labels look like, and what simple rules say about them, before any model is fitted."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.marts.features import LABEL
-from quotemill.marts.staging import MEASURES, PANEL_KEY, by_coin
-from quotemill.operators.ordered import rows_at_ranks
-from quotemill.sources.scratch import materialize
+from quotemill.marts.staging import by_coin
 
 OVERSOLD_BELOW, OVERBOUGHT_ABOVE = 30, 70
-DRIFT_FEATURES = tuple(f"{measure}_diff_{rows}d" for measure in MEASURES for rows in (1, 7))
-DRIFT_BINS = 10
-PROFILED_FEATURES = (*MEASURES, *(f"{measure}_diff_1d" for measure in MEASURES))
-# A reported percentile is off by at most one in this many of the feature's values.
-PERCENTILE_ACCURACY = 4000
 
 
 def label_baselines(features: DataFrame) -> DataFrame:
@@ -39,58 +30,15 @@ def label_baselines(features: DataFrame) -> DataFrame:
 
 def rsi_zone_outcomes(examples: DataFrame) -> DataFrame:
     """Per month, the share of rises after oversold, neutral and overbought readings of `rsi_7d`."""
+    # Rounding keeps a reading right on a limit from tipping over through floating-point error.
     strength = F.round("rsi_7d", 6)
     zone = F.when(strength < OVERSOLD_BELOW, "oversold").when(strength > OVERBOUGHT_ABOVE, "overbought")
-    return examples.groupBy(F.trunc("report_date", "month").alias("month"), zone.otherwise("neutral").alias("zone")).agg(
-        F.count("*").alias("n_examples"), F.countDistinct("coin_id").alias("n_coins"), F.avg("label").alias("up_share")
-    )
-
-
-def feature_percentiles(features: DataFrame, names: tuple[str, ...] = PROFILED_FEATURES) -> DataFrame:
-    """The approximate percentiles 1 to 99 of each feature, from one mergeable sketch per feature."""
-    fractions = [percent / 100 for percent in range(1, 100)]
-    sketches = (
-        _one_row_per_value(features, [], names)
-        .groupBy("feature")
-        .agg(F.count("*").alias("n_values"), F.percentile_approx("value", fractions, PERCENTILE_ACCURACY).alias("edges"))
-    )
-    edges = sketches.select("feature", "n_values", F.posexplode("edges").alias("position", "edge"))
-    return edges.select("feature", (F.col("position") + 1).alias("percentile"), "n_values", "edge")
-
-
-def feature_drift(features: DataFrame, baseline_end: date, names: tuple[str, ...] = DRIFT_FEATURES) -> DataFrame:
-    """Each feature's monthly population stability index, on the exact deciles of its values before `baseline_end`."""
-
-    def deciles(n: Column) -> list[Column]:
-        return [F.ceil(k * n / DRIFT_BINS) for k in range(1, DRIFT_BINS)]
-
-    values = _one_row_per_value(materialize(features.select(*PANEL_KEY, *names)), list(PANEL_KEY), names)
-    is_baseline = F.col("report_date") < baseline_end
-    edges = (
-        rows_at_ranks(values.where(is_baseline), ["feature"], ["value", *PANEL_KEY], deciles)
-        .groupBy("feature")
-        .agg(F.collect_list("value").alias("edges"))
-    )
-    edges_below = sum((F.col("edges")[k] < F.col("value")).cast("int") for k in range(DRIFT_BINS - 1))
-    # `edges` has one row per feature. The baseline's histogram is the one without a month.
-    histograms = materialize(
-        values.join(F.broadcast(edges), "feature")
-        .select("feature", F.when(~is_baseline, F.trunc("report_date", "month")).alias("month"), edges_below.alias("bin"))
-        .groupBy("feature", "month")
-        .agg(F.count("*").alias("n_values"), _smoothed_shares().alias("shares"))
+    return (
+        examples.withColumns({"month": F.trunc("report_date", "month"), "zone": zone.otherwise("neutral")})
+        .groupBy("month", "zone")
+        .agg(
+            F.count("*").alias("n_examples"),
+            F.countDistinct("coin_id").alias("n_coins"),
+            F.avg("label").alias("up_share"),
+        )
     )
-    baseline = histograms.where(F.isnull("month")).select("feature", F.col("shares").alias("baseline_shares"))
-    terms = F.zip_with("shares", "baseline_shares", lambda p, q: (p - q) * F.log(p / q))
-    psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    months = histograms.where(F.isnotnull("month")).join(baseline, "feature")
-    return months.select("feature", "month", "n_values", psi.alias("psi"))
-
-
-def _smoothed_shares() -> Column:
-    """Aggregate: each bin's share, with half a value added to every bin so that none is zero."""
-    total = F.count("*") + DRIFT_BINS / 2
-    return F.array(*((F.count_if(F.col("bin") == k) + 0.5) / total for k in range(DRIFT_BINS)))
-
-
-def _one_row_per_value(features: DataFrame, keys: list[str], names: tuple[str, ...]) -> DataFrame:
-    return features.unpivot(keys, list(names), "feature", "value").where(F.isnotnull("value"))

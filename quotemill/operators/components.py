@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.keyed import lookup
+from quotemill.operators.joins import lookup
 from quotemill.sources.scratch import materialize
 
 
@@ -30,19 +30,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, its `leader`: the one with the least hash among itself and its neighbours."""
+
     def priority(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*map(priority, "ab")).alias("best"))
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.least(priority("a"), priority("b")).alias("best"),
+    )
     return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges between different leaders."""
     merged = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
     return merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the node in `column` with its leader, where it has one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+    steps = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
+    return rows.join(steps, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")

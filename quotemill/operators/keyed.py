@@ -1,18 +1,15 @@
 """Operators on rows that share a key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A salted join gives this many rows of a hot key to each salt, and treats at most this many keys as hot.
-ROWS_PER_SALT = 256
-MAX_HOT_KEYS = 4096
+from quotemill.operators.joins import lookup
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], version: str, count_as: str | None = None
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str, count_as: str | None = None) -> DataFrame:
     """For each key, the row with the greatest `version`. Rows that tie on it must be copies.
 
     This is an aggregation rather than a ranking window, so the repeats of a hot key collapse before the
@@ -24,30 +21,18 @@ def latest_per_key(
     return rows.groupBy(*keys).agg(*columns)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, in which one key may be hot, to an aggregated `table` that has one row per key.
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the rows that repeat another one of the same Arrow batch, without a shuffle.
 
-    Adaptive execution broadcasts the table if it turns out small and splits the hot key if not, but it
-    splits only when both sides come straight from a shuffle. An aggregate on the join key does not: Spark
-    reuses its partitioning. Rebalancing the table first gives that partitioning up.
+    Deduplicating a stream shuffles every row as it is, so a row that is delivered over and over would
+    otherwise flood one task.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
 
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, counted_in: DataFrame | None = None) -> DataFrame:
-    """Inner-join narrow `rows`, in which keys may be hot, to a `table` that holds much data per key.
-
-    Adaptive execution looks at the size of a join's input, so it misses skew that only shows in the output.
-    Here the rows of the hottest keys are dealt over salts, and the table's rows are repeated for each salt.
-    Keys are counted in `rows`, or in `counted_in` if that has the same keys and is cheaper to read again.
-    """
-    counted = rows if counted_in is None else counted_in
-    counts = counted.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    hot = F.broadcast(counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), key).limit(MAX_HOT_KEYS))
-    n_salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*counted.columns), n_salts))
-    repeated = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"]).drop("_salt")
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], identity: str | None = None) -> DataFrame:
@@ -57,8 +42,8 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], identity: s
     side has is null on the other. `identity` may name a column that identifies a single row; applying a
     batch twice then does not double its rows with null keys either.
     """
-    kept = target.join(batch.select(*keys), list(keys), "left_anti")
+    kept = lookup(target, batch.select(*keys).distinct(), keys, "left_anti")
     if identity:
-        keyless = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
-        kept = kept.join(batch.where(keyless).select(identity), identity, "left_anti")
+        lacks_key = F.array_contains(F.array(*(F.isnull(key) for key in keys)), True)
+        kept = kept.join(batch.where(lacks_key).select(identity), identity, "left_anti")
     return kept.select(*target.columns).unionByName(batch, allowMissingColumns=True)

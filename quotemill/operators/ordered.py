@@ -26,7 +26,7 @@ SAMPLES_PER_BLOCK = 32
 
 _GROUP, _POSITION, _BLOCK, _IS_CUT = "_group", "_position", "_block", "_is_cut"
 
-Order = Sequence[Column | str]
+type Order = Sequence[Column | str]
 
 
 def over_trailing_rows(
@@ -52,9 +52,7 @@ def over_trailing_rows(
     return widened.withColumns(added).where(F.isnull("_from_end")).select(*rows.columns, *added)
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
-) -> DataFrame:
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
     """For each non-null amount add `<name>_so_far`, which includes the row, and the group's `<name>_total`."""
     placed = _in_blocks(rows, keys, order)
     with_offsets = placed.join(F.broadcast(_block_offsets(placed, amounts)), [_GROUP, _BLOCK], "left")
@@ -91,6 +89,7 @@ def _grouped(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """`rows` with their group, their block in it, and whether that group has more than one."""
     grouped = _grouped(rows, keys, order)
     placed = _cut_into_blocks(grouped, order)
     return grouped.withColumns({_BLOCK: F.lit(0), _IS_CUT: F.lit(False)}) if placed is None else placed
@@ -104,19 +103,10 @@ def _cut_into_blocks(grouped: DataFrame, order: Order) -> DataFrame | None:
     if n_blocks < 2:
         return None
 
-    n_samples = n_blocks * SAMPLES_PER_BLOCK
     positioned = grouped.withColumn(_POSITION, F.struct(*order))
-    sampled = F.sort_array(F.collect_list(_POSITION))
-    cuts = (
-        positioned.select(_GROUP, _POSITION)
-        .sample(min(1.0, n_samples / n_rows), seed=0)
-        .limit(2 * n_samples)
-        .groupBy(_GROUP)
-        .agg(F.filter(sampled, lambda _, i: (i + 1) % SAMPLES_PER_BLOCK == 0).alias("_cuts"))
-        .where(F.size("_cuts") > 0)
-    )
     # The checkpoint pins the sample, so every branch of the plan and every retried task sees equal cuts.
-    placed = positioned.join(F.broadcast(materialize(cuts)), _GROUP, "left").withColumn(_BLOCK, F.lit(0))
+    cuts = materialize(_sampled_cuts(positioned, n_rows, n_blocks))
+    placed = positioned.join(F.broadcast(cuts), _GROUP, "left").withColumn(_BLOCK, F.lit(0))
     # A binary search for the number of cuts before the row, one projection per step.
     for step in (2**power for power in reversed(range(n_blocks.bit_length()))):
         is_past = F.get("_cuts", F.col(_BLOCK) + (step - 1)) < F.col(_POSITION)
@@ -124,6 +114,20 @@ def _cut_into_blocks(grouped: DataFrame, order: Order) -> DataFrame | None:
     return placed.withColumn(_IS_CUT, F.isnotnull("_cuts")).drop("_cuts", _POSITION)
 
 
+def _sampled_cuts(positioned: DataFrame, n_rows: int, n_blocks: int) -> DataFrame:
+    """For each group that is larger than a block, the sorted positions of the rows that end its blocks."""
+    n_samples = n_blocks * SAMPLES_PER_BLOCK
+    in_order = F.sort_array(F.collect_list(_POSITION))
+    return (
+        positioned.select(_GROUP, _POSITION)
+        .sample(min(1.0, n_samples / n_rows), seed=0)
+        .limit(2 * n_samples)
+        .groupBy(_GROUP)
+        .agg(F.filter(in_order, lambda _, i: (i + 1) % SAMPLES_PER_BLOCK == 0).alias("_cuts"))
+        .where(F.size("_cuts") > 0)
+    )
+
+
 def _block_offsets(placed: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     """Per block of a cut group: each amount's sum inside the block, before it, and over the group."""
     blocks = Window.partitionBy(_GROUP).orderBy(_BLOCK)
@@ -138,6 +142,7 @@ def _block_offsets(placed: DataFrame, amounts: Mapping[str, Column]) -> DataFram
 
 
 def _totals(order: Order, amounts: Mapping[str, Column]) -> list[Column]:
+    """Windows over a row's own block, completed with the offsets that a cut group has."""
     block = Window.partitionBy(_GROUP, _BLOCK).orderBy(*order)
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     every = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,104 +1,66 @@
-"""Finding one similar vector for each vector that has one, by random-hyperplane hashing (Charikar, 2002)."""
+"""Finding one similar vector for each vector that has one, without comparing all pairs."""
 
-import math
-from functools import reduce
-from operator import add
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.numbers import array_sum
 from quotemill.functions.planning import computed_once
-from quotemill.operators.keyed import lookup, salted_join
+from quotemill.operators.hyperplanes import hash_vectors, max_sketch_distance, sketch_distance
+from quotemill.operators.joins import lookup, salted_join
 from quotemill.sources.scratch import materialize
 
-# The chance that two vectors right at the threshold share no bucket. Closer ones are missed far less.
-MISS_RATE = 0.005
-N_PLANES = 1024
-# The first planes' signs travel with each vector, so that most strangers are ruled out by counting bits.
-SKETCH_WORDS = 4
-SKETCH_BITS = 64 * SKETCH_WORDS
-MIN_BUCKET_BITS = 8
-
 
 def cosine_peers(vectors: DataFrame, threshold: float) -> DataFrame:
     """For rows (`id`, `vector` map<int, double>), one `peer` each and their `similarity` >= `threshold`.
 
-    Similarities are exact; only whether a peer is found at all is left to chance. Buckets get finer as the
-    input grows, so a bucket is large only if it holds near copies. Those are settled by one comparison each,
-    with a leader of the bucket, and only the vectors still without a peer are tried against their buckets.
+    Similarities are exact; only whether a peer is found at all is left to chance. A hash bucket is large
+    only if it holds near copies. Those are settled by one comparison each, with a leader of the bucket, so
+    a group of copies never yields its pairs. Only the vectors left without a peer meet their bucket mates.
     """
-    norm = F.sqrt(_sum(F.transform(F.map_values("vector"), lambda value: value * value)))
+    norm = F.sqrt(array_sum(F.transform(F.map_values("vector"), lambda value: value * value)))
     vectors = materialize(vectors.withColumn("norm", computed_once(norm)).where(F.col("norm") > 0))
-    hashed = materialize(vectors.select("id", _hash(vectors.count(), threshold).alias("hashed")))
-    members = hashed.select("id", "hashed.sketch", F.explode("hashed.buckets").alias("bucket"))
+    members = materialize(_shared_buckets(vectors, threshold))
 
-    leader = F.min_by(F.struct(F.col("id").alias("peer"), F.col("sketch").alias("peer_sketch")), F.xxhash64("id", "bucket"))
-    buckets = members.groupBy("bucket").agg(leader.alias("leader"), F.count("*").alias("size"))
-    crowded = materialize(lookup(members, buckets.where(F.col("size") > 1), ["bucket"]))
-    near_leaders = _plausible(crowded.select("id", "sketch", "leader.*"), threshold)
-    nearest = near_leaders.groupBy("id").agg(F.min(F.struct("distance", "peer"))["peer"].alias("peer"))
-    settled = materialize(_confirmed(nearest, vectors, threshold))
+    leaders = _plausible(members.select("id", "sketch", "leader.*"), threshold)
+    nearest_leader = leaders.groupBy("id").agg(F.min(F.struct("distance", "peer"))["peer"].alias("peer"))
+    settled = materialize(_confirmed(nearest_leader, vectors, threshold))
 
-    mates = crowded.select("bucket", F.col("id").alias("peer"), F.col("sketch").alias("peer_sketch"))
-    unsettled = crowded.select("id", "sketch", "bucket").join(settled.select("id"), "id", "left_anti")
+    unsettled = members.select("id", "sketch", "bucket").join(settled.select("id"), "id", "left_anti")
+    mates = members.select("bucket", F.col("id").alias("peer"), F.col("sketch").alias("peer_sketch"))
     candidates = _plausible(unsettled.join(mates, "bucket"), threshold).select("id", "peer").distinct()
-    best = _confirmed(candidates, vectors, threshold).groupBy("id").agg(F.max(F.struct("similarity", "peer")).alias("best"))
-    return settled.unionByName(best.select("id", "best.*"))
+    found = _confirmed(candidates, vectors, threshold)
+    closest = found.groupBy("id").agg(F.max(F.struct("similarity", "peer")).alias("closest"))
+    return settled.unionByName(closest.select("id", "closest.*"))
+
+
+def _shared_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
+    """A row for each vector and bucket that it shares with others, with a `leader` that the bucket drew."""
+    hashed = materialize(vectors.select("id", hash_vectors("vector", vectors.count(), threshold).alias("hashed")))
+    members = hashed.select("id", "hashed.sketch", F.explode("hashed.buckets").alias("bucket"))
+    as_peer = F.struct(F.col("id").alias("peer"), F.col("sketch").alias("peer_sketch"))
+    buckets = members.groupBy("bucket").agg(
+        F.min_by(as_peer, F.xxhash64("id", "bucket")).alias("leader"),
+        F.count("*").alias("size"),
+    )
+    return lookup(members, buckets.where(F.col("size") > 1), ["bucket"])
 
 
 def _plausible(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Drop the pairs whose sketches differ by four standard deviations more than those of peers would."""
-    flip = _flip_chance(threshold)
-    limit = SKETCH_BITS * flip + 4 * math.sqrt(SKETCH_BITS * flip * (1 - flip))
-    words = (F.col("sketch")[i].bitwiseXOR(F.col("peer_sketch")[i]) for i in range(SKETCH_WORDS))
-    measured = pairs.withColumn("distance", reduce(add, map(F.bit_count, words)))
-    return measured.where((F.col("id") != F.col("peer")) & (F.col("distance") <= limit))
+    """The pairs of different vectors whose sketches are close enough for them to be peers."""
+    return (
+        pairs.where(F.col("id") != F.col("peer"))
+        .withColumn("distance", sketch_distance("sketch", "peer_sketch"))
+        .where(F.col("distance") <= max_sketch_distance(threshold))
+    )
 
 
 def _confirmed(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (`id`, `peer`) whose exact `similarity` reaches the threshold."""
     products = F.map_zip_with("vector", "peer_vector", lambda _, own, other: F.coalesce(own * other, F.lit(0.0)))
-    cosine = _sum(F.map_values(products)) / F.col("norm") / F.col("peer_norm")
+    cosine = array_sum(F.map_values(products)) / F.col("norm") / F.col("peer_norm")
     return (
         salted_join(materialize(pairs), vectors.toDF("peer", "peer_vector", "peer_norm"), "peer")
         .join(vectors, "id")
         .select("id", "peer", computed_once(cosine).alias("similarity"))
         .where((F.col("similarity") >= threshold) & ~F.isnan("similarity"))
     )
-
-
-def _hash(n_vectors: int, threshold: float) -> Column:
-    """A vector's `sketch`, and its `buckets`: one per band, enough to keep to MISS_RATE."""
-    bucket_bits = max(MIN_BUCKET_BITS, n_vectors.bit_length() + 1)
-    band_hit = (1 - _flip_chance(threshold)) ** bucket_bits
-    n_bands = math.ceil(-math.log(MISS_RATE) / band_hit)
-    band_planes = np.random.default_rng(0).integers(N_PLANES, size=(bucket_bits, n_bands))
-
-    def as_lists(matrix: np.ndarray) -> pa.Array:
-        return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.int64()))
-
-    @F.arrow_udf("sketch array<bigint>, buckets array<bigint>")
-    def hash_batch(keys: pa.Array, values: pa.Array) -> pa.Array:
-        dimensions, columns = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-        dense = np.zeros((len(keys), len(dimensions)))
-        dense[keys.value_parent_indices().to_numpy(), columns] = values.flatten().to_numpy()
-        # Seeding by dimension gives every batch the same planes, whichever dimensions it happens to hold.
-        planes = [np.random.default_rng(seed).standard_normal(N_PLANES) for seed in dimensions.astype(np.uint32)]
-        signs = dense @ np.stack(planes) > 0
-        buckets = np.tile(np.arange(n_bands, dtype=np.int64), (len(keys), 1))
-        for plane_of_band in band_planes:
-            buckets = buckets << 1 | signs[:, plane_of_band]
-        sketch = np.packbits(signs[:, :SKETCH_BITS], axis=1).view(np.int64)
-        return pa.StructArray.from_arrays([as_lists(sketch), as_lists(buckets)], ["sketch", "buckets"])
-
-    return hash_batch(F.map_keys("vector"), F.map_values("vector"))
-
-
-def _flip_chance(similarity: float) -> float:
-    """The chance that a random plane separates two vectors of this cosine."""
-    return math.acos(similarity) / math.pi
-
-
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -30,15 +30,17 @@ def with_exponential_averages(
         weight = F.when(F.col("_index") == 0, 1.0).otherwise(alpha)
         return F.sum(weight * F.col(source) / decay).over(in_stretch) * decay
 
+    def earlier_ends(name: str) -> Column:
+        return F.collect_list(F.when(offset == STRETCH_ROWS - 1, F.col(name))).over(earlier)
+
     def carried_in(name: str, alpha: float) -> Column:
         stretch_decay = (1 - alpha) ** STRETCH_ROWS
         carry = F.aggregate(f"_ends_{name}", F.lit(0.0), lambda total, end: total * stretch_decay + end)
         return carry * F.pow(F.lit(1 - alpha), offset + 1)
 
-    is_end = offset == STRETCH_ROWS - 1
     return (
-        numbered.withColumns({name: own_stretch(*spec) for name, spec in averages.items()})
-        .withColumns({f"_ends_{name}": F.collect_list(F.when(is_end, F.col(name))).over(earlier) for name in averages})
+        numbered.withColumns({name: own_stretch(source, alpha) for name, (source, alpha) in averages.items()})
+        .withColumns({f"_ends_{name}": earlier_ends(name) for name in averages})
         .withColumns({name: F.col(name) + carried_in(name, alpha) for name, (_, alpha) in averages.items()})
         .select(*rows.columns, *averages)
     )

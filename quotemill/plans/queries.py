@@ -1,44 +1,42 @@
 """Dry runs of the jobs on a folder of input tables.
 
 Each runs the real job against a new warehouse in the cluster's shared folder and returns what it stored, so
-a job can be tried on real data without touching a live table. The default dates are those of the snapshot
-that was taken on 1 June 2025; pass others for any other.
+a job can be tried on real data without touching a live table.
 """
 
-from datetime import UTC, date, datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import days_between, report_day, utc_date
-from quotemill.ingest.answers import FLAT_COLUMNS
-from quotemill.marts import facts
+from quotemill import snapshot
+from quotemill.functions.dates import days_between, report_day
+from quotemill.ingest.answers import FLAT_COLUMNS, requested_for
+from quotemill.learning.examples import N_FOLDS
+from quotemill.learning.search import FULL_GRID
+from quotemill.learning.trees import DEFAULT_SETTINGS, TreeSettings
+from quotemill.marts.facts import FACT_COLUMNS, full_refresh
 from quotemill.marts.features import LABEL
-from quotemill.marts.queries import price_features
-from quotemill.marts.staging import MEASURES, PANEL_KEY, price_panel, short_names
+from quotemill.marts.reading import read_features, read_panel, read_raw
+from quotemill.marts.staging import MEASURES, PANEL_KEY, short_names
 from quotemill.monitoring.searches import run_log
 from quotemill.plans import building, checking, daily, loading, training
-from quotemill.quality.checks import FACT_CHECKS, SOURCE_CHECKS
 from quotemill.quality.coverage import coverage_by_period
-from quotemill.sources.inputs import from_records, read_input
+from quotemill.sources.inputs import read_input
 from quotemill.sources.landing import land_answers, read_answers
 from quotemill.sources.schemas import CAP, PRICE, RAW_KEY, VOLUME
 from quotemill.sources.warehouse import Warehouse
 
-# The first run after the snapshot, and a moment at which rows held up by an outage were still to come.
-NEXT_LOGICAL_DATE = date(2025, 6, 2)
-BEFORE_LATE_ROWS = datetime(2025, 5, 22, tzinfo=UTC)
+_SHORT_MEASURES = {PRICE: "price", CAP: "cap", VOLUME: "volume"}
 
-_SHORT_MEASURES = dict(zip((PRICE, CAP, VOLUME), MEASURES))
 
-
-def ingest_daily_prices(spark: SparkSession, data_dir: str, logical_date: date = NEXT_LOGICAL_DATE) -> DataFrame:
-    """Land the answers as JSON, load the day before `logical_date` from there, and return the rows appended."""
-    warehouse = Warehouse.temporary(spark)
+def ingest_daily_prices(spark: SparkSession, data_dir: str, logical_date: date = snapshot.NEXT_RUN) -> DataFrame:
+    """Load the day before `logical_date` from its answers as landed JSON files, and return the rows appended."""
+    warehouse, days = Warehouse.temporary(spark), [report_day(logical_date)]
     answers, coin_lists = _answers_and_lists(spark, data_dir)
-    land_answers(answers, str(warehouse.landing))
-    landed = read_answers(spark, str(warehouse.landing), [report_day(logical_date)])
-    loading.load_day(warehouse, landed, coin_lists, logical_date)
+    land_answers(requested_for(answers, days), warehouse.landing)
+    loading.load_day(warehouse, read_answers(warehouse.landing, days), coin_lists, logical_date)
     return warehouse.raw.read().select(*FLAT_COLUMNS)
 
 
@@ -53,42 +51,38 @@ def ingest_idempotent_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all answers in place of the raw rows for their coins and days, and return the whole raw table."""
     warehouse = _warehouse_with_raw(spark, data_dir)
     loading.reload_answers(warehouse, *_answers_and_lists(spark, data_dir))
-    return (
-        warehouse.raw.read()
-        .withColumnsRenamed(_SHORT_MEASURES)
-        .select(
-            F.when(F.isnull("response_id"), "stored").otherwise("loaded").alias("origin"),
-            F.coalesce("response_id", "row_id").alias("origin_id"),
-            *RAW_KEY,
-            *MEASURES,
-        )
+    stored = warehouse.raw.read().withColumnsRenamed(_SHORT_MEASURES)
+    return stored.select(
+        F.when(F.isnull("response_id"), "stored").otherwise("loaded").alias("origin"),
+        F.coalesce("response_id", "row_id").alias("origin_id"),
+        *RAW_KEY,
+        *MEASURES,
     )
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw rows into an empty table by coin and day, one batch per month of loading, oldest first."""
     table = Warehouse.temporary(spark).working_table("replay", "prices")
-    rows = (
-        _raw(spark, data_dir)
-        .withColumnsRenamed(_SHORT_MEASURES)
-        .select("row_id", *RAW_KEY, *MEASURES, F.trunc(utc_date("loaded_at"), "month").alias("batch_month"))
-    )
-    building.upsert_in_order(table, rows, "batch_month")
-    return table.read()
+    raw = read_raw(spark, data_dir).withColumnsRenamed(_SHORT_MEASURES)
+    building.upsert_by_load_month(table, raw.select("row_id", *RAW_KEY, *MEASURES, "loaded_at"))
+    return table.read().drop("loaded_at")
 
 
 def fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact table from all raw rows, and return it."""
+    """Build the fact table, with its seven-row moving averages, from all raw rows, and return it."""
     warehouse = Warehouse.temporary(spark)
-    building.refresh_facts(warehouse, _raw(spark, data_dir))
-    return warehouse.facts.read().select(*facts.FACT_COLUMNS)
+    building.refresh_facts(warehouse, read_raw(spark, data_dir))
+    return warehouse.facts.read().select(*FACT_COLUMNS)
 
 
 def fact_daily_increment(
-    spark: SparkSession, data_dir: str, run_date: date = date(2025, 5, 20), first_built_at: datetime = BEFORE_LATE_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = snapshot.OUTAGE_DAY,
+    first_built_at: datetime = snapshot.DURING_OUTAGE,
 ) -> DataFrame:
     """Build the facts from the rows loaded before `first_built_at`, rerun one day on all, and return the table."""
-    warehouse, raw = Warehouse.temporary(spark), _raw(spark, data_dir)
+    warehouse, raw = Warehouse.temporary(spark), read_raw(spark, data_dir)
     building.build_facts(warehouse, raw.where(F.col("loaded_at") < first_built_at))
     building.build_facts(warehouse, raw, run_date)
     return warehouse.facts.read()
@@ -97,32 +91,37 @@ def fact_daily_increment(
 def fact_backfill(spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """Backfill the facts of a range of days, all by default, as daily builds would, and return the table."""
     warehouse = Warehouse.temporary(spark)
-    building.backfill_facts(warehouse, _raw(spark, data_dir), first, last)
-    return short_names(warehouse.facts.read().select(*facts.FACT_COLUMNS)).drop("row_id")
+    building.backfill_facts(warehouse, read_raw(spark, data_dir), first, last)
+    return short_names(warehouse.facts.read().select(*FACT_COLUMNS)).drop("row_id")
 
 
 def fact_schema_evolution(
-    spark: SparkSession, data_dir: str, old_until: date = date(2025, 4, 30), new_from: date = date(2025, 4, 24)
+    spark: SparkSession,
+    data_dir: str,
+    old_until: date = snapshot.OLD_MODEL_UNTIL,
+    new_from: date = snapshot.NEW_MODEL_FROM,
 ) -> DataFrame:
     """Store a model with the picture, upsert one that has forum posts instead, and return the table."""
     table = Warehouse.temporary(spark).working_table("evolution", "facts")
-    panel, dated = price_panel(_raw(spark, data_dir)), F.col("report_date")
+    panel, dated = read_panel(spark, data_dir), F.col("report_date")
     table.replace(panel.where(dated <= old_until).select(*PANEL_KEY, "image__small", "price"))
     table.upsert(panel.where(dated >= new_from).select(*PANEL_KEY, "price", "posts_48h"), PANEL_KEY)
     return table.read()
 
 
-def late_data_repair(spark: SparkSession, data_dir: str, first_built_at: datetime = BEFORE_LATE_ROWS) -> DataFrame:
+def late_data_repair(
+    spark: SparkSession, data_dir: str, first_built_at: datetime = snapshot.DURING_OUTAGE
+) -> DataFrame:
     """Build unique facts from the rows loaded before `first_built_at`, and return what the later rows repair."""
-    table, raw = Warehouse.temporary(spark).facts, _raw(spark, data_dir)
+    table, raw = Warehouse.temporary(spark).current_facts, read_raw(spark, data_dir)
     building.absorb_arrivals(table, raw.where(F.col("loaded_at") < first_built_at))
     changes = building.repair_facts(table, raw.where(F.col("loaded_at") >= first_built_at))
     return short_names(changes).select(*PANEL_KEY, "action", "old_avg", F.col("price_moving_avg_7d").alias("new_avg"))
 
 
-def features_incremental_update(spark: SparkSession, data_dir: str, day: date = date(2025, 5, 31)) -> DataFrame:
+def features_incremental_update(spark: SparkSession, data_dir: str, day: date = snapshot.LAST_LOADED_DAY) -> DataFrame:
     """Store the features before `day`, let that day arrive, and return the rows that it inserts and updates."""
-    warehouse, raw = Warehouse.temporary(spark), _raw(spark, data_dir)
+    warehouse, raw = Warehouse.temporary(spark), read_raw(spark, data_dir)
     building.refresh_features(warehouse, raw.where(F.col("report_date") < day))
     changes = building.update_features(warehouse, raw, day)
     return changes.select(*PANEL_KEY, "action", "price", "lag_price_1d", "lag_price_7d", "price_moving_avg_7d", LABEL)
@@ -131,84 +130,86 @@ def features_incremental_update(spark: SparkSession, data_dir: str, day: date =
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feature rows that have a label and a week of history, and return their key columns."""
     warehouse = Warehouse.temporary(spark)
-    building.export_training_rows(warehouse, _raw(spark, data_dir))
+    building.export_training_rows(warehouse, read_raw(spark, data_dir))
     return warehouse.training_rows.read().select(*PANEL_KEY, "price", "lag_price_7d", LABEL)
 
 
 def coin_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the coin dimension, with a validity period for each symbol, name and picture, and return it."""
     warehouse = Warehouse.temporary(spark)
-    building.refresh_coin_history(warehouse, _raw(spark, data_dir))
+    building.refresh_coin_history(warehouse, read_raw(spark, data_dir))
     return warehouse.coin_history.read()
 
 
-def declared_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def declared_quality_checks(spark: SparkSession, data_dir: str, logical_date: date = snapshot.NEXT_RUN) -> DataFrame:
     """Run and store the checks of the source and the facts. `quality.checks.gate` acts on the rows returned."""
-    raw = _raw(spark, data_dir)
-    tables = {"source": (raw, SOURCE_CHECKS), "fact": (facts.full_refresh(raw), FACT_CHECKS)}
-    return checking.record_checks(Warehouse.temporary(spark), tables)
+    raw = read_raw(spark, data_dir)
+    return checking.record_checks(Warehouse.temporary(spark), logical_date, source=raw, fact=full_refresh(raw))
 
 
 def failing_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the raw rows into a clean table and a quarantine, and return the quarantined ones with reasons."""
     warehouse = Warehouse.temporary(spark)
-    checking.quarantine_failing_rows(warehouse, _raw(spark, data_dir))
+    checking.quarantine_failing_rows(warehouse, read_raw(spark, data_dir))
     return warehouse.failing_rows.read().select("row_id", *RAW_KEY, "reasons")
 
 
 def quality_gate_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the loads without errors, hold back the others, and return every load's verdict."""
-    return checking.publish_passing_loads(Warehouse.temporary(spark), _raw(spark, data_dir))
+    return checking.publish_passing_loads(Warehouse.temporary(spark), read_raw(spark, data_dir))
 
 
 def approx_distinct_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day, and merge them into the distinct coins and loads of each day, week and month."""
     warehouse = Warehouse.temporary(spark)
-    checking.summarise_coverage(warehouse, _raw(spark, data_dir))
-    return coverage_by_period(warehouse.coverage.read())
+    checking.summarise_coverage(warehouse, read_raw(spark, data_dir))
+    return coverage_by_period(warehouse.daily_coverage.read())
 
 
 def model_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the finished trainings of the tracking records to the run log, and return the log."""
     warehouse = Warehouse.temporary(spark)
-    tracked = (read_input(spark, data_dir, name) for name in ("training_runs", "cv_scores"))
-    training.import_runs(warehouse, run_log(*tracked))
+    training_runs, cv_scores = read_input(spark, data_dir, "training_runs"), read_input(spark, data_dir, "cv_scores")
+    training.import_runs(warehouse, run_log(training_runs, cv_scores))
     return warehouse.imported_runs.read()
 
 
-def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the full grid over five folds, refit, test, log and save the best; return each point's scores."""
+def train_direction_model(
+    spark: SparkSession, data_dir: str, grid: Sequence[TreeSettings] = FULL_GRID, n_folds: int = N_FOLDS
+) -> DataFrame:
+    """Cross-validate a grid of boosted trees, then refit, test, log and save the best; return each point's scores."""
     warehouse = Warehouse.temporary(spark)
-    training.search_and_train(warehouse, price_features(spark, data_dir))
+    training.search_and_train(warehouse, read_features(spark, data_dir), grid, n_folds)
     return warehouse.search_results.read().drop("run_id")
 
 
-def score_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_latest_prices(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train on all history, save the model, and return the reloaded model's forecast for each coin."""
-    warehouse, features = Warehouse.temporary(spark), price_features(spark, data_dir)
-    training.forecast(warehouse, features, training.train_on_all_history(warehouse, features))
+    warehouse, features = Warehouse.temporary(spark), read_features(spark, data_dir)
+    training.forecast(warehouse, features, training.train_on_all_history(warehouse, features, settings))
     return warehouse.forecasts.read().drop("run_id")
 
 
-def per_list_direction_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_list_direction_models(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train, save and log a classifier for every coin list, and return their hold-out scores."""
-    features, coin_lists = price_features(spark, data_dir), read_input(spark, data_dir, "coin_lists")
-    return training.train_per_list(Warehouse.temporary(spark), features, coin_lists).drop("run_id")
+    features, coin_lists = read_features(spark, data_dir), read_input(spark, data_dir, "coin_lists")
+    return training.train_per_list(Warehouse.temporary(spark), features, coin_lists, settings).drop("run_id")
 
 
-def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_retraining(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Retrain before each month on what was known by then, and return the accuracy on that month."""
-    return training.walk_forward(Warehouse.temporary(spark), price_features(spark, data_dir)).drop("run_id")
+    return training.walk_forward(Warehouse.temporary(spark), read_features(spark, data_dir), settings).drop("run_id")
 
 
-def daily_run(spark: SparkSession, data_dir: str, logical_date: date = NEXT_LOGICAL_DATE) -> DataFrame:
+def daily_run(spark: SparkSession, data_dir: str, logical_date: date = snapshot.NEXT_RUN) -> DataFrame:
     """Run one day on the raw rows and their facts; return the new answers' facts and the gate's verdict."""
-    warehouse = _warehouse_with_raw(spark, data_dir)
-    building.refresh_facts(warehouse, _raw(spark, data_dir))
+    warehouse, days = _warehouse_with_raw(spark, data_dir), [report_day(logical_date)]
+    building.refresh_facts(warehouse, read_raw(spark, data_dir))
     outcome = daily.run_day(warehouse, *_answers_and_lists(spark, data_dir), logical_date)
-    day = [report_day(logical_date)]
-    appended = warehouse.raw.read(day).select("row_id", "response_id").dropna()
-    return appended.join(warehouse.facts.read(day), "row_id").select(
+    appended = warehouse.raw.read(days).select("row_id", "response_id").dropna()
+    return appended.join(warehouse.facts.read(days), "row_id").select(
         "response_id",
         *RAW_KEY,
         F.col(PRICE).alias("price"),
@@ -217,24 +218,24 @@ def daily_run(spark: SparkSession, data_dir: str, logical_date: date = NEXT_LOGI
     )
 
 
-def daily_run_with_quarantine(spark: SparkSession, data_dir: str, logical_date: date = NEXT_LOGICAL_DATE) -> DataFrame:
+def daily_run_with_quarantine(spark: SparkSession, data_dir: str, logical_date: date = snapshot.NEXT_RUN) -> DataFrame:
     """Run one day with bad rows set aside, and return one row of its counts and its model's test accuracy."""
     warehouse = _warehouse_with_raw(spark, data_dir)
     outcome = daily.run_day_with_quarantine(warehouse, *_answers_and_lists(spark, data_dir), logical_date)
-    summary = {
-        "n_appended": outcome.n_appended,
-        "n_quarantined": warehouse.failing_rows.read().count(),
-        "n_fact": warehouse.facts.read().count(),
-        "n_train": outcome.training_run.n_train,
-        "n_test": outcome.training_run.n_test,
-        "accuracy": outcome.training_run.metrics["accuracy"],
-    }
-    schema = "n_appended bigint, n_quarantined bigint, n_fact bigint, n_train bigint, n_test bigint, accuracy double"
-    return from_records(spark, [summary], schema)
+    blocked = warehouse.blocked_rows.read().select(F.lit(True).alias("is_blocked"))
+    kept = warehouse.screened_facts.read().select(F.lit(False).alias("is_blocked"))
+    return blocked.unionByName(kept).agg(
+        F.lit(outcome.n_appended).cast("long").alias("n_appended"),
+        F.count_if("is_blocked").alias("n_quarantined"),
+        F.count_if(~F.col("is_blocked")).alias("n_fact"),
+        F.lit(outcome.training_run.n_train).cast("long").alias("n_train"),
+        F.lit(outcome.training_run.n_test).cast("long").alias("n_test"),
+        F.lit(outcome.training_run.metrics["accuracy"]).alias("accuracy"),
+    )
 
 
 def catchup_run(
-    spark: SparkSession, data_dir: str, first: date = date(2025, 6, 1), last: date = date(2025, 6, 10)
+    spark: SparkSession, data_dir: str, first: date = snapshot.FIRST_LANDED_DAY, last: date = snapshot.LAST_LANDED_DAY
 ) -> DataFrame:
     """Catch up the report days from `first` to `last` on top of the raw rows, and return their facts."""
     warehouse = _warehouse_with_raw(spark, data_dir)
@@ -243,15 +244,11 @@ def catchup_run(
     return built.select(*PANEL_KEY, "price", "price_moving_avg_7d")
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "raw_prices")
-
-
 def _answers_and_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "price_responses"), read_input(spark, data_dir, "coin_lists")
 
 
 def _warehouse_with_raw(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    loading.adopt_raw(warehouse, _raw(spark, data_dir))
+    loading.adopt_raw(warehouse, read_raw(spark, data_dir))
     return warehouse

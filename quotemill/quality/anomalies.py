@@ -1,17 +1,17 @@
 """Reports on rows that pass the row checks and still distort a coin's series."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import utc_date
 from quotemill.functions.numbers import relative_change
 from quotemill.functions.planning import computed_once
-from quotemill.marts.staging import MEASURES, PANEL_KEY, by_coin, has_key, short_names
+from quotemill.marts.staging import MEASURES, PANEL_KEY, by_coin, days_late, has_key, short_names
 from quotemill.operators.ordered import over_trailing_rows
 
 NEIGHBOURS_EACH_SIDE = 3
 MIN_NEIGHBOURS = 3
 OUTLIER_FACTOR = 5.0
+MIN_FROZEN_ROWS = 3
 
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def price_revisions(raw: DataFrame) -> DataFrame:
         "row_id",
         *PANEL_KEY,
         F.col("price").alias("new_price"),
-        (F.datediff(utc_date("loaded_at"), "report_date") - 1).alias("days_late"),
+        days_late().alias("days_late"),
     )
     old, new = F.col("old_price"), F.col("new_price")
     # Every list loads the leading coin, so even a single coin-day has no bound on its number of rows.
@@ -62,9 +62,8 @@ def date_gaps(panel: DataFrame) -> DataFrame:
 
 def price_outliers(panel: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
     """The prices that are more than `factor` times above or below the median of the rows around them."""
-    around = [
-        shift("price", rows).over(by_coin()) for shift in (F.lag, F.lead) for rows in range(1, NEIGHBOURS_EACH_SIDE + 1)
-    ]
+    distances = range(1, NEIGHBOURS_EACH_SIDE + 1)
+    around = [shift("price", rows).over(by_coin()) for shift in (F.lag, F.lead) for rows in distances]
     n = F.size("neighbours")
     lower, upper = (F.get("neighbours", (position / 2).cast("int")) for position in (n - 1, n))
     median = F.when(n >= MIN_NEIGHBOURS, (lower + upper) / 2)
@@ -77,3 +76,26 @@ def price_outliers(panel: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFram
         .withColumn("ratio", F.try_divide("price", "neighbour_median"))
         .where(is_far)
     )
+
+
+def frozen_runs(panel: DataFrame, min_rows: int = MIN_FROZEN_ROWS) -> DataFrame:
+    """Each run of `min_rows` or more consecutive rows of a coin with one and the same price.
+
+    A run `is_ongoing` if it reaches the coin's newest row: a pegged coin, or a quote that is no longer updated.
+    """
+    series = by_coin()
+    has_moved = ~F.col("price").eqNullSafe(F.lag("price").over(series))
+    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        panel.withColumns({"has_moved": has_moved, "is_newest": F.lead("report_date").over(series).isNull()})
+        .withColumn("first_date", F.max(F.when(F.col("has_moved"), F.col("report_date"))).over(so_far))
+        .where(F.isnotnull("price"))
+        .groupBy("coin_id", "first_date")
+        .agg(
+            F.max("report_date").alias("last_date"),
+            F.max("price").alias("price"),
+            F.count("*").alias("n_rows"),
+            F.bool_or("is_newest").alias("is_ongoing"),
+        )
+        .where(F.col("n_rows") >= min_rows)
+    )

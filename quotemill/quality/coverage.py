@@ -26,9 +26,12 @@ def daily_summaries(raw: DataFrame) -> DataFrame:
 
 def coverage_by_period(summaries: DataFrame) -> DataFrame:
     """Merge daily summaries into days, weeks and months."""
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("coins", "loads"))
     return (
         summaries.select("*", periods_of("report_date", "day", "week", "month"))
         .groupBy("period", "period_start")
-        .agg(F.sum("n_rows").alias("n_rows"), *estimates)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("coins")).alias("approx_coins"),
+            F.hll_sketch_estimate(F.hll_union_agg("loads")).alias("approx_loads"),
+        )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import hours_since
+from quotemill.ingest.lists import list_entries
 from quotemill.quality.checks import ERROR, WARN
 from quotemill.sources.schemas import PRICE
 
@@ -26,9 +27,7 @@ def coin_freshness(
     raw: DataFrame, coin_lists: DataFrame, as_of: datetime, warn_after: float = WARN_AFTER_HOURS
 ) -> DataFrame:
     """The same for each configured coin, so that one which stopped or never came is not hidden by the rest."""
-    configured = (
-        coin_lists.where(F.isnotnull("coin_id")).groupBy("coin_id").agg(F.countDistinct("list_id").alias("n_lists"))
-    )
+    configured = list_entries(coin_lists).groupBy("coin_id").agg(F.count("*").alias("n_lists"))
     seen = raw.groupBy(F.col("id").alias("coin_id")).agg(
         F.max("report_date").alias("last_report_date"),
         F.max(F.when(F.isnotnull(PRICE), F.col("report_date"))).alias("last_priced_date"),

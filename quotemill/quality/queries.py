@@ -1,48 +1,44 @@
 """Read-only quality reports, run on a folder of input tables."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill import snapshot
 from quotemill.marts.facts import full_refresh
-from quotemill.marts.queries import read_panel
+from quotemill.marts.reading import read_panel, read_raw
 from quotemill.quality import anomalies, checks, freshness, rules
 from quotemill.sources.inputs import read_input
 
 
-def source_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 6, 1, 8, 30, tzinfo=UTC)
-) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = snapshot.TAKEN_AT) -> DataFrame:
     """Warn if, at `as_of`, the newest report date of the raw table is more than 24 hours old."""
-    return freshness.source_freshness(read_input(spark, data_dir, "raw_prices"), as_of)
+    return freshness.source_freshness(read_raw(spark, data_dir), as_of)
 
 
-def coin_freshness(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 6, 1, tzinfo=UTC)) -> DataFrame:
+def coin_freshness(spark: SparkSession, data_dir: str, as_of: datetime = snapshot.LAST_MIDNIGHT) -> DataFrame:
     """The freshness of every configured coin at `as_of`, including those that never arrived."""
-    raw, coin_lists = (read_input(spark, data_dir, name) for name in ("raw_prices", "coin_lists"))
-    return freshness.coin_freshness(raw, coin_lists, as_of)
+    return freshness.coin_freshness(read_raw(spark, data_dir), read_input(spark, data_dir, "coin_lists"), as_of)
 
 
 def rule_driven_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules table evaluated on the raw table; an invalid rule is reported and stops no other."""
-    raw, declared = (read_input(spark, data_dir, name) for name in ("raw_prices", "quality_rules"))
-    return rules.evaluate_rules(raw, declared)
+    return rules.evaluate_rules(read_raw(spark, data_dir), read_input(spark, data_dir, "quality_rules"))
 
 
 def strict_fact_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a full build of the facts is from one row per coin and day with no negative volume."""
-    facts = full_refresh(read_input(spark, data_dir, "raw_prices"))
-    return checks.run_checks(facts, "fact", checks.STRICT_FACT_CHECKS)
+    return checks.run_checks(full_refresh(read_raw(spark, data_dir)), "fact", checks.STRICT_FACT_CHECKS)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated coin-days of the raw table, harmless and conflicting ones told apart."""
-    return anomalies.duplicate_keys(read_input(spark, data_dir, "raw_prices"))
+    return anomalies.duplicate_keys(read_raw(spark, data_dir))
 
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of prices that came back different when a coin and day was loaded again."""
-    return anomalies.price_revisions(read_input(spark, data_dir, "raw_prices"))
+    return anomalies.price_revisions(read_raw(spark, data_dir))
 
 
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +49,8 @@ def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices far off their neighbours, such as zeros and slipped decimal points."""
     return anomalies.price_outliers(read_panel(spark, data_dir))
+
+
+def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a price did not move at all, which give no labels and read as overbought."""
+    return anomalies.frozen_runs(read_panel(spark, data_dir))

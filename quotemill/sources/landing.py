@@ -7,7 +7,7 @@ Fetching is left to whatever writes here, so the jobs need neither the network n
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import parse_request_date
@@ -20,25 +20,24 @@ _SCHEMA = f"{INPUT_SCHEMAS['price_responses']}, {_BROKEN_LINE} string"
 _READ_OPTIONS = {"columnNameOfCorruptRecord": _BROKEN_LINE, "recursiveFileLookup": "true"}
 
 
-def land_answers(answers: DataFrame, path: str) -> None:
+def land_answers(answers: DataFrame, landing: SharedPath) -> None:
     """Add `answers` to the landing area. Those with an unreadable date share a folder of their own."""
     dated = answers.withColumn(_DAY, parse_request_date(F.col("request_date")))
     writer = dated.hint("rebalance", _DAY).write.mode("append").partitionBy(_DAY)
-    writer.json(path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    writer.json(str(landing), timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
-def read_answers(spark: SparkSession, path: str, days: Iterable[date] | None = None) -> DataFrame:
+def read_answers(landing: SharedPath, days: Iterable[date] | None = None) -> DataFrame:
     """The landed answers, or only those requested for `days`, in which case no other folder is listed."""
-    root = SharedPath(spark, path)
-    folders = [root] if days is None else [root / f"{_DAY}={day}" for day in days]
+    folders = [landing] if days is None else [landing / f"{_DAY}={day}" for day in days]
     present = [str(folder) for folder in folders if folder.exists()]
-    return _keep_broken_lines(spark.read.schema(_SCHEMA).options(**_READ_OPTIONS).json(present))
+    return _keep_broken_lines(landing.spark.read.schema(_SCHEMA).options(**_READ_OPTIONS).json(present))
 
 
-def stream_answers(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_answers(landing: SharedPath, files_per_batch: int = 1000) -> DataFrame:
     """The landed answers as a stream, oldest files first."""
-    reader = spark.readStream.schema(_SCHEMA).options(maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS)
-    return _keep_broken_lines(reader.json(path))
+    reader = landing.spark.readStream.schema(_SCHEMA).options(maxFilesPerTrigger=files_per_batch, **_READ_OPTIONS)
+    return _keep_broken_lines(reader.json(str(landing)))
 
 
 def _keep_broken_lines(lines: DataFrame) -> DataFrame:

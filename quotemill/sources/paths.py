@@ -2,7 +2,9 @@
 
 import uuid
 from copy import copy
+from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,30 +12,37 @@ class SharedPath:
     """The few `pathlib` operations that markers and schema files need, through Hadoop's file system."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
         self._location = location.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._as_hadoop_path().getFileSystem(spark._jsc.hadoopConfiguration())
         self._made_here = False
 
     def __str__(self) -> str:
         return self._location
 
-    def __truediv__(self, name: str) -> "SharedPath":
-        child = copy(self)
-        child._location, child._made_here = f"{self._location}/{name}", False
-        return child
+    def __truediv__(self, name: str) -> Self:
+        return self._at(f"{self._location}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._location.rpartition("/")[2]
+
+    def with_name(self, name: str) -> Self:
+        """The path of `name` in the same folder."""
+        return self._at(self._location.removesuffix(self.name) + name)
 
     def exists(self) -> bool:
-        return self._system.exists(self._path())
+        return self._system.exists(self._as_hadoop_path())
 
     def names(self) -> list[str]:
         """The sorted names of the entries in this folder; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path()))
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._as_hadoop_path()))
 
     def read_text(self) -> str:
-        stream = self._system.open(self._path())
+        stream = self._system.open(self._as_hadoop_path())
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -43,26 +52,47 @@ class SharedPath:
         """Write a new file that appears whole or not at all. An existing file is left as it is."""
         if self.exists():
             return
-        draft = self._hadoop_path(self._path().getParent(), f"_draft-{uuid.uuid4().hex}")
+        draft = self.with_name(f"_draft-{uuid.uuid4().hex}")._as_hadoop_path()
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path()):
+        if not self._system.rename(draft, self._as_hadoop_path()):
             raise OSError(f"could not create {self}")
 
-    def new_folder(self, prefix: str) -> "SharedPath":
+    def new_folder(self, prefix: str) -> Self:
         """Make a uniquely named folder below this one."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder._made_here = self._system.mkdirs(folder._path())
+        folder._made_here = self._system.mkdirs(folder._as_hadoop_path())
         return folder
 
     def remove(self) -> None:
         """Delete a folder that `new_folder` returned in this run. No other path can be removed."""
         if not self._made_here:
             raise PermissionError(f"{self} was not made by this run")
-        self._system.delete(self._path(), True)
+        self._system.delete(self._as_hadoop_path(), True)
+
+    def _at(self, location: str) -> Self:
+        other = copy(self)
+        other._location, other._made_here = location, False
+        return other
+
+    def _as_hadoop_path(self) -> JavaObject:
+        return self._path_class(self._location)
+
 
-    def _path(self):
-        return self._hadoop_path(self._location)
+class Markers:
+    """The steps that a job has finished, as one empty file each, so that a restart knows where to go on."""
+
+    def __init__(self, folder: SharedPath):
+        self._folder = folder
+
+    def __contains__(self, step: object) -> bool:
+        return (self._folder / str(step)).exists()
+
+    def add(self, step: object) -> None:
+        (self._folder / str(step)).create()
+
+    def names(self) -> list[str]:
+        return [name for name in self._folder.names() if not name.startswith("_")]

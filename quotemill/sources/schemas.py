@@ -41,9 +41,7 @@ INPUT_SCHEMAS = {
         "run_id bigint, list_id bigint, run_name string, logical_date date, status string, "
         "started_at timestamp, features array<string>"
     ),
-    "cv_scores": (
-        "run_id bigint, n_estimators int, max_depth int, learning_rate double, fold int, accuracy double"
-    ),
+    "cv_scores": "run_id bigint, n_estimators int, max_depth int, learning_rate double, fold int, accuracy double",
     "logged_predictions": (
         "prediction_id bigint, run_id bigint, coin_id string, report_date date, predicted int, "
         "prob_up double, scored_at timestamp"
@@ -52,11 +50,15 @@ INPUT_SCHEMAS = {
 
 # A loaded row remembers its answer; rows that were adopted from an earlier raw table have none.
 STORED_RAW_SCHEMA = f"{INPUT_SCHEMAS['raw_prices']}, response_id bigint"
+LOAD_SCHEMA = "load_id bigint, loaded_at timestamp, n_rows bigint, last_row_id bigint"
 FACT_SCHEMA = (
     "row_id bigint, id string, symbol string, name string, image__small string, report_date date, "
     f"{PRICE} double, {CAP} double, {VOLUME} double, "
     "price_moving_avg_7d double, cap_moving_avg_7d double, volume_moving_avg_7d double"
 )
+ACCURACY_SCHEMA = (
+    "report_date date, n_predictions bigint, n_resolved bigint, n_correct bigint, accuracy double, month date"
+)
 LIVE_SCORE_SCHEMA = (
     "coin_id string, report_date date, price double, prob_up double, predicted int, model_date date, "
     "is_forecast boolean, run_id string"

@@ -1,6 +1,8 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a single-machine session may fall back to a temporary one."""
+    """The cluster's shared folder, which this also makes the home of checkpoints if they have none yet.
+
+    Only a single-machine session may fall back to a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root is None:
@@ -22,9 +27,19 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """A new, empty folder inside the shared one."""
-    return str(SharedPath(spark, shared_root(spark)).new_folder(purpose))
+    return SharedPath(spark, shared_root(spark)).new_folder(purpose)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[SharedPath]:
+    """A `scratch_folder` that is removed again when the block ends."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

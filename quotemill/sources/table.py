@@ -1,9 +1,11 @@
 """Plain partitioned Parquet tables, with the append, replace and upsert that incremental jobs need."""
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,51 +13,61 @@ from quotemill.operators.keyed import upsert
 from quotemill.sources.paths import SharedPath
 from quotemill.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+type PartitionValue = date | int | None
+
 
 class StoredTable:
     """A Parquet folder with one writer at a time, which any Parquet reader can open.
 
-    The partition column must have a bounded number of plain values, such as days or hash buckets. Two
-    hidden folders sit beside the data. `_schema` lists the columns, so that an empty table can be read
-    and old files show columns added later as null. `_pending` holds the outcome of an upsert until its
-    partitions have been overwritten, so that a stop in between loses no rows.
+    The partition column must have a bounded number of values, such as days or hash buckets. Two hidden
+    folders sit beside the data. `_schema` lists the columns, so that an empty table can be read and old
+    files show columns added later as null. `_pending` holds the outcome of an upsert until its partitions
+    have been overwritten, so that a stop in between loses no rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, columns: str | None = None):
+    def __init__(self, path: SharedPath, partition_by: str | None = None, columns: str | None = None):
         """`columns` may declare, as DDL, those that the table has from the start, even before any write."""
-        self.spark = spark
-        self.path = SharedPath(spark, path)
+        self.spark = path.spark
+        self.path = path
         self.partition_by = partition_by
         self.columns = columns
 
     def exists(self) -> bool:
         return bool(self._schema_versions())
 
-    def has_partition(self, value: object) -> bool:
-        return bool(self._stored(_folder_names([value])))
+    def has_partition(self, value: PartitionValue) -> bool:
+        return self._folder(_folder_name(value)).exists()
+
+    def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
+        """The values of the partition column that occur in `rows`."""
+        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """All rows, or those with the given partition values, in which case no other folder is listed."""
         schema = self._schema()
         if not schema:
             raise FileNotFoundError(f"no table at {self.path}")
-        wanted = None if partitions is None else _folder_names(partitions)
-        folders = [self.path] if wanted is None else [self._folder(name) for name in self._stored(wanted)]
-        rows = self.spark.read.schema(schema).option("basePath", str(self.path)).parquet(*map(str, folders))
+        wanted = None if partitions is None else sorted(set(map(_folder_name, partitions)))
+        folders = [self.path] if wanted is None else map(self._folder, wanted)
+        present = [str(folder) for folder in folders if folder.exists()]
+        options = {"basePath": str(self.path)} if present else {}
+        rows = self.spark.read.schema(schema).options(**options).parquet(*present)
         for pending in self._interrupted_upserts():
             replaced = json.loads((pending / "_partitions").read_text())
             staged = self.spark.read.schema(schema).parquet(str(pending))
             if wanted is not None:
-                staged = staged.where(self._partition_name().isin(wanted))
-            rows = rows.where(~self._partition_name().isin(replaced)).unionByName(staged)
+                staged = staged.where(self._lies_in(wanted))
+            rows = rows.where(~self._lies_in(replaced)).unionByName(staged)
         return rows.select(*schema.names)
 
     def stream(self, files_per_batch: int = 1000) -> DataFrame:
         """The rows as a stream, oldest files first. Meant for tables that are only appended to."""
-        reader = self.spark.readStream.schema(self.read([]).schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(self._schema()).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(str(self.path))
 
     def create_like(self, rows: DataFrame) -> None:
@@ -64,68 +76,82 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Until the write has finished, the table counts as missing."""
+        self._claim_folder()
         rows = _widened(rows, self._declared_schema())
         self._write(rows, "overwrite", partitionOverwriteMode="static")
         self._record_schema(rows.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(self._admit(rows), "append")
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that `rows` falls into, and no others."""
         self._overwrite_partitions(self._admit(rows))
 
+    def append(self, rows: DataFrame) -> None:
+        self._write(self._admit(rows), "append")
+
+    def append_missing(self, rows: DataFrame, identity: str) -> None:
+        """Append the rows whose `identity` the table does not hold yet, so that a rerun adds nothing."""
+        self.append(rows.join(self.read(), identity, "left_anti") if self.exists() else rows)
+
     def upsert(
         self,
         batch: DataFrame,
         keys: Sequence[str],
         *,
         identity: str | None = None,
-        partitions: Iterable[object] | None = None,
+        partitions: Sequence[PartitionValue] | None = None,
     ) -> None:
         """Delete the rows whose keys are in `batch`, then insert all of it; see `operators.keyed.upsert`.
 
-        Only the partitions that the batch touches are read and written. A caller that knows them all can
-        name them in `partitions`, which saves a pass over the batch.
+        Only the partitions that the batch touches are read and written. Naming `partitions` restricts the
+        batch to them, and saves the pass that finds out which they are.
         """
         if self.partition_by not in keys:
             raise ValueError(f"the keys of an upsert must include the partition column of {self.path}")
         if partitions is None:
             batch = materialize(batch)
             partitions = self.partitions_of(batch)
-        touched = _folder_names(partitions)
-        if not touched and self.exists():
-            return
-        batch = self._admit(batch)
-        occupied = self._stored(touched)
-        if not occupied:
+        touched = sorted(map(_folder_name, partitions))
+        batch = self._admit(batch.where(self._lies_in(touched)))
+        if occupied := [value for value in partitions if self.has_partition(value)]:
+            self._rewrite(touched, upsert(self.read(occupied), batch, keys, identity))
+        elif touched:
             self._overwrite_partitions(batch)
-            return
-        pending = (self.path / "_pending").new_folder("upsert")
-        upsert(self.read(occupied), batch, keys, identity).write.mode("append").parquet(str(pending))
-        (pending / "_partitions").create(json.dumps(touched))
-        self._apply(pending)
-        pending.remove()
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partition values that occur in `rows`, in the form that `read` and `upsert` accept."""
-        return sorted(name for (name,) in rows.select(self._partition_name()).distinct().collect())
+    def _claim_folder(self) -> None:
+        """Mark the folder as this table's, so that a mistyped path never overwrites someone else's files."""
+        claim = self.path.with_name(f"_{self.path.name}.table")
+        if not claim.exists():
+            if self.path.names():
+                raise FileExistsError(f"{self.path} holds files, but not a table of this warehouse")
+            claim.create()
 
     def _admit(self, rows: DataFrame) -> DataFrame:
-        """Get ready to write `rows`: finish an interrupted upsert and append new columns to the schema."""
+        """Get ready to add `rows`: finish an interrupted upsert and append new columns to the schema."""
+        self._claim_folder()
         for pending in self._interrupted_upserts():
+            logger.warning("Finishing the interrupted upsert %s", pending)
             self._apply(pending)
         rows = _widened(rows, self._schema())
         self._record_schema(rows.schema)
         return rows
 
+    def _rewrite(self, folder_names: Sequence[str], rows: DataFrame) -> None:
+        """Overwrite partitions with `rows` that were computed from them, by way of a copy in `_pending`."""
+        pending = (self.path / "_pending").new_folder("upsert")
+        rows.write.mode("append").parquet(str(pending))
+        # From here on the upsert counts as done: readers see it, and the next write finishes it if need be.
+        (pending / "_partitions").create(json.dumps(folder_names))
+        self._apply(pending)
+        pending.remove()
+
     def _apply(self, pending: SharedPath) -> None:
         self._overwrite_partitions(self.spark.read.schema(self._schema()).parquet(str(pending)))
         (pending / "_applied").create()
 
     def _interrupted_upserts(self) -> list[SharedPath]:
-        folders = [self.path / "_pending" / name for name in (self.path / "_pending").names()]
-        return [f for f in folders if (f / "_partitions").exists() and not (f / "_applied").exists()]
+        root = self.path / "_pending"
+        staged = [root / name for name in root.names() if (root / name / "_partitions").exists()]
+        return [folder for folder in staged if not (folder / "_applied").exists()]
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
@@ -151,20 +177,18 @@ class StoredTable:
         # Columns are only ever added, so their number orders the versions.
         (self.path / "_schema" / f"{len(schema):05d}.json").create(schema.toNullable().json())
 
-    def _partition_name(self) -> Column:
-        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
+    def _lies_in(self, folder_names: Sequence[str]) -> Column:
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION)).isin(*folder_names)
 
     def _folder(self, name: str) -> SharedPath:
         return self.path / f"{self.partition_by}={name}"
 
-    def _stored(self, names: Iterable[str]) -> list[str]:
-        return [name for name in names if self._folder(name).exists()]
-
 
 def _widened(rows: DataFrame, known: StructType) -> DataFrame:
     """`rows` with the known columns first, null where it lacks them, and then any new ones."""
-    return rows.to(StructType([*known, *(field for field in rows.schema if field.name not in known.names)]).toNullable())
+    added = [field for field in rows.schema if field.name not in known.names]
+    return rows.to(StructType([*known, *added]).toNullable())
 
 
-def _folder_names(values: Iterable[object]) -> list[str]:
-    return sorted({NULL_PARTITION if value is None else str(value) for value in values})
+def _folder_name(value: PartitionValue) -> str:
+    return NULL_PARTITION if value is None else str(value)

@@ -1,9 +1,11 @@
 """The layout of a warehouse folder."""
 
+from typing import Self
+
 from pyspark.sql import SparkSession
 
-from quotemill.sources.paths import SharedPath
-from quotemill.sources.schemas import FACT_SCHEMA, LIVE_SCORE_SCHEMA, STORED_RAW_SCHEMA
+from quotemill.sources.paths import Markers, SharedPath
+from quotemill.sources.schemas import ACCURACY_SCHEMA, FACT_SCHEMA, LIVE_SCORE_SCHEMA, LOAD_SCHEMA, STORED_RAW_SCHEMA
 from quotemill.sources.scratch import scratch_folder
 from quotemill.sources.table import StoredTable
 
@@ -18,46 +20,57 @@ class Warehouse:
         self.root = SharedPath(spark, root)
 
         self.landing = self.root / "landing"
-        self.finished_days = self.root / "progress/finished_days"
-        self.stream_checkpoints = self.root / "progress/streams"
-        self.loads = self._table("progress/loads")
-
         self.raw = self._table(raw_table, "report_date", STORED_RAW_SCHEMA)
-        self.published = self._table("staging/published_prices", "report_date")
-        self.clean = self._table("staging/clean_prices", "report_date")
+        self.published_prices = self._table("staging/published_prices", "report_date")
+        self.passing_rows = self._table("staging/passing_rows", "report_date")
 
-        self.rejected_answers = self._table("quarantine/answers")
-        self.failing_rows = self._table("quarantine/rows", "report_date")
-        self.held_loads = self._table("quarantine/loads")
+        self.loads = self._table("progress/loads", columns=LOAD_SCHEMA)
+        self.finished_days = Markers(self.root / "progress/finished_days")
+        self.screened_loads = Markers(self.root / "progress/screened_loads")
+        self.stream_checkpoints = self.root / "progress/streams"
+
+        self.rejected_answers = self._table("quarantine/rejected_answers")
+        self.failing_rows = self._table("quarantine/failing_rows")
+        self.blocked_rows = self._table("quarantine/blocked_rows")
+        self.held_loads = self._table("quarantine/held_loads")
         self.check_results = self._table("quality/check_results", "logical_date")
-        self.coverage = self._table("quality/daily_coverage", "month")
+        self.daily_coverage = self._table("quality/daily_coverage", "month")
         self.fetch_health = self._table("quality/fetch_health", "window_date")
 
-        self.facts = self._table("marts/price_facts", "report_date", FACT_SCHEMA)
-        self.features = self._table("marts/price_features", "report_date")
+        # Built a day at a time. A day keeps the averages that it was built with.
+        self.facts = self._table("marts/facts", "report_date", FACT_SCHEMA)
+        # One row per coin and day, with averages that follow every late or revised row.
+        self.current_facts = self._table("marts/current_facts", "report_date", FACT_SCHEMA)
+        # The same, from only those rows that pass the error checks.
+        self.screened_facts = self._table("marts/screened_facts", "report_date", FACT_SCHEMA)
+        self.features = self._table("marts/features", "report_date")
         self.training_rows = self._table("marts/training_rows")
         self.coin_history = self._table("marts/coin_history")
         self.latest_prices = self._table("marts/latest_prices", "bucket")
-        self.alerts = self._table("marts/price_alerts", "report_date")
+        self.price_alerts = self._table("marts/price_alerts", "report_date")
 
-        self.model_runs = self._table("models/runs")
-        self.models = self._table("models/saved")
+        self.model_runs = self._table("models/model_runs")
+        self.saved_models = self._table("models/saved_models")
         self.search_results = self._table("models/search_results")
         self.confusion_matrices = self._table("models/confusion_matrices")
         self.feature_importances = self._table("models/feature_importances")
         self.imported_runs = self._table("models/imported_runs")
         self.forecasts = self._table("models/forecasts")
         self.live_scores = self._table("models/live_scores", "report_date", LIVE_SCORE_SCHEMA)
-        self.daily_accuracy = self._table("models/daily_accuracy", "month")
+        self.daily_accuracy = self._table("models/daily_accuracy", "month", ACCURACY_SCHEMA)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession) -> Self:
         """An empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, str(scratch_folder(spark, "warehouse")))
+
+    def tables(self) -> dict[str, StoredTable]:
+        """The tables above that have been written, by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, StoredTable) and table.exists()}
 
     def working_table(self, job: str, name: str) -> StoredTable:
         """A daily table that one job keeps for itself."""
         return self._table(f"progress/{job}/{name}", "report_date")
 
     def _table(self, name: str, partition_by: str | None = None, columns: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, str(self.root / name), partition_by, columns)
+        return StoredTable(self.root / name, partition_by, columns)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.dates import utc_date
 from quotemill.ingest.answers import HTTP_OK, flatten_answers
+from quotemill.operators.keyed import drop_nearby_copies
 from quotemill.plans.loading import append_new
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.runner import start
@@ -16,7 +17,11 @@ HEALTH_WINDOW, HEALTH_SLIDE = "1 hour", "15 minutes"
 
 def ingest(warehouse: Warehouse, answers: DataFrame, coin_lists: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each usable answer to the raw table exactly once. The table itself remembers what it has."""
-    return start(answers, warehouse, "ingest", lambda batch: append_new(warehouse, flatten_answers(batch, coin_lists)), every)
+
+    def load(batch: DataFrame) -> None:
+        append_new(warehouse, flatten_answers(batch, coin_lists))
+
+    return start(answers, warehouse, "ingest", load, every)
 
 
 def watch_fetch_health(
@@ -27,25 +32,30 @@ def watch_fetch_health(
     By default every answer counts, however late. A duration in `forget_after`, such as '30 days', bounds
     the stream's state at the price of ignoring answers that arrive later than that.
     """
-    seen = answers.select("response_id", "fetched_at", "http_status").where(F.isnotnull("response_id"))
+    envelopes = answers.select("response_id", "fetched_at", "http_status").where(F.isnotnull("response_id"))
+    seen = drop_nearby_copies(envelopes)
     if forget_after:
         seen = seen.withWatermark("fetched_at", forget_after)
+
+    def store(changed: DataFrame) -> None:
+        dated = changed.withColumn("window_date", utc_date("window_start"))
+        warehouse.fetch_health.upsert(dated, ["window_date", "window_start"])
+
+    windows = _status_counts(seen.dropDuplicates(["response_id", "fetched_at"]))
+    return start(windows, warehouse, "fetch_health", store, every, output_mode="update")
+
+
+def _status_counts(answers: DataFrame) -> DataFrame:
     n_answers = F.count("*")
     counts = {name: F.count_if(F.col("http_status") == status) for name, status in COUNTED_STATUSES.items()}
-    windows = (
-        seen.dropDuplicates(["response_id", "fetched_at"])
-        .groupBy(F.window("fetched_at", HEALTH_WINDOW, HEALTH_SLIDE))
+    return (
+        answers.groupBy(F.window("fetched_at", HEALTH_WINDOW, HEALTH_SLIDE))
         .agg(
             n_answers.alias("n_answers"),
             *(count.alias(name) for name, count in counts.items()),
             (n_answers - sum(counts.values())).alias("n_other"),
             ((n_answers - counts["n_ok"]) / n_answers).alias("failure_share"),
         )
-        .select(F.col("window.start").alias("window_start"), "*", utc_date("window.start").alias("window_date"))
+        .select(F.col("window.start").alias("window_start"), "*")
         .drop("window")
     )
-
-    def store(changed: DataFrame) -> None:
-        warehouse.fetch_health.upsert(changed, ["window_date", "window_start"])
-
-    return start(windows, warehouse, "fetch_health", store, every, "update")

@@ -1,18 +1,18 @@
 """Streams over the raw price rows. Their tables end up the same in whatever order the rows arrive."""
 
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.dates import shifted_days
-from quotemill.marts.staging import MEASURES, PANEL_KEY, daily_returns, has_key, price_panel, short_names
+from quotemill.marts.staging import MEASURES, PANEL_KEY, daily_returns, has_key, short_names
 from quotemill.operators.keyed import latest_per_key
 from quotemill.plans.building import absorb_arrivals
 from quotemill.sources.scratch import materialize
-from quotemill.sources.table import StoredTable
 from quotemill.sources.warehouse import Warehouse
+from quotemill.streaming.quotes import QuoteLog
 from quotemill.streaming.runner import start
 
 LATEST_PRICE_BUCKETS = 8
@@ -20,26 +20,29 @@ ALERT_MOVE = 0.2
 
 
 def maintain_facts(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the fact table at one row per coin and day; late rows also correct the averages after them."""
-    return start(raw, warehouse, "facts", lambda batch: absorb_arrivals(warehouse.facts, batch), every)
+    """Keep the current facts at one row per coin and day; late rows also correct the averages after them."""
+    return start(raw, warehouse, "facts", partial(absorb_arrivals, warehouse.current_facts), every)
 
 
 def maintain_latest_prices(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each coin's newest priced row current; a backfilled old day never sets it back."""
-    newest = F.max(F.struct("report_date", "row_id", *MEASURES))
     coins = (
         short_names(raw.where(has_key()))
         .where(F.isnotnull("price"))
         .groupBy("coin_id")
-        .agg(newest.alias("newest"), F.count("*").alias("n_rows"), F.min("report_date").alias("first_date"))
+        .agg(
+            F.max(F.struct("report_date", "row_id", *MEASURES)).alias("newest"),
+            F.count("*").alias("n_rows"),
+            F.min("report_date").alias("first_date"),
+        )
         .select("coin_id", "newest.*", "n_rows", "first_date")
-        .withColumn("bucket", F.pmod(F.xxhash64("coin_id"), F.lit(LATEST_PRICE_BUCKETS)))
     )
 
     def store(changed: DataFrame) -> None:
-        warehouse.latest_prices.upsert(changed, ["bucket", "coin_id"])
+        bucket = F.pmod(F.xxhash64("coin_id"), F.lit(LATEST_PRICE_BUCKETS))
+        warehouse.latest_prices.upsert(changed.withColumn("bucket", bucket), ["bucket", "coin_id"])
 
-    return start(coins, warehouse, "latest_prices", store, every, "update")
+    return start(coins, warehouse, "latest_prices", store, every, output_mode="update")
 
 
 def maintain_alerts(
@@ -50,34 +53,24 @@ def maintain_alerts(
     When a revised price no longer supports an alert, its row stays with `is_standing` false, so that whoever
     acted on it can see that it was withdrawn. A batch reads and writes only its own days and their neighbours.
     """
-    prices, alerts = warehouse.working_table("alerts", "prices"), warehouse.alerts
+    quotes, alerts = QuoteLog(warehouse.working_table("alerts", "quotes")), warehouse.price_alerts
 
     def reconsider(batch: DataFrame) -> None:
-        _, days = merge_prices(prices, batch)
+        _, days = quotes.add(batch)
         affected = shifted_days(days, [0, 1])
-        panel = prices.read(shifted_days(days, [-1, 0, 1]))
-        current = price_alerts(panel, min_move).where(F.col("report_date").isin(affected))
-        rows = current.withColumn("is_standing", F.lit(True))
+        panel = quotes.panel(shifted_days(affected, [-1, 0]))
+        rows = large_moves(panel, min_move).withColumn("is_standing", F.lit(True))
         if alerts.exists():
             earlier = alerts.read(affected).withColumn("is_standing", F.lit(False))
             rows = latest_per_key(rows.unionByName(earlier), PANEL_KEY, "is_standing")
-        alerts.upsert(rows, PANEL_KEY)
+        alerts.upsert(materialize(rows), PANEL_KEY, partitions=affected)
 
     return start(raw, warehouse, "alerts", reconsider, every)
 
 
-def price_alerts(panel: DataFrame, min_move: float = ALERT_MOVE) -> DataFrame:
+def large_moves(panel: DataFrame, min_move: float = ALERT_MOVE) -> DataFrame:
     """The panel rows whose daily return is at least `min_move` in either direction."""
     direction = F.when(F.col("daily_return") > 0, "up").otherwise("down")
     # Rounding lets a move of exactly the limit count, whichever way floating-point error falls.
     moves = daily_returns(panel).where(F.abs(F.round("daily_return", 9)) >= min_move)
     return moves.select(*PANEL_KEY, direction.alias("direction"), "previous_price", "price", "daily_return")
-
-
-def merge_prices(table: StoredTable, raw: DataFrame) -> tuple[DataFrame, list[date]]:
-    """Keep the newest price of each coin and day in `table`; return the batch as a panel, and its days."""
-    incoming = materialize(price_panel(raw).select(*PANEL_KEY, "row_id", "price"))
-    days = [day for (day,) in incoming.select("report_date").distinct().collect()]
-    rows = incoming.unionByName(table.read(days)) if table.exists() else incoming
-    table.upsert(latest_per_key(rows, PANEL_KEY, "row_id"), PANEL_KEY, partitions=days)
-    return incoming, days

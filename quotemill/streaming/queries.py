@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.ingest.answers import FLAT_COLUMNS
+from quotemill.learning.trees import DEFAULT_SETTINGS, TreeSettings
 from quotemill.marts.facts import AVERAGES, COPIED_COLUMNS
+from quotemill.marts.reading import read_raw
 from quotemill.marts.staging import MEASURES, PANEL_KEY, short_names
 from quotemill.sources.inputs import read_input
+from quotemill.sources.schemas import CAP, PRICE, RAW_KEY, VOLUME
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming import answers, models, prices
-from quotemill.streaming.runner import replay, replay_answers
+from quotemill.streaming import answers, outcomes, prices, retraining
+from quotemill.streaming.replay import replay, replay_answers
 
 
 def stream_ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after loading the answers continuously as they land."""
+    """The raw table after loading the answers continuously as they land, each exactly once."""
     warehouse = Warehouse.temporary(spark)
-    landed = replay_answers(read_input(spark, data_dir, "price_responses"), str(warehouse.landing))
+    landed = replay_answers(read_input(spark, data_dir, "price_responses"), warehouse.landing)
     answers.ingest(warehouse, landed, read_input(spark, data_dir, "coin_lists")).awaitTermination()
     return warehouse.raw.read().select(*FLAT_COLUMNS)
 
@@ -28,40 +31,45 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table as maintained from the stream of raw rows."""
+    """The fact table as maintained from the stream of raw rows, late and revised ones included."""
     warehouse = Warehouse.temporary(spark)
-    prices.maintain_facts(warehouse, _raw_stream(spark, data_dir)).awaitTermination()
-    return short_names(warehouse.facts.read()).select(*PANEL_KEY, "row_id", *MEASURES, *AVERAGES)
+    prices.maintain_facts(warehouse, _raw_stream(spark, data_dir, *COPIED_COLUMNS)).awaitTermination()
+    return short_names(warehouse.current_facts.read()).select(*PANEL_KEY, "row_id", *MEASURES, *AVERAGES)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's current price as maintained from the stream of raw rows."""
     warehouse = Warehouse.temporary(spark)
-    prices.maintain_latest_prices(warehouse, _raw_stream(spark, data_dir)).awaitTermination()
+    raw = _raw_stream(spark, data_dir, "row_id", *RAW_KEY, PRICE, CAP, VOLUME)
+    prices.maintain_latest_prices(warehouse, raw).awaitTermination()
     return warehouse.latest_prices.read().drop("bucket")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on moves of a fifth or more that still stand when the stream has caught up."""
     warehouse = Warehouse.temporary(spark)
-    prices.maintain_alerts(warehouse, _raw_stream(spark, data_dir)).awaitTermination()
-    return warehouse.alerts.read().where("is_standing").drop("is_standing")
+    prices.maintain_alerts(warehouse, _raw_stream(spark, data_dir, "row_id", *RAW_KEY, PRICE)).awaitTermination()
+    return warehouse.price_alerts.read().where("is_standing").drop("is_standing")
 
 
 def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' daily accuracy from matching the stream of predictions with the stream of prices."""
     warehouse = Warehouse.temporary(spark)
     predictions = replay(read_input(spark, data_dir, "logged_predictions"), "scored_at")
-    models.track_outcomes(warehouse, predictions, _raw_stream(spark, data_dir)).awaitTermination()
+    raw = _raw_stream(spark, data_dir, "row_id", *RAW_KEY, PRICE)
+    outcomes.track_outcomes(warehouse, predictions, raw).awaitTermination()
     return warehouse.daily_accuracy.read().drop("month")
 
 
-def stream_retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retrain_and_score(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each coin-day's probability of a rise from the model that was newest when its row last arrived."""
     warehouse = Warehouse.temporary(spark)
-    models.retrain_and_score(warehouse, _raw_stream(spark, data_dir)).awaitTermination()
+    raw = _raw_stream(spark, data_dir, *COPIED_COLUMNS)
+    retraining.retrain_and_score(warehouse, raw, settings=settings).awaitTermination()
     return warehouse.live_scores.read().drop("run_id")
 
 
-def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(read_input(spark, data_dir, "raw_prices").select(*COPIED_COLUMNS, "loaded_at"), "loaded_at")
+def _raw_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return replay(read_raw(spark, data_dir).select(*columns, "loaded_at"), "loaded_at")

@@ -1,20 +1,13 @@
-"""Starting a stream against a warehouse, and replaying a stored table as a stream."""
+"""Starting a stream against a warehouse."""
 
-import math
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.session import temporary_settings
-from quotemill.sources.landing import land_answers, read_answers, stream_answers
-from quotemill.sources.scratch import scratch_folder
 from quotemill.sources.warehouse import Warehouse
 
-REPLAY_BATCHES = 3
-
 # State that never expires has to spill to disk rather than fill the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,7 +21,7 @@ def start(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    handle_batch: Callable[[DataFrame], object],
+    handle_batch: Callable[[DataFrame], None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -37,42 +30,12 @@ def start(
     With an interval in `every`, such as '5 minutes', it keeps running; without, it stops once it has caught
     up. A batch that was cut short is delivered again, so handling a batch twice must equal handling it once.
     """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", str(warehouse.stream_checkpoints / name))
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .trigger(**trigger)
         .foreachBatch(lambda batch, _: handle_batch(batch))
     )
     with temporary_settings(warehouse.spark, _STATE_SETTINGS):
         return writer.start()
-
-
-def replay(rows: DataFrame, arrived_at: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All of `rows`, unchanged, as a stream of about `n_batches` batches in the order of a timestamp."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    for delivery in _deliveries(rows, arrived_at, n_batches):
-        delivery.write.mode("append").parquet(folder)
-    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", _share(n_files, n_batches)).parquet(folder)
-
-
-def replay_answers(answers: DataFrame, landing: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Land `answers` as JSON files in the order of their fetching, and stream that landing area."""
-    spark = answers.sparkSession
-    for delivery in _deliveries(answers, "fetched_at", n_batches):
-        land_answers(delivery, landing)
-    return stream_answers(spark, landing, _share(len(read_answers(spark, landing).inputFiles()), n_batches))
-
-
-def _deliveries(rows: DataFrame, arrived_at: str, n_batches: int) -> Iterator[DataFrame]:
-    """Divide `rows` by a non-null timestamp into consecutive, equally long periods."""
-    micros = F.unix_micros(arrived_at)
-    first, last = rows.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
-    bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * i // n_batches)) for i in range(n_batches + 1)]
-    for start_at, end_at in pairwise(bounds):
-        yield rows.where((F.col(arrived_at) >= start_at) & (F.col(arrived_at) < end_at))
-
-
-def _share(n_files: int, n_batches: int) -> int:
-    return max(1, math.ceil(n_files / n_batches))

@@ -4,17 +4,37 @@ import random
 from datetime import UTC, date, datetime, time, timedelta
 from itertools import product
 
+import pytest
+
 from quotemill.functions.dates import days_between
+from quotemill.market import relations
+from quotemill.operators import joins, ordered
 from quotemill.sources.schemas import CAP, PRICE, VOLUME
 from tests.builders import answer, coin_list, document, morning, quote
 
 DAYS = [*days_between(date(2025, 2, 24), date(2025, 3, 2)), *days_between(date(2025, 4, 22), date(2025, 6, 3))]
-DISTANT_DAYS = [date.min, date(1, 1, 2), date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 30), date.max]
+# Both ends of the calendar, days that the Gregorian reform skipped, and a gap of decades across the epoch.
+DISTANT_DAYS = {
+    "ancient": [date.min, date(1, 1, 2), date(1, 2, 1)],
+    "reformed": [date(1582, 10, 4), date(1582, 10, 9), date(1582, 10, 10)],
+    "timeless": [date(1969, 12, 31), date(1970, 1, 1), date(1990, 1, 1)],
+    "final": [date(9999, 11, 1), date(9999, 12, 30), date.max],
+}
 # The last two sort one way by code point and the other way in UTF-16.
 COINS = ["hot", "HOT", "hot ", "", "é", "it's", "flat", "twin-a", "twin-b", "sparse", "￮", "😀"]
 NAMES = ["One", " one ", "ONE\t", "É", "é", "", "  ", None, "same.png"]
 
 
+def treat_everything_as_hot(patch: pytest.MonkeyPatch) -> None:
+    """Make a few rows count as too many for one task or a broadcast, so small inputs take the paths of huge ones."""
+    patch.setattr(ordered, "MIN_BLOCK_ROWS", 1)
+    patch.setattr(ordered, "SAMPLES_PER_BLOCK", 6)
+    patch.setattr(ordered, "BLOCKS_PER_TASK", 32)
+    patch.setattr(joins, "ROWS_PER_SALT", 2)
+    patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    patch.setattr(relations, "TILE_COINS", 3)
+
+
 def awkward_tables() -> dict[str, list[dict]]:
     chance = random.Random(7)
     return {
@@ -45,7 +65,8 @@ def _raw_prices(chance: random.Random) -> list[dict]:
     rows += [noisy("hot", chance.choice(DAYS)) for _ in range(300)]
     rows += [noisy("hot", date(2025, 5, 20)) for _ in range(300)]
     rows += [noisy(*chance.choice([(None, None), (None, date(2025, 5, 20)), ("hot", None)])) for _ in range(90)]
-    rows += [quote("timeless", on, 1.0 + i, cap=5.0, volume=2.0) for i, on in enumerate(DISTANT_DAYS)]
+    for coin, days in DISTANT_DAYS.items():
+        rows += [quote(coin, on, 1.0 + i, cap=5.0, volume=2.0) for i, on in enumerate(days)]
     rows += [quote("back-again", on, 3.0 + on.day % 3) for on in [*DAYS[:9], date(2025, 5, 31)]]
     rows += [quote("one-day", date(2025, 5, 31), 4.0), quote("unpriced", DAYS[9], None)]
 
@@ -60,7 +81,8 @@ def _raw_prices(chance: random.Random) -> list[dict]:
     rows += [quote(f"link-{i}", DAYS[-5], 1.0, name=f"n{i // 2}", image__small=f"p{(i + 1) // 2}") for i in range(24)]
     rows += [quote("pictured", DAYS[-5], 1.0, image__small="same.png"), quote("named", DAYS[-5], 1.0, name="same.png")]
     rows[0]["loaded_at"] = datetime(1969, 12, 31, 23, 59, tzinfo=UTC)
-    return [{"row_id": row_id, **row} for row_id, row in zip(chance.sample(range(-5000, 5000), len(rows)), rows)]
+    row_ids = chance.sample(range(-5000, 5000), len(rows))
+    return [{"row_id": row_id, **row} for row_id, row in zip(row_ids, rows, strict=True)]
 
 
 def _answers(chance: random.Random) -> list[dict]:
@@ -69,7 +91,8 @@ def _answers(chance: random.Random) -> list[dict]:
     days = [date(2025, 5, 20), *(date(2025, 6, number) for number in (1, 1, 1, 3, 4, 5, 7, 8, 9, 10, 11))]
     for response_id in chance.sample(range(-500, 500), 400):
         coin = chance.choice([*COINS, "hot", "hot", "never", None])
-        good = document(chance.choice([coin] * 9 + ["renamed"]), chance.choice([1, 2.5, "3.5", "NaN", None, [], -1, 1e-12]))
+        price = chance.choice([1, 2.5, "3.5", "NaN", None, [], -1, 1e-12])
+        good = document(chance.choice([coin] * 9 + ["renamed"]), price)
         body = chance.choice([good] * 20 + [None, "", " \r\n\t", good[:-3], f"[{good}]", "<html>", "7", '{"id": 7}'])
         row = answer(response_id, coin, chance.choice(days), body, list_id=chance.choice([1, 1, 1, 2, 9]))
         row["fetched_at"] += timedelta(minutes=chance.choice([0, 15, 44]), microseconds=chance.choice([0, -1]))
@@ -133,7 +156,7 @@ def _cv_scores(chance: random.Random) -> list[dict]:
     rows = []
     for values in product(range(4, 26, 3), (50, 100), (3, 5), (0.1, 0.2), range(6)):
         if chance.random() < (0.1 if values[-1] == 5 else 0.95):
-            row = dict(zip(("run_id", "n_estimators", "max_depth", "learning_rate", "fold"), values))
+            row = dict(zip(("run_id", "n_estimators", "max_depth", "learning_rate", "fold"), values, strict=True))
             rows += [{**row, "accuracy": chance.choice([0.1, 0.7] * 8 + [None])}] * chance.choice([1, 1, 2])
     return rows
 
@@ -141,11 +164,12 @@ def _cv_scores(chance: random.Random) -> list[dict]:
 def _predictions(chance: random.Random) -> list[dict]:
     rows = [{"prediction_id": -1, "run_id": 99, "scored_at": morning(DAYS[0])}]
     for prediction_id in range(1500):
+        coin = chance.choice([*COINS, "hot", "hot", "back-again", *DISTANT_DAYS, None])
         row = {
             "prediction_id": prediction_id,
             "run_id": chance.choice([0, chance.randrange(26)]),
-            "coin_id": chance.choice([*COINS, "hot", "hot", "back-again", "timeless", None]),
-            "report_date": chance.choice([*DAYS[4:20], *DAYS[-3:], *DISTANT_DAYS[::2], None]),
+            "coin_id": coin,
+            "report_date": chance.choice(DISTANT_DAYS.get(coin, [*DAYS[4:20], *DAYS[-3:], None])),
             "predicted": chance.choice([0, 1] * 5 + [-1, 2, None]),
             "prob_up": chance.choice([0.0, 1.0, 0.5, 0.3, -0.1, 1.5, None, chance.random(), chance.random()]),
             "scored_at": morning(chance.choice(DAYS[-3:])),

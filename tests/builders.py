@@ -6,10 +6,13 @@ from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, time, timedelta
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.marts.features import NUMERIC_FEATURES
 from quotemill.marts.staging import SHORT_NAMES
 from quotemill.sources.inputs import from_records
 from quotemill.sources.schemas import INPUT_SCHEMAS
@@ -81,6 +84,27 @@ def coin_list(coins: Sequence[str | None], list_id: int = 1) -> list[dict]:
     return [{"list_id": list_id, "slot": slot, "coin_id": coin} for slot, coin in enumerate(coins, 1)]
 
 
+def learnable_examples(n_rows: int, seed: int = 0) -> pd.DataFrame:
+    """Examples with a twentieth of their inputs missing, whose label leans on one input and on a pair of others."""
+    chance = np.random.default_rng(seed)
+    inputs = pd.DataFrame(chance.standard_normal((n_rows, len(NUMERIC_FEATURES))), columns=NUMERIC_FEATURES)
+    margin = 2.5 * inputs["price_diff_1d"] + 2 * ((inputs["rsi_7d"] > 0) & (inputs["volume"] < 0))
+    return inputs.mask(chance.random(inputs.shape) < 0.05).assign(
+        coin_id=[f"coin-{row % 6}" for row in range(n_rows)],
+        report_date=[day(row // 6) for row in range(n_rows)],
+        label=(margin > chance.logistic(size=n_rows)).astype("int32"),
+    )
+
+
+def examples_table(spark: SparkSession, examples: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(examples))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    names = [field.split(" ")[0] for field in schema.split(", ")]
+    return from_records(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return from_records(spark, rows, INPUT_SCHEMAS[name])
 

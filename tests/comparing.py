@@ -1,14 +1,19 @@
 """Comparing results as bags of rows, with a tolerance for floating-point error."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quotemill.definitions import with_shared_relations
 from quotemill.sources.schemas import INPUT_SCHEMAS
+from quotemill.sources.table import StoredTable
 
 TOLERANCE = 1e-9
 # These columns are differences or scores around zero, where only an absolute tolerance makes sense.
@@ -20,7 +25,25 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in INPUT_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
+
+
+def relation(statement: str, data_dir: str) -> pa.Table:
+    """Run a statement that may use the shared relations of the SQL definitions."""
+    return run_sql(with_shared_relations(statement), data_dir)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def files_of(table: StoredTable, day: date | None = None) -> set[Path]:
+    """The data files of a table or of one of its days. Every write names its files anew."""
+    files = set(Path(str(table.path)).glob(f"{table.partition_by}={day or '*'}/*.parquet"))
+    assert files
+    return files
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -40,9 +63,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
 
     got, wanted = in_order(_tuples(actual)), in_order(expected)
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}: {got[:20]}"
-    for got_row, wanted_row in zip(got, wanted):
+    for got_row, wanted_row in zip(got, wanted, strict=True):
         record = dict(zip(actual.column_names, wanted_row, strict=True))
-        for name, value in zip(actual.column_names, got_row):
+        for name, value in zip(actual.column_names, got_row, strict=True):
             assert _matches(value, name, record), f"{name} differs: {got_row} instead of {wanted_row}"
 
 
@@ -57,8 +80,8 @@ def _as_plain_table(rows: DataFrame | pa.Table) -> pa.Table:
     """An Arrow table whose instants are UTC times without a zone."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
-    return table.cast(pa.schema(zip(table.column_names, types)))
+    return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))

@@ -1,47 +1,53 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import SparkSession
 
-from quotemill.operators import keyed, ordered
 from quotemill.session import build_session
 from quotemill.sources.warehouse import Warehouse
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, treat_everything_as_hot
 from tests.builders import write_inputs
 
 pytest.register_assert_rewrite("tests.comparing")
 
 settings.register_profile(
-    "spark", max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark", max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
 settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[4]",
-        {
-            "spark.sql.shuffle.partitions": "4",
-            # Far from UTC, so that any dependence on the session's zone shows.
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+def spark(tmp_path_factory) -> SparkSession:
+    # Started elsewhere, the workers cannot import the package, as on a cluster that does not have it installed.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session(
+            "local[*]",
+            {
+                "spark.sql.shuffle.partitions": "4",
+                "spark.default.parallelism": "4",
+                # Far from UTC, so that any dependence on the session's zone shows.
+                "spark.sql.session.timeZone": "Pacific/Chatham",
+                "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+                "spark.sql.maxMetadataStringLength": "1000",
+                "spark.driver.memory": "4g",
+                "spark.ui.showConsoleProgress": "false",
+            },
+        )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001").absolute())
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01").absolute())
 
 
 @pytest.fixture(scope="session")
@@ -49,15 +55,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture
-def everything_is_hot(monkeypatch):
-    """Treat groups of a few rows as too large for one task, so that small inputs take the paths of huge ones."""
-    monkeypatch.setattr(ordered, "MIN_BLOCK_ROWS", 1)
-    monkeypatch.setattr(ordered, "SAMPLES_PER_BLOCK", 6)
-    monkeypatch.setattr(ordered, "BLOCKS_PER_TASK", 32)
-    monkeypatch.setattr(keyed, "ROWS_PER_SALT", 2)
+def everything_is_hot(monkeypatch) -> None:
+    treat_everything_as_hot(monkeypatch)

@@ -1,29 +1,43 @@
 """Every query that SQL can state returns what its SQL definition returns."""
 
-from importlib import import_module
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from quotemill.definitions import defined_queries, sql_definition
+from quotemill.catalog import named_queries
+from quotemill.definitions import has_sql_definition, sql_definition
+from tests.awkward import treat_everything_as_hot
 from tests.comparing import assert_same, run_sql
 
-PACKAGES = ("ingest", "marts", "quality", "market", "learning", "monitoring", "plans", "streaming")
-QUERIES = [pytest.param(package, name, id=name) for package in PACKAGES for name in defined_queries(package)]
+QUERIES = {name: query for name, query in named_queries().items() if has_sql_definition(query)}
 
 
-def check(spark, package: str, name: str, data_dir: str) -> None:
-    query = getattr(import_module(f"quotemill.{package}.queries"), name)
-    expected = run_sql(sql_definition(package, name), data_dir)
-    assert expected.num_rows > 0
-    assert_same(query(spark, data_dir), expected)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def tables(request) -> str:
+    return request.param
 
 
-@pytest.mark.parametrize(("package", "name"), QUERIES)
-def test_on_the_sample_tables(spark, sample_dir, package, name):
-    check(spark, package, name, sample_dir)
+@pytest.fixture(scope="module")
+def data_dir(request, tables) -> str:
+    return request.getfixturevalue(f"{tables}_dir")
 
 
-@pytest.mark.usefixtures("everything_is_hot")
-@pytest.mark.parametrize(("package", "name"), QUERIES)
-def test_on_awkward_rows_and_hot_keys(spark, awkward_dir, package, name):
-    check(spark, package, name, awkward_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, tables, data_dir) -> dict[str, Future]:
+    """The selected queries, run side by side, because on so few rows each one alone leaves most cores idle."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        if tables == "awkward":
+            treat_everything_as_hot(patch)
+        return {name: pool.submit(run, name) for name in dict.fromkeys(reversed(selected))}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_equals_its_definition(results, tables, data_dir, name):
+    expected = run_sql(sql_definition(QUERIES[name]), data_dir)
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same(results[name].result(), expected)
