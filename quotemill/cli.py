@@ -1,33 +1,54 @@
-"""Run the jobs of a coin-price warehouse, or a named query on a folder of input tables."""
+"""Run the jobs and the named queries of a coin-price warehouse."""
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from quotemill.catalog import named_queries, summary
 from quotemill.commands import STREAMS, Commands
-from quotemill.functions.dates import utc_today
+from quotemill.functions.dates import parse_instant, utc_today
 from quotemill.project import Project, ProjectError
 from quotemill.quality.checks import DataQualityError
+from quotemill.registry import named_queries, parse_arguments, summary
 from quotemill.session import build_session
 
 logger = logging.getLogger("quotemill")
 
+# Each command with the parameters that the command line can set; `_options` spells those out.
+_COMMANDS = {
+    Commands.adopt: ("location", "source", "options"),
+    Commands.daily: ("logical_date", "quarantine"),
+    Commands.catch_up: ("first", "last"),
+    Commands.load: ("logical_date",),
+    Commands.reload: ("first", "last"),
+    Commands.rejects: (),
+    Commands.facts: ("day", "full_refresh"),
+    Commands.backfill: ("optional_first", "optional_last"),
+    Commands.features: ("day",),
+    Commands.check: ("logical_date",),
+    Commands.freshness: ("as_of",),
+    Commands.train: ("logical_date",),
+    Commands.forecast: ("run_id",),
+    Commands.stream: ("stream", "every"),
+    Commands.track_outcomes: ("path", "every"),
+    Commands.sql: ("statement",),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Return the exit status: 0, or 1 if an error check failed. Wrong usage exits with 2."""
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
-    command, project_file, output, n_rows = (arguments.pop(name) for name in ("command", "project", "output", "rows"))
+    run, output, n_rows = arguments.pop("run"), arguments.pop("output"), arguments.pop("rows")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        result = _run(command, project_file, arguments)
-    except ProjectError as error:
+        result = run(**arguments)
+    except (ProjectError, argparse.ArgumentError) as error:
         parser.error(str(error))
     except DataQualityError as error:
         logger.error("%s", error)
@@ -39,15 +60,27 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run(command: str, project_file: Path, arguments: dict) -> DataFrame | None:
-    if command == "queries":
-        print(*(f"{name:30} {summary(query)}" for name, query in named_queries().items()), sep="\n")
-        return None
-    if command == "query":
-        return named_queries()[arguments["name"]](build_session(), arguments["data_dir"])
+def _commands_of(project_file: Path) -> Commands:
     project = Project.from_file(project_file)
-    commands = Commands(build_session(settings=project.spark), project)
-    return getattr(commands, command.replace("-", "_"))(**arguments)
+    return Commands(build_session(settings=project.spark), project)
+
+
+def _run_command(method_name: str, /, project: Path, **arguments: object) -> DataFrame | None:
+    return getattr(_commands_of(project), method_name)(**arguments)
+
+
+def _run_query(project: Path, name: str, data_dir: str | None, texts: list[tuple[str, str]]) -> DataFrame:
+    query = named_queries()[name]
+    try:
+        query = partial(query, **parse_arguments(query, dict(texts)))
+    except ValueError as error:
+        raise argparse.ArgumentError(None, str(error)) from error
+    return query(build_session(), data_dir) if data_dir else _commands_of(project).run_query(query)
+
+
+def _list_queries(**_: object) -> None:
+    for name, query in named_queries().items():
+        print(f"{name:30} {summary(query)}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -55,51 +88,54 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--project", type=Path, default="quotemill.toml", help="the project file (%(default)s)")
     parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     parser.add_argument("--rows", type=int, default=30, help="how many rows of the result to show (%(default)s)")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    options = {
-        "--logical-date": {**day, "default": utc_today(), "help": "the date of the run (today in UTC)"},
-        "--day": {**day, "help": "the report day"},
-        "--first": {**day, "help": "the first report day"},
-        "--last": {**day, "help": "the last report day"},
-        "first": {"type": date.fromisoformat, "help": "the first report day, as YYYY-MM-DD"},
-        "last": {"type": date.fromisoformat, "help": "the last report day, as YYYY-MM-DD"},
-        "--as-of": {"type": datetime.fromisoformat, "help": "the judging time (now); UTC unless it names a zone"},
-        "--quarantine": {"action": "store_true", "help": "set failing rows aside instead of stopping at them"},
-        "--full-refresh": {"action": "store_true", "help": "replace the whole table"},
-        "--run-id": {"help": "the run whose saved model to use"},
-        "--every": {"help": "keep running at this interval, such as '5 minutes', instead of stopping when caught up"},
-        "name": {"choices": STREAMS},
-        "path": {"help": "a Parquet file or folder"},
-        "statement": {"help": "a query in Spark SQL"},
-    }
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(method: Callable, *names: str) -> None:
+    options = _options()
+    for method, names in _COMMANDS.items():
         text = summary(method)
         command = commands.add_parser(method.__name__.replace("_", "-"), help=text, description=text)
-        for name in names:
-            command.add_argument(name, **options[name])
-
-    add(Commands.adopt, "path")
-    add(Commands.daily, "--logical-date", "--quarantine")
-    add(Commands.catch_up, "first", "last")
-    add(Commands.load, "--logical-date")
-    add(Commands.reload, "first", "last")
-    add(Commands.rejects)
-    add(Commands.facts, "--day", "--full-refresh")
-    add(Commands.backfill, "--first", "--last")
-    add(Commands.features, "--day")
-    add(Commands.check, "--logical-date")
-    add(Commands.freshness, "--as-of")
-    add(Commands.train, "--logical-date")
-    add(Commands.forecast, "--run-id")
-    add(Commands.stream, "name", "--every")
-    add(Commands.track_outcomes, "path", "--every")
-    add(Commands.sql, "statement")
-
-    commands.add_parser("queries", help="List the named queries.")
-    query = commands.add_parser("query", help="Run a named query. It needs no project file.")
+        command.set_defaults(run=partial(_run_command, method.__name__))
+        for flag, settings in map(options.get, names):
+            command.add_argument(flag, **settings)
+
+    commands.add_parser("queries", help="List the named queries.").set_defaults(run=_list_queries)
+    query = commands.add_parser("query", help="Run a named query on the warehouse or on a folder of input tables.")
+    query.set_defaults(run=_run_query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those that `queries` lists")
-    query.add_argument("data_dir", help="the folder that holds the input tables as <table>.parquet")
+    query.add_argument("data_dir", nargs="?", help="a folder of <table>.parquet, to use instead of the project")
+    query.add_argument("--set", dest="texts", help="an argument of the query, such as first=2025-06-01", **_pairs())
     return parser
+
+
+def _options() -> dict[str, tuple[str, dict]]:
+    day = {"type": date.fromisoformat}
+    flag = {"action": "store_true"}
+    return {
+        "logical_date": ("--logical-date", {**day, "default": utc_today(), "help": "the date of the run (today)"}),
+        "day": ("--day", {**day, "help": "the report day, as YYYY-MM-DD"}),
+        "first": ("first", {**day, "help": "the first report day, as YYYY-MM-DD"}),
+        "last": ("last", {**day, "help": "the last report day"}),
+        "optional_first": ("--first", {**day, "help": "the first report day (the earliest)"}),
+        "optional_last": ("--last", {**day, "help": "the last report day (the latest)"}),
+        "as_of": ("--as-of", {"type": parse_instant, "help": "the judging time (now); UTC unless it names a zone"}),
+        "quarantine": ("--quarantine", {**flag, "help": "set failing rows aside instead of stopping at them"}),
+        "full_refresh": ("--full-refresh", {**flag, "help": "replace the whole table"}),
+        "run_id": ("--run-id", {"help": "the run whose saved model to use"}),
+        "stream": ("name", {"choices": STREAMS}),
+        "every": ("--every", {"help": "keep running at an interval such as '5 minutes', instead of only catching up"}),
+        "path": ("path", {"help": "a Parquet folder to which new files are added"}),
+        "location": ("location", {"nargs": "?", "help": "a file or folder, if the source takes one"}),
+        "source": ("--source", {"default": "parquet", "help": "such as csv or jdbc (%(default)s)"}),
+        "options": ("--option", {**_pairs(), "dest": "options", "help": "an option of the source"}),
+        "statement": ("statement", {"help": "a query in Spark SQL"}),
+    }
+
+
+def _pairs() -> dict:
+    """The settings of an option that can be given several times as NAME=VALUE."""
+
+    def name_and_value(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    return {"type": name_and_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}

@@ -1,5 +1,6 @@
 """The jobs of one project, as the command line offers them. A scheduler written in Python can call them too."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from quotemill.plans import building, checking, daily, loading, training
 from quotemill.project import Project
 from quotemill.quality.checks import DataQualityError, gate
 from quotemill.quality.freshness import source_freshness
+from quotemill.registry import Query
+from quotemill.sources.inputs import IN_CATALOG
 from quotemill.sources.landing import read_answers, stream_answers
 from quotemill.sources.schemas import INPUT_SCHEMAS
 from quotemill.streaming import answers, outcomes, prices, retraining
@@ -31,9 +34,9 @@ class Commands:
         self.project = project
         self.warehouse = project.open_warehouse(spark)
 
-    def adopt(self, path: str) -> None:
-        """Start the warehouse from an existing raw table in Parquet."""
-        loading.adopt_raw(self.warehouse, self.spark.read.schema(INPUT_SCHEMAS["raw_prices"]).parquet(path))
+    def adopt(self, location: str | None, source: str = "parquet", options: Iterable[tuple[str, str]] = ()) -> None:
+        """Start the warehouse from an existing raw table in any of Spark's data sources."""
+        loading.adopt_raw(self.warehouse, self.spark.read.format(source).options(**dict(options)).load(location))
 
     def daily(self, logical_date: date, quarantine: bool = False) -> None:
         """Load the previous day, build and check its facts, and retrain the model."""
@@ -122,10 +125,20 @@ class Commands:
         """Run Spark SQL over the stored tables and the model views."""
         for name, table in self.warehouse.tables().items():
             table.read().createOrReplaceTempView(name)
-        views.clean_view(self._raw())
-        views.feature_view_from_raw(self._raw())
+        raw = self._raw()
+        views.clean_view(raw)
+        views.feature_view_from_raw(raw)
         return self.spark.sql(statement)
 
+    def run_query(self, query: Query) -> DataFrame:
+        """Run a named query on the warehouse. An input that it lacks is looked for in the session's catalog."""
+        self._raw().createOrReplaceTempView("raw_prices")
+        self._answers().dropna(subset="response_id").createOrReplaceTempView("price_responses")
+        self._coin_lists().createOrReplaceTempView("coin_lists")
+        if self.warehouse.test_predictions.exists():
+            self.warehouse.test_predictions.read().createOrReplaceTempView("logged_predictions")
+        return query(self.spark, IN_CATALOG)
+
     def _answers(self, days: list[date] | None = None) -> DataFrame:
         return read_answers(self.warehouse.landing, days)
 

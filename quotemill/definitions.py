@@ -7,7 +7,7 @@ of scale, and the tests hold the Spark jobs to them.
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
-from quotemill.catalog import Query
+from quotemill.registry import Query
 
 
 def has_sql_definition(query: Query) -> bool:

@@ -17,6 +17,11 @@ def utc_today() -> date:
     return datetime.now(UTC).date()
 
 
+def parse_instant(text: str) -> datetime:
+    """An ISO time, which is read as UTC if it names no zone."""
+    return _with_zone(datetime.fromisoformat(text))
+
+
 def report_day(logical_date: date) -> date:
     """The day that the run of `logical_date` loads: the one before, which is complete by then."""
     return logical_date - timedelta(days=1)
@@ -58,8 +63,7 @@ def utc_midnight(day: Column) -> Column:
 
 def hours_since(day: Column | str, moment: datetime) -> Column:
     """Hours from 00:00 UTC on `day` to `moment`, which is read as UTC if it names no zone."""
-    moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    micros = (moment - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+    micros = (_with_zone(moment) - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
     return (F.lit(micros) - F.unix_date(day).cast("long") * MICROS_PER_DAY) / MICROS_PER_HOUR
 
 
@@ -80,3 +84,7 @@ def periods_of(day: str, *periods: str) -> Column:
     starts = {period: F.col(day) if period == "day" else F.trunc(day, period) for period in periods}
     pairs = [F.struct(F.lit(p).alias("period"), start.alias("period_start")) for p, start in starts.items()]
     return F.inline(F.array(*pairs))
+
+
+def _with_zone(moment: datetime) -> datetime:
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.market import clusters, indicators, overview, relations
+from quotemill.market import clusters, diversification, indicators, overview, relations
 from quotemill.marts.reading import read_panel
 from quotemill.sources.inputs import read_input
 
@@ -69,7 +69,7 @@ def community_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How diversified the lists are: the correlation of every two coins that share one."""
-    return relations.list_correlations(read_panel(spark, data_dir), read_input(spark, data_dir, "coin_lists"))
+    return diversification.list_correlations(read_panel(spark, data_dir), read_input(spark, data_dir, "coin_lists"))
 
 
 def approx_tracking_peers(spark: SparkSession, data_dir: str) -> DataFrame:

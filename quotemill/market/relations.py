@@ -1,21 +1,16 @@
 """How coins' daily returns relate: to the market, to each other and to forum activity."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import correlation, varies
-from quotemill.ingest.lists import list_entries
 from quotemill.marts.staging import PANEL_KEY, by_coin, daily_returns, with_daily_return
-from quotemill.operators.joins import lookup, salted_join
 from quotemill.operators.similarity import cosine_peers
-from quotemill.sources.scratch import materialize
 
 # Fewer observations than this say too little to report.
 MIN_DAYS = 20
 MIN_DAYS_FOR_PEERS = 30
 PEER_SIMILARITY = 0.9
-# The members of a list that one task pairs up with as many others.
-TILE_COINS = 256
 
 COMMUNITY_MEASURES = {"posts": "posts_48h", "comments": "comments_48h", "accounts": "accounts_active_48h"}
 
@@ -58,54 +53,12 @@ def community_signal(panel: DataFrame) -> DataFrame:
 
 def tracking_peers(panel: DataFrame, similarity: float = PEER_SIMILARITY) -> DataFrame:
     """For nearly every coin whose returns track another coin's, one such peer and their exact similarity."""
-    vectors = _return_series(panel, MIN_DAYS_FOR_PEERS).toDF("id", "vector")
+    vectors = return_series(panel, MIN_DAYS_FOR_PEERS).toDF("id", "vector")
     return cosine_peers(vectors, similarity).toDF("coin_id", "peer_id", "similarity")
 
 
-def list_correlations(panel: DataFrame, coin_lists: DataFrame) -> DataFrame:
-    """The correlation of daily returns for each pair of coins that share a list.
-
-    The pairs are the result, so they cannot be avoided, but each is correlated once however many lists
-    hold it, and from two series that travel as single values instead of as a row per day.
-    """
-    series = materialize(_return_series(panel, MIN_DAYS))
-    mates = materialize(_list_mates(list_entries(coin_lists).join(series, "coin_id", "left_semi")))
-    with_a = salted_join(mates, series.toDF("coin_a", "returns_a"), "coin_a")
-    pairs = salted_join(with_a, series.toDF("coin_b", "returns_b"), "coin_b", counted_in=mates)
-
-    def both(_day: Column, a: Column, b: Column) -> Column:
-        return F.struct(a.alias("a"), b.alias("b"))
-
-    days = F.map_values(F.map_zip_with("returns_a", "returns_b", both))
-    return (
-        pairs.select("coin_a", "coin_b", "n_lists", F.inline(days))
-        .dropna()
-        .groupBy("coin_a", "coin_b", "n_lists")
-        .agg(F.count("*").alias("n_days"), correlation("a", "b").alias("correlation"))
-        .where(F.col("n_days") >= MIN_DAYS)
-    )
-
-
-def _return_series(panel: DataFrame, min_days: int) -> DataFrame:
+def return_series(panel: DataFrame, min_days: int) -> DataFrame:
     """Each coin's `returns` as a map from day number to return, which the calendar bounds in size."""
     entry = F.struct(F.unix_date("report_date"), "daily_return")
     series = daily_returns(panel).groupBy("coin_id").agg(F.map_from_entries(F.collect_list(entry)).alias("returns"))
     return series.where(F.size("returns") >= min_days)
-
-
-def _list_mates(members: DataFrame) -> DataFrame:
-    """Each ordered pair of coins that share a list, with the number of such lists.
-
-    A long list is dealt into tiles, and every combination of two tiles is a join key of its own.
-    """
-    n_tiles = members.groupBy("list_id").agg(F.ceil(F.count("*") / TILE_COINS).alias("n_tiles"))
-    tiled = lookup(members, n_tiles, ["list_id"]).select(
-        "list_id",
-        "coin_id",
-        F.pmod(F.xxhash64("coin_id"), F.col("n_tiles")).alias("own_tile"),
-        F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("other_tile"),
-    )
-    left = tiled.toDF("list_id", "coin_a", "tile_a", "tile_b")
-    right = tiled.toDF("list_id", "coin_b", "tile_b", "tile_a")
-    mates = left.join(right, ["list_id", "tile_a", "tile_b"]).where(F.col("coin_a") < F.col("coin_b"))
-    return mates.groupBy("coin_a", "coin_b").agg(F.count("*").alias("n_lists"))

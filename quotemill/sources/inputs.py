@@ -10,9 +10,17 @@ from pyspark.sql.types import StructType
 
 from quotemill.sources.schemas import INPUT_SCHEMAS
 
+IN_CATALOG = "catalog:"
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table `name`, stored in `data_dir` as the Parquet file or folder `<name>.parquet`."""
+    """The input table `name`, stored in `data_dir` as the Parquet file or folder `<name>.parquet`.
+
+    In place of a folder, 'catalog:' stands for the session's tables and views, and 'catalog:db' for a database.
+    """
+    if str(data_dir).startswith(IN_CATALOG):
+        database = data_dir.removeprefix(IN_CATALOG)
+        return spark.table(f"{database}.{name}" if database else name)
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

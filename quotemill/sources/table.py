@@ -18,16 +18,16 @@ logger = logging.getLogger(__name__)
 # The folder name that Spark gives to the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-type PartitionValue = date | int | None
+type PartitionValue = date | int | str | None
 
 
 class StoredTable:
     """A Parquet folder with one writer at a time, which any Parquet reader can open.
 
-    The partition column must have a bounded number of values, such as days or hash buckets. Two hidden
-    folders sit beside the data. `_schema` lists the columns, so that an empty table can be read and old
-    files show columns added later as null. `_pending` holds the outcome of an upsert until its partitions
-    have been overwritten, so that a stop in between loses no rows.
+    The partition column must have a bounded number of values that can name a folder as they are, such as days
+    or hash buckets. Two hidden folders sit beside the data. `_schema` lists the columns, so that an empty table
+    can be read and old files show columns added later as null. `_pending` holds the outcome of an upsert until
+    its partitions have been overwritten, so that a stop in between loses no rows.
     """
 
     def __init__(self, path: SharedPath, partition_by: str | None = None, columns: str | None = None):

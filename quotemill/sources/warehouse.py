@@ -52,6 +52,7 @@ class Warehouse:
         self.model_runs = self._table("models/model_runs")
         self.saved_models = self._table("models/saved_models")
         self.search_results = self._table("models/search_results")
+        self.test_predictions = self._table("models/test_predictions", "run_id")
         self.confusion_matrices = self._table("models/confusion_matrices")
         self.feature_importances = self._table("models/feature_importances")
         self.imported_runs = self._table("models/imported_runs")

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from quotemill.functions.dates import days_between
-from quotemill.market import relations
+from quotemill.market import diversification
 from quotemill.operators import joins, ordered
 from quotemill.sources.schemas import CAP, PRICE, VOLUME
 from tests.builders import answer, coin_list, document, morning, quote
@@ -32,7 +32,7 @@ def treat_everything_as_hot(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(ordered, "BLOCKS_PER_TASK", 32)
     patch.setattr(joins, "ROWS_PER_SALT", 2)
     patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    patch.setattr(relations, "TILE_COINS", 3)
+    patch.setattr(diversification, "TILE_COINS", 3)
 
 
 def awkward_tables() -> dict[str, list[dict]]:

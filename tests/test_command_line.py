@@ -2,11 +2,14 @@ from pathlib import Path
 
 import pytest
 
-from quotemill.catalog import named_queries
 from quotemill.cli import main
 from quotemill.learning.search import FULL_GRID
+from quotemill.marts.staging import price_panel
+from quotemill.plans.loading import last_ids
 from quotemill.project import Project, ProjectError
+from quotemill.registry import named_queries
 from quotemill.sources.landing import land_answers
+from quotemill.sources.schemas import PRICE
 from tests.builders import answer, coin_list, day, morning, numbered, priced_answer, table, trending, write_rows
 from tests.comparing import assert_rows
 
@@ -63,6 +66,28 @@ def test_the_steps_one_by_one(run, spark, warehouse, tmp_path, capsys):
     assert_rows(spark.read.parquet(str(tmp_path / "counts")), [(22, 21, 22, day(22))])
 
 
+def test_named_queries_run_on_the_warehouse_and_judge_its_own_runs(run, spark, warehouse, tmp_path):
+    def result_of(name: str, *arguments: str):
+        assert run("--output", tmp_path / name, "query", name, *arguments) == 0
+        return spark.read.parquet(str(tmp_path / name))
+
+    plan = result_of("missing_request_plan", "--set", f"first={day(20)}", "--set", f"last={day(21)}")
+    assert_rows(plan.select("coin_id", "report_date"), [("a", day(21))])
+    assert result_of("response_schema_profile").count() == 2
+    assert run("train") == 0
+    logged = warehouse.model_runs.read().first()
+    assert_rows(result_of("run_metrics").select("run_id", "accuracy"), [(logged.run_id, logged.metrics["accuracy"])])
+
+
+def test_a_raw_table_without_ids_can_be_adopted_from_another_source(spark, warehouse, tmp_path):
+    (tmp_path / "project.toml").write_text(f'warehouse = "{warehouse.root}"\ncoins = ["a"]')
+    (tmp_path / "export.csv").write_text(f"id,report_date,{PRICE},other\na,{day(1)},1,x\na,{day(1)},2.5,y\n")
+    source = ["--source", "csv", "--option", "header=true", str(tmp_path / "export.csv")]
+    assert main(["--project", str(tmp_path / "project.toml"), "adopt", *source]) == 0
+    assert_rows(price_panel(warehouse.raw.read()).select("report_date", "price", "load_id"), [(day(1), 2.5, 1)])
+    assert last_ids(warehouse) == (1, 1)
+
+
 def test_streams_from_the_landing_area_through_the_raw_table(run, warehouse, tmp_path):
     call = {"prediction_id": 1, "run_id": 1, "coin_id": "a", "report_date": day(21), "predicted": 1}
     (tmp_path / "calls").mkdir()
@@ -80,9 +105,13 @@ def test_a_named_query_needs_no_project(spark, sample_dir, capsys):
     assert "price_features" in shown and "age_hours" in shown
 
 
-def test_a_missing_project_file_is_a_usage_error(tmp_path):
+@pytest.mark.parametrize(
+    "line",
+    ["--project missing.toml load", "query pending_runs . --set first=soon", "query date_gaps . --set other=1"],
+)
+def test_wrong_usage_exits_with_2(line):
     with pytest.raises(SystemExit, match="2"):
-        main(["--project", str(tmp_path / "missing.toml"), "load"])
+        main(line.split())
 
 
 def test_the_example_project_spells_out_the_defaults():

@@ -4,8 +4,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from quotemill.catalog import named_queries
 from quotemill.definitions import has_sql_definition, sql_definition
+from quotemill.registry import named_queries
 from tests.awkward import treat_everything_as_hot
 from tests.comparing import assert_same, run_sql
 

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from quotemill.catalog import named_queries
 from quotemill.marts import lookback
 from quotemill.marts.features import price_features
 from quotemill.plans import building, loading
+from quotemill.registry import named_queries
 from quotemill.sources.schemas import CAP, PRICE, VOLUME
 from tests.builders import day, raw_table, series
 from tests.comparing import plan_of

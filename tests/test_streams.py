@@ -1,6 +1,7 @@
 """The streams give the batch results whatever the order of arrival, and after a stop in the middle of a batch."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -149,25 +150,27 @@ def test_outcomes_are_resolved_by_distant_rows_and_overturned_by_late_ones(spark
     assert_rows(track(), [(day(1), 1, 1, 0, 0.0)])
 
 
-def test_a_new_day_retrains_and_a_late_row_is_only_scored(spark, warehouse, raw_feed):
-    rows = numbered(sorted(trending("a", 31) + trending("b", 31), key=lambda row: row["report_date"]))
-    for delivery in (rows[:50] + rows[51:60], rows[60:], rows[50:51]):
+def test_later_days_retrain_and_the_days_before_them_are_scored_by_the_previous_model(spark, warehouse, raw_feed):
+    rows = numbered(trending("a", 33))
+    late, misdated = rows[25], quote("b", date(2205, 1, 1), 1.0, row_id=99, loaded_at=morning(day(33)))
+    for delivery in (rows[:25] + rows[26:30], rows[30:], [late, misdated]):
         raw_feed.deliver(delivery)
         retraining.retrain_and_score(warehouse, raw_feed.stream, settings=TreeSettings(4, 2, 0.3)).awaitTermination()
 
-    assert_rows(warehouse.model_runs.read().select("run_date"), [(day(30),), (day(31),)])
-    scores = warehouse.live_scores.read()
-    kinds = [(day(30), False, 57), (day(30), True, 2), (day(31), True, 2), (day(31), False, 1)]
-    assert_rows(scores.groupBy("model_date", "is_forecast").count(), kinds)
-    is_late_row = (F.col("coin_id") == "a") & (F.col("report_date") == day(26))
-    late = scores.where(is_late_row).first()
-    inputs = feature_view_from_raw(raw_table(spark, rows)).where(is_late_row).toPandas()
-    assert late.prob_up == load_model(warehouse, late.run_id).prob_up(inputs)[0]
+    assert_rows(warehouse.model_runs.read().select("run_date"), [(day(30),), (day(33),)])
+    scores = {row.report_date: row for row in warehouse.live_scores.read().collect()}
+    assert len(scores) == 34
+    for on in range(1, 34):
+        assert scores[day(on)].model_date == day(33 if on == 33 else 30)
+        assert scores[day(on)].is_forecast == (on >= 30)
+    inputs = feature_view_from_raw(raw_table(spark, rows)).where(F.col("report_date") == day(26)).toPandas()
+    assert scores[day(26)].prob_up == load_model(warehouse, scores[day(26)].run_id).prob_up(inputs)[0]
 
 
-def test_a_replay_delivers_every_row_once_in_several_batches_oldest_first(spark, tmp_path):
+def test_a_replay_delivers_every_row_once_in_even_batches_oldest_first(spark, tmp_path):
     batches = []
-    stream = replay(raw_table(spark, series("a", [1.0] * 9)).coalesce(1), "loaded_at")
+    stream = replay(raw_table(spark, [quote("a", -5000, 1.0), *series("a", [1.0] * 29)]).coalesce(1), "loaded_at")
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append([row.row_id for row in batch.collect()]))
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
-    assert batches == [[1, 2, 3], [4, 5, 6], [7, 8, 9]]
+    assert [row_id for batch in batches for row_id in batch] == list(range(1, 31))
+    assert [len(batch) for batch in batches] == pytest.approx([10, 10, 10], abs=1)
