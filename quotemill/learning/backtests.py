@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.ingest.answers import list_entries
-from quotemill.learning.boosting import MAX_TRAINING_SETS, fit_each, fit_in_task
+from quotemill.learning.boosting import MAX_TASK_EXAMPLES, MAX_TRAINING_SETS, fit_each, fit_in_task
 from quotemill.learning.examples import CHRONOLOGICAL, TRAIN_PERCENT, train_size
 from quotemill.learning.scoring import score_by
 from quotemill.learning.trees import DEFAULT_SETTINGS, TreeSettings
@@ -20,8 +20,6 @@ from quotemill.sources.inputs import from_records
 from quotemill.sources.scratch import materialize
 
 MIN_LIST_EXAMPLES = 100
-# A list with more examples than this is not handed to one task but trained across the cluster.
-MAX_TASK_EXAMPLES = 50_000
 MIN_MONTH_TRAIN_EXAMPLES = 200
 
 RESULT_COLUMNS = ("n_train", "n_test", "baseline_accuracy", "accuracy")
@@ -29,7 +27,10 @@ _RESULT_SCHEMA = "n_train bigint, n_test bigint, baseline_accuracy double, accur
 
 
 def per_list_models(examples: DataFrame, coin_lists: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Split each list's examples in time, fit a model to it alone, and give its scores and `model` as JSON."""
+    """Split each list's examples in time, fit a model to it alone, and give its scores and `model` as JSON.
+
+    A small list is fitted inside one task, and a large one across the cluster.
+    """
     entries = list_entries(coin_lists)
     counted = lookup(entries, examples.groupBy("coin_id").count(), ["coin_id"])
     sizes = counted.groupBy("list_id").agg(F.sum("count").alias("size"))

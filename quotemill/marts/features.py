@@ -15,19 +15,31 @@ from quotemill.operators.history import history_from
 
 LAGS = (1, 7)
 LABEL = "target_direction"
-
-
-def _bases(measure: str) -> dict[str, str]:
-    """The name of each relative change of a measure, with the column that it is measured against."""
-    lagged = {f"{measure}_diff_{rows}d": f"lag_{measure}_{rows}d" for rows in LAGS}
-    return {**lagged, f"{measure}_diff_avg_7d": f"{measure}_moving_avg_7d"}
-
-
-# Such as price, lag_price_1d, lag_price_7d and price_moving_avg_7d.
-LEVELS = tuple(name for measure in MEASURES for name in (measure, *_bases(measure).values()))
-# Such as price_diff_1d, price_diff_7d and price_diff_avg_7d.
-RELATIVE_CHANGES = tuple(name for measure in MEASURES for name in _bases(measure))
-NUMERIC_FEATURES = (*LEVELS, *RELATIVE_CHANGES, "rsi_7d")
+# The numeric columns of the feature view, in its order. With the coin they are the 23 inputs of the model.
+NUMERIC_FEATURES = (
+    "price",
+    "lag_price_1d",
+    "lag_price_7d",
+    "price_moving_avg_7d",
+    "cap",
+    "lag_cap_1d",
+    "lag_cap_7d",
+    "cap_moving_avg_7d",
+    "volume",
+    "lag_volume_1d",
+    "lag_volume_7d",
+    "volume_moving_avg_7d",
+    "price_diff_1d",
+    "price_diff_7d",
+    "price_diff_avg_7d",
+    "cap_diff_1d",
+    "cap_diff_7d",
+    "cap_diff_avg_7d",
+    "volume_diff_1d",
+    "volume_diff_7d",
+    "volume_diff_avg_7d",
+    "rsi_7d",
+)
 MODEL_INPUTS = ("coin_id", *NUMERIC_FEATURES)
 FEATURE_COLUMNS = (*PANEL_KEY, *NUMERIC_FEATURES, LABEL)
 
@@ -35,13 +47,14 @@ FEATURE_COLUMNS = (*PANEL_KEY, *NUMERIC_FEATURES, LABEL)
 def price_features(facts: DataFrame) -> DataFrame:
     """The 25 feature columns for each of the unique `facts`, in no particular order."""
     series = by_coin()
-    lags = {f"lag_{measure}_{rows}d": F.lag(measure, rows).over(series) for measure in MEASURES for rows in LAGS}
+    lags, changes = {}, {}
+    for measure in MEASURES:
+        value = F.col(measure)
+        for rows in LAGS:
+            lags[f"lag_{measure}_{rows}d"] = F.lag(value, rows).over(series)
+            changes[f"{measure}_diff_{rows}d"] = relative_change(value, F.col(f"lag_{measure}_{rows}d"))
+        changes[f"{measure}_diff_avg_7d"] = relative_change(value, F.col(f"{measure}_moving_avg_7d"))
     label = direction_label(F.col("price"), F.lead("price").over(series))
-    changes = {
-        name: relative_change(F.col(measure), F.col(base))
-        for measure in MEASURES
-        for name, base in _bases(measure).items()
-    }
     return (
         _with_gain_and_loss(short_names(facts).withColumns({**lags, LABEL: label}))
         .withColumns({**changes, "rsi_7d": relative_strength(F.col("avg_gain"), F.col("avg_loss"))})

@@ -1,40 +1,36 @@
 """Leaderboards of parameter searches, and the log of finished trainings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.learning.examples import N_FOLDS
+from quotemill.operators.ordered import running_totals
+from quotemill.sources.scratch import materialize
 
 GRID_POINT = ("n_estimators", "max_depth", "learning_rate")
 FINISHED = "FINISHED"
 
 
 def leaderboard(cv_scores: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
-    """Each run's grid points, ranked by mean accuracy. Only a point with all its folds can be the best.
-
-    Ties go to the gentler and simpler model. After the aggregation a run has one row per grid point, so
-    the ranking window is as small as the grid.
-    """
-    n_scored = F.count("accuracy")
-    points = (
-        cv_scores.select("run_id", *GRID_POINT, "fold", "accuracy")
-        .distinct()
-        .groupBy("run_id", *GRID_POINT)
-        .agg(
-            n_scored.cast("int").alias("n_folds"),
-            F.when(n_scored == n_folds, F.avg("accuracy")).alias("mean_accuracy"),
-        )
+    """Each run's grid points, ranked by mean accuracy. Only a point with all its folds can be the best."""
+    points = materialize(_grid_points(cv_scores, n_folds))
+    place = F.col("points_so_far").cast("int")
+    return running_totals(points, ["run_id"], _best_first(), {"points": F.lit(1)}).select(
+        *points.columns,
+        place.alias("place"),
+        ((place == 1) & F.isnotnull("mean_accuracy")).alias("is_best"),
     )
-    # Means that are equal on paper can differ in the last bits with the order of addition.
-    best_first = F.desc_nulls_last(F.round("mean_accuracy", 9))
-    ranking = Window.partitionBy("run_id").orderBy(best_first, "learning_rate", "max_depth", "n_estimators")
-    placed = points.withColumn("place", F.row_number().over(ranking))
-    return placed.withColumn("is_best", (F.col("place") == 1) & F.isnotnull("mean_accuracy"))
 
 
-def run_log(training_runs: DataFrame, cv_scores: DataFrame) -> DataFrame:
+def run_log(training_runs: DataFrame, cv_scores: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """One line per finished training: its best parameters and score, and its feature list and count."""
-    best = leaderboard(cv_scores).where("is_best")
+    point = F.struct(*GRID_POINT, F.col("mean_accuracy").alias("cv_accuracy"))
+    best = (
+        _grid_points(cv_scores, n_folds)
+        .where(F.isnotnull("mean_accuracy"))
+        .groupBy("run_id")
+        .agg(F.min_by(point, F.struct(*_best_first())).alias("best"))
+    )
     names = F.coalesce(F.array_compact("features"), F.array())
     return (
         training_runs.where(F.col("status") == FINISHED)
@@ -43,9 +39,28 @@ def run_log(training_runs: DataFrame, cv_scores: DataFrame) -> DataFrame:
             "run_id",
             "run_name",
             "logical_date",
-            *GRID_POINT,
-            F.col("mean_accuracy").alias("cv_accuracy"),
+            "best.*",
             F.array_join(names, ", ").alias("feature_list"),
             F.size(names).alias("num_features"),
         )
     )
+
+
+def _grid_points(cv_scores: DataFrame, n_folds: int) -> DataFrame:
+    """Per run and grid point: how many folds were scored, and their mean accuracy if that is all of them."""
+    n_scored = F.count("accuracy")
+    return (
+        cv_scores.select("run_id", *GRID_POINT, "fold", "accuracy")
+        .distinct()
+        .groupBy("run_id", *GRID_POINT)
+        .agg(
+            n_scored.cast("int").alias("n_folds"),
+            F.when(n_scored == n_folds, F.avg("accuracy")).alias("mean_accuracy"),
+        )
+    )
+
+
+def _best_first() -> list[Column | str]:
+    """Highest mean first and incomplete points last; ties go to the gentler and simpler model."""
+    # Means that are equal on paper can differ in the last bits with the order of addition.
+    return [F.isnull("mean_accuracy"), -F.round("mean_accuracy", 9), "learning_rate", "max_depth", "n_estimators"]

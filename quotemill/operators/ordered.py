@@ -39,7 +39,7 @@ def over_trailing_rows(
     """Add window `columns` that look at most `reach` rows back within a group."""
     if reach > SAMPLES_PER_BLOCK:
         raise ValueError(f"a frame can reach at most {SAMPLES_PER_BLOCK} rows back")
-    placed = _cut_into_blocks(_grouped(rows, keys, order), order)
+    placed = _cut_into_blocks(rows, keys, order)
     if placed is None:
         return rows.withColumns(dict(columns(Window.partitionBy(*keys).orderBy(*order))))
 
@@ -54,9 +54,11 @@ def over_trailing_rows(
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
     """For each non-null amount add `<name>_so_far`, which includes the row, and the group's `<name>_total`."""
-    placed = _in_blocks(rows, keys, order)
+    placed = _cut_into_blocks(rows, keys, order)
+    if placed is None:
+        return rows.withColumns(_totals_within(keys, order, amounts))
     with_offsets = placed.join(F.broadcast(_block_offsets(placed, amounts)), [_GROUP, _BLOCK], "left")
-    return with_offsets.select(*rows.columns, *_totals(order, amounts))
+    return with_offsets.select(*rows.columns, *_totals_across_blocks(order, amounts))
 
 
 def rows_at_ranks(
@@ -68,52 +70,55 @@ def rows_at_ranks(
     counted but neither shuffled nor sorted.
     """
     count = {"n": F.lit(1)}
-    placed = _in_blocks(rows, keys, order)
-    before, through = F.col("_n_before"), F.col("_n_before") + F.col("_n_inside")
-    holds_rank = F.exists(F.array(*ranks(F.col("_n_all"))), lambda rank: (rank > before) & (rank <= through))
-    offsets = _block_offsets(placed, count).withColumn("_holds_rank", holds_rank)
+    placed = _cut_into_blocks(rows, keys, order)
+    if placed is None:
+        numbered = rows.withColumns(_totals_within(keys, order, count))
+    else:
+        before, through = F.col("_n_before"), F.col("_n_before") + F.col("_n_inside")
+        holds_rank = F.exists(F.array(*ranks(F.col("_n_all"))), lambda rank: (rank > before) & (rank <= through))
+        offsets = _block_offsets(placed, count).withColumn("_holds_rank", holds_rank)
+        numbered = (
+            placed.join(F.broadcast(offsets), [_GROUP, _BLOCK], "left")
+            .where(~F.col(_IS_CUT) | F.col("_holds_rank"))
+            .select(*rows.columns, *_totals_across_blocks(order, count))
+        )
     return (
-        placed.join(F.broadcast(offsets), [_GROUP, _BLOCK], "left")
-        .where(~F.col(_IS_CUT) | F.col("_holds_rank"))
-        .select(*rows.columns, *_totals(order, count))
-        .select("*", F.posexplode(F.array(*ranks(F.col("n_total")))).alias("pick", "_rank"))
+        numbered.select("*", F.posexplode(F.array(*ranks(F.col("n_total")))).alias("pick", "_rank"))
         .where(F.col("_rank") == F.col("n_so_far"))
         .select(*rows.columns, "pick", "n_total")
     )
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    # Inside a struct null equals null, so the joins below keep groups with null keys together. Without keys
-    # the group is 0, but computed: Spark would fold a literal away and be left with no key to join on.
-    return rows.withColumn(_GROUP, F.struct(*keys) if keys else F.hash(order[0]).bitwiseAND(0))
-
-
-def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """`rows` with their group, their block in it, and whether that group has more than one."""
-    grouped = _grouped(rows, keys, order)
-    placed = _cut_into_blocks(grouped, order)
-    return grouped.withColumns({_BLOCK: F.lit(0), _IS_CUT: F.lit(False)}) if placed is None else placed
-
-
-def _cut_into_blocks(grouped: DataFrame, order: Order) -> DataFrame | None:
-    """Number each row's block within its group, or return None if all rows together fit into one."""
-    n_rows = grouped.count()
-    wanted = min(MAX_BLOCKS, BLOCKS_PER_TASK * shuffle_width(grouped.sparkSession))
+def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame | None:
+    """Number each row's block within its group, or return None if no group is larger than one block."""
+    n_rows = rows.count()
+    wanted = min(MAX_BLOCKS, BLOCKS_PER_TASK * shuffle_width(rows.sparkSession))
     n_blocks = min(wanted, math.ceil(n_rows / MIN_BLOCK_ROWS))
     if n_blocks < 2:
         return None
 
-    positioned = grouped.withColumn(_POSITION, F.struct(*order))
+    # Inside a struct null equals null, so joins on the group keep null keys together.
+    group = F.struct(*keys) if keys else _single_group(order)
+    positioned = rows.withColumns({_GROUP: group, _POSITION: F.struct(*order)})
     # The checkpoint pins the sample, so every branch of the plan and every retried task sees equal cuts.
     cuts = materialize(_sampled_cuts(positioned, n_rows, n_blocks))
+    most_cuts = max((n_cuts for (n_cuts,) in cuts.select(F.size("_cuts")).collect()), default=0)
+    if not most_cuts:
+        return None
+
     placed = positioned.join(F.broadcast(cuts), _GROUP, "left").withColumn(_BLOCK, F.lit(0))
     # A binary search for the number of cuts before the row, one projection per step.
-    for step in (2**power for power in reversed(range(n_blocks.bit_length()))):
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
         is_past = F.get("_cuts", F.col(_BLOCK) + (step - 1)) < F.col(_POSITION)
         placed = placed.withColumn(_BLOCK, F.col(_BLOCK) + F.when(is_past, step).otherwise(0))
     return placed.withColumn(_IS_CUT, F.isnotnull("_cuts")).drop("_cuts", _POSITION)
 
 
+def _single_group(order: Order) -> Column:
+    """The key 0 for every row. It is computed, because Spark would fold a literal away and be left with no key."""
+    return F.hash(order[0]).bitwiseAND(0)
+
+
 def _sampled_cuts(positioned: DataFrame, n_rows: int, n_blocks: int) -> DataFrame:
     """For each group that is larger than a block, the sorted positions of the rows that end its blocks."""
     n_samples = n_blocks * SAMPLES_PER_BLOCK
@@ -136,19 +141,29 @@ def _block_offsets(placed: DataFrame, amounts: Mapping[str, Column]) -> DataFram
     sums = (F.sum(amount).alias(f"_{name}_inside") for name, amount in amounts.items())
     offsets = {}
     for name in amounts:
-        offsets[f"_{name}_before"] = F.coalesce(F.sum(f"_{name}_inside").over(earlier), F.lit(0))
+        offsets[f"_{name}_before"] = F.zeroifnull(F.sum(f"_{name}_inside").over(earlier))
         offsets[f"_{name}_all"] = F.sum(f"_{name}_inside").over(every)
     return placed.where(_IS_CUT).groupBy(_GROUP, _BLOCK).agg(*sums).withColumns(offsets)
 
 
-def _totals(order: Order, amounts: Mapping[str, Column]) -> list[Column]:
-    """Windows over a row's own block, completed with the offsets that a cut group has."""
-    block = Window.partitionBy(_GROUP, _BLOCK).orderBy(*order)
-    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    every = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    columns = []
+def _totals_within(keys: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> dict[str, Column]:
+    """The columns of `running_totals` as plain windows, for groups that are known to fit into one block."""
+    ordered = Window.partitionBy(*(keys or [_single_group(order)])).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {}
     for name, amount in amounts.items():
-        before = F.coalesce(f"_{name}_before", F.lit(0))
-        columns.append((before + F.sum(amount).over(so_far)).alias(f"{name}_so_far"))
-        columns.append(F.coalesce(f"_{name}_all", F.sum(amount).over(every)).alias(f"{name}_total"))
+        columns[f"{name}_so_far"] = F.sum(amount).over(so_far)
+        columns[f"{name}_total"] = F.sum(amount).over(every)
+    return columns
+
+
+def _totals_across_blocks(order: Order, amounts: Mapping[str, Column]) -> list[Column]:
+    """Those windows over a row's own block, completed with the offsets that a cut group has."""
+    in_block = _totals_within([_GROUP, _BLOCK], order, amounts)
+    columns = []
+    for name in amounts:
+        so_far, total = f"{name}_so_far", f"{name}_total"
+        columns.append((F.zeroifnull(f"_{name}_before") + in_block[so_far]).alias(so_far))
+        columns.append(F.coalesce(f"_{name}_all", in_block[total]).alias(total))
     return columns

@@ -2,7 +2,11 @@ WITH cells AS (
     SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_prices)
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
 ),
-tallies AS (SELECT column_name, text, try_cast(text AS DOUBLE) AS x, count(*) AS n FROM cells GROUP BY ALL),
+tallies AS (
+    SELECT column_name, min(text) AS text, try_cast(min(text) AS DOUBLE) AS x, count(*) AS n
+    FROM cells JOIN (DESCRIBE raw_prices) USING (column_name)
+    GROUP BY column_name, if(column_type = 'DOUBLE' AND cells.text = '-0.0', '0.0', cells.text)
+),
 rules AS (
     SELECT quality_rules.*,
            split_part(expression, ' ', 1) AS comparison,

@@ -31,7 +31,7 @@ def track_outcomes(
 
     def judge(batch: DataFrame) -> None:
         new_calls = batch.where(is_call() & dated.isNotNull()).select(*_CALL_COLUMNS)
-        calls.append(new_calls)
+        calls.append(new_calls.distinct())
         coins, days = quotes.add(batch.select(*_QUOTE_COLUMNS))
         # A new price also decides the calls on the row before it.
         waiting_since = quotes.earliest_previous_day(coins, min(days)) if days else None

@@ -1,5 +1,7 @@
 """Dry runs of the streams: a folder's tables are replayed, in order of arrival, into a new warehouse."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.ingest.answers import FLAT_COLUMNS
@@ -25,39 +27,43 @@ def stream_ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's answers per sliding hour, which shows quota limits, unknown coins and outages."""
     warehouse = Warehouse.temporary(spark)
-    envelopes = read_input(spark, data_dir, "price_responses").drop("body")
-    answers.watch_fetch_health(warehouse, replay(envelopes, "fetched_at")).awaitTermination()
+    with replay(read_input(spark, data_dir, "price_responses").drop("body"), "fetched_at") as envelopes:
+        answers.watch_fetch_health(warehouse, envelopes).awaitTermination()
     return warehouse.fetch_health.read().drop("window_date")
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as maintained from the stream of raw rows, late and revised ones included."""
     warehouse = Warehouse.temporary(spark)
-    prices.maintain_facts(warehouse, _raw_stream(spark, data_dir, *COPIED_COLUMNS)).awaitTermination()
+    with _replay_raw(spark, data_dir, *COPIED_COLUMNS) as raw:
+        prices.maintain_facts(warehouse, raw).awaitTermination()
     return short_names(warehouse.current_facts.read()).select(*PANEL_KEY, "row_id", *MEASURES, *AVERAGES)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's current price as maintained from the stream of raw rows."""
     warehouse = Warehouse.temporary(spark)
-    raw = _raw_stream(spark, data_dir, "row_id", *RAW_KEY, PRICE, CAP, VOLUME)
-    prices.maintain_latest_prices(warehouse, raw).awaitTermination()
+    with _replay_raw(spark, data_dir, "row_id", *RAW_KEY, PRICE, CAP, VOLUME) as raw:
+        prices.maintain_latest_prices(warehouse, raw).awaitTermination()
     return warehouse.latest_prices.read().drop("bucket")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on moves of a fifth or more that still stand when the stream has caught up."""
     warehouse = Warehouse.temporary(spark)
-    prices.maintain_alerts(warehouse, _raw_stream(spark, data_dir, "row_id", *RAW_KEY, PRICE)).awaitTermination()
+    with _replay_raw(spark, data_dir, "row_id", *RAW_KEY, PRICE) as raw:
+        prices.maintain_alerts(warehouse, raw).awaitTermination()
     return warehouse.price_alerts.read().where("is_standing").drop("is_standing")
 
 
 def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' daily accuracy from matching the stream of predictions with the stream of prices."""
     warehouse = Warehouse.temporary(spark)
-    predictions = replay(read_input(spark, data_dir, "logged_predictions"), "scored_at")
-    raw = _raw_stream(spark, data_dir, "row_id", *RAW_KEY, PRICE)
-    outcomes.track_outcomes(warehouse, predictions, raw).awaitTermination()
+    with (
+        replay(read_input(spark, data_dir, "logged_predictions"), "scored_at") as predictions,
+        _replay_raw(spark, data_dir, "row_id", *RAW_KEY, PRICE) as raw,
+    ):
+        outcomes.track_outcomes(warehouse, predictions, raw).awaitTermination()
     return warehouse.daily_accuracy.read().drop("month")
 
 
@@ -66,10 +72,10 @@ def stream_retrain_and_score(
 ) -> DataFrame:
     """Each coin-day's probability of a rise from the model that was newest when its row last arrived."""
     warehouse = Warehouse.temporary(spark)
-    raw = _raw_stream(spark, data_dir, *COPIED_COLUMNS)
-    retraining.retrain_and_score(warehouse, raw, settings=settings).awaitTermination()
+    with _replay_raw(spark, data_dir, *COPIED_COLUMNS) as raw:
+        retraining.retrain_and_score(warehouse, raw, settings=settings).awaitTermination()
     return warehouse.live_scores.read().drop("run_id")
 
 
-def _raw_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _replay_raw(spark: SparkSession, data_dir: str, *columns: str) -> AbstractContextManager[DataFrame]:
     return replay(read_raw(spark, data_dir).select(*columns, "loaded_at"), "loaded_at")

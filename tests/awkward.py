@@ -35,8 +35,8 @@ def treat_everything_as_hot(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(diversification, "TILE_COINS", 3)
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    chance = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
     return {
         "raw_prices": _raw_prices(chance),
         "price_responses": _answers(chance),
@@ -69,6 +69,7 @@ def _raw_prices(chance: random.Random) -> list[dict]:
         rows += [quote(coin, on, 1.0 + i, cap=5.0, volume=2.0) for i, on in enumerate(days)]
     rows += [quote("back-again", on, 3.0 + on.day % 3) for on in [*DAYS[:9], date(2025, 5, 31)]]
     rows += [quote("one-day", date(2025, 5, 31), 4.0), quote("unpriced", DAYS[9], None)]
+    rows += [quote("signed-zero", DAYS[9], zero, cap=zero) for zero in (0.0, -0.0, -0.0)]
 
     for row in rows:
         if row["report_date"] in DAYS and chance.random() < 0.4:

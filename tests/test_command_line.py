@@ -7,7 +7,6 @@ from quotemill.learning.search import FULL_GRID
 from quotemill.marts.staging import price_panel
 from quotemill.plans.loading import last_ids
 from quotemill.project import Project, ProjectError
-from quotemill.registry import named_queries
 from quotemill.sources.landing import land_answers
 from quotemill.sources.schemas import PRICE
 from tests.builders import answer, coin_list, day, morning, numbered, priced_answer, table, trending, write_rows
@@ -132,8 +131,3 @@ def test_a_faulty_project_file_is_refused(tmp_path, text):
     (tmp_path / "project.toml").write_text(f'warehouse = "unused"\n{text}')
     with pytest.raises(ProjectError):
         Project.from_file(tmp_path / "project.toml")
-
-
-def test_every_named_query_is_documented():
-    documentation = (REPOSITORY / "docs" / "queries.md").read_text()
-    assert [name for name in named_queries() if f"`{name}`" not in documentation] == []

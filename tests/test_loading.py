@@ -80,6 +80,13 @@ def test_reloading_replaces_a_coin_day_however_often_it_runs(warehouse, inputs):
     assert files_of(warehouse.raw, day(1)) == untouched
 
 
+def test_ids_never_wrap_around(spark, warehouse):
+    loading.adopt_raw(warehouse, raw_table(spark, [quote("a", 1, 1.0)], first=2**63 - 1))
+    answers, lists = table(spark, "price_responses", ANSWERS), table(spark, "coin_lists", coin_list(["a"]))
+    with pytest.raises(OverflowError, match="run out of ids"):
+        loading.load_day(warehouse, answers, lists, day(3))
+
+
 def test_a_raw_table_is_never_adopted_over_another(spark, warehouse, inputs):
     with pytest.raises(FileExistsError):
         loading.adopt_raw(warehouse, raw_table(spark, []))

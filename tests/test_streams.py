@@ -168,9 +168,9 @@ def test_later_days_retrain_and_the_days_before_them_are_scored_by_the_previous_
 
 
 def test_a_replay_delivers_every_row_once_in_even_batches_oldest_first(spark, tmp_path):
-    batches = []
-    stream = replay(raw_table(spark, [quote("a", -5000, 1.0), *series("a", [1.0] * 29)]).coalesce(1), "loaded_at")
-    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append([row.row_id for row in batch.collect()]))
-    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
-    assert [row_id for batch in batches for row_id in batch] == list(range(1, 31))
+    rows, batches = raw_table(spark, [quote("a", -5000, 1.0), *series("a", [1.0] * 29)]), []
+    with replay(rows.coalesce(1), "loaded_at") as stream:
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+    assert [row.row_id for batch in batches for row in batch] == list(range(1, 31))
     assert [len(batch) for batch in batches] == pytest.approx([10, 10, 10], abs=1)
