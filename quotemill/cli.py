@@ -40,7 +40,7 @@ _COMMANDS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Return the exit status: 0, or 1 if an error check failed. Wrong usage exits with 2."""
+    """Return the exit status: 0, or 1 if an error check failed. Wrong usage or a missing table exits with 2."""
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
     run, output, n_rows = arguments.pop("run"), arguments.pop("output"), arguments.pop("rows")
@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         result = run(**arguments)
-    except (ProjectError, argparse.ArgumentError) as error:
+    except (ProjectError, argparse.ArgumentError, FileNotFoundError, FileExistsError) as error:
         parser.error(str(error))
     except DataQualityError as error:
         logger.error("%s", error)

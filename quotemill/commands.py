@@ -15,6 +15,7 @@ from quotemill.registry import Query
 from quotemill.sources.inputs import IN_CATALOG
 from quotemill.sources.landing import read_answers, stream_answers
 from quotemill.sources.schemas import INPUT_SCHEMAS
+from quotemill.sources.table import StoredTable
 from quotemill.streaming import answers, outcomes, prices, retraining
 
 _RAW_STREAMS = {
@@ -83,9 +84,7 @@ class Commands:
 
     def check(self, logical_date: date) -> DataFrame:
         """Run and store the declared checks of the raw and the fact table."""
-        results = checking.record_checks(
-            self.warehouse, logical_date, source=self._raw(), fact=self.warehouse.facts.read()
-        )
+        results = checking.record_checks(self.warehouse, logical_date, source=self._raw(), fact=self._facts())
         gate(results)
         return results
 
@@ -146,4 +145,14 @@ class Commands:
         return self.project.read_coin_lists(self.spark)
 
     def _raw(self) -> DataFrame:
-        return self.warehouse.raw.read()
+        return _read_existing(self.warehouse.raw)
+
+    def _facts(self) -> DataFrame:
+        return _read_existing(self.warehouse.facts)
+
+
+def _read_existing(table: StoredTable) -> DataFrame:
+    """A table that was never written would read as empty, and so a mistyped path would pass every check."""
+    if not table.exists():
+        raise FileNotFoundError(f"there is no table at {table.path} yet")
+    return table.read()

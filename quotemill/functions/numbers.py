@@ -1,5 +1,7 @@
 """Arithmetic on prices. Undefined results are null, never an error, whether or not ANSI mode is on."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def direction_label(price: Column, next_price: Column) -> Column:
     return F.when(next_price.isNotNull(), F.coalesce(move(price, next_price), F.lit(-1)))
 
 
+def count_present(names: Iterable[str]) -> Column:
+    """How many of the columns are not null."""
+    return sum(F.isnotnull(name).cast("int") for name in names)
+
+
 def array_sum(values: Column | str) -> Column:
     """The sum of an array of non-null doubles; 0 for an empty one."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -11,3 +11,11 @@ def computed_once(value: Column) -> Column:
     the filter names it. It does not push a filter below a generator.
     """
     return F.explode(F.array(value))
+
+
+def constant_key(any_column: Column | str) -> Column:
+    """The key 0 for every row, for running keyed code on a single group.
+
+    Spark would fold a literal away, and be left with a join or a window that has no key at all.
+    """
+    return F.hash(any_column).bitwiseAND(0)

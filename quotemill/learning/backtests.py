@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.ingest.answers import list_entries
-from quotemill.learning.boosting import MAX_TASK_EXAMPLES, MAX_TRAINING_SETS, fit_each, fit_in_task
+from quotemill.learning.boosting import MAX_TRAINING_SETS, fit_each, fit_in_task
 from quotemill.learning.examples import CHRONOLOGICAL, TRAIN_PERCENT, train_size
 from quotemill.learning.scoring import score_by
 from quotemill.learning.trees import DEFAULT_SETTINGS, TreeSettings
@@ -20,6 +20,8 @@ from quotemill.sources.inputs import from_records
 from quotemill.sources.scratch import materialize
 
 MIN_LIST_EXAMPLES = 100
+# A list is large if it has more than one task's fair share of all examples, a share that is kept within these bounds.
+MIN_FAIR_SHARE, MAX_FAIR_SHARE = 10_000, 500_000
 MIN_MONTH_TRAIN_EXAMPLES = 200
 
 RESULT_COLUMNS = ("n_train", "n_test", "baseline_accuracy", "accuracy")
@@ -34,8 +36,9 @@ def per_list_models(examples: DataFrame, coin_lists: DataFrame, settings: TreeSe
     entries = list_entries(coin_lists)
     counted = lookup(entries, examples.groupBy("coin_id").count(), ["coin_id"])
     sizes = counted.groupBy("list_id").agg(F.sum("count").alias("size"))
-    members = materialize(lookup(entries, sizes.where(F.col("size") >= MIN_LIST_EXAMPLES), ["list_id"]))
-    is_small = F.col("size") <= MAX_TASK_EXAMPLES
+    members = materialize(lookup(counted, sizes.where(F.col("size") >= MIN_LIST_EXAMPLES), ["list_id"]))
+    fair_share = members.agg(F.zeroifnull(F.sum("count"))).first()[0] // shuffle_width(examples.sparkSession)
+    is_small = F.col("size") <= min(max(fair_share, MIN_FAIR_SHARE), MAX_FAIR_SHARE)
     small = _fit_small_lists(members.where(is_small), examples, settings)
     return reduce(DataFrame.unionByName, _fit_large_lists(members.where(~is_small), examples, settings), small)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import days_between
-from quotemill.functions.numbers import array_sum
+from quotemill.functions.numbers import count_present
 from quotemill.marts.facts import AVERAGES, COPIED_COLUMNS, FACT_COLUMNS, FRAME_ROWS, full_refresh, last_seven_rows
 from quotemill.marts.staging import PANEL_KEY, by_coin, days_late, has_key, latest_rows, short_names
 
@@ -60,16 +60,16 @@ def point_in_time_averages(raw: DataFrame) -> DataFrame:
     A day enters the averages of the next seven days, each with a cut-off of its own. One aggregation keeps
     its price as of each of these cut-offs, so no raw row is joined or multiplied.
     """
-    framed = _with_day_number(_prices_by_age(raw)).withColumns(
-        {"known": _known_frame(), "final_avg": _lookback_average("final_price", "coin_id")}
-    )
-    known = F.array_compact("known")
+    known = {f"known_{place}": price for place, price in enumerate(_known_frame())}
+    final_avg = _lookback_average("final_price", "coin_id")
+    framed = _with_day_number(_prices_by_age(raw)).withColumns({**known, "final_avg": final_avg})
+    known_avg = F.try_divide(sum(map(F.zeroifnull, known)), count_present(known))
     was_known = F.col("days_late") <= 0
     return framed.select(
         *PANEL_KEY,
         was_known.alias("was_known"),
         F.col("price_at_age")[0].alias("known_price"),
-        F.when(was_known, F.try_divide(array_sum(known), F.size(known))).alias("known_avg"),
+        F.when(was_known, known_avg).alias("known_avg"),
         "final_price",
         "final_avg",
     )
@@ -90,7 +90,7 @@ def _prices_by_age(raw: DataFrame) -> DataFrame:
     )
 
 
-def _known_frame() -> Column:
+def _known_frame() -> list[Column]:
     """The prices in a row's frame as they were known on its run day, oldest first; null where one was not."""
     series = by_coin().orderBy("day_number")
     was_loaded, prices = [], []
@@ -100,7 +100,7 @@ def _known_frame() -> Column:
         prices.append(F.get(F.lag("price_at_age", back).over(series), age))
     # The lookback holds one day more than the frame; its oldest row counts only if another one was missing.
     prices[-1] = F.when(F.array_contains(F.array(*was_loaded[:-1]), False), prices[-1])
-    return F.array(*reversed(prices))
+    return prices[::-1]
 
 
 def _with_day_number(rows: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 MISS_RATE = 0.005
 N_PLANES = 1024
 MIN_BUCKET_BITS = 8
+# So many dimensions are made dense at a time, so that one very long vector does not widen its whole batch.
+SLAB_DIMENSIONS = 128
 # The first planes' sides travel with each vector, so that most strangers are ruled out by counting bits.
 SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
@@ -35,14 +37,22 @@ def hash_vectors(vector: str, n_vectors: int, threshold: float) -> Column:
     def as_lists(matrix: np.ndarray) -> pa.Array:
         return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.int64()))
 
+    def project(keys: pa.Array, values: pa.Array) -> np.ndarray:
+        owners, amounts = keys.value_parent_indices().to_numpy(), values.flatten().to_numpy()
+        slabs, columns = np.divmod(keys.flatten().to_numpy().astype(np.uint32), SLAB_DIMENSIONS)
+        projections = np.zeros((len(keys), N_PLANES))
+        for slab in np.unique(slabs):
+            inside = slabs == slab
+            vectors, rows = np.unique(owners[inside], return_inverse=True)
+            dense = np.zeros((len(vectors), SLAB_DIMENSIONS))
+            dense[rows, columns[inside]] = amounts[inside]
+            # Seeding by slab gives every batch the same planes, whichever dimensions it happens to hold.
+            projections[vectors] += dense @ np.random.default_rng(slab).standard_normal((SLAB_DIMENSIONS, N_PLANES))
+        return projections
+
     @F.arrow_udf("sketch array<bigint>, buckets array<bigint>")
     def hash_batch(keys: pa.Array, values: pa.Array) -> pa.Array:
-        dimensions, columns = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-        dense = np.zeros((len(keys), len(dimensions)))
-        dense[keys.value_parent_indices().to_numpy(), columns] = values.flatten().to_numpy()
-        # Seeding by dimension gives every batch the same planes, whichever dimensions it happens to hold.
-        planes = [np.random.default_rng(seed).standard_normal(N_PLANES) for seed in dimensions.astype(np.uint32)]
-        sides = dense @ np.stack(planes) > 0
+        sides = project(keys, values) > 0
         buckets = np.tile(np.arange(n_bands, dtype=np.int64), (len(keys), 1))
         for plane_of_each_band in band_planes:
             buckets = buckets << 1 | sides[:, plane_of_each_band]

@@ -15,6 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotemill.functions.planning import constant_key
 from quotemill.session import shuffle_width
 from quotemill.sources.scratch import materialize
 
@@ -98,7 +99,7 @@ def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
         return None
 
     # Inside a struct null equals null, so joins on the group keep null keys together.
-    group = F.struct(*keys) if keys else _single_group(order)
+    group = F.struct(*keys) if keys else constant_key(order[0])
     positioned = rows.withColumns({_GROUP: group, _POSITION: F.struct(*order)})
     # The checkpoint pins the sample, so every branch of the plan and every retried task sees equal cuts.
     cuts = materialize(_sampled_cuts(positioned, n_rows, n_blocks))
@@ -114,11 +115,6 @@ def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> Data
     return placed.withColumn(_IS_CUT, F.isnotnull("_cuts")).drop("_cuts", _POSITION)
 
 
-def _single_group(order: Order) -> Column:
-    """The key 0 for every row. It is computed, because Spark would fold a literal away and be left with no key."""
-    return F.hash(order[0]).bitwiseAND(0)
-
-
 def _sampled_cuts(positioned: DataFrame, n_rows: int, n_blocks: int) -> DataFrame:
     """For each group that is larger than a block, the sorted positions of the rows that end its blocks."""
     n_samples = n_blocks * SAMPLES_PER_BLOCK
@@ -148,7 +144,7 @@ def _block_offsets(placed: DataFrame, amounts: Mapping[str, Column]) -> DataFram
 
 def _totals_within(keys: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> dict[str, Column]:
     """The columns of `running_totals` as plain windows, for groups that are known to fit into one block."""
-    ordered = Window.partitionBy(*(keys or [_single_group(order)])).orderBy(*order)
+    ordered = Window.partitionBy(*(keys or [constant_key(order[0])])).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     every = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = {}

@@ -1,45 +1,51 @@
 """Exponential smoothing as window functions, without Python and without dropping old history."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Short enough that the weights within a stretch stay far inside the range of a double.
-STRETCH_ROWS = 64
+# How far the weights may grow within a stretch of rows; far inside the range of a double.
+MAX_WEIGHT = 1e60
 
 
 def with_exponential_averages(
     rows: DataFrame, key: str, order: str, averages: Mapping[str, tuple[str, float]]
 ) -> DataFrame:
-    """Add one column for each `name: (non-null source column, alpha)`, with alpha between 0 and 0.99.
+    """Add one column for each `name: (non-null source column, alpha)`, with alpha strictly between 0 and 1.
 
     Along a key's rows the average starts at the first value and then follows y = alpha*x + (1-alpha)*y.
     Unrolled, that is a running sum of growing weights, which would overflow on a long series. So the sum
-    restarts with every stretch of rows, and the ends of all earlier stretches are carried in, decayed.
+    restarts with every stretch of rows, which at the usual spans lasts years, and the ends of all earlier
+    stretches are carried in, decayed.
     """
+    fastest_decay = 1 - max(alpha for _, alpha in averages.values())
+    stretch_rows = math.floor(math.log(MAX_WEIGHT, 1 / fastest_decay))
+    index = F.col("_index")
+    offset = index % stretch_rows
+
     series = Window.partitionBy(key).orderBy(order)
-    index = F.row_number().over(series) - 1
-    numbered = rows.withColumn("_index", index).withColumn("_stretch", F.floor(F.col("_index") / STRETCH_ROWS))
-    offset = F.col("_index") % STRETCH_ROWS
     in_stretch = Window.partitionBy(key, "_stretch").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
 
     def own_stretch(source: str, alpha: float) -> Column:
         decay = F.pow(F.lit(1 - alpha), offset)
-        weight = F.when(F.col("_index") == 0, 1.0).otherwise(alpha)
+        weight = F.when(index == 0, 1.0).otherwise(alpha)
         return F.sum(weight * F.col(source) / decay).over(in_stretch) * decay
 
     def earlier_ends(name: str) -> Column:
-        return F.collect_list(F.when(offset == STRETCH_ROWS - 1, F.col(name))).over(earlier)
+        return F.collect_list(F.when(offset == stretch_rows - 1, F.col(name))).over(earlier)
 
     def carried_in(name: str, alpha: float) -> Column:
-        stretch_decay = (1 - alpha) ** STRETCH_ROWS
+        stretch_decay = (1 - alpha) ** stretch_rows
         carry = F.aggregate(f"_ends_{name}", F.lit(0.0), lambda total, end: total * stretch_decay + end)
         return carry * F.pow(F.lit(1 - alpha), offset + 1)
 
     return (
-        numbered.withColumns({name: own_stretch(source, alpha) for name, (source, alpha) in averages.items()})
+        rows.withColumn("_index", F.row_number().over(series) - 1)
+        .withColumn("_stretch", F.floor(index / stretch_rows))
+        .withColumns({name: own_stretch(source, alpha) for name, (source, alpha) in averages.items()})
         .withColumns({f"_ends_{name}": earlier_ends(name) for name in averages})
         .withColumns({name: F.col(name) + carried_in(name, alpha) for name, (_, alpha) in averages.items()})
         .select(*rows.columns, *averages)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import relative_change
+from quotemill.functions.numbers import count_present, relative_change
 from quotemill.functions.planning import computed_once
 from quotemill.marts.staging import MEASURES, PANEL_KEY, by_coin, days_late, has_key, short_names
 from quotemill.operators.ordered import over_trailing_rows
@@ -62,16 +62,18 @@ def date_gaps(panel: DataFrame) -> DataFrame:
 
 def price_outliers(panel: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
     """The prices that are more than `factor` times above or below the median of the rows around them."""
-    distances = range(1, NEIGHBOURS_EACH_SIDE + 1)
-    around = [shift("price", rows).over(by_coin()) for shift in (F.lag, F.lead) for rows in distances]
-    n = F.size("neighbours")
-    lower, upper = (F.get("neighbours", (position / 2).cast("int")) for position in (n - 1, n))
+    offsets = [offset for offset in range(-NEIGHBOURS_EACH_SIDE, NEIGHBOURS_EACH_SIDE + 1) if offset]
+    around = {f"neighbour_{i}": F.lead("price", offset).over(by_coin()) for i, offset in enumerate(offsets)}
+    n = count_present(around)
+    # Sorted in descending order, the missing neighbours come last.
+    upper, lower = (F.get("neighbours", (position / 2).cast("int")) for position in (n - 1, n))
     median = F.when(n >= MIN_NEIGHBOURS, (lower + upper) / 2)
     # Rounding keeps a ratio of exactly the factor from tipping over through floating-point error.
     is_far = ~F.round("ratio", 9).between(1 / factor, factor)
     return (
         panel.where(F.col("price") >= 0)
-        .withColumn("neighbours", F.sort_array(F.array_compact(F.array(*around))))
+        .withColumns(around)
+        .withColumn("neighbours", F.sort_array(F.array(*around), asc=False))
         .select(*PANEL_KEY, "price", computed_once(median).alias("neighbour_median"))
         .withColumn("ratio", F.try_divide("price", "neighbour_median"))
         .where(is_far)

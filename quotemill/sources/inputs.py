@@ -20,7 +20,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     if str(data_dir).startswith(IN_CATALOG):
         database = data_dir.removeprefix(IN_CATALOG)
-        return spark.table(f"{database}.{name}" if database else name)
+        table = f"{database}.{name}" if database else name
+        if not spark.catalog.tableExists(table):
+            raise FileNotFoundError(f"the input table {table} is not in the catalog")
+        return spark.table(table)
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

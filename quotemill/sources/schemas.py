@@ -48,8 +48,9 @@ INPUT_SCHEMAS = {
     ),
 }
 
-# A loaded row remembers its answer; rows that were adopted from an earlier raw table have none.
-STORED_RAW_SCHEMA = f"{INPUT_SCHEMAS['raw_prices']}, response_id bigint"
+# A loaded row remembers its answer, and whether that took the place of all earlier ones for its coin and day.
+# Rows that were adopted from another raw table have neither.
+STORED_RAW_SCHEMA = f"{INPUT_SCHEMAS['raw_prices']}, response_id bigint, replaces_earlier boolean"
 LOAD_SCHEMA = "load_id bigint, loaded_at timestamp, n_rows bigint, last_row_id bigint"
 FACT_SCHEMA = (
     "row_id bigint, id string, symbol string, name string, image__small string, report_date date, "

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.operators.keyed import upsert
+from quotemill.sources.inputs import from_records
 from quotemill.sources.paths import SharedPath
 from quotemill.sources.scratch import materialize
 
@@ -54,9 +55,10 @@ class StoredTable:
             raise FileNotFoundError(f"no table at {self.path}")
         wanted = None if partitions is None else sorted(set(map(_folder_name, partitions)))
         folders = [self.path] if wanted is None else map(self._folder, wanted)
-        present = [str(folder) for folder in folders if folder.exists()]
-        options = {"basePath": str(self.path)} if present else {}
-        rows = self.spark.read.schema(schema).options(**options).parquet(*present)
+        if present := [str(folder) for folder in folders if folder.exists()]:
+            rows = self.spark.read.schema(schema).option("basePath", str(self.path)).parquet(*present)
+        else:
+            rows = from_records(self.spark, [], schema.toDDL())
         for pending in self._interrupted_upserts():
             replaced = json.loads((pending / "_partitions").read_text())
             staged = self.spark.read.schema(schema).parquet(str(pending))

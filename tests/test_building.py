@@ -92,6 +92,8 @@ def test_features_updated_day_by_day_and_twice_equal_a_rebuild(warehouse, raw):
     building.refresh_features(warehouse, raw.where(F.col("report_date") < day(29)))
     for on in (29, 30, 30):
         building.update_features(warehouse, raw, day(on))
+    with pytest.raises(ValueError, match="has days after"):
+        building.update_features(warehouse, raw, day(29))
     assert_same(warehouse.features.read(), feature_view_from_raw(raw))
 
 

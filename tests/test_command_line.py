@@ -113,6 +113,13 @@ def test_wrong_usage_exits_with_2(line):
         main(line.split())
 
 
+def test_checking_a_warehouse_that_is_not_there_does_not_pass(spark, tmp_path, capsys):
+    (tmp_path / "project.toml").write_text(f'warehouse = "{tmp_path / "mistyped"}"\ncoins = ["a"]')
+    with pytest.raises(SystemExit, match="2"):
+        main(["--project", str(tmp_path / "project.toml"), "check"])
+    assert "there is no table at" in capsys.readouterr().err
+
+
 def test_the_example_project_spells_out_the_defaults():
     project = Project.from_file(REPOSITORY / "quotemill.example.toml")
     assert (project.grid, project.n_folds, project.raw_table) == (FULL_GRID, 5, "raw_data/prices")

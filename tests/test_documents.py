@@ -38,7 +38,7 @@ USABLE = {
 UNUSABLE = {
     None: "empty",
     " \t\r\n": "empty",
-    " ": "malformed",
+    "\N{NO-BREAK SPACE}": "malformed",
     "<html>Bad Gateway</html>": "malformed",
     '{"id": "a"': "malformed",
     '{"id": "a",}': "malformed",

@@ -80,6 +80,15 @@ def test_reloading_replaces_a_coin_day_however_often_it_runs(warehouse, inputs):
     assert files_of(warehouse.raw, day(1)) == untouched
 
 
+def test_a_load_after_a_reload_adds_later_answers_but_none_that_were_replaced(spark, warehouse, inputs):
+    loading.reload_answers(*inputs)
+    _, _, coin_lists = inputs
+    answers = table(spark, "price_responses", [*ANSWERS, priced_answer(20, "b", day(2), 21)])
+    assert loading.load_day(warehouse, answers, coin_lists, day(3)) == 1
+    expected = [("a", 11.0), ("b", 20.0), ("b", 21.0), ("c", 3.0)]
+    assert_rows(warehouse.raw.read([day(2)]).select("id", PRICE), expected)
+
+
 def test_ids_never_wrap_around(spark, warehouse):
     loading.adopt_raw(warehouse, raw_table(spark, [quote("a", 1, 1.0)], first=2**63 - 1))
     answers, lists = table(spark, "price_responses", ANSWERS), table(spark, "coin_lists", coin_list(["a"]))

@@ -166,7 +166,7 @@ def test_peers_are_found_right_above_the_threshold_and_among_many_copies(spark):
     vectors = [vector for cosine in [0.905] * 100 + [0.895] * 100 for vector in pair_at(cosine)]
     vectors = np.array(vectors + [pair_at(1)[0]] * 200)
     records = [{"id": i, "vector": list(enumerate(vector * (i + 1), -30))} for i, vector in enumerate(vectors)]
-    records.append({"id": -1, "vector": [(0, 0.0)]})
+    records += [{"id": -1, "vector": [(0, 0.0)]}, {"id": -2, "vector": [(i, 1.0) for i in range(5000)]}]
     found = cosine_peers(from_records(spark, records, "id int, vector map<int, double>"), 0.9).collect()
 
     for own, peer, similarity in found:
