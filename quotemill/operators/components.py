@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from quotemill.operators.joins import lookup
 from quotemill.sources.scratch import materialize
 
+# Passes that merge into the least neighbour instead, which finishes the stars that most real graphs consist of.
+ORDERED_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges (`a`, `b`): `node`, its least `component` node, and `size`.
@@ -33,7 +36,8 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each `node`, its `leader`: the one with the least hash among itself and its neighbours."""
 
     def priority(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        draw = F.lit(0) if seed < ORDERED_PASSES else F.xxhash64(F.lit(seed), end)
+        return F.struct(draw.alias("hash"), F.col(end).alias("node"))
 
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),

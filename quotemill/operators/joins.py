@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from quotemill.sources.scratch import materialize
 
@@ -17,16 +18,14 @@ MAX_HOT_KEYS = 4096
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Materialize a `table` of plain values, and mark it for broadcast if it measures as small.
+    """Materialize a `table`, and mark it for broadcast if it measures as small.
 
     Adaptive execution learns the size only after it has begun to shuffle the other side of a join. Measuring
     first spares a wide table that shuffle. A table that is too large joins by an ordinary shuffle, and an
     empty one lets Spark drop the join from the plan.
     """
     stored = materialize(table)
-    text_bytes = [F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_VALUE * len(stored.columns)))
-    size = stored.agg(F.sum(row_bytes)).first()[0]
+    size = stored.agg(F.sum(sum(map(_bytes_in_memory, stored.schema)))).first()[0]
     if size is None:
         return stored.limit(0)
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
@@ -56,3 +55,15 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, counted_in: DataFra
     dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*counted.columns), n_salts))
     repeated = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"]).drop("_salt")
+
+
+def _bytes_in_memory(field: StructField) -> Column:
+    """An upper estimate. A nested number takes eight bytes in a row, and at least two as JSON."""
+    match field.dataType:
+        case StringType() | BinaryType():
+            content = F.octet_length(field.name)
+        case ArrayType() | MapType() | StructType():
+            content = 4 * F.octet_length(F.to_json(field.name)).cast("long")
+        case _:
+            content = F.lit(0)
+    return F.zeroifnull(content) + _BYTES_PER_VALUE

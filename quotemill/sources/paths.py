@@ -28,6 +28,11 @@ class SharedPath:
     def name(self) -> str:
         return self._location.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute location with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._as_hadoop_path()).toString()
+
     def with_name(self, name: str) -> Self:
         """The path of `name` in the same folder."""
         return self._at(self._location.removesuffix(self.name) + name)
@@ -69,9 +74,16 @@ class SharedPath:
 
     def remove(self) -> None:
         """Delete a folder that `new_folder` returned in this run. No other path can be removed."""
+        self._system.delete(self._own_folder(), True)
+
+    def remove_at_exit(self) -> None:
+        """Like `remove`, but when the application ends, for a folder that a returned DataFrame still reads."""
+        self._system.deleteOnExit(self._own_folder())
+
+    def _own_folder(self) -> JavaObject:
         if not self._made_here:
             raise PermissionError(f"{self} was not made by this run")
-        self._system.delete(self._as_hadoop_path(), True)
+        return self._as_hadoop_path()
 
     def _at(self, location: str) -> Self:
         other = copy(self)

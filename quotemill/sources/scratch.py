@@ -28,14 +28,16 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
-    """A new, empty folder inside the shared one."""
-    return SharedPath(spark, shared_root(spark)).new_folder(purpose)
+    """A new, empty folder inside the shared one, which is removed when the application ends."""
+    folder = SharedPath(spark, shared_root(spark)).new_folder(purpose)
+    folder.remove_at_exit()
+    return folder
 
 
 @contextmanager
 def scratch_space(spark: SparkSession, purpose: str) -> Iterator[SharedPath]:
-    """A `scratch_folder` that is removed again when the block ends."""
-    folder = scratch_folder(spark, purpose)
+    """A new, empty folder inside the shared one, which is removed when the block ends."""
+    folder = SharedPath(spark, shared_root(spark)).new_folder(purpose)
     try:
         yield folder
     finally:
