@@ -43,7 +43,7 @@ class Commands:
         """Load the previous day, build and check its facts, and retrain the model."""
         inputs = (self.warehouse, self._answers([report_day(logical_date)]), self._coin_lists(), logical_date)
         if quarantine:
-            daily.run_day_with_quarantine(*inputs)
+            daily.run_day_with_quarantine(*inputs, self.project.grid, self.project.n_folds)
         elif not daily.run_day(*inputs, self.project.grid, self.project.n_folds).gate_passed:
             raise DataQualityError(f"the facts failed their checks; see {self.warehouse.check_results.path}")
 

@@ -74,17 +74,20 @@ def reconcile_loads(raw: DataFrame, load_runs: DataFrame, coin_lists: DataFrame)
     entries = list_entries(coin_lists)
     appended = raw.groupBy("load_id", F.col("id").alias("coin_id"), "report_date").count()
     due = load_runs.select("load_id", "list_id", F.date_sub("logical_date", 1).alias("report_date"))
-    expected = (
-        appended.join(due, ["load_id", "report_date"])
-        .transform(lookup, entries, LIST_ENTRY, "left_semi")
+    totals = (
+        appended.join(due, ["load_id", "report_date"], "left")
+        .transform(lookup, entries.withColumn("is_expected", F.lit(True)), LIST_ENTRY, "left")
         .groupBy("load_id")
-        .agg(F.sum("count").alias("n_expected"), F.count("*").alias("n_found"))
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(F.col("is_expected"), F.col("count"))).alias("n_expected"),
+            F.count("is_expected").alias("n_found"),
+        )
     )
-    totals = raw.groupBy("load_id").agg(F.count("*").alias("n_rows"))
     list_sizes = entries.groupBy("list_id").agg(F.count("*").alias("n_listed"))
     return (
         lookup(load_runs, list_sizes, ["list_id"], "left")
-        .join(totals.join(expected, "load_id", "left"), "load_id", "full")
+        .join(totals, "load_id", "full")
         .fillna(0, ["n_listed", "n_rows", "n_expected", "n_found"])
         .select(
             "load_id",

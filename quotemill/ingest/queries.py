@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill import snapshot
 from quotemill.ingest import audit, lists, profile
 from quotemill.marts.reading import read_raw
+from quotemill.session import accept_repeated_keys
 from quotemill.sources.inputs import read_input
 
 
 def response_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and types that the landed documents really have, to spot drift before it empties a column."""
+    accept_repeated_keys(spark)
     return profile.schema_profile(read_input(spark, data_dir, "price_responses"))
 
 

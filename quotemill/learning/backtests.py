@@ -3,18 +3,19 @@
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
+from typing import NamedTuple, Self
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.ingest.answers import list_entries
-from quotemill.learning.boosting import MAX_TRAINING_SETS, fit_each, fit_in_task
-from quotemill.learning.examples import CHRONOLOGICAL, TRAIN_PERCENT, train_size
-from quotemill.learning.scoring import score_by
+from quotemill.ingest.lists import list_entries
+from quotemill.learning.boosting import MAX_TRAINING_SETS, FittedSets, fit_each, fit_in_task
+from quotemill.learning.encoding import LEAN, frame_with_leans, leans_of_frame
+from quotemill.learning.examples import CHRONOLOGICAL, TRAIN_PERCENT, is_train, numbered_split
+from quotemill.learning.scoring import score_by_set
 from quotemill.learning.trees import DEFAULT_SETTINGS, TreeSettings
 from quotemill.operators.joins import lookup, salted_join
-from quotemill.operators.ordered import running_totals
 from quotemill.session import shuffle_width
 from quotemill.sources.inputs import from_records
 from quotemill.sources.scratch import materialize
@@ -28,10 +29,20 @@ RESULT_COLUMNS = ("n_train", "n_test", "baseline_accuracy", "accuracy")
 _RESULT_SCHEMA = "n_train bigint, n_test bigint, baseline_accuracy double, accuracy double, model string"
 
 
-def per_list_models(examples: DataFrame, coin_lists: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Split each list's examples in time, fit a model to it alone, and give its scores and `model` as JSON.
+class Backtest(NamedTuple):
+    """For each `training_set`: its `results` with the `model` as JSON, and the lean of each of its `coins`."""
 
-    A small list is fitted inside one task, and a large one across the cluster.
+    results: DataFrame
+    coins: DataFrame
+
+    def union(self, other: Self) -> Self:
+        return Backtest(self.results.unionByName(other.results), self.coins.unionByName(other.coins))
+
+
+def per_list_models(examples: DataFrame, coin_lists: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> Backtest:
+    """Split each list's examples in time and fit a model to it alone. The `training_set` is the list's id.
+
+    A small list is fitted inside one task and a large one across the cluster. Its model is the same either way.
     """
     entries = list_entries(coin_lists)
     counted = lookup(entries, examples.groupBy("coin_id").count(), ["coin_id"])
@@ -40,12 +51,14 @@ def per_list_models(examples: DataFrame, coin_lists: DataFrame, settings: TreeSe
     fair_share = members.agg(F.zeroifnull(F.sum("count"))).first()[0] // shuffle_width(examples.sparkSession)
     is_small = F.col("size") <= min(max(fair_share, MIN_FAIR_SHARE), MAX_FAIR_SHARE)
     small = _fit_small_lists(members.where(is_small), examples, settings)
-    return reduce(DataFrame.unionByName, _fit_large_lists(members.where(~is_small), examples, settings), small)
+    return reduce(Backtest.union, _fit_large_lists(members.where(~is_small), examples, settings), small)
+
 
+def walk_forward(examples: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> Backtest:
+    """For each month, fit to the examples whose label was known before it, and test on those dated in it.
 
-def walk_forward(examples: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """For each month, fit to the examples whose label was known before it, and test on those dated in it."""
-    # Training sets go by whole numbers, so here a month is the number of its first day.
+    The `training_set` is the month's first day, counted from 1970.
+    """
     dated_in = F.unix_date(F.trunc("report_date", "month"))
     known_in = F.unix_date(F.trunc("label_date", "month"))
     counts = examples.groupBy(dated_in, known_in).count().collect()
@@ -54,44 +67,47 @@ def walk_forward(examples: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS)
         for month in sorted({dated for dated, _, _ in counts})
         if sum(n for _, known, n in counts if known < month) >= MIN_MONTH_TRAIN_EXAMPLES
     ]
-    results = from_records(examples.sparkSession, [], f"month int, {_RESULT_SCHEMA}")
+    schemas = (_RESULT_SCHEMA, f"coin_id string, {LEAN} double")
+    backtest = Backtest(*(from_records(examples.sparkSession, [], f"training_set bigint, {each}") for each in schemas))
     for batch in batched(months, MAX_TRAINING_SETS):
-        train = examples.withColumn("month", F.explode(F.lit(list(batch)))).where(known_in < F.col("month"))
-        test = examples.withColumn("month", dated_in).where(F.col("month").isin(*batch))
-        results = results.unionByName(_fit_and_test(train, test, "month", settings))
-    return results.withColumn("month", F.date_from_unix_date("month"))
+        later_months = F.filter(F.lit(list(batch)), lambda month: known_in < month)
+        test = examples.withColumn("training_set", dated_in).where(dated_in.isin(*batch))
+        backtest = backtest.union(_test(fit_each(examples, later_months, [settings]), test))
+    return backtest
 
 
-def _fit_small_lists(members: DataFrame, examples: DataFrame, settings: TreeSettings) -> DataFrame:
+def _fit_small_lists(members: DataFrame, examples: DataFrame, settings: TreeSettings) -> Backtest:
     def fit_list(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(list(CHRONOLOGICAL))
         n_train = len(rows) * TRAIN_PERCENT // 100
+        leans = leans_of_frame(rows[:n_train])
+        rows = frame_with_leans(rows, leans)
         model, test = fit_in_task(rows[:n_train], settings), rows[n_train:]
         baseline_accuracy = (test["label"] == model.commoner_label).mean()
         accuracy = (test["label"] == (model.prob_up(test) > 0.5)).mean()
-        return pd.DataFrame([(*key, n_train, len(test), baseline_accuracy, accuracy, model.to_json())])
+        return pd.DataFrame([(*key, n_train, len(test), baseline_accuracy, accuracy, model.to_json(), leans.to_dict())])
 
     # The leading coin is on every list, so its examples are the larger part of the join's output.
     rows = salted_join(members, examples.drop("label_date"), "coin_id")
     # Fitting takes far longer than its few bytes suggest, so the partitions must not be merged by size.
     spread = rows.repartition(shuffle_width(examples.sparkSession), "list_id")
-    return spread.groupBy("list_id").applyInPandas(fit_list, f"list_id bigint, {_RESULT_SCHEMA}")
+    schema = f"training_set bigint, {_RESULT_SCHEMA}, leans map<string, double>"
+    fitted = materialize(spread.groupBy("list_id").applyInPandas(fit_list, schema))
+    return Backtest(fitted.drop("leans"), fitted.select("training_set", F.explode("leans").alias("coin_id", LEAN)))
 
 
-def _fit_large_lists(members: DataFrame, examples: DataFrame, settings: TreeSettings) -> Iterator[DataFrame]:
+def _fit_large_lists(members: DataFrame, examples: DataFrame, settings: TreeSettings) -> Iterator[Backtest]:
     all_ids = (list_id for (list_id,) in members.select("list_id").distinct().toLocalIterator())
     for list_ids in batched(all_ids, MAX_TRAINING_SETS):
         rows = materialize(salted_join(members.where(F.col("list_id").isin(*list_ids)), examples, "coin_id"))
-        numbered = materialize(running_totals(rows, ["list_id"], CHRONOLOGICAL, {"n": F.lit(1)}))
-        in_train = F.col("n_so_far") <= train_size(F.col("n_total"))
-        yield _fit_and_test(numbered.where(in_train), numbered.where(~in_train), "list_id", settings)
+        split = materialize(numbered_split(rows, within=["list_id"]).withColumnRenamed("list_id", "training_set"))
+        yield _test(fit_each(split.where(is_train()), F.array("training_set"), [settings]), split.where(~is_train()))
 
 
-def _fit_and_test(train: DataFrame, test: DataFrame, key: str, settings: TreeSettings) -> DataFrame:
-    models = {value: model for value, (model,) in fit_each(train, key, [settings]).items()}
+def _test(fitted: FittedSets, test: DataFrame) -> Backtest:
     tested = (
-        score_by(test, F.col(key), models)
-        .groupBy(key)
+        score_by_set(test, fitted)
+        .groupBy("training_set")
         .agg(
             F.count("*").alias("n_test"),
             F.sum("label").alias("n_rises"),
@@ -99,10 +115,10 @@ def _fit_and_test(train: DataFrame, test: DataFrame, key: str, settings: TreeSet
         )
     )
     records = [
-        {key: value, "n_train": model.n_train, "guess": model.commoner_label, "model": model.to_json()}
-        for value, model in models.items()
+        {"training_set": value, "n_train": model.n_train, "guess": model.commoner_label, "model": model.to_json()}
+        for value, (model,) in fitted.models.items()
     ]
-    fitted = from_records(test.sparkSession, records, f"{key} bigint, n_train bigint, guess int, model string")
+    models = from_records(test.sparkSession, records, "training_set bigint, n_train bigint, guess int, model string")
     n_guessed = F.when(F.col("guess") == 1, F.col("n_rises")).otherwise(F.col("n_test") - F.col("n_rises"))
-    results = tested.join(fitted, key).withColumn("baseline_accuracy", n_guessed / F.col("n_test"))
-    return results.select(key, *RESULT_COLUMNS, "model")
+    results = tested.join(models, "training_set").withColumn("baseline_accuracy", n_guessed / F.col("n_test"))
+    return Backtest(results.select("training_set", *RESULT_COLUMNS, "model"), fitted.coins)

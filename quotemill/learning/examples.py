@@ -4,12 +4,16 @@ Everything is ordered by date and then coin, which is a total order, so splits a
 The functions that order examples read them several times, so they should be stored or materialized.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import date_literal
+from quotemill.functions.planning import constant_key
 from quotemill.marts.features import LABEL, NUMERIC_FEATURES, training_rows
 from quotemill.marts.staging import PANEL_KEY, by_coin
+from quotemill.operators.joins import broadcast_if_small
 from quotemill.operators.ordered import rows_at_ranks, running_totals
 from quotemill.sources.scratch import materialize
 
@@ -37,10 +41,10 @@ def is_train() -> Column:
     return F.col("split") == TRAIN
 
 
-def numbered_split(examples: DataFrame) -> DataFrame:
-    """Add each example's `row_index` in time, from 0, and its `split`: 'train' or 'test'."""
+def numbered_split(examples: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add each example's `row_index` in time, from 0, and its `split`, among all examples or `within` its group."""
     index = F.col("n_so_far") - 1
-    numbered = running_totals(examples, [], CHRONOLOGICAL, {"n": F.lit(1)})
+    numbered = running_totals(examples, within, CHRONOLOGICAL, {"n": F.lit(1)})
     split = _split_name(index < train_size(F.col("n_total")))
     return numbered.select(*examples.columns, index.alias("row_index"), split.alias("split"))
 
@@ -68,6 +72,36 @@ def with_folds(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     return numbered.select(*train.columns, fold.cast("int").alias("fold"))
 
 
+def purged_folds(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
+    """Folds that move forward in time: one row for each `fold` and example that is not dated after it.
+
+    The distinct dates are cut into one block more than there are folds, and fold k tests block k + 1. An earlier
+    example has the `role` 'train' only if its label was known before `fold_start`, and is 'purged' otherwise.
+    """
+    calendar = Window.partitionBy(constant_key("report_date"))
+    place, n_days = F.row_number().over(calendar.orderBy("report_date")) - 1, F.count("*").over(calendar)
+    block = F.floor((n_folds + 1) * place / n_days).cast("int")
+    days = broadcast_if_small(train.select("report_date").distinct().withColumn("block", block))
+    starts = {number: date_literal(day) for number, day in days.groupBy("block").agg(F.min("report_date")).collect()}
+    fold_starts = F.array(*(starts.get(fold + 1, F.lit(None).cast("date")) for fold in range(n_folds)))
+
+    tested_block = F.col("fold") + 1
+    earlier_role = F.when(F.col("label_date") < F.col("fold_start"), TRAIN).otherwise("purged")
+    return (
+        train.join(days, "report_date")
+        .select("*", F.posexplode(fold_starts).alias("fold", "fold_start"))
+        .where(F.isnotnull("fold_start") & (F.col("block") <= tested_block))
+        .withColumn("role", F.when(F.col("block") == tested_block, TEST).otherwise(earlier_role))
+        .select("fold", *train.columns, "fold_start", "role")
+    )
+
+
+def newest_rows(features: DataFrame) -> DataFrame:
+    """The rows to forecast from: each coin's newest, if it has a price and a week of history."""
+    is_newest = F.lead("report_date").over(by_coin()).isNull()
+    return features.withColumn("is_newest", is_newest).where("is_newest").dropna(subset=["price", "lag_price_7d"])
+
+
 def coin_codes(examples: DataFrame) -> DataFrame:
     """Number the coins from 0 in code-point order, with their `examples` on each side of the `split`."""
     coins = examples.groupBy("coin_id").agg(

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.learning import boosting, examples, search
+from quotemill.learning import boosting, examples, explanations, search, snapshots
+from quotemill.learning.boosting import Classifier
 from quotemill.learning.examples import is_train
 from quotemill.learning.logistic import LOGISTIC_INPUTS, fit_logistic
-from quotemill.learning.model import IMPORTANCE_SCHEMA, DirectionModel
+from quotemill.learning.model import IMPORTANCE_SCHEMA
 from quotemill.learning.scoring import score
 from quotemill.learning.trees import DEFAULT_SETTINGS, TreeSettings
-from quotemill.marts.reading import read_features
+from quotemill.marts.reading import read_features, read_raw
 from quotemill.marts.staging import PANEL_KEY
-from quotemill.sources.inputs import from_records
+from quotemill.monitoring.searches import finished_runs
+from quotemill.sources.inputs import from_records, read_input
 from quotemill.sources.scratch import materialize
 
 
@@ -25,6 +27,19 @@ def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = examples
     return examples.with_folds(train.drop("split"), n_folds)
 
 
+def purged_time_folds(spark: SparkSession, data_dir: str, n_folds: int = examples.N_FOLDS) -> DataFrame:
+    """Five folds that move forward in time and train only on labels that were known before each one starts."""
+    labelled = examples.labelled_examples(read_features(spark, data_dir)).select(*PANEL_KEY, "label", "label_date")
+    train = examples.with_split(materialize(labelled)).where(is_train())
+    return examples.purged_folds(train.drop("split"), n_folds)
+
+
+def training_set_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examples and split that each finished training could see when it started, beside today's labels."""
+    runs = finished_runs(read_input(spark, data_dir, "training_runs"))
+    return snapshots.training_snapshots(runs, read_input(spark, data_dir, "coin_lists"), read_raw(spark, data_dir))
+
+
 def coin_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense code for each coin, and which coins the hold-out has that training never saw."""
     return examples.coin_codes(examples.with_split(_narrow_examples(spark, data_dir)))
@@ -39,16 +54,16 @@ def direction_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame
 
 def direction_predictions(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every example's probability of a rise, from boosted trees fitted to the training examples."""
-    split, model = _split_and_fit(spark, data_dir, settings)
-    return score(split, model).select(*PANEL_KEY, "split", "label", "prob_up", "predicted")
+    split, classifier = _split_and_fit(spark, data_dir, settings)
+    return score(split, classifier).select(*PANEL_KEY, "split", "label", "prob_up", "predicted")
 
 
 def direction_feature_importance(
     spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Which of the 23 inputs the fitted trees use, by number of splits and by share of gain."""
-    _, model = _split_and_fit(spark, data_dir, settings)
-    return from_records(spark, model.importances(), IMPORTANCE_SCHEMA)
+    _, classifier = _split_and_fit(spark, data_dir, settings)
+    return from_records(spark, classifier.model.importances(), IMPORTANCE_SCHEMA)
 
 
 def direction_learning_curve(
@@ -58,11 +73,23 @@ def direction_learning_curve(
     return search.learning_curve(*_split_and_fit(spark, data_dir, settings))
 
 
+def coin_input_ablation(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """What the classifier learns from knowing the coin, and whether that helps on each coin's test examples."""
+    return explanations.coin_ablation(examples.split_examples(read_features(spark, data_dir)), settings)
+
+
+def forecast_explanations(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How far each of the 23 inputs pushes every coin's forecast towards a rise or a fall."""
+    features = read_features(spark, data_dir)
+    labelled = materialize(examples.labelled_examples(features))
+    return explanations.explain(examples.newest_rows(features), boosting.fit(labelled, settings), labelled)
+
+
 def _narrow_examples(spark: SparkSession, data_dir: str, *inputs: str) -> DataFrame:
     """The examples with only the given inputs, so that Spark computes and stores no others."""
     return materialize(examples.labelled_examples(read_features(spark, data_dir)).select(*PANEL_KEY, *inputs, "label"))
 
 
-def _split_and_fit(spark: SparkSession, data_dir: str, settings: TreeSettings) -> tuple[DataFrame, DirectionModel]:
+def _split_and_fit(spark: SparkSession, data_dir: str, settings: TreeSettings) -> tuple[DataFrame, Classifier]:
     split = examples.split_examples(read_features(spark, data_dir))
     return split, boosting.fit(split.where(is_train()), settings)

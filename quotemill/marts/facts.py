@@ -5,16 +5,13 @@ gives, which sees only the last few days.
 """
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.marts.staging import by_coin, latest_rows
-from quotemill.operators.history import history_from
 from quotemill.operators.ordered import over_trailing_rows
 from quotemill.sources.schemas import CAP, PRICE, RAW_KEY, VOLUME
-from quotemill.sources.scratch import materialize
 
 FRAME_ROWS = 7
 
@@ -47,16 +44,14 @@ def unique_facts(staged: DataFrame) -> DataFrame:
     return latest.withColumns(moving_averages(by_coin("id"))).select(*FACT_COLUMNS)
 
 
-def repair(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The fact rows to upsert into the unique facts `stored` so that they take in the raw `arrivals`.
+def repair(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The fact rows to upsert into stored unique facts so that they take in the unique raw rows `incoming`.
 
-    These are the new and revised coin-days, and the rows after them whose frames they enter. `action` is
+    These are the new and revised coin-days, and the rows after them whose frames they enter. `history` must
+    hold each coin's stored rows from six before its first incoming row to six after its last. `action` is
     'insert' or 'update', and `old_avg` is the price average being replaced. An arrival that is no newer
     than the stored row changes nothing, so arrivals may come in any order and any number of times.
     """
-    incoming = materialize(latest_rows(arrivals.select(*COPIED_COLUMNS)))
-    earliest = incoming.agg(F.min("report_date")).first()[0] or date.max
-    history = history_from(stored, incoming.select("id").distinct(), "id", earliest, FRAME_ROWS - 1)
     is_new = ~F.col("row_id").eqNullSafe(F.col("old_row_id"))
     frame_changed = F.bool_or(is_new).over(last_seven_rows(by_coin("id")))
     action = F.when(F.isnull("old_row_id"), "insert").otherwise("update")

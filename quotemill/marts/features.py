@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import direction_label, gain, loss, relative_change, relative_strength
 from quotemill.marts.facts import last_seven_rows, moving_averages
 from quotemill.marts.staging import MEASURES, PANEL_KEY, by_coin, short_names
-from quotemill.operators.history import history_from
 
 LAGS = (1, 7)
 LABEL = "target_direction"
@@ -79,16 +78,15 @@ def training_rows(features: DataFrame) -> DataFrame:
     return features.where(F.isnotnull(LABEL) & F.isnotnull("lag_price_7d"))
 
 
-def day_update(stored: DataFrame, panel: DataFrame, day: date) -> DataFrame:
-    """The rows to upsert into the `stored` features when `day` arrives in the `panel`.
+def day_update(stored: DataFrame, arrived: DataFrame, day: date) -> DataFrame:
+    """The rows to upsert into the features when the panel rows `arrived` bring `day`.
 
     Each coin of that day gets its new row (`action` 'insert'), and its previous row gets the label that
-    it was waiting for ('update'). Stored rows from `day` on are not used, so a rerun gives the same rows.
+    it was waiting for ('update'). `stored` must hold each such coin's last eight features before the day.
+    Stored rows from `day` on are not used, so a rerun gives the same rows.
     """
     dated = F.col("report_date")
-    arrived = panel.where(dated == day).select(*PANEL_KEY, *MEASURES)
-    before = stored.where(dated < day).select(*arrived.columns)
-    history = history_from(before, arrived.select("coin_id"), "coin_id", day, rows_before=max(LAGS) + 1)
+    history = stored.where(dated < day).select(*arrived.columns)
     averages = moving_averages(by_coin(), {f"{measure}_moving_avg_7d": measure for measure in MEASURES})
     features = price_features(history.unionByName(arrived).withColumns(averages))
     action = F.when(dated == day, "insert").when(F.lead(dated).over(by_coin()) == day, "update")

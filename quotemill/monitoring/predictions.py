@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import move
 from quotemill.learning import metrics
 from quotemill.marts.staging import PANEL_KEY, by_coin, daily_returns
-from quotemill.monitoring.searches import FINISHED
+from quotemill.monitoring.searches import finished_runs
 from quotemill.operators.ordered import over_trailing_rows
 
 
@@ -41,11 +41,11 @@ def calibration(predictions: DataFrame, panel: DataFrame) -> DataFrame:
     return metrics.calibration(_judged_probabilities(predictions, panel))
 
 
-def daily_accuracy(calls: DataFrame, panel: DataFrame) -> DataFrame:
+def daily_accuracy(calls: DataFrame, moves: DataFrame) -> DataFrame:
     """Per day: how many of the distinct `calls` there are, how many have an outcome, and how many were right."""
     n_resolved, n_correct = F.count("actual"), F.count_if(F.col("actual") == F.col("predicted"))
     return (
-        calls.join(actual_moves(panel), list(PANEL_KEY), "left")
+        calls.join(moves, list(PANEL_KEY), "left")
         .groupBy("report_date")
         .agg(
             F.count("*").alias("n_predictions"),
@@ -74,25 +74,30 @@ def returns_by_call(predictions: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
+def call_verdicts(predictions: DataFrame, panel: DataFrame) -> DataFrame:
+    """Whether each run's last call on a coin-day `is_right`, for the coin-days that have an outcome."""
+    return (
+        predictions.where(is_call())
+        .groupBy("run_id", *PANEL_KEY)
+        .agg(F.max_by("predicted", "prediction_id").alias("predicted"))
+        .join(actual_moves(panel), list(PANEL_KEY))
+        .select("run_id", *PANEL_KEY, (F.col("predicted") == F.col("actual")).alias("is_right"))
+    )
+
+
 def compare_with_previous_run(training_runs: DataFrame, predictions: DataFrame, panel: DataFrame) -> DataFrame:
     """Each finished run against its list's previous one, on the coin-days that both called."""
 
     def previous_run(runs_of_list: WindowSpec) -> dict[str, Column]:
         return {"previous_run_id": F.lag("run_id").over(runs_of_list)}
 
-    finished = training_runs.where(F.col("status") == FINISHED).select("run_id", "list_id", "started_at")
+    finished = finished_runs(training_runs).select("run_id", "list_id", "started_at")
     successions = (
         over_trailing_rows(finished, ["list_id"], ["started_at", "run_id"], 1, previous_run)
         .where(F.isnotnull("previous_run_id"))
         .drop("started_at")
     )
-    verdicts = (
-        predictions.where(is_call())
-        .groupBy("run_id", *PANEL_KEY)
-        .agg(F.max_by("predicted", "prediction_id").alias("predicted"))
-        .join(actual_moves(panel), list(PANEL_KEY))
-        .select("run_id", *PANEL_KEY, (F.col("predicted") == F.col("actual")).alias("is_right"))
-    )
+    verdicts = call_verdicts(predictions, panel)
     is_right, was_right = F.col("is_right"), F.col("was_right")
     counts = (
         verdicts.join(successions, "run_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill import snapshot
 from quotemill.learning.examples import labelled_examples
 from quotemill.marts.reading import read_features, read_panel
-from quotemill.monitoring import distributions, predictions, searches, signals
+from quotemill.monitoring import champions, distributions, predictions, searches, signals
 from quotemill.sources.inputs import read_input
 
 
@@ -47,6 +47,12 @@ def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.compare_with_previous_run(training_runs, *_predictions_and_panel(spark, data_dir))
 
 
+def champion_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per list, the run whose model should serve: it is replaced only when a later run wins by more than chance."""
+    runs = searches.finished_runs(read_input(spark, data_dir, "training_runs"))
+    return champions.champions(runs, *_predictions_and_panel(spark, data_dir))
+
+
 def label_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's label balance, with two naive guesses that any direction model has to beat."""
     return signals.label_baselines(read_features(spark, data_dir))

@@ -11,6 +11,10 @@ GRID_POINT = ("n_estimators", "max_depth", "learning_rate")
 FINISHED = "FINISHED"
 
 
+def finished_runs(training_runs: DataFrame) -> DataFrame:
+    return training_runs.where(F.col("status") == FINISHED)
+
+
 def leaderboard(cv_scores: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Each run's grid points, ranked by mean accuracy. Only a point with all its folds can be the best."""
     points = materialize(_grid_points(cv_scores, n_folds))
@@ -33,7 +37,7 @@ def run_log(training_runs: DataFrame, cv_scores: DataFrame, n_folds: int = N_FOL
     )
     names = F.coalesce(F.array_compact("features"), F.array())
     return (
-        training_runs.where(F.col("status") == FINISHED)
+        finished_runs(training_runs)
         .join(best, "run_id", "left")
         .select(
             "run_id",

@@ -62,6 +62,23 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, amounts:
     return with_offsets.select(*rows.columns, *_totals_across_blocks(order, amounts))
 
 
+def running_maximum(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+    """Add `name`: the greatest `value` in the group up to and including the row."""
+
+    def so_far(*group: str) -> Column:
+        ordered = Window.partitionBy(*group).orderBy(*order)
+        return F.max(value).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    placed = _cut_into_blocks(rows, keys, order)
+    if placed is None:
+        return rows.withColumn(name, so_far(*keys))
+    earlier = Window.partitionBy(_GROUP).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    inside = placed.where(_IS_CUT).groupBy(_GROUP, _BLOCK).agg(F.max(value).alias("_inside"))
+    carried = inside.select(_GROUP, _BLOCK, F.max("_inside").over(earlier).alias("_before"))
+    with_carried = placed.join(F.broadcast(carried), [_GROUP, _BLOCK], "left")
+    return with_carried.select(*rows.columns, F.greatest("_before", so_far(_GROUP, _BLOCK)).alias(name))
+
+
 def rows_at_ranks(
     rows: DataFrame, keys: Sequence[str], order: Order, ranks: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:

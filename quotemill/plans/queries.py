@@ -19,10 +19,11 @@ from quotemill.learning.trees import DEFAULT_SETTINGS, TreeSettings
 from quotemill.marts.facts import FACT_COLUMNS, full_refresh
 from quotemill.marts.features import LABEL
 from quotemill.marts.reading import read_features, read_panel, read_raw
-from quotemill.marts.staging import MEASURES, PANEL_KEY, short_names
+from quotemill.marts.staging import MEASURES, PANEL_KEY, has_key, short_names
 from quotemill.monitoring.searches import run_log
 from quotemill.plans import building, checking, daily, loading, training
 from quotemill.quality.coverage import coverage_by_period
+from quotemill.session import accept_repeated_keys
 from quotemill.sources.inputs import read_input
 from quotemill.sources.landing import land_answers, read_answers
 from quotemill.sources.schemas import CAP, PRICE, RAW_KEY, VOLUME
@@ -60,6 +61,13 @@ def ingest_idempotent_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def currency_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store price, capitalisation and volume in every currency that the answers quote, and return the table."""
+    warehouse = Warehouse.temporary(spark)
+    loading.load_currency_quotes(warehouse, *_answers_and_lists(spark, data_dir))
+    return warehouse.currency_quotes.read()
+
+
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw rows into an empty table by coin and day, one batch per month of loading, oldest first."""
     table = Warehouse.temporary(spark).working_table("replay", "prices")
@@ -221,7 +229,8 @@ def daily_run(spark: SparkSession, data_dir: str, logical_date: date = snapshot.
 def daily_run_with_quarantine(spark: SparkSession, data_dir: str, logical_date: date = snapshot.NEXT_RUN) -> DataFrame:
     """Run one day with bad rows set aside, and return one row of its counts and its model's test accuracy."""
     warehouse = _warehouse_with_raw(spark, data_dir)
-    outcome = daily.run_day_with_quarantine(warehouse, *_answers_and_lists(spark, data_dir), logical_date)
+    answers, coin_lists = _answers_and_lists(spark, data_dir)
+    outcome = daily.run_day_with_quarantine(warehouse, answers, coin_lists, logical_date, [DEFAULT_SETTINGS])
     blocked = warehouse.blocked_rows.read().select(F.lit(True).alias("is_blocked"))
     kept = warehouse.screened_facts.read().select(F.lit(False).alias("is_blocked"))
     return blocked.unionByName(kept).agg(
@@ -234,17 +243,41 @@ def daily_run_with_quarantine(spark: SparkSession, data_dir: str, logical_date:
     )
 
 
+def checked_daily_model_search(
+    spark: SparkSession,
+    data_dir: str,
+    logical_date: date = snapshot.NEXT_RUN,
+    grid: Sequence[TreeSettings] = FULL_GRID,
+    n_folds: int = N_FOLDS,
+) -> DataFrame:
+    """Run one day with source checks, a quarantine and the full search; return one row of counts and best scores."""
+    warehouse = _warehouse_with_raw(spark, data_dir)
+    answers, coin_lists = _answers_and_lists(spark, data_dir)
+    run = daily.run_day_with_quarantine(warehouse, answers, coin_lists, logical_date, grid, n_folds).training_run
+    counts = {"n_fact": warehouse.screened_facts.read().count(), "n_train": run.n_train, "n_test": run.n_test}
+    source_checks = warehouse.check_results.read().where(F.col("table_name") == "source")
+    return source_checks.agg(
+        F.sum(F.when(F.col("severity") == "error", F.col("failures"))).alias("source_errors"),
+        F.sum(F.when(F.col("severity") == "warn", F.col("failures"))).alias("source_warnings"),
+        *(F.lit(count).cast("long").alias(name) for name, count in counts.items()),
+        *(F.lit(value).alias(name) for name, value in run.settings._asdict().items()),
+        F.lit(run.cv_accuracy).cast("double").alias("cv_accuracy"),
+        F.lit(run.metrics["accuracy"]).alias("accuracy"),
+    )
+
+
 def catchup_run(
     spark: SparkSession, data_dir: str, first: date = snapshot.FIRST_LANDED_DAY, last: date = snapshot.LAST_LANDED_DAY
 ) -> DataFrame:
     """Catch up the report days from `first` to `last` on top of the raw rows, and return their facts."""
     warehouse = _warehouse_with_raw(spark, data_dir)
     daily.catch_up(warehouse, *_answers_and_lists(spark, data_dir), first, last)
-    built = short_names(warehouse.facts.read(days_between(first, last)))
+    built = short_names(warehouse.facts.read(days_between(first, last)).where(has_key()))
     return built.select(*PANEL_KEY, "price", "price_moving_avg_7d")
 
 
 def _answers_and_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    accept_repeated_keys(spark)
     return read_input(spark, data_dir, "price_responses"), read_input(spark, data_dir, "coin_lists")
 
 

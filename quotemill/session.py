@@ -5,9 +5,12 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    _REPEATED_KEYS: "true",
     "spark.sql.adaptive.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -22,11 +25,16 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. Results do not depend on it: any session gives the same rows."""
+    """A session tuned for these jobs. Apart from `accept_repeated_keys`, results depend on none of its settings."""
     builder = SparkSession.builder.appName("quotemill").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated JSON key count. Spark offers that only as a setting of the whole session."""
+    spark.conf.set(_REPEATED_KEYS, "true")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session means a wide stage to have."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

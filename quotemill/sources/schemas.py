@@ -61,6 +61,6 @@ ACCURACY_SCHEMA = (
     "report_date date, n_predictions bigint, n_resolved bigint, n_correct bigint, accuracy double, month date"
 )
 LIVE_SCORE_SCHEMA = (
-    "coin_id string, report_date date, price double, prob_up double, predicted int, model_date date, "
-    "is_forecast boolean, run_id string"
+    "coin_id string, report_date date, row_id bigint, price double, prob_up double, predicted int, "
+    "model_date date, is_forecast boolean, run_id string"
 )

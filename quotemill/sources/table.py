@@ -77,9 +77,12 @@ class StoredTable:
         self._admit(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. Until the write has finished, the table counts as missing."""
+        """Make `rows` the whole table. An existing one stays until all of them have been computed and staged.
+
+        While they are then copied into place, the table counts as missing.
+        """
         self._claim_folder()
-        rows = _widened(rows, self._declared_schema())
+        rows = _widened(materialize(rows) if self.exists() else rows, self._declared_schema())
         self._write(rows, "overwrite", partitionOverwriteMode="static")
         self._record_schema(rows.schema)
 

@@ -1,9 +1,13 @@
 """The layout of a warehouse folder."""
 
+from collections.abc import Callable
+from functools import partial
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.operators.keyed import latest_per_key
+from quotemill.sources.incremental import LogTable
 from quotemill.sources.paths import Markers, SharedPath
 from quotemill.sources.schemas import ACCURACY_SCHEMA, FACT_SCHEMA, LIVE_SCORE_SCHEMA, LOAD_SCHEMA, STORED_RAW_SCHEMA
 from quotemill.sources.scratch import scratch_folder
@@ -46,11 +50,15 @@ class Warehouse:
         self.features = self._table("marts/features", "report_date")
         self.training_rows = self._table("marts/training_rows")
         self.coin_history = self._table("marts/coin_history")
-        self.latest_prices = self._table("marts/latest_prices", "bucket")
+        self.currency_quotes = self._table("marts/currency_quotes", "report_date")
+        # A coin's count of rows only grows, so it orders the coin's versions.
+        newest_per_coin = partial(latest_per_key, keys=["bucket", "coin_id"], version="n_rows")
+        self.latest_prices = LogTable(self.root / "marts/latest_prices", "bucket", newest_per_coin)
         self.price_alerts = self._table("marts/price_alerts", "report_date")
 
         self.model_runs = self._table("models/model_runs")
         self.saved_models = self._table("models/saved_models")
+        self.saved_coins = self._table("models/saved_coins")
         self.search_results = self._table("models/search_results")
         self.test_predictions = self._table("models/test_predictions", "run_id")
         self.confusion_matrices = self._table("models/confusion_matrices")
@@ -73,5 +81,9 @@ class Warehouse:
         """A daily table that one job keeps for itself."""
         return self._table(f"progress/{job}/{name}", "report_date")
 
+    def working_log(self, job: str, name: str, merge: Callable[[DataFrame], DataFrame]) -> LogTable:
+        """A `working_table` that is changed by appending."""
+        return LogTable(self.working_table(job, name).path, "report_date", merge)
+
     def _table(self, name: str, partition_by: str | None = None, columns: str | None = None) -> StoredTable:
         return StoredTable(self.root / name, partition_by, columns)

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.dates import date_literal
-from quotemill.marts.staging import PANEL_KEY
+from quotemill.functions.numbers import move
+from quotemill.marts.staging import PANEL_KEY, by_coin
 from quotemill.monitoring.predictions import daily_accuracy, is_call
+from quotemill.sources.incremental import DayIndex
 from quotemill.sources.schemas import PRICE, RAW_KEY
+from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.quotes import QuoteLog
+from quotemill.streaming.quotes import newest_quotes, quote_log
 from quotemill.streaming.runner import start
 
 _CALL_COLUMNS = ("prediction_id", *PANEL_KEY, "predicted")
@@ -22,25 +24,41 @@ def track_outcomes(
     """Keep the daily accuracy of the logged predictions current as predictions and prices arrive.
 
     An outcome lies in the coin's next row, however distant, and a revision can overturn it at any time,
-    so no time-bounded stream join can find it. Both streams are logged by day instead, and a batch has the
-    days judged again from the earliest one that it can affect.
+    so no time-bounded stream join can find it. Outcomes are stored by coin and day instead. A batch redoes
+    those that its prices decide, and counts only the days of these and of its own calls again.
     """
-    quotes = QuoteLog(warehouse.working_table("outcomes", "quotes"))
-    calls = warehouse.working_table("outcomes", "calls")
-    dated = F.col("report_date")
+    quotes, calls = quote_log(warehouse, "outcomes"), warehouse.working_log("outcomes", "calls", _distinct)
+    quoted_days, outcomes = DayIndex(quotes, "coin_id"), warehouse.working_table("outcomes", "moves")
 
     def judge(batch: DataFrame) -> None:
-        new_calls = batch.where(is_call() & dated.isNotNull()).select(*_CALL_COLUMNS)
-        calls.append(new_calls.distinct())
-        coins, days = quotes.add(batch.select(*_QUOTE_COLUMNS))
-        # A new price also decides the calls on the row before it.
-        waiting_since = quotes.earliest_previous_day(coins, min(days)) if days else None
-        affected = [day for day in (waiting_since, *days, *calls.partitions_of(new_calls)) if day]
-        if affected:
-            is_affected = dated >= date_literal(min(affected))
-            judged = daily_accuracy(calls.read().where(is_affected).distinct(), quotes.panel().where(is_affected))
-            by_month = judged.withColumn("month", F.trunc(dated, "month"))
+        new_calls = batch.where(is_call() & F.isnotnull("report_date")).select(*_CALL_COLUMNS)
+        new_quotes = newest_quotes(batch.select(*_QUOTE_COLUMNS))
+        called_days = calls.add(new_calls.distinct())
+        quoted_days.record(new_quotes)
+        quotes.add(new_quotes)
+
+        decided = materialize(_decided_by(new_quotes, quoted_days.rows_around(new_quotes, before=1, after=1)))
+        decided_days = outcomes.partitions_of(decided)
+        outcomes.upsert(decided, PANEL_KEY, partitions=decided_days)
+        if days := {*decided_days, *called_days}:
+            judged = daily_accuracy(calls.read(days), outcomes.read(days))
+            by_month = judged.withColumn("month", F.trunc("report_date", "month"))
             warehouse.daily_accuracy.upsert(by_month, ["month", "report_date"])
 
     both = predictions.select(*_CALL_COLUMNS).unionByName(raw.select(*_QUOTE_COLUMNS), allowMissingColumns=True)
     return start(both, warehouse, "outcomes", judge, every)
+
+
+def _decided_by(new_quotes: DataFrame, neighbourhood: DataFrame) -> DataFrame:
+    """The `actual` move, or null, of each new quote's coin-day and of the row before it."""
+    marked = neighbourhood.join(new_quotes.select(*PANEL_KEY, F.lit(True).alias("is_new")), list(PANEL_KEY), "left")
+    return (
+        marked.withColumn("actual", move(F.col("price"), F.lead("price").over(by_coin())))
+        .withColumn("is_decided", F.col("is_new") | F.lead("is_new").over(by_coin()))
+        .where("is_decided")
+        .select(*PANEL_KEY, "actual")
+    )
+
+
+def _distinct(calls: DataFrame) -> DataFrame:
+    return calls.distinct()

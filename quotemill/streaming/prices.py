@@ -12,7 +12,7 @@ from quotemill.operators.keyed import latest_per_key
 from quotemill.plans.building import absorb_arrivals
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.quotes import QuoteLog
+from quotemill.streaming.quotes import newest_quotes, quote_log
 from quotemill.streaming.runner import start
 
 LATEST_PRICE_BUCKETS = 8
@@ -25,7 +25,10 @@ def maintain_facts(warehouse: Warehouse, raw: DataFrame, every: str | None = Non
 
 
 def maintain_latest_prices(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each coin's newest priced row current; a backfilled old day never sets it back."""
+    """Keep each coin's newest priced row current; a backfilled old day never sets it back.
+
+    A batch appends only the coins that it changed. The table merges them on reading, and is compacted now and then.
+    """
     coins = (
         short_names(raw.where(has_key()))
         .where(F.isnotnull("price"))
@@ -40,7 +43,7 @@ def maintain_latest_prices(warehouse: Warehouse, raw: DataFrame, every: str | No
 
     def store(changed: DataFrame) -> None:
         bucket = F.pmod(F.xxhash64("coin_id"), F.lit(LATEST_PRICE_BUCKETS))
-        warehouse.latest_prices.upsert(changed.withColumn("bucket", bucket), ["bucket", "coin_id"])
+        warehouse.latest_prices.add(materialize(changed.withColumn("bucket", bucket)))
 
     return start(coins, warehouse, "latest_prices", store, every, output_mode="update")
 
@@ -53,12 +56,11 @@ def maintain_alerts(
     When a revised price no longer supports an alert, its row stays with `is_standing` false, so that whoever
     acted on it can see that it was withdrawn. A batch reads and writes only its own days and their neighbours.
     """
-    quotes, alerts = QuoteLog(warehouse.working_table("alerts", "quotes")), warehouse.price_alerts
+    quotes, alerts = quote_log(warehouse, "alerts"), warehouse.price_alerts
 
     def reconsider(batch: DataFrame) -> None:
-        _, days = quotes.add(batch)
-        affected = shifted_days(days, [0, 1])
-        panel = quotes.panel(shifted_days(affected, [-1, 0]))
+        affected = shifted_days(quotes.add(newest_quotes(batch)), [0, 1])
+        panel = quotes.read(shifted_days(affected, [-1, 0]))
         rows = large_moves(panel, min_move).withColumn("is_standing", F.lit(True))
         if alerts.exists():
             earlier = alerts.read(affected).withColumn("is_standing", F.lit(False))

@@ -9,15 +9,17 @@ from quotemill.learning.trees import DEFAULT_SETTINGS, TreeSettings
 from quotemill.marts.facts import AVERAGES, COPIED_COLUMNS
 from quotemill.marts.reading import read_raw
 from quotemill.marts.staging import MEASURES, PANEL_KEY, short_names
+from quotemill.session import accept_repeated_keys
 from quotemill.sources.inputs import read_input
 from quotemill.sources.schemas import CAP, PRICE, RAW_KEY, VOLUME
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import answers, outcomes, prices, retraining
-from quotemill.streaming.replay import replay, replay_answers
+from quotemill.streaming.replay import REPLAY_BATCHES, replay, replay_answers
 
 
 def stream_ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading the answers continuously as they land, each exactly once."""
+    accept_repeated_keys(spark)
     warehouse = Warehouse.temporary(spark)
     landed = replay_answers(read_input(spark, data_dir, "price_responses"), warehouse.landing)
     answers.ingest(warehouse, landed, read_input(spark, data_dir, "coin_lists")).awaitTermination()
@@ -68,14 +70,16 @@ def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_retrain_and_score(
-    spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS, n_batches: int = 4
 ) -> DataFrame:
-    """Each coin-day's probability of a rise from the model that was newest when its row last arrived."""
+    """Each arriving row's probability of a rise from the newest model before it; a refit follows every batch."""
     warehouse = Warehouse.temporary(spark)
-    with _replay_raw(spark, data_dir, *COPIED_COLUMNS) as raw:
+    with _replay_raw(spark, data_dir, *COPIED_COLUMNS, n_batches=n_batches) as raw:
         retraining.retrain_and_score(warehouse, raw, settings=settings).awaitTermination()
     return warehouse.live_scores.read().drop("run_id")
 
 
-def _replay_raw(spark: SparkSession, data_dir: str, *columns: str) -> AbstractContextManager[DataFrame]:
-    return replay(read_raw(spark, data_dir).select(*columns, "loaded_at"), "loaded_at")
+def _replay_raw(
+    spark: SparkSession, data_dir: str, *columns: str, n_batches: int = REPLAY_BATCHES
+) -> AbstractContextManager[DataFrame]:
+    return replay(read_raw(spark, data_dir).select(*columns, "loaded_at"), "loaded_at", n_batches)

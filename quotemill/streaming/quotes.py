@@ -1,41 +1,24 @@
 """The prices that a stream has seen, for streams whose results any later revision can overturn."""
 
-from collections.abc import Iterable
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quotemill.functions.dates import date_literal
 from quotemill.marts.staging import PANEL_KEY, price_panel
-from quotemill.operators.history import history_from
 from quotemill.operators.keyed import latest_per_key
+from quotemill.sources.incremental import LogTable
 from quotemill.sources.scratch import materialize
-from quotemill.sources.table import StoredTable
+from quotemill.sources.warehouse import Warehouse
 
 
-class QuoteLog:
-    """An append-only table of prices by day, of which readers see each coin-day's newest.
+def quote_log(warehouse: Warehouse, job: str) -> LogTable:
+    """A job's log of prices by day, of which readers see each coin-day's newest.
 
     A late row so never causes a day to be rewritten, and a batch that is delivered again changes nothing.
     """
+    return warehouse.working_log(job, "quotes", partial(latest_per_key, keys=PANEL_KEY, version="row_id"))
 
-    def __init__(self, table: StoredTable):
-        self._table = table
-
-    def add(self, raw: DataFrame) -> tuple[DataFrame, list[date]]:
-        """Take in a batch of raw rows, and return its distinct coins and its days."""
-        quotes = materialize(price_panel(raw).select(*PANEL_KEY, "row_id", "price"))
-        self._table.append(quotes)
-        return quotes.select("coin_id").distinct(), self._table.partitions_of(quotes)
-
-    def panel(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The current price of each coin on `days`, or on all days."""
-        return latest_per_key(self._table.read(days), PANEL_KEY, "row_id")
-
-    def earliest_previous_day(self, coins: DataFrame, day: date) -> date | None:
-        """The oldest among the `coins`' last days before `day`; None if none of them has an earlier row."""
-        dated = F.col("report_date")
-        history = history_from(self._table.read(), coins, "coin_id", day, rows_before=1)
-        previous = history.where(dated < date_literal(day)).groupBy("coin_id").agg(F.max(dated).alias("day"))
-        return previous.agg(F.min("day")).first()[0]
+
+def newest_quotes(raw: DataFrame) -> DataFrame:
+    """What a batch of raw rows adds to a log, materialized."""
+    return materialize(price_panel(raw).select(*PANEL_KEY, "row_id", "price"))

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.learning.encoding import frame_with_leans, leans_of_frame
 from quotemill.marts.features import NUMERIC_FEATURES
 from quotemill.marts.staging import SHORT_NAMES
 from quotemill.sources.inputs import from_records
@@ -84,6 +85,19 @@ def coin_list(coins: Sequence[str | None], list_id: int = 1) -> list[dict]:
     return [{"list_id": list_id, "slot": slot, "coin_id": coin} for slot, coin in enumerate(coins, 1)]
 
 
+def training_run(run_id: int, on: int, **others) -> dict:
+    """A finished run of the first list, started on the morning of a day."""
+    times = {"logical_date": day(on), "started_at": morning(day(on))}
+    return {"run_id": run_id, "list_id": 1, "status": "FINISHED", **times, **others}
+
+
+def logged_calls(*calls: tuple[int, int, int | None, float | None], coin: str = "a") -> list[dict]:
+    """Predictions from (run, day, predicted, prob_up), with ascending ids."""
+    fields = ("run_id", "report_date", "predicted", "prob_up")
+    rows = (dict(zip(fields, (run, day(on), *outputs), strict=True)) for run, on, *outputs in calls)
+    return [{"prediction_id": n, "coin_id": coin, "scored_at": morning(day(99)), **row} for n, row in enumerate(rows)]
+
+
 def learnable_examples(n_rows: int, seed: int = 0) -> pd.DataFrame:
     """Examples with a twentieth of their inputs missing, whose label leans on one input and on a pair of others."""
     chance = np.random.default_rng(seed)
@@ -96,6 +110,11 @@ def learnable_examples(n_rows: int, seed: int = 0) -> pd.DataFrame:
     )
 
 
+def encoded(examples: pd.DataFrame) -> pd.DataFrame:
+    """The examples with the leans that their coins have among them."""
+    return frame_with_leans(examples, leans_of_frame(examples))
+
+
 def examples_table(spark: SparkSession, examples: pd.DataFrame) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pandas(examples))
 

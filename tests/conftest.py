@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.registry import named_queries
 from quotemill.session import build_session
 from quotemill.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables, treat_everything_as_hot
-from tests.builders import write_inputs
+from tests.builders import numbered, write_inputs
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -42,12 +43,12 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001").absolute())
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01").absolute())
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +66,23 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def run_on(spark, tmp_path_factory):
+    """Run a named query on the given raw rows and other input tables."""
+
+    def run(name: str, raw_rows: list[dict], *arguments: object, **tables: list[dict]) -> DataFrame:
+        data_dir = write_inputs(tmp_path_factory.mktemp("inputs"), raw_prices=numbered(raw_rows), **tables)
+        return named_queries()[name](spark, data_dir, *arguments)
+
+    return run
+
+
 @pytest.fixture
 def everything_is_hot(monkeypatch) -> None:
     treat_everything_as_hot(monkeypatch)
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"], name).absolute())

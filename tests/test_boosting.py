@@ -7,14 +7,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from quotemill.learning import blocks, boosting, passes, search
-from quotemill.learning.binning import N_VALUE_BINS, Binning, fit_binnings
+from quotemill.learning.binning import N_VALUE_BINS
 from quotemill.learning.examples import is_train, with_folds, with_split
 from quotemill.learning.logistic import LOGISTIC_INPUTS, fit_logistic
 from quotemill.learning.scoring import score
 from quotemill.learning.trees import TreeSettings
 from quotemill.marts.features import NUMERIC_FEATURES
 from quotemill.sources.scratch import materialize
-from tests.builders import examples_table, learnable_examples
+from tests.builders import encoded, examples_table, learnable_examples
 
 SETTINGS = TreeSettings(n_estimators=9, max_depth=3, learning_rate=0.3)
 
@@ -30,7 +30,7 @@ def examples(spark, local):
 
 
 @pytest.fixture(scope="module")
-def model(examples):
+def classifier(examples):
     return boosting.fit(examples, SETTINGS)
 
 
@@ -38,29 +38,38 @@ def accuracy(scored, prediction: str = "predicted") -> float:
     return scored.agg(F.avg((F.col(prediction) == F.col("label")).cast("double"))).first()[0]
 
 
-def test_bins_are_filled_evenly_and_only_frequent_coins_get_their_own(examples, local):
-    coin = F.when(F.col("price") > 1, F.col("price").cast("string")).otherwise(F.col("coin_id"))
-    binning = fit_binnings(examples.withColumns({"all": F.lit(0), "coin_id": coin}), "all")[0]
-    assert len(binning.coins) == N_VALUE_BINS and set(local["coin_id"]) <= set(binning.coins)
-    for bins in binning.apply(local)[1:]:
+def test_bins_are_filled_evenly(classifier, local):
+    for bins in classifier.model.binning.apply(encoded(local))[1:]:
         counts = np.bincount(bins)[:N_VALUE_BINS]
         assert 0.5 * counts.mean() < counts.min() and counts.max() < 1.5 * counts.mean()
 
 
-def test_the_trees_equal_those_grown_in_one_task(model, local, monkeypatch):
-    monkeypatch.setattr(Binning, "of_frame", lambda _: model.binning)
-    assert boosting.fit_in_task(local, SETTINGS).to_json() == model.to_json()
+def test_every_one_of_500_coins_is_learnt_and_an_unseen_one_is_still_scored(spark):
+    rises = np.random.default_rng(0).integers(2, size=500, dtype="int32")
 
+    def decided_by_coin(n_rows: int, seed: int):
+        coins = np.arange(n_rows) % 500
+        return examples_table(spark, learnable_examples(n_rows, seed).assign(coin_id=coins.astype(str), label=rises[coins]))
 
-def test_other_partitions_and_a_deeper_merge_give_the_same_model(model, examples, monkeypatch):
+    fitted, held_out = boosting.fit(decided_by_coin(4000, seed=0), SETTINGS), decided_by_coin(500, seed=1)
+    assert fitted.coins.count() == 500
+    assert accuracy(score(held_out, fitted)) == 1
+    assert score(held_out.withColumn("coin_id", F.lit("unseen")), fitted).where("prob_up BETWEEN 0 AND 1").count() == 500
+
+
+def test_the_model_equals_the_one_fitted_in_one_task(classifier, local):
+    assert boosting.fit_in_task(encoded(local), SETTINGS).to_json() == classifier.model.to_json()
+
+
+def test_other_partitions_and_a_deeper_merge_give_the_same_model(classifier, examples, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 500)
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 200)
     monkeypatch.setattr(passes, "FAN_IN", 2)
     monkeypatch.setattr(passes, "MAX_COLLECTED_NODES", 0)
-    assert boosting.fit(examples.repartition(7), SETTINGS).to_json() == model.to_json()
+    assert boosting.fit(examples.repartition(7), SETTINGS).model.to_json() == classifier.model.to_json()
 
 
-def test_losing_the_cached_blocks_changes_nothing(spark, model, examples, monkeypatch):
+def test_losing_the_cached_blocks_changes_nothing(spark, classifier, examples, monkeypatch):
     run_pass = passes._run_pass
 
     def run_pass_after_a_loss(cached_blocks, *others):
@@ -70,30 +79,28 @@ def test_losing_the_cached_blocks_changes_nothing(spark, model, examples, monkey
     monkeypatch.setattr(passes, "_run_pass", run_pass_after_a_loss)
     monkeypatch.setattr(passes, "PASSES_PER_CACHE", 2)
     monkeypatch.setattr(passes, "PASSES_PER_CHECKPOINT", 6)
-    assert boosting.fit(examples, SETTINGS).to_json() == model.to_json()
+    assert boosting.fit(examples, SETTINGS).model.to_json() == classifier.model.to_json()
 
 
-def test_held_out_accuracy_matches_that_of_mllib(spark, model, examples):
+def test_held_out_accuracy_matches_that_of_mllib(spark, classifier, examples):
     held_out = examples_table(spark, learnable_examples(3000, seed=1))
     assemble = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="features").transform
     theirs = GBTClassifier(maxIter=9, maxDepth=3, stepSize=0.3, seed=0).fit(assemble(examples.fillna(0.0)))
-    own_accuracy = accuracy(score(held_out, model))
+    own_accuracy = accuracy(score(held_out, classifier))
     assert own_accuracy > 0.75
     assert own_accuracy > accuracy(theirs.transform(assemble(held_out.fillna(0.0))), "prediction") - 0.01
 
 
-def test_many_models_are_the_same_whether_divided_by_rows_or_by_models(examples, monkeypatch):
-    def fit_all() -> dict[int, list[str]]:
-        grouped = examples.withColumn("group", F.dayofmonth("report_date") % 3 * F.lit(2**40))
-        fitted = boosting.fit_each(grouped, "group", [SETTINGS, TreeSettings(2, 5, 0.1)])
-        return {group: [model.to_json() for model in models] for group, models in fitted.items()}
+def test_overlapping_sets_fitted_together_give_the_models_of_fitting_each_alone(examples, local):
+    grid, day_of_month = [SETTINGS, TreeSettings(2, 5, 0.1)], F.dayofmonth("report_date")
+    training_sets = F.array_compact(F.array(F.when(day_of_month < 20, 1), F.when(day_of_month.between(9, 25), 2**40)))
+    days = local["report_date"].map(lambda day: day.day)
+    alone = {1: local[days < 20], 2**40: local[days.between(9, 25)]}
 
-    with monkeypatch.context() as patch:
-        patch.delattr(passes, "grow")
-        by_models = fit_all()
-    monkeypatch.setattr(boosting, "MAX_TASK_EXAMPLES", 500)
-    monkeypatch.delattr(boosting, "_grow_side_by_side")
-    assert fit_all() == by_models
+    together = boosting.fit_each(examples, training_sets, grid).models
+    assert {number: [each.to_json() for each in models] for number, models in together.items()} == {
+        number: [boosting.fit_in_task(encoded(rows), point).to_json() for point in grid] for number, rows in alone.items()
+    }
 
 
 def test_the_shared_search_scores_like_a_separate_fit_for_each_point_and_fold(examples):
@@ -113,10 +120,10 @@ def test_the_daily_grid_has_27_points_and_ties_go_to_the_gentlest():
     assert search.best_settings({**tied, TreeSettings(50, 3, 0.05): 0.5}) == TreeSettings(200, 5, 0.1)
 
 
-def test_the_learning_curve_falls_and_ends_at_the_scores_of_the_whole_model(model, examples):
+def test_the_learning_curve_falls_and_ends_at_the_scores_of_the_whole_model(classifier, examples):
     split = with_split(examples)
-    curve = search.learning_curve(split, model).where(is_train()).orderBy("n_estimators").toPandas()
-    scored = score(split.where(is_train()), model).toPandas()
+    curve = search.learning_curve(split, classifier).where(is_train()).orderBy("n_estimators").toPandas()
+    scored = score(split.where(is_train()), classifier).toPandas()
     chance_of_label = np.where(scored["label"] == 1, scored["prob_up"], 1 - scored["prob_up"])
     assert list(curve["n_estimators"]) == list(range(1, 10)) and set(curve["n_examples"]) == {2400}
     assert curve["log_loss"].is_monotonic_decreasing

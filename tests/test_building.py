@@ -88,6 +88,25 @@ def test_a_revision_rewrites_its_own_row_and_the_six_after_it(spark, warehouse):
     assert files_of(table, day(17)) == untouched
 
 
+def test_a_new_coin_and_a_very_late_row_read_only_the_days_and_rows_around_them(spark, warehouse, monkeypatch):
+    stored = numbered(series("late", [1.0] * 60) + series("other", [2.0] * 60))
+    arrivals = numbered([quote("new", 61, 3.0), quote("late", 10, 8.0), quote("other", 61, 9.0)], first=200)
+    building.absorb_arrivals(warehouse.current_facts, raw_table(spark, stored))
+    repair, folders, keys = facts.repair, set(), []
+
+    def watched_repair(history: DataFrame, incoming: DataFrame) -> DataFrame:
+        folders.update(file.split("/")[-2] for file in history.inputFiles())
+        keys.extend(history.select("id", "report_date").collect())
+        return repair(history, incoming)
+
+    monkeypatch.setattr(facts, "repair", watched_repair)
+    building.absorb_arrivals(warehouse.current_facts, raw_table(spark, arrivals))
+    needed = [("late", day(on)) for on in range(4, 17)] + [("other", day(on)) for on in range(55, 61)]
+    assert sorted(keys) == needed
+    assert folders == {f"report_date={on}" for _, on in needed}
+    assert_same(warehouse.current_facts.read(), facts.unique_facts(raw_table(spark, stored + arrivals)))
+
+
 def test_features_updated_day_by_day_and_twice_equal_a_rebuild(warehouse, raw):
     building.refresh_features(warehouse, raw.where(F.col("report_date") < day(29)))
     for on in (29, 30, 30):

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators import joins
+from quotemill.operators import similarity
 from quotemill.operators.components import connected_components
-from quotemill.operators.history import history_from
+from quotemill.operators.history import day_masks, days_around
 from quotemill.operators.keyed import drop_nearby_copies, latest_per_key, upsert
 from quotemill.operators.ordered import over_trailing_rows, rows_at_ranks, running_totals
 from quotemill.operators.similarity import cosine_peers
@@ -123,9 +124,10 @@ def test_with_an_identity_a_repeated_upsert_doubles_no_null_key(spark):
 def test_history_reaches_back_as_far_as_each_entity_needs(spark):
     days = {"daily": range(1, 61), "rare": [1, 2, 3, 58], "new": [60], "unwanted": range(1, 61)}
     stored = frame(spark, "key string, report_date date", [(key, day(n)) for key in days for n in days[key]])
-    wanted = frame(spark, "key string", [("daily",), ("rare",), ("new",)])
-    expected = {"daily": range(53, 61), "rare": days["rare"], "new": [60]}
-    found = history_from(stored, wanted, "key", day(59), rows_before=3)
+    arrived = [("daily", 29), ("daily", 32), ("rare", 59), ("new", 59), ("unknown", 1)]
+    arrivals = frame(spark, "key string, report_date date", [(key, day(n)) for key, n in arrived])
+    expected = {"daily": range(26, 35), "rare": [2, 3, 58], "new": [60]}
+    found = days_around(day_masks(stored), arrivals, before=3, after=2)
     assert_rows(found, [(key, day(n)) for key in expected for n in expected[key]])
 
 
@@ -169,9 +171,32 @@ def test_peers_are_found_right_above_the_threshold_and_among_many_copies(spark):
     records += [{"id": -1, "vector": [(0, 0.0)]}, {"id": -2, "vector": [(i, 1.0) for i in range(5000)]}]
     found = cosine_peers(from_records(spark, records, "id int, vector map<int, double>"), 0.9).collect()
 
-    for own, peer, similarity in found:
+    for own, peer, cosine in found:
         assert own != peer
-        assert similarity == pytest.approx(vectors[own] @ vectors[peer]) and similarity >= 0.9
+        assert cosine == pytest.approx(vectors[own] @ vectors[peer]) and cosine >= 0.9
     assert len({row.id for row in found}) == len(found)
     per_kind = Counter(row.id // 200 for row in found)
     assert per_kind[0] >= 194 and per_kind[1] == 0 and per_kind[2] == 200
+
+
+def test_a_common_factor_does_not_make_the_search_for_peers_quadratic(spark, monkeypatch):
+    chance, met, compared = np.random.default_rng(6), Counter(), Counter()
+    market = chance.standard_normal(120)
+
+    def counting(function, counts: Counter):
+        def counted(pairs, *others):
+            counts[len(vectors)] += pairs.count()
+            return function(pairs, *others)
+
+        return counted
+
+    monkeypatch.setattr(similarity, "_plausible", counting(similarity._plausible, met))
+    monkeypatch.setattr(similarity, "_confirmed", counting(similarity._confirmed, compared))
+    for n_vectors in (500, 2000):
+        # Any two have a cosine near 0.7, and the first forty are twenty pairs of peers.
+        vectors = market + 0.65 * chance.standard_normal((n_vectors, 120))
+        vectors[20:40] = vectors[:20] + 0.4 * chance.standard_normal((20, 120))
+        records = [{"id": i, "vector": list(enumerate(vector))} for i, vector in enumerate(vectors)]
+        assert 38 <= cosine_peers(from_records(spark, records, "id int, vector map<int, double>"), 0.9).count() <= 40
+    assert met[2000] < 3.2**2 * met[500]
+    assert compared[2000] < 2**2 * compared[500] < 2000

@@ -2,16 +2,19 @@
 
 import random
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill.learning.scoring import score
 from quotemill.learning.tracking import load_model
 from quotemill.learning.trees import TreeSettings
 from quotemill.marts.facts import unique_facts
 from quotemill.marts.staging import price_panel
 from quotemill.marts.views import feature_view_from_raw
+from quotemill.sources import incremental
 from quotemill.sources.landing import land_answers, stream_answers
 from quotemill.sources.schemas import INPUT_SCHEMAS, PRICE
 from quotemill.sources.table import StoredTable
@@ -31,7 +34,7 @@ from tests.builders import (
     trending,
     write_rows,
 )
-from tests.comparing import assert_rows, assert_same
+from tests.comparing import assert_rows, assert_same, files_of
 from tests.stopping import stopped_at
 
 
@@ -60,12 +63,12 @@ def shuffled() -> list[dict]:
     return chance.sample(rows, len(rows))
 
 
-def deliver_with_a_stop(start_stream, feed: Feed, rows: list[dict]) -> None:
+def deliver_with_a_stop(start_stream, feed: Feed, rows: list[dict], stop: str = "_overwrite_partitions") -> None:
     """Deliver `rows` in two halves. The second is cut short after its write is staged, and then delivered again."""
     feed.deliver(rows[: len(rows) // 2])
     start_stream().awaitTermination()
     feed.deliver(rows[len(rows) // 2 :])
-    with stopped_at(StoredTable, "_overwrite_partitions"):
+    with stopped_at(StoredTable, stop):
         start_stream().awaitTermination()
     start_stream().awaitTermination()
 
@@ -92,11 +95,25 @@ def test_a_revision_withdraws_one_alert_and_amends_the_next(warehouse, raw_feed)
 def test_a_backfilled_day_does_not_set_the_latest_price_back(warehouse, raw_feed):
     rows = [quote("a", 5, 5.0, row_id=9), quote("quiet", 1, 1.0), quote("a", 6, None)]
     rows += [quote("a", 2, 2.0), quote("a", 5, 4.0), quote(None, 7, 7.0)]
-    deliver_with_a_stop(lambda: prices.maintain_latest_prices(warehouse, raw_feed.stream), raw_feed, numbered(rows))
+    start_stream = partial(prices.maintain_latest_prices, warehouse, raw_feed.stream)
+    deliver_with_a_stop(start_stream, raw_feed, numbered(rows), stop="partitions_of")
     latest = warehouse.latest_prices.read().select("coin_id", "report_date", "price", "n_rows", "first_date")
     assert_rows(latest, [("a", day(5), 5.0, 3, day(2)), ("quiet", day(1), 1.0, 1, day(1))])
 
 
+def test_latest_prices_append_only_changed_coins_until_a_compaction_is_due(spark, warehouse, raw_feed, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_APPENDS", 2)
+    batches = [numbered(quote(str(coin), 1, 1.0) for coin in range(40))]
+    batches += [[quote("7", on, float(on), row_id=100 + on)] for on in (2, 3)]
+    stored_rows = []
+    for rows in batches:
+        raw_feed.deliver(rows)
+        prices.maintain_latest_prices(warehouse, raw_feed.stream).awaitTermination()
+        stored_rows.append(spark.read.parquet(str(warehouse.latest_prices.path)).count())
+    assert stored_rows == [40, 41, 40]
+    assert_rows(warehouse.latest_prices.read().groupBy("price").count(), [(1.0, 39), (3.0, 1)])
+
+
 def test_fetch_health_counts_late_answers_and_second_deliveries_once(spark, warehouse, tmp_path):
     feed = Feed(spark, tmp_path, "price_responses")
     early, newest = answer(1, "a", day(1), None), answer(2, "a", day(90), None, http_status=None)
@@ -150,21 +167,40 @@ def test_outcomes_are_resolved_by_distant_rows_and_overturned_by_late_ones(spark
     assert_rows(track(), [(day(1), 1, 1, 0, 0.0)])
 
 
-def test_later_days_retrain_and_the_days_before_them_are_scored_by_the_previous_model(spark, warehouse, raw_feed):
+def test_a_revised_price_has_only_its_own_day_and_the_one_before_judged_again(spark, warehouse, raw_feed, tmp_path):
+    calls, moves = Feed(spark, tmp_path, "logged_predictions"), warehouse.working_table("outcomes", "moves")
+    written = []
+    for rows in (numbered(series("a", [1.0] * 9) + series("b", [1.0] * 9)), [quote("a", 4, 2.0, row_id=99)]):
+        raw_feed.deliver(rows)
+        outcomes.track_outcomes(warehouse, calls.stream, raw_feed.stream).awaitTermination()
+        written.append(files_of(moves))
+    assert written[1] - written[0] == files_of(moves, day(3)) | files_of(moves, day(4))
+    assert_rows(moves.read().dropna(), [("a", day(3), 1), ("a", day(4), 0)])
+
+
+def test_rows_are_scored_before_a_model_learns_from_them_and_a_revision_erases_no_forecast(spark, warehouse, raw_feed):
+    def catch_up() -> None:
+        retraining.retrain_and_score(warehouse, raw_feed.stream, settings=TreeSettings(4, 2, 0.3)).awaitTermination()
+
     rows = numbered(trending("a", 33))
-    late, misdated = rows[25], quote("b", date(2205, 1, 1), 1.0, row_id=99, loaded_at=morning(day(33)))
-    for delivery in (rows[:25] + rows[26:30], rows[30:], [late, misdated]):
+    late, revised = rows[25], quote("a", 31, 5.0, row_id=98)
+    misdated = quote("b", date(2205, 1, 1), 1.0, row_id=99, loaded_at=morning(day(33)))
+    for delivery, stop in [(rows[:25] + rows[26:30], "_add_scores"), (rows[30:], "train_on_all_history")]:
         raw_feed.deliver(delivery)
-        retraining.retrain_and_score(warehouse, raw_feed.stream, settings=TreeSettings(4, 2, 0.3)).awaitTermination()
+        with stopped_at(retraining, stop):
+            catch_up()
+        catch_up()
+    raw_feed.deliver([late, revised, misdated])
+    catch_up()
 
     assert_rows(warehouse.model_runs.read().select("run_date"), [(day(30),), (day(33),)])
-    scores = {row.report_date: row for row in warehouse.live_scores.read().collect()}
-    assert len(scores) == 34
-    for on in range(1, 34):
-        assert scores[day(on)].model_date == day(33 if on == 33 else 30)
-        assert scores[day(on)].is_forecast == (on >= 30)
-    inputs = feature_view_from_raw(raw_table(spark, rows)).where(F.col("report_date") == day(26)).toPandas()
-    assert scores[day(26)].prob_up == load_model(warehouse, scores[day(26)].run_id).prob_up(inputs)[0]
+    scores = warehouse.live_scores.read()
+    expected = [(row_id, day(30), True) for row_id in range(30, 34)]
+    expected += [(26, day(33), False), (98, day(33), False), (99, day(33), True)]
+    assert_rows(scores.select("row_id", "model_date", "is_forecast"), expected)
+    stored = scores.where("row_id = 26").first()
+    inputs = feature_view_from_raw(raw_table(spark, rows)).where(F.col("report_date") == day(26))
+    assert stored.prob_up == score(inputs, load_model(warehouse, stored.run_id)).first().prob_up
 
 
 def test_a_replay_delivers_every_row_once_in_even_batches_oldest_first(spark, tmp_path):
