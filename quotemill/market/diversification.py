@@ -19,44 +19,44 @@ _TILE_PAIR = ("list_id", "low_tile", "high_tile")
 def list_correlations(panel: DataFrame, coin_lists: DataFrame) -> DataFrame:
     """The correlation of daily returns for each pair of coins that share a list, and the number of such lists.
 
-    The pairs are the result, so they cannot be avoided. But a long list is dealt into tiles, each two of which
-    meet in a task of their own, and a pair's days are summed up there: only series and results are shuffled.
+    The pairs are the result, so they cannot be avoided. They are found on the ids alone, and each is then correlated
+    once, however many lists hold it. Its days are summed up in the task that has its two series.
     """
-    members = _tiled_members(coin_lists, return_series(panel, MIN_DAYS))
-    low, high = F.col("low.coin_id"), F.col("high.coin_id")
-    # Pairing takes far longer than its few bytes suggest, so the partitions must not be merged by size.
-    per_list = (
-        members.repartition(shuffle_width(panel.sparkSession), *_TILE_PAIR)
-        .select("*", F.explode("returns").alias("day", "move"))
-        .groupBy(*_TILE_PAIR, "day")
-        .agg(_moves_of("low_tile").alias("lows"), _moves_of("high_tile").alias("highs"))
-        .withColumn("low", F.explode("lows"))
-        .withColumn("high", F.explode("highs"))
-        .where((F.col("low_tile") < F.col("high_tile")) | (low < high))
-        .groupBy(*_TILE_PAIR, F.least(low, high).alias("coin_a"), F.greatest(low, high).alias("coin_b"))
-        .agg(F.count("*").alias("n_days"), correlation("low.move", "high.move").alias("correlation"))
+    series = materialize(return_series(panel, MIN_DAYS))
+    pairs = materialize(_pairs_on_lists(list_entries(coin_lists).join(series, "coin_id", "left_semi")))
+    with_first = salted_join(pairs, series.toDF("coin_a", "returns_a"), "coin_a")
+    both = F.map_zip_with("returns_a", "returns_b", lambda _, a, b: F.struct(a.alias("a"), b.alias("b")))
+    return (
+        with_first.join(series.toDF("coin_b", "returns_b"), "coin_b")
+        .select(*pairs.columns, F.inline(F.map_values(both)))
+        .where(F.isnotnull("a") & F.isnotnull("b"))
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("n_days"), correlation("a", "b").alias("correlation"))
         .where(F.col("n_days") >= MIN_DAYS)
     )
-    return per_list.groupBy("coin_a", "coin_b").agg(
-        F.count("*").alias("n_lists"),
-        F.max("n_days").alias("n_days"),
-        F.max("correlation").alias("correlation"),
-    )
 
 
-def _tiled_members(coin_lists: DataFrame, series: DataFrame) -> DataFrame:
-    """Each listed coin with its `returns` and its `tile`, once for every pair of tiles that it takes part in."""
-    entries = materialize(list_entries(coin_lists))
+def _pairs_on_lists(entries: DataFrame) -> DataFrame:
+    """Each pair once, with `n_lists`. A long list is dealt into tiles, each two of which meet in a task of their own."""
+    entries = materialize(entries)
     sizes = entries.groupBy("list_id").agg(F.ceil(F.count("*") / TILE_COINS).alias("n_tiles"))
     return (
-        salted_join(lookup(entries, sizes, ["list_id"]), series, "coin_id", counted_in=entries)
+        lookup(entries, sizes, ["list_id"])
         .withColumn("tile", F.pmod(F.xxhash64("coin_id"), F.col("n_tiles")))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
-        .select(*_TILE_PAIR, "tile", "coin_id", "returns")
+        # Pairing takes far longer than its few bytes suggest, so the partitions must not be merged by size.
+        .repartition(shuffle_width(entries.sparkSession), *_TILE_PAIR)
+        .groupBy(*_TILE_PAIR)
+        .agg(_coins_of("low_tile").alias("lows"), _coins_of("high_tile").alias("highs"))
+        .withColumn("low", F.explode("lows"))
+        .withColumn("high", F.explode("highs"))
+        .where((F.col("low_tile") < F.col("high_tile")) | (F.col("low") < F.col("high")))
+        .groupBy(F.least("low", "high").alias("coin_a"), F.greatest("low", "high").alias("coin_b"))
+        .agg(F.count("*").alias("n_lists"))
     )
 
 
-def _moves_of(side: str) -> Column:
-    """Aggregate: one day's returns of the coins in one tile."""
-    return F.collect_list(F.when(F.col("tile") == F.col(side), F.struct("coin_id", "move")))
+def _coins_of(side: str) -> Column:
+    """Aggregate: the coins of one of the two tiles."""
+    return F.collect_list(F.when(F.col("tile") == F.col(side), F.col("coin_id")))

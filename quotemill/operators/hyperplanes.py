@@ -2,43 +2,88 @@
 
 Two vectors fall on the same side of a random plane the more often, the smaller their angle is. The sides
 of a few planes together name a bucket, and a vector gets one bucket from each of several such bands.
+
+Vectors that all lean one way, as coins with a common market factor do, are at small angles even as strangers. A
+sample shows how many planes a bucket then needs. And the sketch by which bucket mates are ruled out is taken from the
+sample's mean, where the common direction is gone.
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The chance that two vectors right at the threshold share no bucket. Closer ones are missed far less.
 MISS_RATE = 0.005
-N_PLANES = 1024
+SKETCH_WORDS = 16
+N_PLANES = 64 * SKETCH_WORDS
 MIN_BUCKET_BITS = 8
+STRANGERS_PER_BUCKET = 2
+# The sample decides how much work there is, but not how likely a peer is to be found.
+SAMPLE_VECTORS = 400
 # So many dimensions are made dense at a time, so that one very long vector does not widen its whole batch.
 SLAB_DIMENSIONS = 128
-# The first planes' sides travel with each vector, so that most strangers are ruled out by counting bits.
-SKETCH_WORDS = 4
-SKETCH_BITS = 64 * SKETCH_WORDS
-
 
-def hash_vectors(vector: str, n_vectors: int, threshold: float) -> Column:
-    """The `sketch` of a map<int, double> column, and enough `buckets` to keep to MISS_RATE at `threshold`.
 
-    Buckets get finer as `n_vectors` grows, so that few strangers meet in any of them.
-    """
-    bucket_bits = max(MIN_BUCKET_BITS, n_vectors.bit_length() + 1)
-    chance_per_band = (1 - _chance_to_separate(threshold)) ** bucket_bits
-    n_bands = math.ceil(-math.log(MISS_RATE) / chance_per_band)
-    band_planes = np.random.default_rng(0).integers(N_PLANES, size=(bucket_bits, n_bands))
+def hash_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
+    """For rows (`id`, `vector` map<int, double>, `norm`): a `sketch`, and enough `buckets` to keep to MISS_RATE."""
+    project, inputs = _projector(), (F.map_keys("vector"), F.map_values("vector"), "norm")
 
     def as_lists(matrix: np.ndarray) -> pa.Array:
-        return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.int64()))
+        return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], np.int32), matrix.ravel())
+
+    @F.arrow_udf("array<double>")
+    def projection(keys: pa.Array, values: pa.Array, norms: pa.Array) -> pa.Array:
+        return as_lists(project(keys, values, norms))
+
+    sampled = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).select(projection(*inputs)).toArrow()
+    sample = sampled.column(0).combine_chunks().flatten().to_numpy().reshape(-1, N_PLANES)
+    centre, bits = sample.sum(axis=0) / max(len(sample), 1), _bucket_bits(sample, vectors.count(), threshold)
+    n_bands = math.ceil(-math.log(MISS_RATE) / (1 - _chance_to_separate(threshold)) ** bits)
+    chance = np.random.default_rng(0)
+    band_planes, weights = chance.integers(N_PLANES, size=(bits, n_bands)), chance.integers(1 << 63, size=bits)
+
+    @F.arrow_udf("sides array<bigint>, radius double, buckets array<bigint>")
+    def hashed(keys: pa.Array, values: pa.Array, norms: pa.Array) -> pa.Array:
+        projections = project(keys, values, norms)
+        sides, buckets = projections > 0, np.tile(np.arange(n_bands, dtype=np.int64), (len(keys), 1))
+        for plane_of_each_band, weight in zip(band_planes, weights, strict=True):
+            buckets ^= sides[:, plane_of_each_band] * weight
+        centred_sides = np.packbits(projections > centre, axis=1).view(np.int64)
+        radii = pa.array(np.linalg.norm(projections - centre, axis=1) / math.sqrt(N_PLANES))
+        return pa.StructArray.from_arrays([as_lists(centred_sides), radii, as_lists(buckets)], ["sides", "radius", "buckets"])
+
+    rows = vectors.select("id", hashed(*inputs).alias("hashed"))
+    return rows.select("id", F.struct("hashed.sides", "hashed.radius").alias("sketch"), "hashed.buckets")
+
+
+def sketch_distance(left: str, right: str) -> Column:
+    """The number of planes through the mean that separate the vectors of two sketches."""
+    words = (F.col(left)["sides"][i].bitwiseXOR(F.col(right)["sides"][i]) for i in range(SKETCH_WORDS))
+    return reduce(add, map(F.bit_count, words))
 
-    def project(keys: pa.Array, values: pa.Array) -> np.ndarray:
-        owners, amounts = keys.value_parent_indices().to_numpy(), values.flatten().to_numpy()
+
+def max_sketch_distance(left: str, right: str, threshold: float) -> Column:
+    """Three standard deviations above what vectors with these radii give if they are right at `threshold`."""
+    a, b = F.col(left)["radius"], F.col(right)["radius"]
+    # Unit vectors at the threshold are sqrt(2 - 2 * threshold) apart. Projecting stretches that by a few percent.
+    squared_gap = 1.08 * (2 - 2 * threshold)
+    cosine = F.coalesce(F.try_divide(a * a + b * b - squared_gap, 2 * a * b), F.lit(-1.0))
+    chance = F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))) / math.pi
+    return N_PLANES * chance + 3 * math.sqrt(N_PLANES / 4)
+
+
+def _projector() -> Callable[[pa.Array, pa.Array, pa.Array], np.ndarray]:
+    """Projects a batch, scaled to length 1, on all planes. As a closure it travels to the tasks with the job."""
+
+    def project(keys: pa.Array, values: pa.Array, norms: pa.Array) -> np.ndarray:
+        owners = keys.value_parent_indices().to_numpy()
+        amounts = np.nan_to_num(values.flatten().to_numpy() / norms.to_numpy()[owners])
         slabs, columns = np.divmod(keys.flatten().to_numpy().astype(np.uint32), SLAB_DIMENSIONS)
         projections = np.zeros((len(keys), N_PLANES))
         for slab in np.unique(slabs):
@@ -50,28 +95,18 @@ def hash_vectors(vector: str, n_vectors: int, threshold: float) -> Column:
             projections[vectors] += dense @ np.random.default_rng(slab).standard_normal((SLAB_DIMENSIONS, N_PLANES))
         return projections
 
-    @F.arrow_udf("sketch array<bigint>, buckets array<bigint>")
-    def hash_batch(keys: pa.Array, values: pa.Array) -> pa.Array:
-        sides = project(keys, values) > 0
-        buckets = np.tile(np.arange(n_bands, dtype=np.int64), (len(keys), 1))
-        for plane_of_each_band in band_planes:
-            buckets = buckets << 1 | sides[:, plane_of_each_band]
-        sketch = np.packbits(sides[:, :SKETCH_BITS], axis=1).view(np.int64)
-        return pa.StructArray.from_arrays([as_lists(sketch), as_lists(buckets)], ["sketch", "buckets"])
-
-    return hash_batch(F.map_keys(vector), F.map_values(vector))
-
-
-def sketch_distance(left: str, right: str) -> Column:
-    """The number of planes that separate the vectors of two sketches."""
-    words = (F.col(left)[i].bitwiseXOR(F.col(right)[i]) for i in range(SKETCH_WORDS))
-    return reduce(add, map(F.bit_count, words))
+    return project
 
 
-def max_sketch_distance(threshold: float) -> float:
-    """Four standard deviations above the expected distance of vectors right at `threshold`."""
-    chance = _chance_to_separate(threshold)
-    return SKETCH_BITS * chance + 4 * math.sqrt(SKETCH_BITS * chance * (1 - chance))
+def _bucket_bits(sample: np.ndarray, n_vectors: int, threshold: float) -> int:
+    """How many planes a bucket needs so that a vector meets only a few strangers in it."""
+    signs = np.where(sample > 0, 1.0, -1.0)
+    together = (1 + signs @ signs.T / N_PLANES) / 2
+    of_strangers = together[together < 1 - _chance_to_separate(threshold)]
+    bits = MIN_BUCKET_BITS
+    while n_vectors * (of_strangers**bits).sum() > STRANGERS_PER_BUCKET * together.size:
+        bits += 1
+    return bits
 
 
 def _chance_to_separate(cosine: float) -> float:

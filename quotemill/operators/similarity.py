@@ -13,36 +13,41 @@ from quotemill.sources.scratch import materialize
 def cosine_peers(vectors: DataFrame, threshold: float) -> DataFrame:
     """For rows (`id`, `vector` map<int, double>), one `peer` each and their `similarity` >= `threshold`.
 
-    Similarities are exact; only whether a peer is found at all is left to chance. A hash bucket is large
-    only if it holds near copies. Those are settled by one comparison each, with a leader of the bucket, so
-    a group of copies never yields its pairs. Only the vectors left without a peer meet their bucket mates.
+    Similarities are exact; only whether a peer is found at all is left to chance. Buckets are made fine enough to
+    hold few strangers, so a large one holds near copies. Those are settled by one comparison each, with a leader of
+    the bucket. The vectors left over try the bucket mate with the nearest sketch, and only then all the others.
     """
     norm = F.sqrt(array_sum(F.transform(F.map_values("vector"), lambda value: value * value)))
     vectors = materialize(vectors.withColumn("norm", computed_once(norm)).where(F.col("norm") > 0))
     members = materialize(_shared_buckets(vectors, threshold))
 
     leaders = _plausible(members.select("id", "sketch", "leader.*"), threshold)
-    nearest_leader = leaders.groupBy("id").agg(F.min(F.struct("distance", "peer"))["peer"].alias("peer"))
-    settled = materialize(_confirmed(nearest_leader, vectors, threshold))
+    settled = materialize(_confirmed(_nearest(leaders), vectors, threshold))
 
     unsettled = members.select("id", "sketch", "bucket").join(settled.select("id"), "id", "left_anti")
     mates = members.select("bucket", F.col("id").alias("peer"), F.col("sketch").alias("peer_sketch"))
-    candidates = _plausible(unsettled.join(mates, "bucket"), threshold).select("id", "peer").distinct()
-    found = _confirmed(candidates, vectors, threshold)
+    met = salted_join(unsettled, mates, "bucket")
+    candidates = materialize(_plausible(met, threshold).select("id", "peer", "distance").distinct())
+    settled = settled.unionByName(materialize(_confirmed(_nearest(candidates), vectors, threshold)))
+
+    found = _confirmed(candidates.join(settled.select("id"), "id", "left_anti"), vectors, threshold)
     closest = found.groupBy("id").agg(F.max(F.struct("similarity", "peer")).alias("closest"))
     return settled.unionByName(closest.select("id", "closest.*"))
 
 
 def _shared_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
     """A row for each vector and bucket that it shares with others, with a `leader` that the bucket drew."""
-    hashed = materialize(vectors.select("id", hash_vectors("vector", vectors.count(), threshold).alias("hashed")))
-    members = hashed.select("id", "hashed.sketch", F.explode("hashed.buckets").alias("bucket"))
+    members = materialize(hash_vectors(vectors, threshold)).select("id", "sketch", F.explode("buckets").alias("bucket"))
     as_peer = F.struct(F.col("id").alias("peer"), F.col("sketch").alias("peer_sketch"))
-    buckets = members.groupBy("bucket").agg(
+    leaders = members.groupBy("bucket").agg(
         F.min_by(as_peer, F.xxhash64("id", "bucket")).alias("leader"),
         F.count("*").alias("size"),
     )
-    return lookup(members, buckets.where(F.col("size") > 1), ["bucket"])
+    return lookup(members, leaders.where(F.col("size") > 1), ["bucket"])
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("id").agg(F.min(F.struct("distance", "peer"))["peer"].alias("peer"))
 
 
 def _plausible(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -50,7 +55,7 @@ def _plausible(pairs: DataFrame, threshold: float) -> DataFrame:
     return (
         pairs.where(F.col("id") != F.col("peer"))
         .withColumn("distance", sketch_distance("sketch", "peer_sketch"))
-        .where(F.col("distance") <= max_sketch_distance(threshold))
+        .where(F.col("distance") <= max_sketch_distance("sketch", "peer_sketch", threshold))
     )
 
 
