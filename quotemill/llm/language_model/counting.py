@@ -102,7 +102,7 @@ def _shares(sentences: Sentences, length: int, longer: HashTable) -> np.ndarray:
 
 
 def _write_shard(table: HashTable, blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for shard, counts in table.write_shard(slices(blocks, column="counts")):
+    for shard, counts in table.write_shard(blocks):
         yield {
             "shard": [shard],
             "n_tokens": [counts[:, RAW].sum()],

@@ -13,9 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from quotemill.llm.arrays import as_binaries, flat_bytes, run_starts, scramble
-from quotemill.llm.batches import Columns
+from quotemill.llm.batches import Columns, slices
 from quotemill.llm.files import local_folder, published_file
 
 BLOCK_SCHEMA = "shard int, keys binary, counts binary"
@@ -42,19 +43,29 @@ class HashTable:
     empty_shards: tuple[int, ...] = ()
 
     def blocks(self, hashes: np.ndarray, counts: np.ndarray) -> Columns:
-        """Add up the rows of `counts` by hash, and pack the sums into one row per shard for the shuffle."""
+        """Add up the rows of `counts` by hash, and pack the sums into one row per shard for the shuffle.
+
+        Most rows of sums are alike. Spark's own fast codec makes too little of that, so they are compressed here.
+        """
         addresses, sums = _sum_by_key(self._addresses(hashes), counts)
         shards, bounds = self._by_shard(addresses)
-        return {"shard": shards, "keys": as_binaries(self._keys(addresses), bounds), "counts": as_binaries(sums, bounds)}
+        compress = zstandard.ZstdCompressor().compress
+        return {
+            "shard": shards,
+            "keys": as_binaries(self._keys(addresses), bounds),
+            "counts": [compress(sums[start:end]) for start, end in pairwise(bounds)],
+        }
 
     def write_shard(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         """Add up all the blocks of one shard and publish its file. Yields the shard and its counts, if it has any."""
         keys, counts, pending_bytes, shard = [], [], 0, None
-        for batch in blocks:
+        decompress = zstandard.ZstdDecompressor().decompress
+        for batch in slices(blocks, column="keys"):
             shard = batch["shard"][0].as_py()
             packed = flat_bytes(batch["keys"])[0].view(_KEY)
             keys.append(packed["high"].astype(np.uint64) << 16 | packed["low"])
-            counts.append(flat_bytes(batch["counts"])[0].view(np.float64).reshape(-1, self.width))
+            sums = b"".join(map(decompress, batch["counts"].to_pylist()))
+            counts.append(np.frombuffer(sums).reshape(-1, self.width))
             pending_bytes += counts[-1].nbytes
             if pending_bytes > max(_MERGE_BYTES, counts[0].nbytes):
                 merged = _sum_by_key(np.concatenate(keys), np.concatenate(counts))
