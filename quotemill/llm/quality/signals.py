@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import flat_bytes, row_sums, run_starts, scramble, window_hashes
+from quotemill.llm.arrays import distinct_pairs, flat_bytes, row_sums, run_starts, scramble, window_hashes
 from quotemill.llm.batches import Columns
 from quotemill.llm.words import Words
 
@@ -94,7 +94,7 @@ def _character_counts(words: Words, ascii_characters: str) -> np.ndarray:
 def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lines = Words.from_lists(pc.split_pattern(texts, "\n"))
     has_word = pc.invert(pc.ascii_is_space(lines.vocabulary))
-    owners, ids = lines.distinct()
+    owners, ids = distinct_pairs(lines.owners, lines.ids)
     distinct = np.bincount(owners[has_word.to_numpy(zero_copy_only=False)[ids]], minlength=len(texts))
     return lines.total_by_entry(has_word), distinct
 

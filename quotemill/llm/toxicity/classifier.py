@@ -19,8 +19,9 @@ from quotemill.llm.toxicity.voters import LEXICON_CUES, Voters
 from quotemill.llm.words import Words
 from quotemill.sources.scratch import scratch_space
 
-# The features that all cues share: a constant, the length, and the number of cues as three steps and a logarithm.
-_SHARED_FEATURES = 6
+# The features that cues share: a constant, the length, whether a fixed lexicon has a hit, and the number of all hits
+# as three steps and a logarithm.
+_SHARED_FEATURES = 7
 _SHARED_PRECISION, _CUE_PRECISION = 0.05, 0.5
 
 
@@ -88,7 +89,8 @@ def _features(cues: tuple[str, ...], texts: pa.Array) -> np.ndarray:
     n_hits = counts.sum(axis=1)
     # A cue is likelier to be an accident in a long text. Length alone is no evidence.
     length = (n_hits > 0) * np.log(np.maximum(words.counts, 1) / 200)
-    shared = [np.ones(len(texts)), length, n_hits >= 1, n_hits >= 2, n_hits >= 3, np.log1p(n_hits)]
+    in_fixed_lexicon = counts[:, : len(LEXICON_CUES)].any(axis=1)
+    shared = [np.ones(len(texts)), length, in_fixed_lexicon, n_hits >= 1, n_hits >= 2, n_hits >= 3, np.log1p(n_hits)]
     return np.column_stack([*shared, np.log1p(counts)])
 
 

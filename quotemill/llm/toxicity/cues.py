@@ -19,8 +19,10 @@ from quotemill.llm.words import Words
 STEM_LENGTHS = range(3, 9)
 MIN_DOCUMENTS = 2
 MIN_PRECISION = 0.5
-# The 0.1 percent point of the chi-squared distribution that a likelihood ratio statistic follows by chance.
-MIN_EVIDENCE = 10.8
+# Abuse comes in bursts and chance hits do not, so a document weighs as much as it has hits of a cue, up to this.
+MAX_HITS = 3
+# The 0.01 percent point of the chi-squared distribution that a likelihood ratio statistic follows by chance.
+MIN_EVIDENCE = 15.1
 MAX_CANDIDATES = 20_000
 # Each toxic document names so many of its cues as the reason.
 REASONS_PER_DOCUMENT = 2
@@ -38,7 +40,7 @@ def first_cues(vocabulary: pa.Array, cues: Sequence[str]) -> np.ndarray:
 
 
 def mine_lexicon(examples: DataFrame, max_cues: int) -> list[tuple[str, float]]:
-    """The cues that explain the `examples` (text, target), strongest first, each with the share of toxic documents.
+    """The cues that explain the `examples` (text, target), strongest first, each with its share of toxic hits.
 
     The target is a label or a probability. First Spark counts every cue in all examples, and ranks the significant
     ones. Most of these merely occur beside a real cue, or in the copies of one text. So each toxic example then
@@ -72,13 +74,13 @@ def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in slices(batches, 8 << 20):
         words, targets = Words.normalised(batch["text"]), batch["target"].to_numpy()
-        owners, ids = words.distinct()
         for form in _forms(words.vocabulary):
             cues = form.dictionary_encode()
-            numbers = cues.indices.fill_null(-1).to_numpy()[ids]
-            texts, numbers = distinct_pairs(owners[numbers >= 0], numbers[numbers >= 0])
-            n = np.bincount(numbers, minlength=len(cues.dictionary))
-            toxic = np.bincount(numbers, targets[texts], len(cues.dictionary))
+            numbers = cues.indices.fill_null(-1).to_numpy()[words.ids]
+            pairs, hits = np.unique((words.owners << 32 | numbers)[numbers >= 0], return_counts=True)
+            texts, numbers, hits = pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(hits, MAX_HITS)
+            n = np.bincount(numbers, hits, len(cues.dictionary)).astype(np.int64)
+            toxic = np.bincount(numbers, hits * targets[texts], len(cues.dictionary))
             yield {"cue": cues.dictionary.filter(n > 0), "n": n[n > 0], "toxic": toxic[n > 0]}
 
 
@@ -91,7 +93,7 @@ def _name_reasons(ranked_cues: list[str], batches: Iterator[pa.RecordBatch]) ->
 
 
 def _likelihood_ratio(toxic: Column, n: Column, base_rate: float) -> Column:
-    """The G statistic of `toxic` in `n` documents against the base rate."""
+    """The G statistic of `toxic` in `n` hits against the base rate."""
 
     def term(seen: Column, rate: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (n * rate))).otherwise(0.0)

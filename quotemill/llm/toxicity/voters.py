@@ -1,7 +1,7 @@
 """The voters: cheap and fallible tests, each of which either calls a text toxic or stays silent."""
 
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,44 +32,38 @@ PATTERNS = {
 
 PRECISE = 0.9
 DENSE = 0.005
-_MINED_VOTERS = ("mined_once", "mined_twice", "mined_thrice", "mined_densely", "mined_precise", "mined_whole_word")
+_COUNTING_VOTERS = ("any_hit", "two_hits", "three_hits", "dense_hits")
 
 
 @dataclass(frozen=True)
 class Voters:
-    """The fixed lexicons and patterns, and several readings of a `mined` lexicon of cues with their precision."""
+    """Patterns, the fixed lexicons, two halves of a `mined` one with its cues' precisions, and counts over them all."""
 
     mined: tuple[tuple[str, float], ...] = ()
 
+    @property
+    def lexicons(self) -> dict[str, tuple[str, ...]]:
+        new = [(cue, precision) for cue, precision in self.mined if cue not in LEXICON_CUES]
+        return LEXICONS | {
+            "mined_precise": tuple(cue for cue, precision in new if precision >= PRECISE),
+            "mined_loose": tuple(cue for cue, precision in new if precision < PRECISE),
+        }
+
     @property
     def names(self) -> tuple[str, ...]:
-        return (*LEXICONS, *PATTERNS, *_MINED_VOTERS)
+        return (*PATTERNS, *self.lexicons, *_COUNTING_VOTERS)
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """The votes on each text as one number, with a bit for each of the `names`."""
-        words = Words.normalised(texts)
-        votes = [_has_word(words, cues) for cues in LEXICONS.values()]
-        votes += [pc.match_substring_regex(texts, each).to_numpy(zero_copy_only=False) for each in PATTERNS.values()]
-        votes += self._mined_votes(words)
-        return sum(vote.astype(np.int64) << bit for bit, vote in enumerate(votes))
-
-    def _mined_votes(self, words: Words) -> list[np.ndarray]:
-        found = first_cues(words.vocabulary, [cue for cue, _ in self.mined])[words.ids]
-
-        def hits(counts: list[bool]) -> np.ndarray:
-            return words.total(np.array([*counts, False])[found])
-
-        n_hits = hits([True] * len(self.mined))
-        return [
-            n_hits >= 1,
-            n_hits >= 2,
-            n_hits >= 3,
+        words, lexicons = Words.normalised(texts), self.lexicons.values()
+        found = first_cues(words.vocabulary, list(chain(*lexicons)))[words.ids]
+        ranges = pairwise(accumulate(map(len, lexicons), initial=0))
+        hits = [words.total((found >= start) & (found < end)) for start, end in ranges]
+        n_hits = sum(hits)
+        votes = [
+            *(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for pattern in PATTERNS.values()),
+            *(of_lexicon > 0 for of_lexicon in hits),
+            *(n_hits >= least for least in (1, 2, 3)),
             n_hits > DENSE * words.counts,
-            hits([precision >= PRECISE for _, precision in self.mined]) > 0,
-            hits([cue.endswith(" ") for cue, _ in self.mined]) > 0,
         ]
-
-
-def _has_word(words: Words, cues: tuple[str, ...]) -> np.ndarray:
-    listed = pa.array([cue.strip() for cue in cues], words.vocabulary.type)
-    return words.total_by_entry(pc.is_in(words.vocabulary, listed)) > 0
+        return sum(vote.astype(np.int64) << bit for bit, vote in enumerate(votes))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from quotemill.llm.arrays import distinct_pairs, kept_bounds, row_sums
+from quotemill.llm.arrays import kept_bounds, row_sums
 
 _PUNCTUATION = string.punctuation + "‘’‚“”„«»‹›¡¿…–—"
 
@@ -72,10 +72,6 @@ class Words:
         distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.ids]
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """The owners and the ids of the distinct words of each text."""
-        return distinct_pairs(self.owners, self.ids)
-
     def total(self, per_word: np.ndarray) -> np.ndarray:
         """The sum over each text of an integer or a flag that is given for every word."""
         return row_sums(per_word, self.bounds, np.int64)

@@ -61,7 +61,7 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ("You are such an IDIOT.", {"insults", "personal_attack"}),
+        ("You are such an IDIOT.", {"insults", "personal_attack", "any_hit", "dense_hits"}),
         ("Shut up or I will hurt you", {"dismissal", "threat"}),
         ("GO AWAY NOW! sh*t", {"shouting", "masked_profanity"}),
         ("The idiom of Scunthorpe is foolproof.", set()),
