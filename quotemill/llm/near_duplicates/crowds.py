@@ -26,7 +26,9 @@ def disperse(
     prefixes = store(_prefixes(labelled, resemblance), folder / "prefixes")
     smallest = prefixes.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
     feasible = lookup(prefixes, smallest, ["bucket"]).where(F.col("largest_partner") >= F.col("smallest"))
-    members = neighbourhoods(feasible.select("bucket", "node", "label", "n_shingles"), distinct_in="label")
+    # Left in one plan, the next join would reuse this one's partitioning, and a hot shingle could not be split.
+    entries = materialize(feasible.select("bucket", "node", "label", "n_shingles"))
+    members = neighbourhoods(entries, distinct_in="label")
     return edges, _tiles_across_labels(materialize(members))
 
 
