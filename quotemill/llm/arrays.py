@@ -7,19 +7,38 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers."""
-    mixed = values.astype(np.uint64) + _GOLDEN_GAMMA
+    mixed, shifted = values.astype(np.uint64), np.empty(values.shape, np.uint64)
+    mixed += _GOLDEN_GAMMA
     for shift, mixer in zip((30, 27), _MIXERS, strict=True):
-        mixed ^= mixed >> shift
+        mixed ^= np.right_shift(mixed, shift, out=shifted)
         mixed *= mixer
-    return mixed ^ (mixed >> 31)
+    mixed ^= np.right_shift(mixed, 31, out=shifted)
+    return mixed
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string. Its length and its first and last eight bytes are all there is to a short one."""
+    content, bounds = flat_bytes(strings)
+    lengths = np.diff(bounds)
+    eight_bytes = np.ndarray(len(content) + 1, "<u8", np.pad(content, (0, 8)), strides=1)
+    heads = eight_bytes[bounds[:-1]] & _LOW_BYTES.take(lengths, mode="clip")
+    hashes = scramble(heads + lengths.view(np.uint64) * _MIXERS[0])
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = scramble(hashes[longer] ^ eight_bytes[bounds[longer + 1] - 8])
+    longest = np.flatnonzero(lengths > 16)
+    whole = strings.take(longest).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes[longest] = np.fromiter(map(xxhash.xxh3_64_intdigest, whole), np.uint64, len(whole))
+    return hashes
 
 
 def window_hashes(hashes: np.ndarray, offsets: Sequence[int], salt: int = 0) -> np.ndarray:

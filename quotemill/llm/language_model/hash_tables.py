@@ -15,14 +15,13 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from quotemill.llm.arrays import as_binaries, flat_bytes, run_starts, scramble
-from quotemill.llm.batches import Columns, slices
+from quotemill.llm.arrays import run_starts, scramble
+from quotemill.llm.batches import Columns
 from quotemill.llm.files import local_folder, published_file
 
-BLOCK_SCHEMA = "shard int, keys binary, counts binary"
+BLOCK_SCHEMA = "shard int, gaps binary, codes binary, rows binary"
 
-_KEY = np.dtype([("low", "<u2"), ("high", "<u4")])
-_KEY_BITS = 8 * _KEY.itemsize
+_KEY_BITS = 48
 _MERGE_BYTES = 24 << 20
 
 
@@ -45,27 +44,27 @@ class HashTable:
     def blocks(self, hashes: np.ndarray, counts: np.ndarray) -> Columns:
         """Add up the rows of `counts` by hash, and pack the sums into one row per shard for the shuffle.
 
-        Most rows of sums are alike. Spark's own fast codec makes too little of that, so they are compressed here.
+        Spark's own fast codec gains little here, so a block has the gaps between its sorted keys, its few distinct
+        rows of sums, and each key's index into these.
         """
         addresses, sums = _sum_by_key(self._addresses(hashes), counts)
-        shards, bounds = self._by_shard(addresses)
-        compress = zstandard.ZstdCompressor().compress
+        keys, (shards, bounds) = self._keys(addresses), self._by_shard(addresses)
+        coded = [_distinct_rows(sums[start:end]) for start, end in pairwise(bounds)]
         return {
             "shard": shards,
-            "keys": as_binaries(self._keys(addresses), bounds),
-            "counts": [compress(sums[start:end]) for start, end in pairwise(bounds)],
+            "gaps": [_pack(np.diff(keys[start:end], prepend=np.uint64(0))) for start, end in pairwise(bounds)],
+            "codes": [_pack(codes) for codes, _ in coded],
+            "rows": [zstandard.compress(rows, 1) for _, rows in coded],
         }
 
     def write_shard(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         """Add up all the blocks of one shard and publish its file. Yields the shard and its counts, if it has any."""
         keys, counts, pending_bytes, shard = [], [], 0, None
-        decompress = zstandard.ZstdDecompressor().decompress
-        for batch in slices(blocks, column="keys"):
-            shard = batch["shard"][0].as_py()
-            packed = flat_bytes(batch["keys"])[0].view(_KEY)
-            keys.append(packed["high"].astype(np.uint64) << 16 | packed["low"])
-            sums = b"".join(map(decompress, batch["counts"].to_pylist()))
-            counts.append(np.frombuffer(sums).reshape(-1, self.width))
+        for block in (block for batch in blocks for block in batch.to_pylist()):
+            shard = block["shard"]
+            rows = np.frombuffer(zstandard.decompress(block["rows"])).reshape(-1, self.width)
+            keys.append(np.cumsum(_unpack(block["gaps"], np.uint64)))
+            counts.append(rows.take(_unpack(block["codes"], np.int32), axis=0))
             pending_bytes += counts[-1].nbytes
             if pending_bytes > max(_MERGE_BYTES, counts[0].nbytes):
                 merged = _sum_by_key(np.concatenate(keys), np.concatenate(counts))
@@ -78,17 +77,16 @@ class HashTable:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The row of counts of each hash, which is all zeros for an unknown one. Shards are probed in key order."""
-        addresses = self._addresses(hashes)
-        order = np.argsort(addresses)
-        addresses = addresses[order]
+        addresses, which = np.unique(self._addresses(hashes), return_inverse=True)
         keys, (shards, bounds) = self._keys(addresses), self._by_shard(addresses)
-        found = np.zeros((len(hashes), self.width))
+        found = np.zeros((len(keys), self.width))
         for number, (start, end) in zip(shards.tolist(), pairwise(bounds), strict=True):
             if number not in self.empty_shards:
                 shard = self._mapped(number)
-                asked, places = _find(shard, keys[start:end])
-                found[order[start:end][asked]] = shard.rows[shard.codes[places]]
-        return found
+                places, absent = _find(shard, keys[start:end])
+                found[start:end] = shard.rows.take(shard.codes.take(places), axis=0)
+                found[start + np.flatnonzero(absent)] = 0
+        return found.take(which, axis=0)
 
     @property
     def _key_bits(self) -> int:
@@ -98,9 +96,7 @@ class HashTable:
         return hashes >> (64 - self.shard_bits - self._key_bits)
 
     def _keys(self, addresses: np.ndarray) -> np.ndarray:
-        keys = np.empty(len(addresses), _KEY)
-        keys["high"], keys["low"] = addresses >> 16, addresses
-        return keys
+        return addresses & ((1 << self._key_bits) - 1)
 
     def _by_shard(self, sorted_addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shards = (sorted_addresses >> self._key_bits).astype(np.int32)
@@ -108,10 +104,7 @@ class HashTable:
         return shards[starts], np.append(starts, len(shards))
 
     def _publish(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
-        row_hashes = pa.array(counts.view(np.uint64) @ scramble(np.arange(self.width))).dictionary_encode()
-        codes = row_hashes.indices.to_numpy()
-        rows = np.empty((len(row_hashes.dictionary), self.width), np.int64)
-        rows[codes] = counts
+        codes, rows = _distinct_rows(counts)
         coded = pa.DictionaryArray.from_arrays(
             codes.astype(np.min_scalar_type(len(rows))), pa.FixedSizeListArray.from_arrays(rows.ravel(), self.width)
         )
@@ -143,15 +136,38 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct, sums
 
 
+def _distinct_rows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's index among the distinct rows, and those."""
+    bits = counts.view(np.uint64)
+    # A round double differs from others only in its high bits, of which a product would keep too few.
+    row_hashes = pa.array((bits ^ bits >> 52 ^ bits >> 29) @ (scramble(np.arange(bits.shape[1])) | 1))
+    codes = row_hashes.dictionary_encode().indices.to_numpy()
+    holders = np.empty(codes.max() + 1, np.intp)
+    holders[codes] = np.arange(len(codes))
+    rows = counts.take(holders, axis=0)
+    if not np.array_equal(rows.take(codes, axis=0), counts):
+        rows, codes = np.unique(counts, axis=0, return_inverse=True)
+    return codes.astype(np.int32), rows
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress all lowest bytes together, then all second ones, and so on, so that unused high bytes vanish."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.copy(), 1)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.column_stack(planes).view(kind).ravel()
+
+
 def _find(shard: _Shard, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the `keys` the shard has, and where: binary search on the high part, then a step over its ties."""
-    high, low = np.ascontiguousarray(keys["high"]), keys["low"]
+    """Where each key is, and whether it is absent: binary search on the high part, then a step over its ties."""
+    high, low = (keys >> 16).astype(np.uint32), keys.astype(np.uint16)
     last = len(shard.high) - 1
     places = np.searchsorted(shard.high, high).clip(max=last)
     while True:
-        same_high, stored_low = shard.high[places] == high, shard.low[places]
+        same_high, stored_low = shard.high.take(places) == high, shard.low.take(places)
         behind = same_high & (stored_low < low) & (places < last)
         if not behind.any():
-            asked = np.flatnonzero(same_high & (stored_low == low))
-            return asked, places[asked]
+            return places, ~same_high | (stored_low != low)
         places += behind

@@ -110,6 +110,7 @@ def _score(orders: list[Order], texts: pa.Array) -> Columns:
 def _interpolate(order: Order, adjusted: np.ndarray, contexts: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
     """The discounted share of each n-gram in its context, plus what the discounts free times the `shorter` estimate."""
     discounts, total = order.discounts, contexts[:, TOTAL]
-    own = adjusted - discounts[np.minimum(adjusted, 3).astype(np.intp)]
+    discounted = adjusted - discounts.take(adjusted.astype(np.intp), mode="clip")
     freed = contexts[:, FOLLOWERS] @ discounts[1:]
-    return np.where(total > 0, (own + freed * shorter) / np.maximum(total, 1), shorter)
+    unseen = total == 0
+    return (discounted + (freed + unseen) * shorter) / (total + unseen)

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from quotemill.llm.arrays import bounds_of, scramble, window_hashes
+from quotemill.llm.arrays import bounds_of, string_hashes, window_hashes
 from quotemill.llm.words import Words
 
 SLICE_BYTES = 3 << 20
@@ -14,7 +14,8 @@ SLICE_BYTES = 3 << 20
 ADJUSTED, TOTAL, FOLLOWERS, RAW = 0, 1, slice(2, 5), -1
 CONTEXT_WIDTH = 6
 
-_START, _END = scramble(np.arange(2))
+# No word contains a space, so none is mistaken for a marker.
+_START, _END = string_hashes(pa.array([" start", " end"]))
 
 
 class Sentences:

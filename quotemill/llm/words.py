@@ -8,9 +8,8 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from quotemill.llm.arrays import kept_bounds, row_sums
+from quotemill.llm.arrays import kept_bounds, row_sums, string_hashes
 
 _PUNCTUATION = string.punctuation + "‘’‚“”„«»‹›¡¿…–—"
 
@@ -30,8 +29,10 @@ class Words:
 
     @classmethod
     def lower_cased(cls, texts: pa.Array) -> Self:
-        """The words with A-Z in lower case."""
-        return cls.of(pc.ascii_lower(texts))
+        """The words with A-Z in lower case, for their `hashes`. To save time, equal words get different ids."""
+        parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        filled = pc.binary_length(parts.values).to_numpy() > 0
+        return cls(parts.values, np.flatnonzero(filled), kept_bounds(parts.offsets.to_numpy(), filled))
 
     @classmethod
     def normalised(cls, texts: pa.Array) -> Self:
@@ -69,8 +70,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every task."""
-        distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.ids]
+        return string_hashes(self.vocabulary).take(self.ids)
 
     def total(self, per_word: np.ndarray) -> np.ndarray:
         """The sum over each text of an integer or a flag that is given for every word."""
