@@ -18,6 +18,9 @@ from quotemill.llm.vocabulary import PIECE_PATTERN, Vocabulary
 # Bounds the memory of a task's cache of piece counts. It has no effect on the result.
 MAX_CACHED_PIECES = 600_000
 
+# A huge text is counted in parts. A new piece always begins at a space before a letter, so cutting there is exact.
+_PART = re.compile(r".{1,100000}.*?(?= [A-Za-z]|\Z)", re.DOTALL)
+
 # A heap entry is one integer: the rank of a merge above the position of its left symbol.
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
@@ -45,7 +48,8 @@ class TokenCounter:
 
     def count(self, text: str) -> int:
         stretches = self._special_strings.split(text)
-        return len(stretches) - 1 + sum(map(self._count_ordinary, stretches))
+        parts = (part for stretch in stretches for part in _PART.findall(stretch))
+        return len(stretches) - 1 + sum(map(self._count_ordinary, parts))
 
     def _count_ordinary(self, text: str) -> int:
         try:

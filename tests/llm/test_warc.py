@@ -6,6 +6,7 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
+from quotemill.llm.files import published_file
 from quotemill.llm.warc import read_archives, reading, resolve_revisits, write_archives
 from quotemill.llm.warc.frames import DamagedArchive
 from quotemill.llm.warc.records import parse_record
@@ -101,3 +102,14 @@ def test_damage_is_reported_and_spoils_no_other_record(spark, tmp_path):
 def test_a_malformed_record_is_refused(content, complaint):
     with pytest.raises(DamagedArchive, match=complaint):
         parse_record(content)
+
+
+def test_a_task_that_is_lost_while_writing_leaves_nothing_that_a_reader_sees(spark, tmp_path):
+    frame = zstandard.compress(record(b"whole"))
+    with pytest.raises(KeyboardInterrupt), published_file(f"file:{tmp_path}", "a.warc.zst") as file:
+        file.write(frame[:9])
+        raise KeyboardInterrupt
+    for _ in range(2):
+        with published_file(f"file:{tmp_path}", "a.warc.zst") as file:
+            file.write(frame)
+    assert by_id(read_archives(spark, str(tmp_path)), "payload") == [b"whole"]
