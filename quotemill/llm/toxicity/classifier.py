@@ -19,10 +19,10 @@ from quotemill.llm.toxicity.voters import LEXICON_CUES, Voters
 from quotemill.llm.words import Words
 from quotemill.sources.scratch import scratch_space
 
-# The features that cues share: a constant, the length, whether a fixed lexicon has a hit, and the number of all hits
-# as three steps and a logarithm.
-_SHARED_FEATURES = 7
-_SHARED_PRECISION, _CUE_PRECISION = 0.05, 0.5
+# The features that all cues share: a constant, the length, and the number of hits as three steps and a logarithm.
+# None says which lexicon a hit is from, as the classifier would then repeat the voters and learn no new word.
+_SHARED_FEATURES = 6
+_SHARED_PRECISION, _CUE_PRECISION = 0.05, 2.0
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def train_toxicity_model(
     voted = map_texts(texts.select("label", "text"), lambda batch: {"votes": voters.vote(batch)}, "votes long")
     patterns = voted.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
     votes, counts = bit_matrix(patterns["votes"].to_numpy(), len(voters.names)), patterns["count"].to_numpy()
-    label_model = fit_label_model(votes, counts, patterns["label"].cast(pa.float64()).to_numpy())
+    label_model = fit_label_model(votes, counts, patterns["label"].cast(pa.float64()).to_numpy(), voters.n_primary)
 
     with scratch_space(docs.sparkSession, "toxicity") as folder:
         draw = uniform_draw("doc_id", "text").alias("draw")
@@ -89,8 +89,7 @@ def _features(cues: tuple[str, ...], texts: pa.Array) -> np.ndarray:
     n_hits = counts.sum(axis=1)
     # A cue is likelier to be an accident in a long text. Length alone is no evidence.
     length = (n_hits > 0) * np.log(np.maximum(words.counts, 1) / 200)
-    in_fixed_lexicon = counts[:, : len(LEXICON_CUES)].any(axis=1)
-    shared = [np.ones(len(texts)), length, in_fixed_lexicon, n_hits >= 1, n_hits >= 2, n_hits >= 3, np.log1p(n_hits)]
+    shared = [np.ones(len(texts)), length, n_hits >= 1, n_hits >= 2, n_hits >= 3, np.log1p(n_hits)]
     return np.column_stack([*shared, np.log1p(counts)])
 
 

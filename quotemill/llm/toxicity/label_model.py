@@ -11,10 +11,13 @@ import numpy as np
 
 from quotemill.llm.linear import sigmoid
 
-_MAX_ROUNDS = 200
+_MAX_STEPS = 200
 _TOLERANCE = 1e-7
 # Every estimate starts from this many imagined documents, which vote as the whole corpus does.
 _PSEUDO_COUNT = 1.0
+# A labelled document counts this many times (Nigam, McCallum, Thrun and Mitchell, 2000). Otherwise the many others
+# could draw the classes towards some other division of the votes, such as by language.
+_LABEL_WEIGHT = 10
 
 
 @dataclass(frozen=True)
@@ -38,18 +41,21 @@ class LabelModel:
         return sigmoid(np.log(self.toxic_share / (1 - self.toxic_share)) + toxic - clean)
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
-    """Fit to the distinct rows of `votes`, seen `counts` times. `labels` is NaN where unknown, and held fixed elsewhere.
+def fit_label_model(
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, n_primary: int | None = None
+) -> LabelModel:
+    """Fit to the distinct rows of `votes`, seen `counts` times. `labels` is NaN where unknown, and fixed elsewhere.
 
-    Unlabelled documents start out as toxic if any voter fires. The model first settles with independent voters, as
-    a tree that is chosen on the starting guess would take the classes themselves for a dependency.
+    Unlabelled documents start out as toxic if any voter fires. The classes first settle on the first `n_primary`
+    voters, taken as independent, because a tree that is chosen on the starting guess would mistake the classes for a
+    dependency. Voters that are derived from those come after them, and join only together with the tree.
     """
     known = ~np.isnan(labels)
-    toxic = np.where(known, labels, votes.any(axis=1))
-    for with_tree in (False, True):
-        for _ in range(_MAX_ROUNDS):
-            model = _maximise(votes, np.stack([1 - toxic, toxic]) * counts, with_tree)
-            toxic, before = np.where(known, labels, model.posterior(votes)), toxic
+    toxic, weights = np.where(known, labels, votes.any(axis=1)), counts * np.where(known, _LABEL_WEIGHT, 1)
+    for heard, with_tree in ((votes[:, :n_primary], False), (votes, True)):
+        for _ in range(_MAX_STEPS):
+            model = _maximise(heard, np.stack([1 - toxic, toxic]) * weights, with_tree)
+            toxic, before = np.where(known, labels, model.posterior(heard)), toxic
             if np.abs(toxic - before).max(initial=0) < _TOLERANCE:
                 break
     return model

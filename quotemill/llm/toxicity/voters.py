@@ -31,13 +31,16 @@ PATTERNS = {
 }
 
 PRECISE = 0.9
+# Hits are dense if they are more than this share of the words, which chance hits in a long text are not.
 DENSE = 0.005
-_COUNTING_VOTERS = ("any_hit", "two_hits", "three_hits", "dense_hits")
 
 
 @dataclass(frozen=True)
 class Voters:
-    """Patterns, the fixed lexicons, two halves of a `mined` one with its cues' precisions, and counts over them all."""
+    """The patterns, the fixed lexicons, and the two halves of a `mined` one, whose cues come with their precision.
+
+    A lexicon has three voters: for one hit, for several, and for several that are dense.
+    """
 
     mined: tuple[tuple[str, float], ...] = ()
 
@@ -51,7 +54,12 @@ class Voters:
 
     @property
     def names(self) -> tuple[str, ...]:
-        return (*PATTERNS, *self.lexicons, *_COUNTING_VOTERS)
+        return (*PATTERNS, *(name + how for how in ("", "_repeatedly", "_densely") for name in self.lexicons))
+
+    @property
+    def n_primary(self) -> int:
+        """How many voters come before those that only sharpen another."""
+        return len(PATTERNS) + len(self.lexicons)
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """The votes on each text as one number, with a bit for each of the `names`."""
@@ -59,11 +67,8 @@ class Voters:
         found = first_cues(words.vocabulary, list(chain(*lexicons)))[words.ids]
         ranges = pairwise(accumulate(map(len, lexicons), initial=0))
         hits = [words.total((found >= start) & (found < end)) for start, end in ranges]
-        n_hits = sum(hits)
         votes = [
             *(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) for pattern in PATTERNS.values()),
-            *(of_lexicon > 0 for of_lexicon in hits),
-            *(n_hits >= least for least in (1, 2, 3)),
-            n_hits > DENSE * words.counts,
+            *(of_lexicon > limit for limit in (0, 1, np.maximum(DENSE * words.counts, 1)) for of_lexicon in hits),
         ]
         return sum(vote.astype(np.int64) << bit for bit, vote in enumerate(votes))
