@@ -1,5 +1,6 @@
 """Spark sessions and their settings."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -22,11 +23,15 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP every Python task waits some 40 ms, which training pays in each pass. A cluster's paths can be too long
+# for socket files, so there the choice is left to its own settings.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Apart from `accept_repeated_keys`, results depend on none of its settings."""
-    builder = SparkSession.builder.appName("quotemill").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local[") and os.name == "posix" else {}
+    builder = SparkSession.builder.appName("quotemill").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
