@@ -3,7 +3,7 @@
 A crowd is either many near copies of one text, or unrelated texts that share a passage. The first kind is settled
 by one comparison per member, with a central pivot. The second is taken apart by prefix filtering (Xiao, Wang, Lin
 and Yu, 2008): linked sets must share one of their rarest shingles. What is left is dealt over as many tiles as
-it needs.
+it needs. That rest can still grow with the square of a crowd, if many members only just miss their pivot.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,9 @@ from quotemill.operators.joins import lookup
 from quotemill.sources.paths import SharedPath
 from quotemill.sources.scratch import materialize
 
+# Every further block sends the loose members once more. So beyond this many, blocks first grow by up to this factor.
+_FEW_BLOCKS, _BLOCK_GROWTH = 8, 6
+
 
 def disperse(
     crowd: DataFrame, sets: DataFrame, resemblance: Resemblance, folder: SharedPath
@@ -27,7 +30,7 @@ def disperse(
     smallest = prefixes.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
     feasible = lookup(prefixes, smallest, ["bucket"]).where(F.col("largest_partner") >= F.col("smallest"))
     # Left in one plan, the next join would reuse this one's partitioning, and a hot shingle could not be split.
-    entries = materialize(feasible.select("bucket", "node", "label", "n_shingles"))
+    entries = materialize(feasible.select("bucket", "node", "label", "n_shingles", "partner_limit"))
     members = neighbourhoods(entries, distinct_in="label")
     return edges, _tiles_across_labels(materialize(members))
 
@@ -68,24 +71,34 @@ def _prefixes(labelled: DataFrame, resemblance: Resemblance) -> DataFrame:
     most_shared, size, percent = F.col("most_shared"), F.col("n_shingles"), resemblance.percent
     largest_partner = F.floor((100 + percent) * most_shared / percent) - size
     possible = ranked.where(resemblance.links(most_shared, size, most_shared))
-    return possible.select(*entries.columns, largest_partner.alias("largest_partner"))
+    through_any_shingle = F.max(largest_partner).over(Window.partitionBy("node")).alias("partner_limit")
+    return possible.select(*entries.columns, largest_partner.alias("largest_partner"), through_any_shingle)
 
 
 def _tiles_across_labels(members: DataFrame) -> DataFrame:
     """Deal each neighbourhood into blocks, and make a tile of every two blocks that can hold different labels.
 
-    The members with the commonest label get blocks of their own, which need not meet each other.
+    The members with the commonest label are the core. They get blocks of their own, which need not meet each other,
+    and take part only if they are small enough for some loose member.
     """
-    by_label = members.groupBy("leader", "label").agg(F.sum(block_share()).alias("blocks"))
-    layouts = by_label.groupBy("leader").agg(
-        F.max(F.struct("blocks", "label"))["label"].alias("core_label"),
-        F.ceil(F.max("blocks")).alias("core_blocks"),
-        F.ceil(F.sum("blocks") - F.max("blocks")).alias("loose_blocks"),
-    )
+    by_label = members.groupBy("leader", "label").agg(F.count("*").alias("n"), F.max("partner_limit").alias("limit"))
+    cores = by_label.groupBy("leader").agg(F.max(F.struct("n", "label"))["label"].alias("core_label"))
     in_core, core, loose = F.col("label") == F.col("core_label"), F.col("core_blocks"), F.col("loose_blocks")
+    outside = materialize(lookup(by_label, cores, ["leader"]).where(~in_core))
+    limits = materialize(outside.groupBy("leader", "core_label").agg(F.max("limit").alias("size_limit")))
+    fits = F.col("n_shingles") <= F.col("size_limit")
+    involved = materialize(members.join(limits, "leader").where(~in_core | fits))
+
+    def n_blocks(side: Column) -> Column:
+        share = F.sum(F.when(side, block_share()).otherwise(0))
+        return F.ceil(F.greatest(F.least(share, F.lit(_FEW_BLOCKS)), share / _BLOCK_GROWTH, F.lit(1)))
+
+    layouts = involved.groupBy("leader").agg(
+        n_blocks(in_core).alias("core_blocks"), n_blocks(~in_core).alias("loose_blocks")
+    )
     block = F.when(in_core, loose + F.pmod(F.xxhash64("node"), core)).otherwise(F.pmod(F.xxhash64("node"), loose))
     partners = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1)
-    dealt = members.join(materialize(layouts), "leader").select(
+    dealt = involved.join(materialize(layouts), "leader").select(
         "leader", "node", block.alias("block"), F.explode(F.array_remove(partners, block)).alias("partner")
     )
     tile = F.array("leader", F.least("block", "partner"), F.greatest("block", "partner"))

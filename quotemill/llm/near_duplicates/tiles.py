@@ -14,9 +14,10 @@ from quotemill.operators.joins import lookup
 
 # What one block of a tile holds. They decide how the work is divided, and no link depends on them.
 BLOCK_SETS = 128
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 19
 
-_COLUMNS_AT_ONCE = 1 << 15
+# Also keeps every partial count exact in single precision.
+_CELLS_AT_ONCE = 1 << 23
 
 
 def block_share() -> Column:
@@ -56,14 +57,20 @@ def _spanning_forest(resemblance: Resemblance, tile: pa.Table) -> pa.Table:
 
 
 def _intersection_sizes(shingles: pa.Array, sizes: np.ndarray) -> np.ndarray:
-    """The product of the set-by-shingle incidence matrix with its transpose, a bounded number of columns at a time."""
-    encoded = shingles.dictionary_encode()
-    columns, rows = encoded.indices.to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+    """The product of the set-by-shingle incidence matrix with its transpose, a bounded number of cells at a time.
+
+    Shingles that only one set has get no column, so the diagonal means nothing.
+    """
+    numbers = shingles.dictionary_encode().indices.to_numpy()
+    is_common = np.bincount(numbers) > 1
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[is_common[numbers]]
+    columns = np.cumsum(is_common, dtype=np.int32)[numbers[is_common[numbers]]] - 1
+    n_columns, step = int(is_common.sum()), _CELLS_AT_ONCE // len(sizes)
+
     shared = np.zeros((len(sizes), len(sizes)), np.int64)
-    for first in range(0, len(encoded.dictionary), _COLUMNS_AT_ONCE):
-        width = min(_COLUMNS_AT_ONCE, len(encoded.dictionary) - first)
-        inside = (columns >= first) & (columns < first + width)
-        incidence = np.zeros((len(sizes), width), np.float32)
+    for first in range(0, n_columns, step):
+        inside = (columns >= first) & (columns < first + step)
+        incidence = np.zeros((len(sizes), min(step, n_columns - first)), np.float32)
         incidence[rows[inside], columns[inside] - first] = 1
         shared += (incidence @ incidence.T).astype(np.int64)
     return shared
