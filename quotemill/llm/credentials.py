@@ -139,7 +139,7 @@ def redact_secrets(
 def _findings(docs: DataFrame, max_gap: int) -> DataFrame:
     """The strong candidates, and the weak ones that another part vouches for.
 
-    A secret complements an identifier or an endpoint, and the other way round. The join is on stretches of
+    A secret complements an identifier or an endpoint, and they complement it. The join is on stretches of
     `max_gap` code points, so even a text that consists of candidates pairs each with a bounded number of others.
     """
     parts = materialize(_candidates(docs))
@@ -150,7 +150,8 @@ def _findings(docs: DataFrame, max_gap: int) -> DataFrame:
 
     is_secret = F.col("role") == SECRET
     wanted = parts.where(~F.col("strong")).select("*", stretches(max_gap), (~is_secret).alias("by_secret"))
-    offered = parts.select("key", "scope", stretches(0), is_secret.alias("by_secret"), F.struct("start", "end").alias("by"))
+    place = F.struct("start", "end").alias("by")
+    offered = parts.select("key", "scope", stretches(0), is_secret.alias("by_secret"), place)
     gap = F.greatest(F.col("by.start") - F.col("end"), F.col("start") - F.col("by.end"))
     linked = wanted.join(offered, ["key", "scope", "stretch", "by_secret"]).where(gap.between(0, max_gap))
     return parts.where("strong").unionByName(linked.select(parts.columns).distinct())
@@ -202,7 +203,8 @@ def _matches(detector: Detector) -> Column:
             (F.length(value) >= detector.min_value).alias("valid"),
         )
 
-    pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), 0).alias("match"), F.split(text, pattern).alias("gap"))
+    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
+    pairs = F.arrays_zip(matches.alias("match"), gaps.alias("gap"))
     described = F.transform(F.filter(pairs, lambda pair: pair["match"].isNotNull()), describe)
     worth_searching = reduce(or_, map(text.contains, detector.literals))
     return F.when(worth_searching & text.rlike(pattern), described).otherwise(F.array())

@@ -125,11 +125,11 @@ class Page:
         self._texts, self._link_texts = [], []
 
     def _note_landmark(self, element: Element) -> None:
-        """Flag the ancestors of the first article, main or top heading that is no site logo in a header."""
+        """Flag the first article, main or top heading that is no site logo in a header, and its ancestors."""
         if element.tag in _LANDMARK_TAGS and not self._landmark_seen and not self._open_counts["header"]:
             self._landmark_seen = True
-            while element := element.parent:
-                element.holds_landmark = True
+            while element:
+                element.holds_landmark, element = True, element.parent
 
 
 def _ends_without_tag(current: str, opening: str) -> bool:

@@ -46,7 +46,7 @@ def main_text(html: str, classifier: BlockClassifier = BlockClassifier()) -> str
 
 
 def _smoothness_edges(page: Page) -> Iterator[tuple[int, int, int]]:
-    """Each block with the one before it, more weakly the further apart they are, and with its last sibling of a kind."""
+    """Each block with the one before it, the more weakly the further apart, and with its last sibling of a kind."""
     last_of_kind = {}
     for index, block in enumerate(page.blocks):
         if index:

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 from quotemill.llm.html.blocks import Block, Element, Page
 from quotemill.llm.html.markup import BOILERPLATE, CONTENT, HEADING_TAGS, ITEM_TAGS, NEUTRAL, PROSE_TAGS
@@ -30,8 +30,8 @@ _SENTENCE_ENDS = tuple('.!?:…"”。！？')
 def describe_blocks(page: Page) -> Iterator[tuple[int, int]]:
     """For each block: what the markup calls it, and its features as bits in the order of `PRIOR_WEIGHTS`."""
     marks = _inherited_marks(page)
-    densest = _densest_element(page, marks)
-    headings = (index for index, block in enumerate(page.blocks) if block.element.tag == "h1")
+    headings = [index for index, block in enumerate(page.blocks) if block.element.tag == "h1"]
+    densest = _densest_element(page, marks, headings)
     title = min(headings, key=lambda index: abs(index - densest.first), default=None)
     for index, (block, mark) in enumerate(zip(page.blocks, marks, strict=True)):
         features = _features(block, index == title, densest.first <= index < densest.end)
@@ -66,7 +66,8 @@ def _inherited_marks(page: Page) -> list[int]:
     marks, titles = {None: NEUTRAL}, set()
     for element in page.elements:
         outer = marks[element.parent]
-        wraps = element.holds_landmark and 2 * (prose_before[element.end] - prose_before[element.first]) > prose_before[-1]
+        prose = prose_before[element.end] - prose_before[element.first]
+        wraps = element.holds_landmark and 2 * prose > prose_before[-1]
         own = NEUTRAL if wraps and element.marked == BOILERPLATE else element.marked
         marks[element] = outer if outer == BOILERPLATE or own == NEUTRAL else own
         if element.parent in titles or (outer == CONTENT and own == BOILERPLATE and element.tag in ("header", "div")):
@@ -75,10 +76,11 @@ def _inherited_marks(page: Page) -> list[int]:
     return [CONTENT if element.tag == "h1" and element in titles else marks[element] for element in holders]
 
 
-def _densest_element(page: Page, marks: list[int]) -> Element:
+def _densest_element(page: Page, marks: list[int], headings: list[int]) -> Element:
     """The element with the most unlinked text directly in it or in its children. Grandchildren count half.
 
-    Text that the markup calls content counts tenfold, so that a short article beats a long unmarked discussion.
+    So that a short article beats a long unmarked discussion, text that the markup calls content counts tenfold, and
+    an element that begins at a top heading or right after its byline fourfold.
     """
     scores = Counter({page.elements[0]: 0.0})
     for block, mark in zip(page.blocks, marks, strict=True):
@@ -88,7 +90,12 @@ def _densest_element(page: Page, marks: list[int]) -> Element:
                 element = element.parent
             scores[element] += prose
             scores[element.parent or element] += prose / 2
-    return max(scores, key=lambda element: (scores[element], element.depth))
+    openings = set()
+    for index in (heading for heading in headings if marks[heading] != BOILERPLATE):
+        bylines = takewhile(lambda block: len(block.text) < 60, page.blocks[index + 1 : index + 3])
+        openings.update(range(index, index + 2 + len(list(bylines))))
+    titled = {element: 4 * score for element, score in scores.items() if element.first in openings}
+    return max(scores, key=lambda element: (titled.get(element, scores[element]), element.depth))
 
 
 def _prose(block: Block) -> float:

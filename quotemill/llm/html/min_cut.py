@@ -7,9 +7,9 @@ from collections.abc import Iterable, Sequence
 def source_side(terminals: Sequence[int], edges: Iterable[tuple[int, int, int]]) -> list[bool]:
     """Which nodes lie on the source's side of the minimum cut. On a tie, that side is the smallest.
 
-    A positive terminal is the capacity from the source to the node, and a negative one that from the node to the sink.
-    An edge (a, b, capacity) is undirected. Flow is augmented along shortest paths from one node at a time. Once a search
-    finds no way to the sink, all that it reached is on the source's side for good and is never searched again.
+    A positive terminal is the capacity from the source to the node, and a negative one that from the node to the
+    sink. An edge (a, b, capacity) is undirected. Flow is augmented along shortest paths from one node at a time. Once
+    a search finds no way to the sink, all that it reached is on the source's side for good and is not searched again.
     """
     excess = list(terminals)
     residual: list[dict[int, int]] = [{} for _ in excess]

@@ -139,7 +139,7 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
 def _distinct_rows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's index among the distinct rows, and those."""
     bits = counts.view(np.uint64)
-    # A round double differs from others only in its high bits, of which a product would keep too few.
+    # Doubles that are whole numbers differ only in high bits, of which a product would keep too few.
     row_hashes = pa.array((bits ^ bits >> 52 ^ bits >> 29) @ (scramble(np.arange(bits.shape[1])) | 1))
     codes = row_hashes.dictionary_encode().indices.to_numpy()
     holders = np.empty(codes.max() + 1, np.intp)

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -77,8 +78,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     (a baseline with add-one smoothing), `log10_probability` and `perplexity`. A null or empty text is just its end
     marker. Every unseen word gets the probability of the one unknown token, so all scores are finite.
     """
-    orders = model.orders
-    scored = map_texts(docs.select("doc_id", whole_text()), lambda texts: _score(orders, texts), _SCORE_SCHEMA, SLICE_BYTES)
+    texts = docs.select("doc_id", whole_text())
+    scored = map_texts(texts, partial(_score, model.orders), _SCORE_SCHEMA, SLICE_BYTES)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("log10_probability") / F.col("n_tokens")))
 
 

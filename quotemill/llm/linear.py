@@ -16,7 +16,11 @@ def bit_matrix(numbers: np.ndarray, width: int) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray, targets: np.ndarray, weights: np.ndarray, prior: np.ndarray, precision: np.ndarray | float = 1.0
+    features: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    prior: np.ndarray,
+    precision: np.ndarray | float = 1.0,
 ) -> np.ndarray:
     """The likeliest coefficients under a normal prior, by damped Newton steps. Targets may be probabilities."""
     precision = np.broadcast_to(precision, prior.shape)

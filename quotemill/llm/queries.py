@@ -39,7 +39,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log probability of every document under a trigram model of six sevenths of them, beside a unigram baseline."""
+    """Every document's log probability under a trigram model of six sevenths of them, beside a unigram baseline."""
     docs, held_out = read_texts(spark, data_dir), _in_fold(2, of=7)
     with scratch_space(spark, "language-model") as folder:
         model = train_language_model(docs.where(~held_out), str(folder))

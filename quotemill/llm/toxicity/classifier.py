@@ -49,7 +49,8 @@ def train_toxicity_model(
     voters = Voters(tuple(mine_lexicon(labelled, max_cues)))
 
     voted = map_texts(texts.select("label", "text"), lambda batch: {"votes": voters.vote(batch)}, "votes long")
-    patterns = voted.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    patterns = voted.groupBy("votes", "label").count().toArrow()
+    patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes, counts = bit_matrix(patterns["votes"].to_numpy(), len(voters.names)), patterns["count"].to_numpy()
     label_model = fit_label_model(votes, counts, patterns["label"].cast(pa.float64()).to_numpy(), voters.n_primary)
 

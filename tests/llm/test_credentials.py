@@ -41,14 +41,15 @@ def findings_by_all_pairs(text: str) -> list[tuple[int, int, str]]:
 
 def found_texts(spark, texts: list[str]) -> list[list[tuple[str, str]]]:
     findings = by_id(scan_secrets(documents(spark, texts)), "findings")
-    return [[(kind, text[start:end]) for start, end, kind in found] for text, found in zip(texts, findings, strict=True)]
+    return [[(kind, text[start:end]) for start, end, kind in own] for text, own in zip(texts, findings, strict=True)]
 
 
 def test_findings_equal_those_of_a_search_over_all_pairs_of_parts(spark):
     draw = random.Random(3)
     texts = [draw.choice([" ", " ", ""]).join(draw.choices(FRAGMENTS, k=draw.randint(1, 12))) for _ in range(400)]
     texts += odd_texts()
-    assert by_id(scan_secrets(documents(spark, texts)), "findings") == [findings_by_all_pairs(text or "") for text in texts]
+    expected = [findings_by_all_pairs(text or "") for text in texts]
+    assert by_id(scan_secrets(documents(spark, texts)), "findings") == expected
 
 
 def test_strong_kinds_need_their_lengths_and_may_overlap(spark):

@@ -19,7 +19,7 @@ class TextbookModel:
 
     def __init__(self, texts: list[str | None], order: int):
         self.order = order
-        raw = Counter(gram[-length:] for text in texts for gram in self.grams(text) for length in range(1, len(gram) + 1))
+        raw = Counter(gram[start:] for text in texts for gram in self.grams(text) for start in range(len(gram)))
         continued = Counter(gram[1:] for gram in raw)
         self.followers = defaultdict(dict)
         counts_of_counts = defaultdict(Counter)
@@ -69,7 +69,8 @@ def test_the_textbook_model_is_a_distribution_with_estimated_discounts():
     model = TextbookModel(TRAINING, 3)
     assert model.discounts[2][1:] != list(FALLBACK_DISCOUNTS)
     for context in [(START,), ("de", "de"), ("never", "de"), ("never", "seen")]:
-        assert sum(model.probability((*context, word)) for word in [*model.followers[()], "unknown"]) == pytest.approx(1)
+        words = [*model.followers[()], "unknown"]
+        assert sum(model.probability((*context, word)) for word in words) == pytest.approx(1)
 
 
 def test_a_moved_model_scores_alike_when_spark_has_to_copy_it_to_the_workers(spark, tmp_path, monkeypatch):

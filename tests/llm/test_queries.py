@@ -79,7 +79,8 @@ def test_odd_rows_get_one_answer_each_and_empty_tables_none(spark, odd_dir, tmp_
 
 def test_held_out_toxic_documents_are_recognised(spark, larger_dir):
     scored = queries.toxicity_scores(spark, larger_dir).where("held_out")
-    outcomes = Counter(scored.join(read_table(spark, larger_dir, "labels"), "doc_id").select("toxic", "predicted").collect())
+    labels = read_table(spark, larger_dir, "labels")
+    outcomes = Counter(scored.join(labels, "doc_id").select("toxic", "predicted").collect())
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.75
 
 

@@ -35,7 +35,8 @@ def test_the_label_model_recovers_accuracies_and_a_copied_voter_without_labels()
     assert model.correlations[4, 5] > 0.8 and abs(model.correlations[0, 1]) < 0.05
     assert model.parents[5] == 4 or model.parents[4] == 5
     only_the_pair = np.array([[0, 0, 0, 0, 1, 1]])
-    assert model.posterior(only_the_pair)[0] == pytest.approx(toxic[(votes == only_the_pair).all(axis=1)].mean(), abs=0.02)
+    true_share = toxic[(votes == only_the_pair).all(axis=1)].mean()
+    assert model.posterior(only_the_pair)[0] == pytest.approx(true_share, abs=0.02)
 
 
 def test_unknown_stems_are_learned_from_some_labels_and_found_in_held_out_texts(spark):
@@ -45,7 +46,8 @@ def test_unknown_stems_are_learned_from_some_labels_and_found_in_held_out_texts(
     assert [int(score >= 0.7) for score in by_id(score_toxicity(docs, model), "score")][300:] == labels[300:]
 
     unseen = [f"{prose('a')} zorglest quuxing", f"{prose('b', 20_000)}{' zorgla' * 9}", prose("c", 20_000), None, ""]
-    assert [score >= 0.7 for score in by_id(score_toxicity(documents(spark, unseen), model), "score")] == [1, 1, 0, 0, 0]
+    scores = by_id(score_toxicity(documents(spark, unseen), model), "score")
+    assert [score >= 0.7 for score in scores] == [True, True, False, False, False]
 
 
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):

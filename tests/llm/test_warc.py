@@ -46,7 +46,8 @@ def test_payloads_come_back_exactly_from_frames_that_need_the_dictionary(spark,
 
 def test_only_payloads_of_a_hundred_bytes_are_revisited(spark, tmp_path):
     long, short = "é" * 50, "e" * 99
-    rows = [(3, "c", long), (2, "a\r\nX: y", long), (2, "b", long), (None, None, long), (4, "d", short), (5, "e", short)]
+    rows = [(3, "c", long), (2, "a\r\nX: y", long), (2, "b", long), (None, None, long)]
+    rows += [(4, "d", short), (5, "e", short)]
     write_archives(table(spark, "pages", rows), str(tmp_path))
     resolved = resolve_revisits(read_archives(spark, str(tmp_path)), ["url", "payload_bytes"])
     assert set(resolved.select("page_id", "url", "record_type", "payload_bytes", "original").collect()) == {
