@@ -37,7 +37,7 @@ def list_correlations(panel: DataFrame, coin_lists: DataFrame) -> DataFrame:
 
 
 def _pairs_on_lists(entries: DataFrame) -> DataFrame:
-    """Each pair once, with `n_lists`. A long list is dealt into tiles, each two of which meet in a task of their own."""
+    """Each pair once, with `n_lists`. A long list is dealt into tiles, each two of which meet in their own task."""
     entries = materialize(entries)
     sizes = entries.groupBy("list_id").agg(F.ceil(F.count("*") / TILE_COINS).alias("n_tiles"))
     return (

@@ -10,7 +10,9 @@ from quotemill.sources.scratch import materialize
 SIGNIFICANCE = 0.05
 
 
-def champions(runs: DataFrame, predictions: DataFrame, panel: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
+def champions(
+    runs: DataFrame, predictions: DataFrame, panel: DataFrame, significance: float = SIGNIFICANCE
+) -> DataFrame:
     """Per list: its last champion, the one before, and how many `runs` and takeovers it had.
 
     A list's first run is champion. Each later one challenges the champion of its time, and takes over if a sign test

@@ -56,7 +56,8 @@ def hash_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
             buckets ^= sides[:, plane_of_each_band] * weight
         centred_sides = np.packbits(projections > centre, axis=1).view(np.int64)
         radii = pa.array(np.linalg.norm(projections - centre, axis=1) / math.sqrt(N_PLANES))
-        return pa.StructArray.from_arrays([as_lists(centred_sides), radii, as_lists(buckets)], ["sides", "radius", "buckets"])
+        fields = [as_lists(centred_sides), radii, as_lists(buckets)]
+        return pa.StructArray.from_arrays(fields, ["sides", "radius", "buckets"])
 
     rows = vectors.select("id", hashed(*inputs).alias("hashed"))
     return rows.select("id", F.struct("hashed.sides", "hashed.radius").alias("sketch"), "hashed.buckets")

@@ -49,12 +49,14 @@ def test_every_one_of_500_coins_is_learnt_and_an_unseen_one_is_still_scored(spar
 
     def decided_by_coin(n_rows: int, seed: int):
         coins = np.arange(n_rows) % 500
-        return examples_table(spark, learnable_examples(n_rows, seed).assign(coin_id=coins.astype(str), label=rises[coins]))
+        local = learnable_examples(n_rows, seed).assign(coin_id=coins.astype(str), label=rises[coins])
+        return examples_table(spark, local)
 
     fitted, held_out = boosting.fit(decided_by_coin(4000, seed=0), SETTINGS), decided_by_coin(500, seed=1)
     assert fitted.coins.count() == 500
     assert accuracy(score(held_out, fitted)) == 1
-    assert score(held_out.withColumn("coin_id", F.lit("unseen")), fitted).where("prob_up BETWEEN 0 AND 1").count() == 500
+    unseen = score(held_out.withColumn("coin_id", F.lit("unseen")), fitted)
+    assert unseen.where("prob_up BETWEEN 0 AND 1").count() == 500
 
 
 def test_the_model_equals_the_one_fitted_in_one_task(classifier, local):
@@ -99,7 +101,8 @@ def test_overlapping_sets_fitted_together_give_the_models_of_fitting_each_alone(
 
     together = boosting.fit_each(examples, training_sets, grid).models
     assert {number: [each.to_json() for each in models] for number, models in together.items()} == {
-        number: [boosting.fit_in_task(encoded(rows), point).to_json() for point in grid] for number, rows in alone.items()
+        number: [boosting.fit_in_task(encoded(rows), point).to_json() for point in grid]
+        for number, rows in alone.items()
     }
 
 

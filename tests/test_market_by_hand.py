@@ -7,7 +7,8 @@ from tests.comparing import assert_rows
 
 
 def test_equal_caps_share_a_rank_and_only_positive_ones_count(run_on):
-    caps = [("a", 1, 10.0), ("b", 1, 30.0), ("a", 8, 40.0), ("b", 8, 20.0), ("c", 8, 40.0), ("d", 8, 0.0), ("a", 9, 5.0)]
+    caps = [("a", 1, 10.0), ("b", 1, 30.0), ("a", 9, 5.0)]
+    caps += [("a", 8, 40.0), ("b", 8, 20.0), ("c", 8, 40.0), ("d", 8, 0.0)]
     assert_rows(
         run_on("market_cap_ranks", [quote(coin, on, 1.0, cap=cap) for coin, on, cap in caps]),
         [
@@ -25,7 +26,11 @@ def test_a_drawdown_runs_from_the_last_peak_to_the_first_trough(run_on):
     rows = series("twice", [8.0, 8.0, 4.0, 0.0, 4.0, 8.0, 4.0]) + series("sunk", [4.0, 1.0, None, 3.0])
     assert_rows(
         run_on("max_drawdown", rows + series("rising", [1.0, 1.0, 2.0]) + series("unpriced", [None, -1.0])),
-        [("twice", 0.5, day(2), day(3), day(6)), ("sunk", 0.75, day(1), day(2), None), ("rising", 0.0, None, None, None)],
+        [
+            ("twice", 0.5, day(2), day(3), day(6)),
+            ("sunk", 0.75, day(1), day(2), None),
+            ("rising", 0.0, None, None, None),
+        ],
     )
 
 

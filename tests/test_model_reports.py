@@ -44,14 +44,16 @@ def test_contributions_go_to_the_input_that_decides_and_start_from_the_mean(spar
     classifier = boosting.fit(examples, TreeSettings(4, 2, 0.3))
     explained = explain(examples, classifier, examples).toPandas()
     assert set(explained[explained["contribution"].abs() > 0]["feature"]) == {"cap"}
-    assert explained["base_log_odds"][0] == pytest.approx(log_odds(score(examples, classifier).toPandas()["prob_up"]).mean())
+    mean_log_odds = log_odds(score(examples, classifier).toPandas()["prob_up"]).mean()
+    assert explained["base_log_odds"][0] == pytest.approx(mean_log_odds)
 
 
 def test_every_forecast_is_the_sum_of_its_23_contributions(spark, larger_dir):
     explained = forecast_explanations(spark, larger_dir).toPandas()
     newest = "FROM features WHERE next_date IS NULL AND price IS NOT NULL AND lag_price_7d IS NOT NULL"
     inputs = relation(newest, larger_dir).to_pandas().set_index("coin_id").sort_index()
-    parts, coins = explained.pivot(index="coin_id", columns="feature", values="contribution"), explained.groupby("coin_id").first()
+    parts = explained.pivot(index="coin_id", columns="feature", values="contribution")
+    coins = explained.groupby("coin_id").first()
     assert set(parts.columns) == set(MODEL_INPUTS) and list(parts.index) == list(inputs.index)
     np.testing.assert_allclose(parts.sum(axis=1) + coins["base_log_odds"], log_odds(coins["prob_up"]), atol=1e-9)
     last_move = inputs["price_diff_1d"]

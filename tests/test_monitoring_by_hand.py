@@ -29,7 +29,8 @@ CV_SCORES = [
 
 
 def test_tied_probabilities_count_half_and_invalid_ones_not_at_all(run_on):
-    probabilities = [(1, 1, 1.0), (1, 2, 0.5), (1, 3, 0.5), (1, 4, 0.0), (1, 5, 0.9), (1, 3, 1.5), (2, 1, 0.75), (3, 1, None)]
+    probabilities = [(1, 1, 1.0), (1, 2, 0.5), (1, 3, 0.5), (1, 4, 0.0), (2, 1, 0.75)]
+    probabilities += [(1, 5, 0.9), (1, 3, 1.5), (3, 1, None)]
     calls = logged_calls(*((run, on, None, probability) for run, on, probability in probabilities))
     assert_rows(
         run_on("run_roc_auc", PRICES, logged_predictions=calls + calls[:1]),
@@ -93,7 +94,8 @@ def test_four_wins_in_a_row_may_be_luck_but_five_unseat_the_champion(run_on):
 @pytest.mark.parametrize("tables", ["larger_dir", "awkward_dir"])
 def test_champions_equal_those_of_one_challenge_after_another(spark, request, tables):
     data_dir, right = request.getfixturevalue(tables), {}
-    for row in relation("FROM judged WHERE predicted IN (0, 1) AND actual NOT NULL", data_dir).sort_by("prediction_id").to_pylist():
+    calls = relation("FROM judged WHERE predicted IN (0, 1) AND actual IS NOT NULL", data_dir)
+    for row in calls.sort_by("prediction_id").to_pylist():
         right.setdefault(row["run_id"], {})[row["coin_id"], row["report_date"]] = row["predicted"] == row["actual"]
     in_order = "SELECT list_id, list(run_id ORDER BY started_at, run_id) AS runs FROM training_runs"
     expected = []
@@ -110,7 +112,8 @@ def test_champions_equal_those_of_one_challenge_after_another(spark, request, ta
 
 def test_the_sign_test_is_exact_for_few_and_for_many_tosses(spark):
     cases = [(1, 1), (5, 5), (7, 8), (59, 100), (2600, 5001), (5001, 5001)]
-    chances = frame(spark, "heads bigint, tosses bigint", cases).select(chance_of_at_least(F.col("heads"), F.col("tosses")))
+    tosses_table = frame(spark, "heads bigint, tosses bigint", cases)
+    chances = tosses_table.select(chance_of_at_least(F.col("heads"), F.col("tosses")))
     exact = [sum(comb(tosses, count) for count in range(heads, tosses + 1)) / 2**tosses for heads, tosses in cases]
     assert [row[0] for row in chances.collect()] == pytest.approx(exact, rel=1e-12)
 
