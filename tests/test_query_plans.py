@@ -3,14 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quotemill.ingest.audit import reconcile_loads
 from quotemill.marts import lookback
 from quotemill.marts.features import price_features
+from quotemill.operators.keyed import upsert
 from quotemill.plans import building, loading
 from quotemill.registry import named_queries
-from quotemill.sources.schemas import CAP, PRICE, VOLUME
+from quotemill.session import temporary_settings
+from quotemill.sources.schemas import CAP, PRICE, RAW_KEY, VOLUME
+from quotemill.sources.scratch import materialize
 from tests.builders import day, raw_table, series
-from tests.comparing import plan_of
+from tests.comparing import files_of, plan_of
 
 # Each query that works along a coin's series, with the measures that it needs.
 SERIES_QUERIES = {
@@ -58,3 +64,45 @@ def test_an_increment_reads_only_the_partitions_of_its_lookback(spark, warehouse
 
 def test_only_the_leaders_of_each_task_compete_for_top_mover(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(named_queries()["top_movers"](spark, sample_dir)))
+
+
+@pytest.fixture
+def hot_rows(spark):
+    """Rows of which a third share a coin, a day and a load, in a session that takes 32 kB for a full partition."""
+    settings = {
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    group = "if(id % 3 = 0, 0, id)"
+    columns = [f"string({group}) AS id", f"{group} AS load_id", f"date_from_unix_date(int({group} % 7)) AS report_date"]
+    with temporary_settings(spark, settings):
+        yield spark.range(90_000, numPartitions=12).selectExpr("xxhash64(id) AS row_id", *columns)
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    return tasks.value_counts(normalize=True).max()
+
+
+def test_the_anti_join_of_an_upsert_splits_a_hot_key(hot_rows):
+    batch = hot_rows.where("load_id % 1000 = 1")
+    assert largest_task_share(upsert(hot_rows, batch, RAW_KEY)) < 0.1
+
+
+def test_a_hot_day_is_written_by_several_tasks(warehouse, hot_rows):
+    table = warehouse.working_table("test", "hot")
+    table.replace(hot_rows)
+    sizes = [file.stat().st_size for file in files_of(table)]
+    assert max(sizes) < 0.1 * sum(sizes)
+
+
+def test_the_reconciliation_splits_a_hot_load(hot_rows):
+    raw = hot_rows.withColumn("id", F.col("row_id").cast("string"))
+    runs = hot_rows.selectExpr("load_id", "load_id AS list_id", "report_date + 1 AS logical_date", "'success' AS state")
+    coin_lists = raw.selectExpr("load_id AS list_id", "id AS coin_id")
+    reconciled = reconcile_loads(raw, materialize(runs.distinct()), coin_lists)
+    assert sum(reconciled.toArrow()["n_unexpected"].to_pylist()) == 0
+    assert "SortMergeJoin(skew=true) [load_id" in plan_of(reconciled)
