@@ -93,8 +93,9 @@ _ALL = (*DETECTORS, _SCOPE_BREAK)
 def scan_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """`doc_id` and `findings` of every row: an array of `start`, `end` and `kind`, by start and then by detector.
 
-    Offsets count code points and the end is exclusive. Findings of different kinds may overlap. Parts are linked
-    across at most `max_gap` code points. A null or empty text has no findings, and repeated rows get the same.
+    Offsets count code points and the end is exclusive. Findings of different kinds may overlap. Parts are linked across
+    at most `max_gap` code points. A null or empty text has no findings, and repeated rows get the same. Texts of any
+    length are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     ordered = F.sort_array(F.collect_list(F.struct("start", "detector", "end", "kind")))
     findings = F.transform(ordered, lambda finding: finding.dropFields("detector")).alias("findings")

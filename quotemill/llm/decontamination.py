@@ -55,8 +55,10 @@ class OverlapRule:
 def contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """For every row of `docs`: `doc_id`, `contaminated`, and its `overlaps` with the `benchmark` (item_id, text).
 
-    An overlap has `start` and `end` (in words, end exclusive), `n_matches` between them, and `item_id`, which is
-    the least id among items with that text. Null and empty texts overlap nothing, on either side.
+    An overlap has `start` and `end` (in words, end exclusive), `n_matches` between them, and `item_id`, which is the
+    least id among items with that text. Null and empty texts overlap nothing, on either side. Texts of any length are
+    searched whole, repeated rows get the same answer, and other columns are ignored. An empty benchmark contaminates
+    nothing, and no documents give no rows.
     """
     overlap = F.struct("start", "end", "n_matches", "item_id")
     found = _overlaps(docs, benchmark, rule).groupBy("key").agg(F.sort_array(F.collect_list(overlap)).alias("overlaps"))

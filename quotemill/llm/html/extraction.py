@@ -28,7 +28,9 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClass
     """`page_id`, `url`, `text` and `n_chars` for every row of `pages` (page_id, url, html), without a shuffle.
 
     The text is the content blocks in page order, one per line, with character references decoded and each run of white
-    space made one space. It is empty for null html and for a page without content. Repeated rows are kept.
+    space made one space. It is empty for null html and for a page without content. Repeated rows are kept. A block
+    whose two labels cost the same is boilerplate. Pages of any length are cut whole, other columns are ignored, and an
+    empty table gives no rows.
     """
 
     def extract(documents: pa.Array) -> Columns:

@@ -74,9 +74,10 @@ class LanguageModel:
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Score every row, in one pass without a shuffle.
 
-    Returns `doc_id`, `n_tokens` (the words and one end marker), `n_known` (those seen in training), `unigram_log10`
-    (a baseline with add-one smoothing), `log10_probability` and `perplexity`. A null or empty text is just its end
-    marker. Every unseen word gets the probability of the one unknown token, so all scores are finite.
+    Returns `doc_id`, `n_tokens` (the words and one end marker), `n_known` (those seen in training), `unigram_log10` (a
+    baseline with add-one smoothing), `log10_probability` and `perplexity`. A null or empty text is just its end marker.
+    Every unseen word gets the probability of the one unknown token, so all scores are finite. Texts of any length are
+    scored whole and repeated rows alike. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select("doc_id", whole_text())
     scored = map_texts(texts, partial(_score, model.orders), _SCORE_SCHEMA, SLICE_BYTES)

@@ -22,8 +22,9 @@ from quotemill.sources.scratch import materialize, scratch_space
 def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` (the least id that links lead to) and `kept` for every row.
 
-    A null text or one without words has no shingles and is a group of its own. The document with the least id of
-    its group is kept; null ids come last, and texts under one id are ranked by hash. Repeated rows get one answer.
+    A null text or one without words has no shingles and is a group of its own. The document with the least id of its
+    group is kept; null ids come last, and texts under one id are ranked by hash. Repeated rows get one answer. Texts of
+    any length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     return _keepers(docs, resemblance).select(
         "key.doc_id",

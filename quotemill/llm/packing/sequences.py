@@ -43,7 +43,9 @@ def pack_documents(
 
     A piece has `doc_id`, `start` (in its document), `length`, `doc_tokens`, `sequence_id`, `offset` (in its sequence)
     and `ids` as little-endian unsigned 32-bit integers. A null or empty text is `end_id` alone, and repeated rows are
-    packed each. Documents in one cell of the curve are ordered by hash, which spreads a flood of copies over ranges.
+    packed each. Documents in one cell of the curve are ordered by hash, which spreads a flood of copies over ranges. A
+    long document runs on over as many sequences as it needs. Other columns are ignored, and an empty table gives no
+    pieces.
     """
     if sequence_length < 1:
         raise ValueError("a sequence needs room for a token")

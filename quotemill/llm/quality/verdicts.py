@@ -13,7 +13,8 @@ def quality_verdicts(docs: DataFrame, calibration: Calibration) -> DataFrame:
     """For every row: `doc_id`, its counts, `base_failed`, the calibrated `failed_rule` if any, and `kept`.
 
     A null or empty text has no words and fails the base rule. A null or unknown stratum gets the rules of the pooled
-    strata. A value exactly at a cutoff passes, and repeated rows get the same verdict.
+    strata. A value exactly at a cutoff passes, and repeated rows get the same verdict. Texts of any length are measured
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     return _judged(docs, docs["doc_id"], calibration)
 

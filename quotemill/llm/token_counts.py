@@ -29,8 +29,9 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """`doc_id`, `n_bytes` (UTF-8) and `n_tokens` of every row, in one pass without a shuffle.
 
-    The count is that of the `tokenizers` library with nothing added, truncated or padded; the string of a special
-    token counts as one token. A null or empty text has 0 of both, and repeated rows are counted each.
+    The count is that of the `tokenizers` library with nothing added, truncated or padded; the string of a special token
+    counts as one token. A null or empty text has 0 of both, and repeated rows are counted each. Texts of any length are
+    counted whole, other columns are ignored, and an empty table gives no rows.
     """
     counter = TokenCounter(Vocabulary(docs.sparkSession, tokenizer_path))
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes")

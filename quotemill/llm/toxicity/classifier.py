@@ -68,7 +68,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id` and the probability `score` of every row, in one pass without a shuffle.
 
-    A null or empty text is scored as one without any cue, and repeated rows get the same score.
+    A null or empty text is scored as one without any cue, and repeated rows get the same score. Texts of any length are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     cues, coefficients = model.cues, model.coefficients
 

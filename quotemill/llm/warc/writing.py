@@ -36,8 +36,9 @@ def write_archives(
 
     The payload is the html in UTF-8, and empty for null. Among equal payloads of at least `min_revisit_bytes`, the
     least page id is a response and the others are revisits of it; null ids come last. Rows that tie for the least id
-    are all responses. A null url is written as about:blank. Every task writes one archive, which appears whole or
-    not at all. Returns the number of records.
+    are all responses. A null url is written as about:blank. Every task writes one archive, which appears whole or not
+    at all. Returns the number of records. Other columns are ignored, and an empty table leaves a folder without
+    archives.
     """
     folder = require_unused(SharedPath(pages.sparkSession, path))
     payload = F.coalesce("html", F.lit("")).cast("binary")
