@@ -1,10 +1,13 @@
 """Cutting a page into blocks of text, each with its place in the tree of elements. Broken markup is tolerated."""
 
+import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 from quotemill.llm.html.markup import (
+    BLOCK_TAGS,
     BOILERPLATE,
     HEADING_TAGS,
     INLINE_TAGS,
@@ -17,8 +20,8 @@ from quotemill.llm.html.markup import (
     read_element,
 )
 
-_LANDMARK_TAGS = ("article", "h1", "main")
 _TEXT_TAGS = HEADING_TAGS | ITEM_TAGS | {"p", "pre"}
+_LINK_WITHIN_PAGE = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
@@ -31,7 +34,23 @@ class Element:
     depth: int
     first: int
     end: int = 0
-    holds_landmark: bool = False
+    classes: str = ""
+
+    @property
+    def span(self) -> range:
+        return range(self.first, self.end)
+
+    @property
+    def kind(self) -> tuple[str, str]:
+        """What elements that are built alike have in common. All sections are alike."""
+        return self.tag, "" if self.tag == "section" else self.classes
+
+    def lineage(self) -> Iterator[Self]:
+        """This element, and then its ancestors."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 @dataclass(slots=True)
@@ -43,6 +62,11 @@ class Block:
     element: Element
     distance: int
 
+    @property
+    def prose(self) -> float:
+        """How many characters are not part of a link."""
+        return len(self.text) * (1 - self.link_share)
+
 
 class Page:
     """The `blocks` of a page in reading order, and its `elements` with parents before their children."""
@@ -54,7 +78,7 @@ class Page:
         self._open = [("", self.elements[0], False)]
         self._open_counts = Counter()
         self._texts, self._link_texts = [], []
-        self._shallowest, self._landmark_seen = 0, False
+        self._shallowest = 0
 
         position = 0
         for token in TOKEN.finditer(html):
@@ -79,22 +103,23 @@ class Page:
             if tag in ("br", "hr") and not self._open[-1][2]:
                 self._finish_block()
             return
+        marked, hidden, classes = read_element(tag, attributes)
         if tag == "a":
             self._end_tag("a")
-            if "href" not in attributes.lower():
+            is_permalink = self._open[-1][1].tag in HEADING_TAGS and _LINK_WITHIN_PAGE.search(attributes)
+            if not hidden and (is_permalink or "href" not in attributes.lower()):
                 return
 
-        marked, hidden = read_element(tag, attributes)
-        stands_alone = marked == BOILERPLATE and self._open[-1][1].tag not in _TEXT_TAGS
-        is_block = stands_alone or not (tag in INLINE_TAGS or tag in INVISIBLE_TAGS)
+        # Inline boilerplate and unknown tags are part of the running text around them, and blocks where there is none.
+        may_stand_alone = marked == BOILERPLATE or not (tag in INLINE_TAGS or tag in INVISIBLE_TAGS)
+        is_block = tag in BLOCK_TAGS or (may_stand_alone and self._open[-1][1].tag not in _TEXT_TAGS)
         while is_block and not self._open[-1][2] and _ends_without_tag(self._open[-1][1].tag, tag):
             self._end_tag(self._open[-1][1].tag)
         _, element, inside_hidden = self._open[-1]
         if is_block and not inside_hidden:
             self._finish_block()
-            element = Element(tag, element, marked, element.depth + 1, len(self.blocks))
+            element = Element(tag, element, marked, element.depth + 1, len(self.blocks), classes=classes)
             self.elements.append(element)
-            self._note_landmark(element)
         self._open.append((tag, element, hidden or inside_hidden))
         self._open_counts[tag] += 1
 
@@ -124,13 +149,6 @@ class Page:
             self._shallowest = element.depth
         self._texts, self._link_texts = [], []
 
-    def _note_landmark(self, element: Element) -> None:
-        """Flag the first article, main or top heading that is no site logo in a header, and its ancestors."""
-        if element.tag in _LANDMARK_TAGS and not self._landmark_seen and not self._open_counts["header"]:
-            self._landmark_seen = True
-            while element:
-                element.holds_landmark, element = True, element.parent
-
 
 def _ends_without_tag(current: str, opening: str) -> bool:
     """Whether an element whose end tag may be left out ends where the block-level tag `opening` begins."""

@@ -1,11 +1,10 @@
 """What the classifier sees of a block: what the markup around it says, and what its text and place look like."""
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, takewhile
 
-from quotemill.llm.html.blocks import Block, Element, Page
-from quotemill.llm.html.markup import BOILERPLATE, CONTENT, HEADING_TAGS, ITEM_TAGS, NEUTRAL, PROSE_TAGS
+from quotemill.llm.html.blocks import Block, Page
+from quotemill.llm.html.markup import HEADING_TAGS, ITEM_TAGS, NEUTRAL, NOTICE, PROSE_TAGS
+from quotemill.llm.html.outline import Outline, outline_of
 
 # The features, and the log odds of content that each is expected to add. Fitting starts from these.
 PRIOR_WEIGHTS = {
@@ -19,9 +18,10 @@ PRIOR_WEIGHTS = {
     "prose_tag": 0.8,
     "heading_tag": 0.5,
     "item_tag": -0.3,
-    "copyright": -2.5,
+    "notice": -4.0,
     "title": 3.0,
-    "in_densest_element": 3.5,
+    "in_article": 3.5,
+    "unmarked_beside_article": -2.0,
 }
 
 _SENTENCE_ENDS = tuple('.!?:…"”。！？')
@@ -29,16 +29,13 @@ _SENTENCE_ENDS = tuple('.!?:…"”。！？')
 
 def describe_blocks(page: Page) -> Iterator[tuple[int, int]]:
     """For each block: what the markup calls it, and its features as bits in the order of `PRIOR_WEIGHTS`."""
-    marks = _inherited_marks(page)
-    headings = [index for index, block in enumerate(page.blocks) if block.element.tag == "h1"]
-    densest = _densest_element(page, marks, headings)
-    title = min(headings, key=lambda index: abs(index - densest.first), default=None)
-    for index, (block, mark) in enumerate(zip(page.blocks, marks, strict=True)):
-        features = _features(block, index == title, densest.first <= index < densest.end)
+    outline = outline_of(page)
+    for index, (block, mark) in enumerate(zip(page.blocks, outline.marks, strict=True)):
+        features = (*_text_features(block), *_place_features(index, outline))
         yield mark, sum(present << bit for bit, present in enumerate(features))
 
 
-def _features(block: Block, is_title: bool, in_densest: bool) -> tuple[bool, ...]:
+def _text_features(block: Block) -> tuple[bool, ...]:
     text, tag = block.text, block.element.tag
     return (
         True,
@@ -51,52 +48,10 @@ def _features(block: Block, is_title: bool, in_densest: bool) -> tuple[bool, ...
         tag in PROSE_TAGS,
         tag in HEADING_TAGS,
         tag in ITEM_TAGS,
-        "©" in text,
-        is_title,
-        in_densest,
+        len(text) <= 250 and bool(NOTICE.search(text.lower())),
     )
 
 
-def _inherited_marks(page: Page) -> list[int]:
-    """Boilerplate stays so all the way down, whatever its inner elements are called. There are two exceptions.
-
-    An element around the article and most of the text is a mere wrapper, and an article's header holds its title.
-    """
-    prose_before = [0, *accumulate(map(_prose, page.blocks))]
-    marks, titles = {None: NEUTRAL}, set()
-    for element in page.elements:
-        outer = marks[element.parent]
-        prose = prose_before[element.end] - prose_before[element.first]
-        wraps = element.holds_landmark and 2 * prose > prose_before[-1]
-        own = NEUTRAL if wraps and element.marked == BOILERPLATE else element.marked
-        marks[element] = outer if outer == BOILERPLATE or own == NEUTRAL else own
-        if element.parent in titles or (outer == CONTENT and own == BOILERPLATE and element.tag in ("header", "div")):
-            titles.add(element)
-    holders = (block.element for block in page.blocks)
-    return [CONTENT if element.tag == "h1" and element in titles else marks[element] for element in holders]
-
-
-def _densest_element(page: Page, marks: list[int], headings: list[int]) -> Element:
-    """The element with the most unlinked text directly in it or in its children. Grandchildren count half.
-
-    So that a short article beats a long unmarked discussion, text that the markup calls content counts tenfold, and
-    an element that begins at a top heading or right after its byline fourfold.
-    """
-    scores = Counter({page.elements[0]: 0.0})
-    for block, mark in zip(page.blocks, marks, strict=True):
-        if mark != BOILERPLATE:
-            element, prose = block.element, _prose(block) * (10 if mark == CONTENT else 1)
-            if element.parent and (element.tag in PROSE_TAGS or element.end - element.first == 1):
-                element = element.parent
-            scores[element] += prose
-            scores[element.parent or element] += prose / 2
-    openings = set()
-    for index in (heading for heading in headings if marks[heading] != BOILERPLATE):
-        bylines = takewhile(lambda block: len(block.text) < 60, page.blocks[index + 1 : index + 3])
-        openings.update(range(index, index + 2 + len(list(bylines))))
-    titled = {element: 4 * score for element, score in scores.items() if element.first in openings}
-    return max(scores, key=lambda element: (titled.get(element, scores[element]), element.depth))
-
-
-def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
+def _place_features(index: int, outline: Outline) -> tuple[bool, ...]:
+    is_title, inside = index == outline.title, index in outline.inside
+    return is_title, inside, outline.anchored and outline.marks[index] == NEUTRAL and not (inside or is_title)

@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from typing import NamedTuple
 
 CONTENT, NEUTRAL, BOILERPLATE = 1, 0, -1
 
@@ -15,10 +16,16 @@ INVISIBLE_TAGS = frozenset("audio button canvas datalist iframe noscript object
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = frozenset("blockquote p pre".split())
 ITEM_TAGS = frozenset("dd dt li td th".split())
+FLOW_TAGS = HEADING_TAGS | PROSE_TAGS | frozenset("dl figure ol table ul".split())
+MARGIN_TAGS = frozenset("aside dialog footer header menu nav".split())
+BLOCK_TAGS = (FLOW_TAGS | ITEM_TAGS | MARGIN_TAGS).union(
+    "address article body caption center details div fieldset figcaption form hgroup html legend main section summary "
+    "tbody tfoot thead tr".split()
+)
 
 # Tags, ARIA roles and words of class names and ids that customarily mark the article, or what surrounds it.
 _CONTENT_TAGS = frozenset("article main".split())
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_BOILERPLATE_TAGS = MARGIN_TAGS | {"form"}
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _BOILERPLATE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
@@ -27,9 +34,24 @@ _BOILERPLATE_WORDS = frozenset(
     "recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split()
 )
+# Names such as "sitefooter" or "commentlist" glue one of those words to a place or a shape.
+_GLUED_NAME = re.compile(
+    r"(?:bottom|global|left|main|page|reader|right|site|sub|top|user)?"
+    rf"({'|'.join(sorted(_CONTENT_WORDS | _BOILERPLATE_WORDS))})"
+    r"(?:area|bar|block|body|box|container|form|links|list|section|slot|unit|wrap|wrapper)?"
+)
 # Class names such as "has-sidebar" or "tag-cookies" describe the layout or the topic, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 
+# Customary English wording of what is not the article: headings of comments and teasers, labels, and notices.
+ASIDE_HEADING = re.compile(
+    r"(?:(?:\d+ |reader |user )?comments|\d+ (?:comment|responses?|reply|replies)|leave a (?:comment|reply)"
+    r"|(?:related|recommended|more|popular) (?:articles|posts|stories)|you (?:may|might) also like)(?: ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
+ADVERT_LABEL = re.compile(r"advert(?:isement)?|sponsored(?: content| links?)?", re.IGNORECASE)
+NOTICE = re.compile(r"^©|© ?\d{4}|copyright ©|all rights reserved|we use cookies|site uses cookies|to our newsletter")
+
 # A comment, an element of raw text, a tag or a declaration. Unclosed ones run to the end, so a scan is linear.
 TOKEN = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
@@ -45,21 +67,30 @@ _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IG
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-def read_element(tag: str, attribute_text: str) -> tuple[int, bool]:
-    """What an opening tag marks its element as, and whether the element is hidden from readers."""
+class OpeningTag(NamedTuple):
+    """What a tag marks its element as, whether the element is hidden from readers, and its class attribute."""
+
+    marked: int
+    hidden: bool
+    classes: str = ""
+
+
+def read_element(tag: str, attribute_text: str) -> OpeningTag:
     marked = BOILERPLATE if tag in _BOILERPLATE_TAGS else CONTENT if tag in _CONTENT_TAGS else NEUTRAL
     if not attribute_text or tag in ("html", "body"):
-        return marked, tag in INVISIBLE_TAGS
+        return OpeningTag(marked, tag in INVISIBLE_TAGS)
 
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", _DESCRIPTIVE_NAME.sub("", names)))}
+    parts = _NAME_WORD.findall(_GENERATED_NAME.sub("", _DESCRIPTIVE_NAME.sub("", names)))
+    words = {known[1] for part in parts if (known := _GLUED_NAME.fullmatch(part.lower()))}
     if words & _BOILERPLATE_WORDS and tag not in HEADING_TAGS:
         marked = BOILERPLATE
     elif words & _CONTENT_WORDS and marked == NEUTRAL:
         marked = CONTENT
     hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
-    return marked, hidden or attributes.get("aria-hidden") == "true" or tag in INVISIBLE_TAGS
+    hidden = hidden or attributes.get("aria-hidden") == "true" or tag in INVISIBLE_TAGS
+    return OpeningTag(marked, hidden, attributes.get("class", ""))
 
 
 def decode_references(text: str) -> str:
