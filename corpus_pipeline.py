@@ -8,6 +8,7 @@ repeated rows hold throughout, and an empty table passes through every stage.
 """
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,20 +62,28 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to `documents`. Each result is written as Parquet and read again for the next stage.
 
     The tables go into `output_dir` under the stages' names, or else into a scratch folder that lasts as long as the
-    application. A run on the same `output_dir` goes on after the stages that are complete there.
+    application. A run on the same `output_dir` goes on after the stages that are complete there. What a stopped run
+    left of a stage is neither read nor removed: the stage is written again as `<name>-2`, `<name>-3` and so on.
     """
     folder = SharedPath(spark, output_dir) if output_dir else scratch_folder(spark, "corpus")
     docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
-        table = folder / name
-        complete = (table / "_SUCCESS").exists()
-        docs = spark.read.parquet(str(table)) if complete else store(stage(spark, docs, sf_dir), table)
+        table = stage_table(folder, name)
+        docs = spark.read.parquet(str(table)) if table.exists() else store(stage(spark, docs, sf_dir), table)
     return docs
 
 
+def stage_table(folder: SharedPath, name: str) -> SharedPath:
+    """The complete table of the stage `name`, or else the unused place for the next attempt at it."""
+    attempts = (folder / (name if number == 1 else f"{name}-{number}") for number in count(1))
+    return next(table for table in attempts if (table / "_SUCCESS").exists() or not table.exists())
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, redact and pack a corpus.")
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="the folder that gets one table per stage")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables, arguments.output)
+    session = build_session()
+    run(session, arguments.tables, arguments.output)
+    print(stage_table(SharedPath(session, arguments.output), STAGES[-1][0]))
