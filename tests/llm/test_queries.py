@@ -10,6 +10,8 @@ import corpus_pipeline
 from quotemill.llm import queries
 from quotemill.llm.definitions import statement
 from quotemill.llm.tables import read_table
+from quotemill.operators import joins
+from quotemill.session import temporary_settings
 from tests.llm.corpus import SCHEMAS, by_id, odd_texts, prose, table, with_clashing_columns, write_tables
 
 PAGE_QUERIES = [queries.archive_round_trip, queries.main_texts]
@@ -107,5 +109,28 @@ def test_the_decisions_of_all_stages_reach_the_sequences_and_a_second_run_reuses
     assert sorted((tmp_path / "stages").rglob("*")) == written
 
 
+def test_a_stage_that_was_cut_short_is_written_again_and_its_remains_are_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    tables = write_tables(tmp_path, documents=[(1, prose(1))])
+    remains = tmp_path / "stages" / "packing" / "part-0.parquet"
+    remains.parent.mkdir(parents=True)
+    remains.write_text("A made-up half of a file")
+    for _ in range(2):
+        assert by_id(corpus_pipeline.run(spark, tables, str(tmp_path / "stages")), "doc_id") == [1]
+    assert sorted(folder.name for folder in (tmp_path / "stages").iterdir()) == ["packing", "packing-2"]
+    assert remains.exists()
+
+
+@pytest.mark.parametrize("job", [corpus_pipeline.run, queries.archive_round_trip, queries.toxicity_scores])
+def test_verdicts_and_labels_too_large_to_broadcast_give_the_same_rows(spark, sample_dir, monkeypatch, job):
+    def rows() -> list[tuple]:
+        return sorted(map(tuple, job(spark, sample_dir).collect()))
+
+    expected = [tuple(pytest.approx(x, rel=1e-9) if type(x) is float else x for x in row) for row in rows()]
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert expected and rows() == expected
+
+
 def test_the_pipeline_passes_an_empty_corpus_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
