@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from quotemill.functions.documents import numbers_at
 from quotemill.functions.numbers import if_positive
 from quotemill.ingest.answers import usable_answers
+from quotemill.operators.joins import lookup
 from quotemill.operators.keyed import latest_per_key
+from quotemill.operators.ordered import exact_medians
 from quotemill.sources.schemas import RAW_KEY
+from quotemill.sources.scratch import materialize
 
 # The object under `market_data` that holds each measure by currency.
 QUOTED_MEASURES = {"price": "current_price", "cap": "market_cap", "volume": "total_volume"}
+RATE_TOLERANCE = 0.05
 
 
 def currency_quotes(answers: DataFrame, coin_lists: DataFrame) -> DataFrame:
@@ -28,3 +32,19 @@ def currency_quotes(answers: DataFrame, coin_lists: DataFrame) -> DataFrame:
         .withColumn("per_usd", if_positive("price") / if_positive("usd_price"))
         .select(*RAW_KEY, "currency", "response_id", *QUOTED_MEASURES, "per_usd")
     )
+
+
+def daily_rates(quotes: DataFrame, tolerance: float = RATE_TOLERANCE) -> DataFrame:
+    """Per day and currency other than the dollar: `per_usd`, the exact median of the rates that `n_coins` imply.
+
+    `n_deviating` of them are off by more than `tolerance` of it, which points to stale or slipped quotes.
+    """
+    key, rate = ["report_date", "currency"], F.col("per_usd")
+    rates = materialize(quotes.where((F.col("currency") != "usd") & (rate > 0)).select(*key, "id", rate))
+    # Rounding keeps a deviation of exactly the tolerance from tipping over through floating-point error.
+    deviates = F.round(F.abs(rate / F.col("median") - 1), 9) > tolerance
+    return (
+        lookup(rates, exact_medians(rates, key, "per_usd", "id"), key)
+        .groupBy(*key)
+        .agg(F.max("median").alias("per_usd"), F.count("*").alias("n_coins"), F.count_if(deviates).alias("n_deviating"))
+    )

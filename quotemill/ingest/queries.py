@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import snapshot
-from quotemill.ingest import audit, lists, profile
+from quotemill.ingest import audit, currencies, lists, profile
 from quotemill.marts.reading import read_raw
 from quotemill.session import accept_repeated_keys
 from quotemill.sources.inputs import read_input
@@ -46,3 +46,10 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def coin_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blank, repeated, misspelt and unknown entries of the coin lists, with the id probably meant."""
     return lists.faulty_entries(read_input(spark, data_dir, "coin_lists"), read_raw(spark, data_dir))
+
+
+def daily_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's exchange rates as the coins' prices imply them, to convert dollar figures and spot bad quotes."""
+    accept_repeated_keys(spark)
+    answers, coin_lists = read_input(spark, data_dir, "price_responses"), read_input(spark, data_dir, "coin_lists")
+    return currencies.daily_rates(currencies.currency_quotes(answers, coin_lists))

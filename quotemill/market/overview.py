@@ -1,11 +1,11 @@
 """The market across all coins, day by day. A day holds every coin, so none is sorted in a single task."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import if_positive, ratio_or_zero
 from quotemill.marts.staging import PANEL_KEY, by_coin, daily_returns, on_previous_day, with_daily_return
-from quotemill.operators.ordered import rows_at_ranks, running_totals
+from quotemill.operators.ordered import exact_medians, running_totals
 from quotemill.sources.scratch import materialize
 
 INDEX_BASE = 100.0
@@ -24,14 +24,8 @@ def daily_summary(panel: DataFrame) -> DataFrame:
         F.count_if(change > 0).alias("n_up"),
         F.count_if(change < 0).alias("n_down"),
     )
-
-    def middle_two(n: Column) -> list[Column]:
-        return [F.floor((n + 1) / 2), F.floor(n / 2) + 1]
-
-    returns = rows.where(change.isNotNull()).select(*PANEL_KEY, change)
-    middle = rows_at_ranks(returns, ["report_date"], [change, "coin_id"], middle_two)
-    medians = middle.groupBy("report_date").agg(F.avg(change).alias("median_return"))
-    return totals.join(medians, "report_date", "left")
+    medians = exact_medians(rows, ["report_date"], "daily_return", "coin_id")
+    return totals.join(medians.select("report_date", F.col("median").alias("median_return")), "report_date", "left")
 
 
 def top_movers(panel: DataFrame, places: int = 10) -> DataFrame:

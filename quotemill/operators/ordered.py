@@ -107,6 +107,17 @@ def rows_at_ranks(
     )
 
 
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, identity: str) -> DataFrame:
+    """Per group: the `median` of its non-null values, if it has any. `identity` orders equal values."""
+
+    def middle_two(n: Column) -> list[Column]:
+        return [F.floor((n + 1) / 2), F.floor(n / 2) + 1]
+
+    present = rows.where(F.isnotnull(value)).select(*keys, value, identity)
+    middle = rows_at_ranks(present, keys, [value, identity], middle_two)
+    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+
+
 def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame | None:
     """Number each row's block within its group, or return None if no group is larger than one block."""
     n_rows = rows.count()

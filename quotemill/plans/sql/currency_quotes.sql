@@ -1,25 +1 @@
-WITH newest AS (
-    SELECT id, f.report_date, response_id, document
-    FROM flat_answers f JOIN answers USING (response_id)
-    QUALIFY response_id = max(response_id) OVER (PARTITION BY id, f.report_date)
-),
-objects AS (
-    SELECT id, report_date, response_id, measure, json_extract(document, '$.market_data.' || measure) AS members
-    FROM newest, unnest(['current_price', 'market_cap', 'total_volume']) AS measures(measure)
-    WHERE json_type(members) = 'OBJECT'
-),
-numbers AS (
-    SELECT o.id, report_date, response_id, measure, member.key AS currency, member.value ->> '$' AS written,
-           if(regexp_full_match(written, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?'), try_cast(written AS DOUBLE), NULL) AS number
-    FROM objects o, json_each(members) AS member
-),
-quotes AS (
-    SELECT id, report_date, currency, response_id,
-           max(number) FILTER (measure = 'current_price') AS price,
-           max(number) FILTER (measure = 'market_cap') AS cap,
-           max(number) FILTER (measure = 'total_volume') AS volume
-    FROM numbers GROUP BY id, report_date, currency, response_id
-)
-SELECT *, if(price > 0, price, NULL)
-              / max(price) FILTER (currency = 'usd' AND price > 0) OVER (PARTITION BY response_id) AS per_usd
-FROM quotes
+SELECT * FROM currency_quotes

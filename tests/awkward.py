@@ -94,6 +94,7 @@ def _answers(chance: random.Random) -> list[dict]:
         coin = chance.choice([*COINS, "hot", "hot", "never", None])
         price = chance.choice([1, 2.5, "3.5", "NaN", None, [], -1, 1e-12])
         good = document(chance.choice([coin] * 9 + ["renamed"]), price)
+        good = good.replace('"usd"', f'"eur": {response_id % 5 - 1}, "usd"')
         body = chance.choice([good] * 20 + [None, "", " \r\n\t", good[:-3], f"[{good}]", "<html>", "7", '{"id": 7}'])
         row = answer(response_id, coin, chance.choice(days), body, list_id=chance.choice([1, 1, 1, 2, 9]))
         row["fetched_at"] += timedelta(minutes=chance.choice([0, 15, 44]), microseconds=chance.choice([0, -1]))
