@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 from quotemill.llm.html.blocks import Block, Page
-from quotemill.llm.html.markup import HEADING_TAGS, ITEM_TAGS, NEUTRAL, NOTICE, PROSE_TAGS
+from quotemill.llm.html.markup import HEADING_TAGS, ITEM_TAGS, NEUTRAL, NOTICE, PAGE_TAGS, PROSE_TAGS
 from quotemill.llm.html.outline import Outline, outline_of
 
 # The features, and the log odds of content that each is expected to add. Fitting starts from these.
@@ -31,7 +31,8 @@ def describe_blocks(page: Page) -> Iterator[tuple[int, int]]:
     """For each block: what the markup calls it, and its features as bits in the order of `PRIOR_WEIGHTS`."""
     outline = outline_of(page)
     for index, (block, mark) in enumerate(zip(page.blocks, outline.marks, strict=True)):
-        features = (*_text_features(block), *_place_features(index, outline))
+        is_notice = _is_notice(block, index in outline.inside)
+        features = (*_text_features(block), is_notice, *_place_features(index, outline))
         yield mark, sum(present << bit for bit, present in enumerate(features))
 
 
@@ -48,10 +49,15 @@ def _text_features(block: Block) -> tuple[bool, ...]:
         tag in PROSE_TAGS,
         tag in HEADING_TAGS,
         tag in ITEM_TAGS,
-        len(text) <= 250 and bool(NOTICE.search(text.lower())),
     )
 
 
+def _is_notice(block: Block, in_article: bool) -> bool:
+    """A paragraph of the article may quote a licence, so there the wording counts only if nothing encloses it."""
+    is_quoted = in_article and block.element.tag in PROSE_TAGS and block.element.parent.tag not in PAGE_TAGS
+    return not is_quoted and len(block.text) <= 250 and bool(NOTICE.search(block.text.lower()))
+
+
 def _place_features(index: int, outline: Outline) -> tuple[bool, ...]:
     is_title, inside = index == outline.title, index in outline.inside
     return is_title, inside, outline.anchored and outline.marks[index] == NEUTRAL and not (inside or is_title)

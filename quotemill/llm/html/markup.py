@@ -17,6 +17,7 @@ HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = frozenset("blockquote p pre".split())
 ITEM_TAGS = frozenset("dd dt li td th".split())
 FLOW_TAGS = HEADING_TAGS | PROSE_TAGS | frozenset("dl figure ol table ul".split())
+PAGE_TAGS = frozenset(("", "html", "body"))
 MARGIN_TAGS = frozenset("aside dialog footer header menu nav".split())
 BLOCK_TAGS = (FLOW_TAGS | ITEM_TAGS | MARGIN_TAGS).union(
     "address article body caption center details div fieldset figcaption form hgroup html legend main section summary "

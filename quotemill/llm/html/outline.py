@@ -18,13 +18,13 @@ from quotemill.llm.html.markup import (
     HEADING_TAGS,
     MARGIN_TAGS,
     NEUTRAL,
+    PAGE_TAGS,
     PROSE_TAGS,
 )
 
 # How many times as much text counts where a title or landmark vouches for it, and where markup calls it content.
 _LANDMARK_WEIGHT, _CONTENT_WEIGHT = 4, 10
 _MAX_BYLINE_CHARS, _MAX_TAGLINE_CHARS = 60, 200
-_PAGE_TAGS = ("", "html", "body")
 
 
 @dataclass(frozen=True)
@@ -51,14 +51,15 @@ def outline_of(page: Page) -> Outline:
 
     if article := _article_around(page, marks, heading) or _article_around(page, marks, core):
         inside = _without_nested_articles(page, article)
-        has_own_title = page.blocks[article.first].element.tag in HEADING_TAGS
-        if heading and has_own_title and title not in inside and heading.parent is not article.parent:
+        is_apart = heading and marks[title] != CONTENT and title not in inside and heading.parent is not article.parent
+        if is_apart and page.blocks[article.first].element.tag in HEADING_TAGS:
             title = None
     else:
         # Where like elements have a top heading each, one of them heads only a section.
         headed = Counter(page.blocks[index].element.parent.kind for index in headings)
         heads_all = heading is not None and headed[heading.parent.kind] == 1
         inside = {index for part in _parts(page, core, heading if heads_all else None) for index in part.span}
+    inside.update(_continuations(page, marks, article or core))
 
     # A <main> or the like often holds side columns and comments too, so it vouches only for the article's stretch.
     stretch = range(min(inside, default=0), max(inside, default=-1) + 1)
@@ -124,7 +125,7 @@ def _densest_element(page: Page, marks: list[int], headings: list[int]) -> Eleme
     """The element with the most unlinked text directly in it or in its children. Grandchildren count half.
 
     So that a short article beats a long unmarked discussion, text that the markup calls content counts more, and so
-    does an element that begins at a top heading or right after its byline.
+    does an element that begins at a top heading or right after its byline. A list or quotation stands for its parent.
     """
     scores = Counter({page.elements[0]: 0.0})
     for block, mark in zip(page.blocks, marks, strict=True):
@@ -139,7 +140,8 @@ def _densest_element(page: Page, marks: list[int], headings: list[int]) -> Eleme
         bylines = takewhile(lambda block: len(block.text) < _MAX_BYLINE_CHARS, page.blocks[index + 1 : index + 3])
         openings.update(range(index, index + 2 + len(list(bylines))))
     titled = {element: _LANDMARK_WEIGHT * score for element, score in scores.items() if element.first in openings}
-    return max(scores, key=lambda element: (titled.get(element, scores[element]), element.depth))
+    densest = max(scores, key=lambda element: (titled.get(element, scores[element]), element.depth))
+    return densest.parent if densest.tag in FLOW_TAGS and densest.parent.tag not in PAGE_TAGS else densest
 
 
 def _article_around(page: Page, marks: list[int], inner: Element | None) -> Element | None:
@@ -176,7 +178,7 @@ def _parts(page: Page, core: Element, heading: Element | None) -> list[Element]:
         return [core]
 
     path = lineage[: lineage.index(container)]
-    trusted = (bool(vouched) and container.tag not in _PAGE_TAGS) or path[-1].tag in FLOW_TAGS | {"section"}
+    trusted = (bool(vouched) and container.tag not in PAGE_TAGS) or path[-1].tag in FLOW_TAGS | {"section"}
     fellows = _paragraphs_placed_like(page, core) if trusted or any(element.classes for element in path) else set()
 
     def belongs(child: Element) -> bool:
@@ -186,10 +188,27 @@ def _parts(page: Page, core: Element, heading: Element | None) -> list[Element]:
     return children if trusted else [core if child is path[-1] else child for child in children]
 
 
+def _continuations(page: Page, marks: list[int], part: Element) -> Iterator[int]:
+    """The blocks of the siblings that are named like `part` and have a paragraph of content. Teasers are none."""
+    if not (part.classes or part.tag in ("article", "section")):
+        return
+    for sibling in page.elements:
+        if sibling is not part and sibling.parent is part.parent and sibling.kind == part.kind:
+            blocks = [page.blocks[index] for index in sibling.span if marks[index] == CONTENT]
+            has_paragraph = any(block.element.tag in PROSE_TAGS and block.element.parent is sibling for block in blocks)
+            if has_paragraph and max(blocks[0].link_share, blocks[-1].link_share) <= 0.5:
+                yield from sibling.span
+
+
 def _paragraphs_placed_like(page: Page, core: Element) -> set[int]:
-    """The paragraphs whose parents are reached from the root through the same kinds of elements as `core`."""
+    """The unlinked paragraphs that the same kinds of elements lead to as to those in `core`."""
     numbers, paths = {}, {None: None}
     for element in page.elements:
         paths[element] = numbers.setdefault((paths[element.parent], element.kind), len(numbers))
-    holders = enumerate(block.element for block in page.blocks)
-    return {index for index, element in holders if element.tag in PROSE_TAGS and paths[element.parent] == paths[core]}
+    places = {
+        index: (paths[block.element.parent], block.element.tag)
+        for index, block in enumerate(page.blocks)
+        if block.link_share <= 0.5 and block.element.tag not in HEADING_TAGS
+    }
+    of_core = {(paths[core], "p"), *map(places.get, core.span)}
+    return {index for index, place in places.items() if place in of_core}
