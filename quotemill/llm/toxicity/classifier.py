@@ -13,6 +13,7 @@ from quotemill.llm.batches import Columns, map_texts
 from quotemill.llm.documents import uniform_draw, whole_text, with_labels
 from quotemill.llm.linear import bit_matrix, fit_logistic, sigmoid
 from quotemill.llm.tables import store
+from quotemill.llm.toxicity.copies import with_copy_weights
 from quotemill.llm.toxicity.cues import first_cues, mine_lexicon
 from quotemill.llm.toxicity.label_model import LabelModel, fit_label_model
 from quotemill.llm.toxicity.voters import LEXICON_CUES, Voters
@@ -42,23 +43,24 @@ def train_toxicity_model(
 
     A lexicon is mined from all labelled documents, and the label model is fitted to the votes on all documents. The
     classifier is then fitted to the posterior labels of at most `max_examples` documents, drawn by hash. It gets up to
-    `max_cues` cues of its own from them, so it also learns words that no voter knows.
+    `max_cues` cues of its own from them, so it also learns words that no voter knows. Among the labelled documents,
+    and among the drawn ones, a group of exact or near copies weighs as much as one document.
     """
     texts = with_labels(docs.select("doc_id", whole_text()), labels, "toxic", "left")
-    labelled = texts.where(F.col("label").isNotNull()).select("text", F.col("label").cast("double").alias("target"))
-    voters = Voters(tuple(mine_lexicon(labelled, max_cues)))
-
-    voted = map_texts(texts.select("label", "text"), lambda batch: {"votes": voters.vote(batch)}, "votes long")
-    patterns = voted.groupBy("votes", "label").count().toArrow()
-    patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
-    votes, counts = bit_matrix(patterns["votes"].to_numpy(), len(voters.names)), patterns["count"].to_numpy()
-    label_model = fit_label_model(votes, counts, patterns["label"].cast(pa.float64()).to_numpy(), voters.n_primary)
+    draw, has_label = uniform_draw("doc_id", "text"), F.col("label").isNotNull()
+    drawn = draw < max_examples / max(docs.count(), 1)
+    pool = texts.where(has_label | drawn).select(draw.alias("draw"), drawn.alias("drawn"), "label", "text")
 
     with scratch_space(docs.sparkSession, "toxicity") as folder:
-        draw = uniform_draw("doc_id", "text").alias("draw")
-        sample = texts.select(draw, "label", "text").where(F.col("draw") < max_examples / max(int(counts.sum()), 1))
+        pool = with_copy_weights(store(pool.withColumn("doc_id", F.monotonically_increasing_id()), folder / "pool"))
+        labelled = pool.where(has_label).select("label", F.col("labelled_weight").alias("weight"), "text")
+        voters = Voters(tuple(mine_lexicon(labelled.withColumn("target", F.col("label").cast("double")), max_cues)))
+        unlabelled = texts.where(~has_label).select("label", F.lit(1.0).alias("weight"), "text")
+        label_model = _fit_votes(labelled.union(unlabelled), voters)
+
+        sample = pool.where("drawn").select("draw", "label", F.col("drawn_weight").alias("weight"), "text")
         guessed = map_texts(sample, partial(_guess, voters, label_model), "text string, posterior double")
-        examples = guessed.select("draw", "text", F.coalesce("label", "posterior").alias("target"))
+        examples = guessed.select("draw", "weight", "text", F.coalesce("label", "posterior").alias("target"))
         examples = store(examples, folder / "examples")
         own_cues = mine_lexicon(examples.drop("draw"), max_cues)
         cues = tuple(dict.fromkeys([*LEXICON_CUES, *(cue for cue, _ in [*own_cues, *voters.mined])]))
@@ -79,6 +81,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(docs.select("doc_id", whole_text()), score, "score double")
 
 
+def _fit_votes(texts: DataFrame, voters: Voters) -> LabelModel:
+    voted = map_texts(texts, lambda batch: {"votes": voters.vote(batch)}, "votes long")
+    patterns = voted.groupBy("votes", "label").agg(F.round(F.sum("weight"), 6).alias("count")).toArrow()
+    patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
+    votes, counts = bit_matrix(patterns["votes"].to_numpy(), len(voters.names)), patterns["count"].to_numpy()
+    return fit_label_model(votes, counts, patterns["label"].cast(pa.float64()).to_numpy(), voters.n_primary)
+
+
 def _guess(voters: Voters, label_model: LabelModel, texts: pa.Array) -> Columns:
     return {"text": texts, "posterior": label_model.posterior(bit_matrix(voters.vote(texts), len(voters.names)))}
 
@@ -103,7 +113,8 @@ def _fit(examples: DataFrame, cues: tuple[str, ...], max_examples: int) -> np.nd
         return {"features": as_lists(_features(cues, texts).ravel(), width * np.arange(len(texts) + 1))}
 
     grouped = map_texts(examples, describe, "features array<double>").groupBy("features")
-    distinct = grouped.agg(F.count("*").alias("n"), F.avg("target").alias("target"), F.min("draw").alias("draw"))
+    n, n_toxic = F.sum("weight"), F.sum(F.col("weight") * F.col("target"))
+    distinct = grouped.agg(n.alias("n"), (n_toxic / n).alias("target"), F.min("draw").alias("draw"))
     table = distinct.orderBy("draw").limit(max_examples).toArrow()
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     precision = np.where(np.arange(width) < _SHARED_FEATURES, _SHARED_PRECISION, _CUE_PRECISION)

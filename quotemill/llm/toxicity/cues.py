@@ -23,7 +23,6 @@ MIN_PRECISION = 0.5
 MAX_HITS = 3
 # The 0.01 percent point of the chi-squared distribution that a likelihood ratio statistic follows by chance.
 MIN_EVIDENCE = 15.1
-MAX_CANDIDATES = 20_000
 # Each toxic document names so many of its cues as the reason.
 REASONS_PER_DOCUMENT = 2
 
@@ -40,21 +39,21 @@ def first_cues(vocabulary: pa.Array, cues: Sequence[str]) -> np.ndarray:
 
 
 def mine_lexicon(examples: DataFrame, max_cues: int) -> list[tuple[str, float]]:
-    """The cues that explain the `examples` (text, target), strongest first, each with its share of toxic hits.
+    """The cues that explain the `examples` (text, target, weight), strongest first, each with its share of toxic hits.
 
     The target is a label or a probability. First Spark counts every cue in all examples, and ranks the significant
     ones. Most of these merely occur beside a real cue, or in the copies of one text. So each toxic example then
     names its strongest cues, and the lexicon is those that are named most.
     """
-    n_examples, n_toxic = examples.agg(F.count("*"), F.sum("target")).first()
+    n_examples, n_toxic = examples.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("target"))).first()
     if not n_toxic or n_toxic >= n_examples:
         return []
-    counted = map_batches(examples, _count_cues, "cue string, n long, toxic double")
-    totals = counted.groupBy("cue").agg(F.sum("n").alias("n"), F.round(F.sum("toxic"), 6).alias("toxic"))
+    counted = map_batches(examples, _count_cues, "cue string, n double, toxic double")
+    totals = counted.groupBy("cue").agg(*(F.round(F.sum(name), 6).alias(name) for name in counted.columns[1:]))
     share = F.col("toxic") / F.col("n")
     evidence = _likelihood_ratio(F.col("toxic"), F.col("n"), n_toxic / n_examples)
     significant = totals.where((share >= max(MIN_PRECISION, n_toxic / n_examples)) & (evidence >= MIN_EVIDENCE))
-    ranked = significant.orderBy(F.round(evidence, 6).desc(), F.length("cue").desc(), "cue").limit(MAX_CANDIDATES)
+    ranked = significant.orderBy(F.round(evidence, 6).desc(), F.length("cue").desc(), "cue")
     candidates = [tuple(row) for row in ranked.select("cue", share).collect()]
 
     name_reasons = partial(_name_reasons, [cue for cue, _ in candidates])
@@ -74,12 +73,14 @@ def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in slices(batches, 8 << 20):
         words, targets = Words.normalised(batch["text"]), batch["target"].to_numpy()
+        weights = batch["weight"].to_numpy()
         for form in _forms(words.vocabulary):
             cues = form.dictionary_encode()
             numbers = cues.indices.fill_null(-1).to_numpy()[words.ids]
             pairs, hits = np.unique((words.owners << 32 | numbers)[numbers >= 0], return_counts=True)
-            texts, numbers, hits = pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(hits, MAX_HITS)
-            n = np.bincount(numbers, hits, len(cues.dictionary)).astype(np.int64)
+            texts, numbers = pairs >> 32, pairs & 0xFFFFFFFF
+            hits = np.minimum(hits, MAX_HITS) * weights[texts]
+            n = np.bincount(numbers, hits, len(cues.dictionary))
             toxic = np.bincount(numbers, hits * targets[texts], len(cues.dictionary))
             yield {"cue": cues.dictionary.filter(n > 0), "n": n[n > 0], "toxic": toxic[n > 0]}
 

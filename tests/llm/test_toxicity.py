@@ -8,6 +8,7 @@ import pytest
 
 from quotemill.llm.linear import fit_logistic, sigmoid
 from quotemill.llm.toxicity import score_toxicity, train_toxicity_model
+from quotemill.llm.toxicity.cues import first_cues
 from quotemill.llm.toxicity.label_model import fit_label_model
 from quotemill.llm.toxicity.voters import Voters
 from tests.llm.corpus import by_id, documents, invented_words, prose, table
@@ -50,6 +51,19 @@ def test_unknown_stems_are_learned_from_some_labels_and_found_in_held_out_texts(
     assert [score >= 0.7 for score in scores] == [True, True, False, False, False]
 
 
+def test_hundreds_of_copies_of_long_toxic_texts_do_not_crowd_out_the_real_stems(spark):
+    texts, labels = corpus(["zorgla", "zorglen", "quuxa", "quuxen"])
+    long_texts = [" ".join(f"{letter}{place:04}word" for place in range(1000)) + " zorgla" for letter in "abcde"]
+    copies = [text + f" edit{number}" * (number % 2) for text in long_texts for number in range(200)]
+    known = [*enumerate(labels[:300]), *((len(texts) + number, 1) for number in range(len(copies)))]
+    known_labels = table(spark, "labels", [(doc_id, None, toxic) for doc_id, toxic in known])
+    model = train_toxicity_model(documents(spark, texts + copies), known_labels)
+
+    scores = by_id(score_toxicity(documents(spark, texts[300:]), model), "score")
+    assert [int(score >= 0.7) for score in scores] == labels[300:]
+    assert set(first_cues(pa.array(long_texts[0].split()[:-1]), model.cues)) == {len(model.cues)}
+
+
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     texts, labels = corpus(["idiot", "you moron", "stupid", "vermin", "shut up", "crap", "blorf", "blorf"])
     model = train_toxicity_model(documents(spark, texts), table(spark, "labels", []))
