@@ -1,11 +1,32 @@
 """Logistic regression on a table that is small enough to collect."""
 
+from dataclasses import dataclass, replace
+
 import numpy as np
 
 _MAX_STEPS = 50
 _TOLERANCE = 1e-9
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix that is 0 apart from the `values` at `rows` and `columns`. It multiplies with vectors on either side."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    # Makes NumPy leave `vector @ matrix` to this class.
+    __array_ufunc__ = None
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
@@ -16,7 +37,7 @@ def bit_matrix(numbers: np.ndarray, width: int) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray,
+    features: np.ndarray | SparseMatrix,
     targets: np.ndarray,
     weights: np.ndarray,
     prior: np.ndarray,
@@ -33,11 +54,28 @@ def fit_logistic(
     for _ in range(_MAX_STEPS):
         fitted = sigmoid(features @ coefficients)
         gradient = (weights * (fitted - targets)) @ features + precision * (coefficients - prior)
-        hessian = (features.T * (weights * fitted * (1 - fitted))) @ features + np.diag(precision)
-        step, before = np.linalg.solve(hessian, gradient), loss(coefficients)
+        step, before = _newton_step(features, weights * fitted * (1 - fitted), precision, gradient), loss(coefficients)
         while step @ gradient > _TOLERANCE and loss(coefficients - step) > before:
             step /= 2
         coefficients -= step
         if step @ gradient <= _TOLERANCE:
             break
     return coefficients
+
+
+def _newton_step(
+    features: np.ndarray | SparseMatrix, curvature: np.ndarray, precision: np.ndarray, gradient: np.ndarray
+) -> np.ndarray:
+    """Sparse features are solved by conjugate gradients, since their Hessian grows with the square of their number."""
+    if not isinstance(features, SparseMatrix):
+        return np.linalg.solve((features.T * curvature) @ features + np.diag(precision), gradient)
+    diagonal = curvature @ replace(features, values=features.values**2) + precision
+    step, residual, direction = np.zeros(len(gradient)), gradient, gradient / diagonal
+    error = first_error = residual @ direction
+    while error > first_error * _TOLERANCE**2:
+        bent = (curvature * (features @ direction)) @ features + precision * direction
+        length = error / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        error, before = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / before * direction
+    return step

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import as_lists
+from quotemill.llm.arrays import as_lists, bounds_of
 from quotemill.llm.batches import Columns, map_texts
 from quotemill.llm.documents import uniform_draw, whole_text, with_labels
-from quotemill.llm.linear import bit_matrix, fit_logistic, sigmoid
+from quotemill.llm.linear import SparseMatrix, bit_matrix, fit_logistic, sigmoid
 from quotemill.llm.tables import store
 from quotemill.llm.toxicity.copies import with_copy_weights
 from quotemill.llm.toxicity.cues import first_cues, mine_lexicon
@@ -36,15 +36,13 @@ class ToxicityModel:
     coefficients: np.ndarray
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_cues: int = 200
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
     """Learn from `docs` and from `labels` (doc_id, toxic), which may cover few of them or none.
 
     A lexicon is mined from all labelled documents, and the label model is fitted to the votes on all documents. The
-    classifier is then fitted to the posterior labels of at most `max_examples` documents, drawn by hash. It gets up to
-    `max_cues` cues of its own from them, so it also learns words that no voter knows. Among the labelled documents,
-    and among the drawn ones, a group of exact or near copies weighs as much as one document.
+    classifier is then fitted to the posterior labels of at most `max_examples` documents, drawn by hash. It also gets
+    all cues that are significant in them, so it learns words that no voter knows. Among the labelled documents, and
+    among the drawn ones, a group of exact or near copies weighs as much as one document.
     """
     texts = with_labels(docs.select("doc_id", whole_text()), labels, "toxic", "left")
     draw, has_label = uniform_draw("doc_id", "text"), F.col("label").isNotNull()
@@ -54,7 +52,7 @@ def train_toxicity_model(
     with scratch_space(docs.sparkSession, "toxicity") as folder:
         pool = with_copy_weights(store(pool.withColumn("doc_id", F.monotonically_increasing_id()), folder / "pool"))
         labelled = pool.where(has_label).select("label", F.col("labelled_weight").alias("weight"), "text")
-        voters = Voters(tuple(mine_lexicon(labelled.withColumn("target", F.col("label").cast("double")), max_cues)))
+        voters = Voters(tuple(mine_lexicon(labelled.withColumn("target", F.col("label").cast("double")))))
         unlabelled = texts.where(~has_label).select("label", F.lit(1.0).alias("weight"), "text")
         label_model = _fit_votes(labelled.union(unlabelled), voters)
 
@@ -62,7 +60,7 @@ def train_toxicity_model(
         guessed = map_texts(sample, partial(_guess, voters, label_model), "text string, posterior double")
         examples = guessed.select("draw", "weight", "text", F.coalesce("label", "posterior").alias("target"))
         examples = store(examples, folder / "examples")
-        own_cues = mine_lexicon(examples.drop("draw"), max_cues)
+        own_cues = mine_lexicon(examples.drop("draw"))
         cues = tuple(dict.fromkeys([*LEXICON_CUES, *(cue for cue, _ in [*own_cues, *voters.mined])]))
         return ToxicityModel(voters, label_model, cues, _fit(examples, cues, max_examples))
 
@@ -76,7 +74,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     cues, coefficients = model.cues, model.coefficients
 
     def score(texts: pa.Array) -> Columns:
-        return {"score": sigmoid((_features(cues, texts) * coefficients).sum(axis=1))}
+        return {"score": sigmoid(_matrix(**_features(cues, texts), width=len(coefficients)) @ coefficients)}
 
     return map_texts(docs.select("doc_id", whole_text()), score, "score double")
 
@@ -93,29 +91,35 @@ def _guess(voters: Voters, label_model: LabelModel, texts: pa.Array) -> Columns:
     return {"text": texts, "posterior": label_model.posterior(bit_matrix(voters.vote(texts), len(voters.names)))}
 
 
-def _features(cues: tuple[str, ...], texts: pa.Array) -> np.ndarray:
+def _features(cues: tuple[str, ...], texts: pa.Array) -> Columns:
+    """The `columns` and `values` of each text's features that are not 0, so a text costs only the cues that it has."""
     words = Words.normalised(texts)
     found = first_cues(words.vocabulary, cues)[words.ids]
-    counts = np.zeros((len(texts), len(cues)))
-    np.add.at(counts, (words.owners[found < len(cues)], found[found < len(cues)]), 1)
-    n_hits = counts.sum(axis=1)
+    pairs, counts = np.unique((words.owners << 32 | found)[found < len(cues)], return_counts=True)
+    n_hits = words.total(found < len(cues))
     # A cue is likelier to be an accident in a long text. Length alone is no evidence.
     length = (n_hits > 0) * np.log(np.maximum(words.counts, 1) / 200)
-    shared = [np.ones(len(texts)), length, n_hits >= 1, n_hits >= 2, n_hits >= 3, np.log1p(n_hits)]
-    return np.column_stack([*shared, np.log1p(counts)])
+    shared = np.column_stack([np.ones(len(texts)), length, n_hits >= 1, n_hits >= 2, n_hits >= 3, np.log1p(n_hits)])
+    rows, columns = np.nonzero(shared)
+    values = np.append(shared[rows, columns], np.log1p(counts))
+    rows, columns = np.append(rows, pairs >> 32), np.append(columns, _SHARED_FEATURES + (pairs & 0xFFFFFFFF))
+    order, bounds = np.argsort(rows, kind="stable"), bounds_of(np.bincount(rows))
+    return {"columns": as_lists(columns[order], bounds), "values": as_lists(values[order], bounds)}
+
+
+def _matrix(columns: pa.ListArray, values: pa.ListArray, width: int) -> SparseMatrix:
+    entries = (columns.value_parent_indices(), columns.flatten(), values.flatten())
+    return SparseMatrix(*(each.to_numpy() for each in entries), (len(columns), width))
 
 
 def _fit(examples: DataFrame, cues: tuple[str, ...], max_examples: int) -> np.ndarray:
     """Examples with equal features are added up first, which leaves one row for all texts without a cue."""
     width = _SHARED_FEATURES + len(cues)
-
-    def describe(texts: pa.Array) -> Columns:
-        return {"features": as_lists(_features(cues, texts).ravel(), width * np.arange(len(texts) + 1))}
-
-    grouped = map_texts(examples, describe, "features array<double>").groupBy("features")
+    described = map_texts(examples, partial(_features, cues), "columns array<long>, values array<double>")
+    grouped = described.groupBy("columns", "values")
     n, n_toxic = F.sum("weight"), F.sum(F.col("weight") * F.col("target"))
     distinct = grouped.agg(n.alias("n"), (n_toxic / n).alias("target"), F.min("draw").alias("draw"))
     table = distinct.orderBy("draw").limit(max_examples).toArrow()
-    features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    features = _matrix(table["columns"].combine_chunks(), table["values"].combine_chunks(), width)
     precision = np.where(np.arange(width) < _SHARED_FEATURES, _SHARED_PRECISION, _CUE_PRECISION)
     return fit_logistic(features, table["target"].to_numpy(), table["n"].to_numpy(), np.zeros(width), precision)

@@ -4,7 +4,6 @@ A cue is either a stem, which is the first few characters of a word, or a whole
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import distinct_pairs
 from quotemill.llm.batches import Columns, map_batches, slices
 from quotemill.llm.words import Words
 
@@ -23,8 +21,6 @@ MIN_PRECISION = 0.5
 MAX_HITS = 3
 # The 0.01 percent point of the chi-squared distribution that a likelihood ratio statistic follows by chance.
 MIN_EVIDENCE = 15.1
-# Each toxic document names so many of its cues as the reason.
-REASONS_PER_DOCUMENT = 2
 
 
 def whole_words(words: str) -> tuple[str, ...]:
@@ -38,28 +34,23 @@ def first_cues(vocabulary: pa.Array, cues: Sequence[str]) -> np.ndarray:
     return np.minimum.reduce([pc.index_in(form, listed).fill_null(len(cues)).to_numpy() for form in _forms(vocabulary)])
 
 
-def mine_lexicon(examples: DataFrame, max_cues: int) -> list[tuple[str, float]]:
-    """The cues that explain the `examples` (text, target, weight), strongest first, each with its share of toxic hits.
+def mine_lexicon(examples: DataFrame) -> list[tuple[str, float]]:
+    """All significant cues of the `examples` (text, target, weight), strongest first, with their shares of toxic hits.
 
-    The target is a label or a probability. First Spark counts every cue in all examples, and ranks the significant
-    ones. Most of these merely occur beside a real cue, or in the copies of one text. So each toxic example then
-    names its strongest cues, and the lexicon is those that are named most.
+    The target is a label or a probability. Spark counts every cue in all examples. The toxic examples that hold a cue
+    must weigh more than one text with all its copies, as any word may be repeated within a single text.
     """
     n_examples, n_toxic = examples.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("target"))).first()
     if not n_toxic or n_toxic >= n_examples:
         return []
-    counted = map_batches(examples, _count_cues, "cue string, n double, toxic double")
+    counted = map_batches(examples, _count_cues, "cue string, n double, toxic double, documents double")
     totals = counted.groupBy("cue").agg(*(F.round(F.sum(name), 6).alias(name) for name in counted.columns[1:]))
     share = F.col("toxic") / F.col("n")
     evidence = _likelihood_ratio(F.col("toxic"), F.col("n"), n_toxic / n_examples)
     significant = totals.where((share >= max(MIN_PRECISION, n_toxic / n_examples)) & (evidence >= MIN_EVIDENCE))
-    ranked = significant.orderBy(F.round(evidence, 6).desc(), F.length("cue").desc(), "cue")
-    candidates = [tuple(row) for row in ranked.select("cue", share).collect()]
-
-    name_reasons = partial(_name_reasons, [cue for cue, _ in candidates])
-    reasons = map_batches(examples.where(F.col("target") > 0.5), name_reasons, "rank int").groupBy("rank").count()
-    named = reasons.where(F.col("count") >= MIN_DOCUMENTS).orderBy(F.desc("count"), "rank").limit(max_cues)
-    return [candidates[rank] for rank in sorted(row.rank for row in named.collect())]
+    recurring = significant.where(F.ceil("documents") >= MIN_DOCUMENTS)
+    ranked = recurring.orderBy(F.round(evidence, 6).desc(), F.length("cue").desc(), "cue")
+    return [tuple(row) for row in ranked.select("cue", share).collect()]
 
 
 def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -82,15 +73,9 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             hits = np.minimum(hits, MAX_HITS) * weights[texts]
             n = np.bincount(numbers, hits, len(cues.dictionary))
             toxic = np.bincount(numbers, hits * targets[texts], len(cues.dictionary))
-            yield {"cue": cues.dictionary.filter(n > 0), "n": n[n > 0], "toxic": toxic[n > 0]}
-
-
-def _name_reasons(ranked_cues: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in slices(batches):
-        words = Words.normalised(batch["text"])
-        ranks = first_cues(words.vocabulary, ranked_cues)[words.ids]
-        texts, ranks = distinct_pairs(words.owners[ranks < len(ranked_cues)], ranks[ranks < len(ranked_cues)])
-        yield {"rank": ranks[np.arange(len(texts)) - np.searchsorted(texts, texts) < REASONS_PER_DOCUMENT]}
+            documents = np.bincount(numbers, (weights * (targets > 0.5))[texts], len(cues.dictionary))
+            sums = {"n": n[n > 0], "toxic": toxic[n > 0], "documents": documents[n > 0]}
+            yield {"cue": cues.dictionary.filter(n > 0), **sums}
 
 
 def _likelihood_ratio(toxic: Column, n: Column, base_rate: float) -> Column:

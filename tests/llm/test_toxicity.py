@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quotemill.llm.linear import fit_logistic, sigmoid
+from quotemill.llm.linear import SparseMatrix, fit_logistic, sigmoid
 from quotemill.llm.toxicity import score_toxicity, train_toxicity_model
 from quotemill.llm.toxicity.cues import first_cues
 from quotemill.llm.toxicity.label_model import fit_label_model
@@ -64,6 +64,19 @@ def test_hundreds_of_copies_of_long_toxic_texts_do_not_crowd_out_the_real_stems(
     assert set(first_cues(pa.array(long_texts[0].split()[:-1]), model.cues)) == {len(model.cues)}
 
 
+def test_hundreds_of_insults_are_all_learned_though_stronger_ones_always_stand_beside_them(spark):
+    insults = [f"{number:03}x" for number in range(300)]
+    toxic = [f"{prose(seed)} zorgla quuxa {' '.join(insults[seed % 100 :: 100])}" for seed in range(600)]
+    clean = [prose(seed) for seed in range(600, 4000)]
+    labels = table(spark, "labels", [(doc_id, None, int(doc_id < len(toxic))) for doc_id in range(4000)])
+    model = train_toxicity_model(documents(spark, toxic + clean), labels)
+    assert model.voters.vote(pa.array(insults)).all()
+
+    unseen = [f"{prose(-start)} {' '.join(insults[start : start + 5])}" for start in range(0, 300, 5)]
+    *scores, clean_score = by_id(score_toxicity(documents(spark, [*unseen, prose("clean")]), model), "score")
+    assert min(scores) >= 0.7 > clean_score
+
+
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     texts, labels = corpus(["idiot", "you moron", "stupid", "vermin", "shut up", "crap", "blorf", "blorf"])
     model = train_toxicity_model(documents(spark, texts), table(spark, "labels", []))
@@ -93,3 +106,11 @@ def test_the_linear_fit_recovers_the_coefficients_of_soft_targets():
     features, truth = np.random.default_rng(7).normal(size=(500, 3)), np.array([2.0, -1.0, 0.0])
     fitted = fit_logistic(features, sigmoid(features @ truth), np.ones(500), np.zeros(3), precision=1e-9)
     assert fitted == pytest.approx(truth, abs=1e-5)
+
+
+def test_the_sparse_fit_equals_the_dense_one():
+    draw = np.random.default_rng(8)
+    dense = draw.normal(size=(300, 80)) * (draw.random((300, 80)) < 0.05)
+    sparse = SparseMatrix(*np.nonzero(dense), dense[dense != 0], dense.shape)
+    rest = (draw.random(300), draw.random(300), np.zeros(80), 0.05)
+    assert fit_logistic(sparse, *rest) == pytest.approx(fit_logistic(dense, *rest), abs=1e-8)
