@@ -5,6 +5,9 @@ ignores. Equal seeds of a document and a benchmark item propose an alignment of
 then compared one by one.
 """
 
+import math
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -33,23 +36,39 @@ _SEEDED_SCHEMA = "words array<long>, seed array<long>, position array<int>"
 class OverlapRule:
     """An overlap is `min_matches` equal words within `window` aligned ones, ignoring case and outer punctuation.
 
-    An item with fewer words than that must occur whole. One with fewer than `min_item_words` is no evidence of a
-    leak and matches nothing. The masks must be lossless: wherever the substitutions lie in a window, some mask
-    fits between them. So the result is that of comparing every document with every item at every shift.
+    An item that is shorter than the window needs the same share of its words, rounded up. One with fewer than
+    `exact_below` words must occur whole. The masks must be lossless: wherever the substitutions lie in a window, some
+    mask fits between them. So the result is that of comparing every document with every item at every shift.
     """
 
     window: int = 16
     min_matches: int = 12
-    min_item_words: int = 8
+    exact_below: int = 8
     masks: tuple[str, ...] = ("111111", "11010111", "11100010011", "110001001011", "1100100100011", "10100000100111")
+    # Lighter seeds propose more alignments, so only the items that need fewer than `min_matches` get them.
+    short_masks: tuple[str, ...] = ("1111", "11011", "1100011")
 
     def __post_init__(self):
-        masks = [int(mask, 2) for mask in self.masks]
-        placements = [mask << shift for mask in masks for shift in range(self.window)]
-        patterns = [sum(1 << place for place in kept) for kept in combinations(range(self.window), self.min_matches)]
-        for matches in [(1 << self.min_item_words) - 1, *patterns]:
-            if all(placement & ~matches for placement in placements):
-                raise ValueError(f"no mask finds the matches {matches:b}")
+        if not 1 <= self.exact_below <= self.window:
+            raise ValueError(f"exact_below must lie between 1 and the window of {self.window}")
+        for length in range(self.exact_below, self.window + 1):
+            placements = [int(mask, 2) << shift for mask in self.masks_for(length) for shift in range(length)]
+            for kept in combinations(range(length), self.needed(length)):
+                matches = sum(1 << place for place in kept)
+                if all(placement & ~matches for placement in placements):
+                    raise ValueError(f"no mask finds the matches {matches:b}")
+
+    def needed(self, length: int) -> int:
+        """How many equal words make an overlap with an item of `length` words."""
+        if length < self.exact_below:
+            return length
+        return math.ceil(min(length, self.window) * self.min_matches / self.window)
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The masks that find every overlap with an item of `length` words."""
+        if length < self.exact_below:
+            return ("1" * length,) if length else ()
+        return self.short_masks if self.needed(length) < self.min_matches else self.masks
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -83,12 +102,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     with scratch_space(docs.sparkSession, "decontamination") as folder:
         texts = benchmark.groupBy(whole_text()).agg(F.min("item_id").alias("item_id"))
         numbered = texts.withColumn("item", F.monotonically_increasing_id())
-        seeded = map_texts(numbered, partial(_seed, rule.masks, None), _SEEDED_SCHEMA)
-        items = store(seeded.where(F.size("words") >= rule.min_item_words), folder / "items")
+        seeded = map_texts(numbered, partial(_seed_items, rule), _SEEDED_SCHEMA)
+        items = store(seeded.where(F.size("words") > 0), folder / "items")
         item_seeds = items.select("item", F.size("words").alias("item_length"), _each_seed("item_position"))
 
+        lengths = items.select(F.least(F.size("words"), F.lit(rule.window))).distinct().collect()
+        masks = sorted({mask for (length,) in lengths for mask in rule.masks_for(length)})
         screen = BloomFilter(item_seeds, "seed", MAX_FILTER_BYTES)
-        screened = map_texts(keyed_texts(docs), partial(_seed, rule.masks, screen), _SEEDED_SCHEMA)
+        screened = map_texts(keyed_texts(docs), partial(_seed_documents, masks, screen), _SEEDED_SCHEMA)
         suspects = store(screened.where(F.size("seed") > 0), folder / "suspects")
 
         hits = suspects.select("key", _each_seed("position")).join(item_seeds, "seed")
@@ -97,13 +118,31 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
         return materialize(_confirm(alignments, suspects, items, rule).distinct())
 
 
-def _seed(masks: tuple[str, ...], screen: BloomFilter | None, texts: pa.Array) -> Columns:
-    """The seeds of each text that pass the `screen`, with their positions, and its word hashes if there are any."""
+def _seed_items(rule: OverlapRule, texts: pa.Array) -> Columns:
+    """The seeds of each item under the masks for its length."""
     words = Words.normalised(texts)
-    starts, seeds = [], []
-    for salt, mask in enumerate(masks):
-        hashes = window_hashes(words.hashes, [place for place, bit in enumerate(mask) if bit == "1"], salt)
-        passed = screen.passing(hashes) if screen else np.arange(len(hashes))
+    lengths, lengths_by_mask = np.minimum(words.counts, rule.window), defaultdict(list)
+    for length in np.unique(lengths).tolist():
+        for mask in rule.masks_for(length):
+            lengths_by_mask[mask].append(length)
+
+    def choose(mask: str, _: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.isin(lengths, lengths_by_mask[mask])[words.owners])
+
+    return _seed(words, list(lengths_by_mask), choose)
+
+
+def _seed_documents(masks: list[str], screen: BloomFilter, texts: pa.Array) -> Columns:
+    """The seeds of each document that pass the `screen`."""
+    return _seed(Words.normalised(texts), masks, lambda _, hashes: screen.passing(hashes))
+
+
+def _seed(words: Words, masks: list[str], choose: Callable[[str, np.ndarray], np.ndarray]) -> Columns:
+    """The seeds of each text that `choose` picks, with their positions, and its word hashes if there are any."""
+    starts, seeds = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for mask in masks:
+        hashes = window_hashes(words.hashes, [place for place, bit in enumerate(mask) if bit == "1"], int(mask, 2))
+        passed = choose(mask, hashes)
         starts.append(passed[words.remaining[passed] >= len(mask)])
         seeds.append(hashes[starts[-1]])
 
@@ -129,10 +168,11 @@ def _confirm(alignments: DataFrame, suspects: DataFrame, items: DataFrame, rule:
         *alignments.columns, F.slice("words", origin + 1, F.col("item_length") - skipped).alias("excerpt")
     )
     equal = F.zip_with("excerpt", F.slice("words", skipped + 1, "item_length"), lambda ours, theirs: ours == theirs)
+    needed = F.lit([rule.needed(length) for length in range(rule.window + 1)])
     compared = excerpts.join(items, "item").select(
         "key",
         "item_id",
-        F.least("item_length", F.lit(rule.min_matches)).alias("needed"),
+        F.get(needed, F.least("item_length", F.lit(rule.window))).alias("needed"),
         computed_once(F.array_compact(F.transform(equal, lambda same, at: F.when(same, origin + at)))).alias("matches"),
     )
 
