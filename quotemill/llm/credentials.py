@@ -2,7 +2,8 @@
 
 A credential has up to three parts: who logs in, with what, and where. Some are unmistakable and always reported.
 Others, such as a user name, a short password or an address, are everyday text on their own. These weak candidates
-are reported only if an interval join finds a complementary part close by and in the same scope.
+are reported only with a complementary part in the same scope. For one that is assigned to a telling name, that part
+may lie anywhere in the scope. For a bare value nearness is the only sign, so an interval join must find it close by.
 """
 
 from dataclasses import dataclass
@@ -26,7 +27,8 @@ PLACEHOLDER = "[REDACTED]"
 class Detector:
     """Finds the leftmost non-overlapping matches of `pattern`, and drops those whose group 1 is below `min_value`.
 
-    Every match contains one of the `literals`, so a text without them is not searched.
+    Every match contains one of the `literals`, so a text without them is not searched. A weak match has a telling
+    name if it also matches `named`.
     """
 
     kind: str
@@ -35,6 +37,7 @@ class Detector:
     literals: tuple[str, ...] = ("",)
     strong: bool = False
     min_value: int = 0
+    named: str | None = None
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
@@ -42,7 +45,9 @@ _VALUE = r"[A-Za-z0-9+/_.=-]"
 _NAME = r"(?i)(?<![a-z0-9])"
 _BASE64 = r"[A-Za-z0-9+/_-]"
 _SCHEME = r"[a-z][a-z0-9+]{1,20}://"
+_HOST = rf"(?:host(?:name)?|server|endpoint){_ASSIGNED}"
 _SIGNS = (":", "=")
+_ALWAYS = "^"
 
 # Findings that start at one place are listed in this order.
 DETECTORS = (
@@ -63,6 +68,7 @@ DETECTORS = (
         rf"{_NAME}(?:user(?:_?name|[_ ]?id)?|login|uid|account_?(?:name|s?id)|(?:client|app|tenant|key)_?id)"
         rf"{_ASSIGNED}[\w.@-]+\w",
         _SIGNS,
+        named=_ALWAYS,
     ),
     Detector(
         "passcode",
@@ -70,6 +76,7 @@ DETECTORS = (
         rf"{_NAME}(?:(?:pwd|pass(?:phrase|code)?|pin|(?:secret|access|account|private)_?key){_ASSIGNED}"
         rf"""|(?:password|passwd|secret){_ASSIGNED}(?!{_VALUE}{{8}}))[^\s"',;]{{4,}}""",
         _SIGNS,
+        named=_ALWAYS,
     ),
     Detector(
         "opaque",
@@ -79,9 +86,10 @@ DETECTORS = (
     Detector(
         "endpoint",
         ENDPOINT,
-        rf"{_NAME}(?:(?:host(?:name)?|server|endpoint){_ASSIGNED}(?:{_SCHEME})?|{_SCHEME}"
+        rf"{_NAME}(?:{_HOST}(?:{_SCHEME})?|{_SCHEME}"
         r"|(?=(?:\d{1,3}\.){3}\d{1,3}:\d))[\w.-]*\w(?::\d+)?",
         _SIGNS,
+        named=rf"(?i)^{_HOST}",
     ),
 )
 
@@ -93,9 +101,10 @@ _ALL = (*DETECTORS, _SCOPE_BREAK)
 def scan_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """`doc_id` and `findings` of every row: an array of `start`, `end` and `kind`, by start and then by detector.
 
-    Offsets count code points and the end is exclusive. Findings of different kinds may overlap. Parts are linked across
-    at most `max_gap` code points. A null or empty text has no findings, and repeated rows get the same. Texts of any
-    length are scanned whole, other columns are ignored, and an empty table gives no rows.
+    Offsets count code points and the end is exclusive. Findings of different kinds may overlap. Named parts are linked
+    within their whole scope, and bare ones across at most `max_gap` code points. A null or empty text has no findings,
+    and repeated rows get the same. Texts of any length are scanned whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     ordered = F.sort_array(F.collect_list(F.struct("start", "detector", "end", "kind")))
     findings = F.transform(ordered, lambda finding: finding.dropFields("detector")).alias("findings")
@@ -140,8 +149,9 @@ def redact_secrets(
 def _findings(docs: DataFrame, max_gap: int) -> DataFrame:
     """The strong candidates, and the weak ones that another part vouches for.
 
-    A secret complements an identifier or an endpoint, and they complement it. The join is on stretches of
-    `max_gap` code points, so even a text that consists of candidates pairs each with a bounded number of others.
+    A secret complements an identifier or an endpoint, and they complement it. A named candidate needs only the first and
+    the last such part of its scope. The join for bare ones is on stretches of `max_gap` code points, so even a text
+    that consists of candidates pairs each with a bounded number of others.
     """
     parts = materialize(_candidates(docs))
 
@@ -150,12 +160,22 @@ def _findings(docs: DataFrame, max_gap: int) -> DataFrame:
         return F.explode(F.sequence(first, last)).alias("stretch")
 
     is_secret = F.col("role") == SECRET
-    wanted = parts.where(~F.col("strong")).select("*", stretches(max_gap), (~is_secret).alias("by_secret"))
+    bare = parts.where(~F.col("strong") & ~F.col("named"))
+    wanted = bare.select("*", stretches(max_gap), (~is_secret).alias("by_secret"))
     place = F.struct("start", "end").alias("by")
     offered = parts.select("key", "scope", stretches(0), is_secret.alias("by_secret"), place)
     gap = F.greatest(F.col("by.start") - F.col("end"), F.col("start") - F.col("by.end"))
     linked = wanted.join(offered, ["key", "scope", "stretch", "by_secret"]).where(gap.between(0, max_gap))
-    return parts.where("strong").unionByName(linked.select(parts.columns).distinct())
+
+    def elsewhere_in_scope(part: Column) -> Column:
+        scope = Window.partitionBy("key", "scope")
+        first_end, last_start = F.min(F.when(part, F.col("end"))), F.max(F.when(part, F.col("start")))
+        return (first_end.over(scope) <= F.col("start")) | (last_start.over(scope) >= F.col("end"))
+
+    complemented = F.when(is_secret, elsewhere_in_scope(~is_secret)).otherwise(elsewhere_in_scope(is_secret))
+    named = parts.withColumn("complemented", complemented).where(F.col("named") & F.col("complemented"))
+    vouched_for = named.select(parts.columns).unionByName(linked.select(parts.columns).distinct())
+    return parts.where("strong").unionByName(vouched_for)
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
@@ -177,6 +197,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
         "key",
         "detector",
         *(_attribute(name, F.col("detector")).alias(name) for name in ("kind", "role", "strong")),
+        "named",
         (F.col("end") - F.col("length")).alias("start"),
         "end",
         (F.col("end_byte") - F.col("bytes")).alias("start_byte"),
@@ -202,6 +223,7 @@ def _matches(detector: Detector) -> Column:
             F.octet_length(gap).alias("gap_bytes"),
             F.octet_length(match).alias("bytes"),
             (F.length(value) >= detector.min_value).alias("valid"),
+            (match.rlike(detector.named) if detector.named else F.lit(False)).alias("named"),
         )
 
     matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)

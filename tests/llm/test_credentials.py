@@ -1,5 +1,6 @@
 """Every credential in this file is made up for the tests."""
 
+import math
 import random
 import re
 
@@ -18,6 +19,10 @@ FRAGMENTS = [
 ]
 
 
+def reach(kind: str, match: str) -> float:
+    return math.inf if kind in ("account", "passcode") or match.startswith("host=") else MAX_GAP
+
+
 def findings_by_all_pairs(text: str) -> list[tuple[int, int, str]]:
     breaks = [match.start() for match in re.finditer(r"\n[ \t\r]*(?=\n|\[.+\]\n|---)", text)]
     parts = [
@@ -31,7 +36,8 @@ def findings_by_all_pairs(text: str) -> list[tuple[int, int, str]]:
         for start, end, detector, scope in parts
         if detector.strong
         or any(
-            (detector.role == SECRET) != (other.role == SECRET) and 0 <= max(begin - end, start - finish) <= MAX_GAP
+            (detector.role == SECRET) != (other.role == SECRET)
+            and 0 <= max(begin - end, start - finish) <= reach(detector.kind, text[start:end])
             for begin, finish, other, other_scope in parts
             if other_scope == scope
         )
@@ -62,7 +68,7 @@ def test_strong_kinds_need_their_lengths_and_may_overlap(spark):
     ]
 
 
-def test_weak_candidates_need_a_complementary_part_close_by_in_their_scope(spark):
+def test_weak_candidates_need_a_complementary_part_in_their_scope_and_bare_ones_close_by(spark):
     login = [("account", "user=nobody"), ("passcode", "pwd=madeup")]
     cases = {
         f"checksum {OPAQUE}": [],
@@ -74,11 +80,24 @@ def test_weak_candidates_need_a_complementary_part_close_by_in_their_scope(spark
         "user=nobody\n\npwd=madeup": [],
         "[one]\nuser=nobody\n[two]\npwd=madeup": [],
         "user=nobody" + " " * MAX_GAP + "pwd=madeup": login,
-        "user=nobody" + " " * (MAX_GAP + 1) + "pwd=madeup": [],
+        "user=nobody" + " " * (MAX_GAP + 1) + "pwd=madeup": login,
+        "https://example.org" + " " * MAX_GAP + OPAQUE: [("endpoint", "https://example.org"), ("opaque", OPAQUE)],
+        "https://example.org" + " " * (MAX_GAP + 1) + OPAQUE: [],
     }
     assert found_texts(spark, list(cases)) == list(cases.values())
 
 
+def test_named_parts_are_redacted_however_many_settings_of_their_section_lie_between(spark):
+    between, key = "\n" + "# a comment\nretries = 3\n" * 500, "aws_secret_access_key = " + OPAQUE
+    cases = {
+        ACCESS_ID + between + key: f"X{between}aws_secret_X",
+        key + between + ACCESS_ID: f"aws_secret_X{between}X",
+        f"host=example.org{between}pwd=madeup": f"X{between}X",
+        f"{ACCESS_ID}{between}[other]\n{key}": f"X{between}[other]\n{key}",
+    }
+    assert by_id(redact_secrets(documents(spark, list(cases)), "X"), "text") == list(cases.values())
+
+
 def test_redaction_replaces_each_run_of_findings_and_nothing_else(spark):
     texts = [f'é😀 token = "{HEX}" and {ACCESS_ID}', f"{HEX} ü", f"{HEX}{ACCESS_ID}", "user=nobody", None, ""]
     redacted = redact_secrets(documents(spark, texts), "[X]", length_column="n_chars")
