@@ -4,6 +4,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.functions.dates import date_literal, utc_date
 from quotemill.ingest.answers import FLAT_COLUMNS
 from quotemill.learning.trees import DEFAULT_SETTINGS, TreeSettings
 from quotemill.marts.facts import AVERAGES, COPIED_COLUMNS
@@ -12,9 +13,10 @@ from quotemill.marts.staging import MEASURES, PANEL_KEY, short_names
 from quotemill.session import accept_repeated_keys
 from quotemill.sources.inputs import read_input
 from quotemill.sources.schemas import CAP, PRICE, RAW_KEY, VOLUME
+from quotemill.sources.scratch import scratch_space
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import answers, outcomes, prices, retraining
-from quotemill.streaming.replay import REPLAY_BATCHES, replay, replay_answers
+from quotemill.streaming.replay import REPLAY_BATCHES, replay, replay_answers, replay_into
 
 
 def stream_ingest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +74,21 @@ def stream_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retrain_and_score(
     spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT_SETTINGS, n_batches: int = 4
 ) -> DataFrame:
-    """Each arriving row's probability of a rise from the newest model before it; a refit follows every batch."""
+    """Each arriving row's probability of a rise from the newest model before it; a refit follows every batch.
+
+    An opening batch ends with the first day on which a model can be fitted, so that every later day is scored. The
+    other rows follow in about `n_batches`.
+    """
     warehouse = Warehouse.temporary(spark)
-    with _replay_raw(spark, data_dir, *COPIED_COLUMNS, n_batches=n_batches) as raw:
-        retraining.retrain_and_score(warehouse, raw, settings=settings).awaitTermination()
+    rows = read_raw(spark, data_dir).select(*COPIED_COLUMNS, "loaded_at")
+    periods = [(rows, n_batches)]
+    if first_day := retraining.first_training_day(rows):
+        opening = utc_date("loaded_at") <= date_literal(first_day)
+        periods = [(rows.where(opening), 1), (rows.where(~opening), n_batches)]
+    with scratch_space(spark, "replay") as folder:
+        for period, n_deliveries in periods:
+            raw = replay_into(folder, period, "loaded_at", n_deliveries)
+            retraining.retrain_and_score(warehouse, raw, settings=settings).awaitTermination()
     return warehouse.live_scores.read().drop("run_id")
 
 

@@ -203,6 +203,12 @@ def test_rows_are_scored_before_a_model_learns_from_them_and_a_revision_erases_n
     assert stored.prob_up == score(inputs, load_model(warehouse, stored.run_id)).first().prob_up
 
 
+def test_a_replay_scores_every_day_from_the_first_on_which_a_model_can_be_fitted(run_on):
+    scores = run_on("stream_retrain_and_score", trending("a", 33), TreeSettings(4, 2, 0.3), 1)
+    expected = [(day(number), day(9), True) for number in range(9, 34)]
+    assert_rows(scores.select("report_date", "model_date", "is_forecast"), expected)
+
+
 def test_a_replay_delivers_every_row_once_in_even_batches_oldest_first(spark, tmp_path):
     rows, batches = raw_table(spark, [quote("a", -5000, 1.0), *series("a", [1.0] * 29)]), []
     with replay(rows.coalesce(1), "loaded_at") as stream:
