@@ -71,6 +71,11 @@ def test_other_partitions_and_a_deeper_merge_give_the_same_model(classifier, exa
     assert boosting.fit(examples.repartition(7), SETTINGS).model.to_json() == classifier.model.to_json()
 
 
+def test_the_tasks_of_a_pass_fill_whole_waves_of_the_cores(spark):
+    sizes = [1, 3 * blocks.MIN_TASK_ROWS, 4 * blocks.MAX_TASK_ROWS, 4 * blocks.MAX_TASK_ROWS + 1]
+    assert [blocks._tasks_for(spark, n_rows) for n_rows in sizes] == [1, 3, 4, 8]
+
+
 def test_losing_the_cached_blocks_changes_nothing(spark, classifier, examples, monkeypatch):
     run_pass = passes._run_pass
 
