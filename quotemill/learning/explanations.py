@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.learning.bitsets import BinnedRows
 from quotemill.learning.boosting import Classifier, fit_each
 from quotemill.learning.encoding import ENCODED_INPUTS, with_leans
 from quotemill.learning.examples import is_train
@@ -29,7 +30,7 @@ def explain(rows: DataFrame, classifier: Classifier, examples: DataFrame) -> Dat
 
     @F.pandas_udf("prob_up double, contributions array<double>")
     def attribute(inputs: pd.DataFrame) -> pd.DataFrame:
-        bins, parts = model.binning.apply(inputs), np.zeros((len(inputs), len(MODEL_INPUTS)))
+        bins, parts = BinnedRows(model.binning.apply(inputs)), np.zeros((len(inputs), len(MODEL_INPUTS)))
         for tree in range(len(trees)):
             leaves = trees.route(tree, trees.depth, bins)
             for level in range(trees.depth):
@@ -80,7 +81,7 @@ def _leaf_counts(encoded: DataFrame, model: DirectionModel) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = np.zeros_like(counts)
-        for bins in map(model.binning.apply, batches):
+        for bins in map(BinnedRows, map(model.binning.apply, batches)):
             for tree in range(len(trees)):
                 own[tree] += np.bincount(trees.route(tree, trees.depth, bins), minlength=own.shape[1])
         yield pd.DataFrame({"leaf": np.arange(own.size), "n": own.ravel()})
