@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from quotemill.marts import facts, lookback
 from quotemill.marts.features import FEATURE_COLUMNS
+from quotemill.marts.staging import contending_rows
 from quotemill.marts.views import feature_view_from_raw
 from quotemill.plans import building
+from quotemill.session import temporary_settings
 from quotemill.sources.schemas import PRICE
 from tests.builders import day, numbered, quote, raw_table, series
-from tests.comparing import assert_rows, assert_same, files_of
+from tests.comparing import assert_rows, assert_same, files_of, plan_of
 
 PRICES = st.none() | st.integers(-3, 99).map(float)
 PANELS = st.dictionaries(st.tuples(st.sampled_from("ab"), st.integers(1, 14)), PRICES, min_size=16)
@@ -78,6 +80,15 @@ def test_arrivals_in_any_order_and_twice_give_the_facts_of_all_rows(spark, wareh
     assert building.repair_facts(warehouse.current_facts, raw).isEmpty()
 
 
+def test_stored_facts_take_one_shuffle_before_which_a_hot_day_has_collapsed(spark, rows):
+    repeats = numbered([quote("a", 5, float(number)) for number in range(500)], first=1000)
+    raw = raw_table(spark, random.Random(9).sample(rows + repeats * 2, len(rows) + 1000))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert contending_rows(raw).count() < len(rows) + 50
+        assert plan_of(facts.whole_unique_facts(raw)).count("Exchange ") == 1
+        assert_same(facts.whole_unique_facts(raw), facts.unique_facts(raw))
+
+
 def test_a_revision_rewrites_its_own_row_and_the_six_after_it(spark, warehouse):
     table = warehouse.current_facts
     building.absorb_arrivals(table, raw_table(spark, series("a", [1.0] * 20)))
