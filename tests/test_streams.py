@@ -14,6 +14,7 @@ from quotemill.learning.trees import TreeSettings
 from quotemill.marts.facts import unique_facts
 from quotemill.marts.staging import price_panel
 from quotemill.marts.views import feature_view_from_raw
+from quotemill.session import temporary_settings
 from quotemill.sources import incremental
 from quotemill.sources.landing import land_answers, stream_answers
 from quotemill.sources.schemas import INPUT_SCHEMAS, PRICE
@@ -34,7 +35,7 @@ from tests.builders import (
     trending,
     write_rows,
 )
-from tests.comparing import assert_rows, assert_same, files_of
+from tests.comparing import assert_rows, assert_same, files_of, plan_of
 from tests.stopping import stopped_at
 
 
@@ -203,6 +204,22 @@ def test_rows_are_scored_before_a_model_learns_from_them_and_a_revision_erases_n
     assert stored.prob_up == score(inputs, load_model(warehouse, stored.run_id)).first().prob_up
 
 
+def test_scoring_a_batch_shuffles_no_features(spark, warehouse, raw_feed, monkeypatch):
+    plans = []
+
+    def watched_score(rows, classifier):
+        plans.append(plan_of(rows))
+        return score(rows, classifier)
+
+    monkeypatch.setattr(retraining, "score", watched_score)
+    raw_feed.deliver(numbered(trending("a", 12)))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        retraining.retrain_and_score(warehouse, raw_feed.stream, settings=TreeSettings(1, 1, 0.3)).awaitTermination()
+    after_last_shuffle, _, before = plans[0].partition("Exchange ")
+    assert "rsi_7d" in after_last_shuffle and "rsi_7d" not in before
+    assert_rows(warehouse.live_scores.read().select("row_id"), [(12,)])
+
+
 def test_a_replay_scores_every_day_from_the_first_on_which_a_model_can_be_fitted(run_on):
     scores = run_on("stream_retrain_and_score", trending("a", 33), TreeSettings(4, 2, 0.3), 1)
     expected = [(day(number), day(9), True) for number in range(9, 34)]
