@@ -41,8 +41,10 @@ def hash_vectors(vectors: DataFrame, threshold: float) -> DataFrame:
     def projection(keys: pa.Array, values: pa.Array, norms: pa.Array) -> pa.Array:
         return as_lists(project(keys, values, norms))
 
-    sampled = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).select(projection(*inputs)).toArrow()
-    sample = sampled.column(0).combine_chunks().flatten().to_numpy().reshape(-1, N_PLANES)
+    # In one plan with the limit, every task would project and send a whole sample of its own.
+    drawn = F.broadcast(vectors.select("id").orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS))
+    sampled = vectors.join(drawn, "id", "left_semi").select(projection(*inputs), F.xxhash64("id").alias("draw"))
+    sample = sampled.toArrow().sort_by("draw").column(0).combine_chunks().flatten().to_numpy().reshape(-1, N_PLANES)
     centre, bits = sample.sum(axis=0) / max(len(sample), 1), _bucket_bits(sample, vectors.count(), threshold)
     n_bands = math.ceil(-math.log(MISS_RATE) / (1 - _chance_to_separate(threshold)) ** bits)
     chance = np.random.default_rng(0)

@@ -1,6 +1,6 @@
 """Finding one similar vector for each vector that has one, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import array_sum
@@ -9,6 +9,9 @@ from quotemill.operators.hyperplanes import hash_vectors, max_sketch_distance, s
 from quotemill.operators.joins import lookup, salted_join
 from quotemill.sources.scratch import materialize
 
+# A bucket of more vectors is a crowd. This decides how the work is done, and no result depends on it.
+MAX_PAIRED = 48
+
 
 def cosine_peers(vectors: DataFrame, threshold: float) -> DataFrame:
     """For rows (`id`, `vector` map<int, double>), one `peer` each and their `similarity` >= `threshold`.
@@ -19,15 +22,17 @@ def cosine_peers(vectors: DataFrame, threshold: float) -> DataFrame:
     """
     norm = F.sqrt(array_sum(F.transform(F.map_values("vector"), lambda value: value * value)))
     vectors = materialize(vectors.withColumn("norm", computed_once(norm)).where(F.col("norm") > 0))
-    members = materialize(_shared_buckets(vectors, threshold))
+    few, crowds = _shared_buckets(vectors, threshold)
+    close = _plausible(_all_pairs(few), threshold).groupBy("id", "peer", "distance")
+    close = materialize(close.agg(F.bool_or("leads").alias("leads")))
 
-    leaders = _plausible(members.select("id", "sketch", "leader.*"), threshold)
-    settled = materialize(_confirmed(_nearest(leaders), vectors, threshold))
+    leaders = _plausible(_with_leader(crowds), threshold).select("id", "peer", "distance")
+    settled = materialize(_confirmed(_nearest(leaders.union(close.where("leads").drop("leads"))), vectors, threshold))
 
-    unsettled = members.select("id", "sketch", "bucket").join(settled.select("id"), "id", "left_anti")
-    mates = members.select("bucket", F.col("id").alias("peer"), F.col("sketch").alias("peer_sketch"))
-    met = salted_join(unsettled, mates, "bucket")
-    candidates = materialize(_plausible(met, threshold).select("id", "peer", "distance").distinct())
+    unsettled = crowds.join(settled.select("id"), "id", "left_anti")
+    met = salted_join(unsettled, crowds.toDF("peer", "peer_sketch", "bucket"), "bucket")
+    close = close.drop("leads").join(settled.select("id"), "id", "left_anti")
+    candidates = materialize(_plausible(met, threshold).select(close.columns).union(close).distinct())
     settled = settled.unionByName(materialize(_confirmed(_nearest(candidates), vectors, threshold)))
 
     found = _confirmed(candidates.join(settled.select("id"), "id", "left_anti"), vectors, threshold)
@@ -35,15 +40,46 @@ def cosine_peers(vectors: DataFrame, threshold: float) -> DataFrame:
     return settled.unionByName(closest.select("id", "closest.*"))
 
 
-def _shared_buckets(vectors: DataFrame, threshold: float) -> DataFrame:
-    """A row for each vector and bucket that it shares with others, with a `leader` that the bucket drew."""
-    members = materialize(hash_vectors(vectors, threshold)).select("id", "sketch", F.explode("buckets").alias("bucket"))
-    as_peer = F.struct(F.col("id").alias("peer"), F.col("sketch").alias("peer_sketch"))
-    leaders = members.groupBy("bucket").agg(
-        F.min_by(as_peer, F.xxhash64("id", "bucket")).alias("leader"),
-        F.count("*").alias("size"),
+def _shared_buckets(vectors: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """A row (`id`, `sketch`, `bucket`) for each bucket that a vector shares with a few others, and with a crowd.
+
+    A vector has many buckets, so they are counted without the sketches, and a sketch is stored only once.
+    """
+    hashed = materialize(hash_vectors(vectors, threshold))
+    entries = hashed.select(F.xxhash64("id").alias("tag"), F.explode("buckets").alias("bucket"))
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    is_crowd = F.col("count") > MAX_PAIRED
+    shared = lookup(entries, sizes, ["bucket"]).repartition("tag").groupBy("tag").agg(
+        F.collect_list(F.when(~is_crowd, F.col("bucket"))).alias("few"),
+        F.collect_list(F.when(is_crowd, F.col("bucket"))).alias("crowds"),
     )
-    return lookup(members, leaders.where(F.col("size") > 1), ["bucket"])
+    # Should two ids have one tag, each still gets only its own buckets.
+    own = {kind: F.array_intersect(kind, "buckets") for kind in ("few", "crowds")}
+    members = materialize(hashed.join(shared, F.xxhash64("id") == F.col("tag")).withColumns(own).drop("buckets"))
+    return tuple(members.select("id", "sketch", F.explode(kind).alias("bucket")) for kind in own)
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """Each member with every `peer` of its small bucket, and whether that `leads` it. A member is shuffled once."""
+    grouped = members.repartition("bucket").groupBy("bucket")
+    buckets = grouped.agg(F.collect_list(_as_peer()).alias("mates"), F.min_by("id", _draw()).alias("leader"))
+    own = buckets.select("*", F.inline("mates").alias("id", "sketch"))
+    pairs = own.select("id", "sketch", "leader", F.inline("mates"))
+    return pairs.withColumn("leads", F.col("peer") == F.col("leader"))
+
+
+def _with_leader(members: DataFrame) -> DataFrame:
+    """Each member with the `peer` that its bucket drew as leader."""
+    leaders = members.groupBy("bucket").agg(F.min_by(_as_peer(), _draw()).alias("leader"))
+    return lookup(members, leaders, ["bucket"]).select("id", "sketch", "leader.*")
+
+
+def _as_peer() -> Column:
+    return F.struct(F.col("id").alias("peer"), F.col("sketch").alias("peer_sketch"))
+
+
+def _draw() -> Column:
+    return F.xxhash64("id", "bucket")
 
 
 def _nearest(pairs: DataFrame) -> DataFrame:

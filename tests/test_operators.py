@@ -179,6 +179,27 @@ def test_peers_are_found_right_above_the_threshold_and_among_many_copies(spark):
     assert per_kind[0] >= 194 and per_kind[1] == 0 and per_kind[2] == 200
 
 
+def test_only_crowded_buckets_are_joined_and_the_peers_are_the_same_either_way(spark, monkeypatch):
+    chance, joined = np.random.default_rng(7), []
+    vectors = chance.standard_normal((300, 60))
+    vectors[20:40] = vectors[:20] + 0.2 * chance.standard_normal((20, 60))
+    vectors[40:50] = vectors[50] + 0.3 * chance.standard_normal((10, 60))
+    records = [{"id": i, "vector": list(enumerate(vector))} for i, vector in enumerate(vectors)]
+    table = from_records(spark, records, "id int, vector map<int, double>")
+
+    def watched_join(rows, mates, key):
+        if key == "bucket":
+            joined.append(mates.count())
+        return joins.salted_join(rows, mates, key)
+
+    monkeypatch.setattr(similarity, "salted_join", watched_join)
+    found = cosine_peers(table, 0.9).toArrow()
+    assert joined == [0] and len(found) == 51
+    monkeypatch.setattr(similarity, "MAX_PAIRED", 2)
+    assert_same(cosine_peers(table, 0.9), found)
+    assert joined[1] > 0
+
+
 def test_a_common_factor_does_not_make_the_search_for_peers_quadratic(spark, monkeypatch):
     chance, met, compared = np.random.default_rng(6), Counter(), Counter()
     market = chance.standard_normal(120)
