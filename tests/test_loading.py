@@ -1,3 +1,6 @@
+from itertools import groupby
+
+import pyarrow.parquet as pq
 import pytest
 
 from quotemill.plans import loading
@@ -99,3 +102,11 @@ def test_ids_never_wrap_around(spark, warehouse):
 def test_a_raw_table_is_never_adopted_over_another(spark, warehouse, inputs):
     with pytest.raises(FileExistsError):
         loading.adopt_raw(warehouse, raw_table(spark, []))
+
+
+def test_adopted_rows_are_stored_with_each_coin_s_repeats_side_by_side(spark, warehouse):
+    rows = [quote(f"coin-{number % 20}", 1, float(number)) for number in range(100)]
+    loading.adopt_raw(warehouse, raw_table(spark, rows).coalesce(1))
+    (stored,) = map(pq.ParquetFile, files_of(warehouse.raw, day(1)))
+    assert [len(list(run)) for _, run in groupby(stored.read()["id"].to_pylist())] == [5] * 20
+    assert stored.metadata.row_group(0).column(0).compression == "ZSTD"
