@@ -9,6 +9,7 @@ it needs. That rest can still grow with the square of a crowd, if many members o
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.planning import computed_once
 from quotemill.llm.near_duplicates.signatures import Resemblance
 from quotemill.llm.near_duplicates.tiles import block_share, neighbourhoods
 from quotemill.llm.tables import store
@@ -26,7 +27,8 @@ def disperse(
     """For the members (`leader`, `node`, `reach`) of crowds: confirmed edges, and tiles that hold all other links."""
     labelled = store(_label_by_pivot(crowd, sets, resemblance), folder / "labelled")
     edges = labelled.where(F.col("label") != F.col("node")).select(F.col("label").alias("a"), F.col("node").alias("b"))
-    prefixes = store(_prefixes(labelled, resemblance), folder / "prefixes")
+    frequencies = store(_frequencies(labelled), folder / "frequencies")
+    prefixes = store(_prefixes(labelled, frequencies, resemblance), folder / "prefixes")
     smallest = prefixes.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
     feasible = lookup(prefixes, smallest, ["bucket"]).where(F.col("largest_partner") >= F.col("smallest"))
     # Left in one plan, the next join would reuse this one's partitioning, and a hot shingle could not be split.
@@ -39,6 +41,7 @@ def _label_by_pivot(crowd: DataFrame, sets: DataFrame, resemblance: Resemblance)
     """Each member's set, with its pivot as `label` if the two are linked and else itself. Equal labels are connected.
 
     The pivot is the member that lies in the fullest buckets, which among near copies is the least edited one.
+    `added` are the shingles of a member that its `pivot` lacks.
     """
     centrality = F.struct(F.sum("reach").over(Window.partitionBy("node")), "node").alias("centrality")
     best = crowd.select("leader", centrality).groupBy("leader").agg(F.max("centrality").alias("best"))
@@ -52,27 +55,59 @@ def _label_by_pivot(crowd: DataFrame, sets: DataFrame, resemblance: Resemblance)
     shared = size(F.array_intersect("shingles", "pivot_shingles"))
     linked = resemblance.links(shared, size("shingles"), size("pivot_shingles"))
     label = F.when(linked, F.col("pivot")).otherwise(F.col("node"))
-    return compared.select("node", label.alias("label"), size("shingles").alias("n_shingles"), "shingles")
+    added = F.array_except("shingles", "pivot_shingles").alias("added")
+    n_shingles = size("shingles").alias("n_shingles")
+    return compared.select("node", label.alias("label"), n_shingles, "shingles", "pivot", added)
 
 
-def _prefixes(labelled: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """As `bucket`, each shingle that can be the rarest one which its set shares with a linked set of another label.
+def _frequencies(labelled: DataFrame) -> DataFrame:
+    """Maps from shingle to frequency: for the `whole` set of each pivot, and for what each `node` adds to its pivot.
 
-    The two then share at most that shingle and the commoner ones, which also bounds the size of the other set.
+    So the shingles that a crowd shares are looked up once, not once per member. Those of a single label are left out.
     """
-    entries = labelled.select("node", "label", "n_shingles", F.explode("shingles").alias("bucket"))
+    entries = labelled.select("label", F.explode("shingles").alias("bucket"))
     shingles = entries.groupBy("bucket").agg(
         F.count("*").alias("frequency"), (F.min("label") < F.max("label")).alias("crosses_labels")
     )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "bucket")
-    ranked = lookup(entries, shingles.where("crosses_labels"), ["bucket"]).withColumn(
-        "most_shared", F.row_number().over(commonest_first).cast("long")
+    pivots = labelled.join(labelled.select(F.col("pivot").alias("node")).distinct(), "node", "left_semi")
+    parts = pivots.select("node", F.lit(True).alias("whole"), "shingles")
+    parts = parts.union(labelled.select("node", F.lit(False), "added"))
+    asked = parts.select("node", "whole", F.explode("shingles").alias("bucket"))
+    found = lookup(asked, shingles.where("crosses_labels"), ["bucket"]).groupBy("node", "whole")
+    return found.agg(F.map_from_entries(F.collect_list(F.struct("bucket", "frequency"))).alias("frequencies"))
+
+
+def _prefixes(labelled: DataFrame, frequencies: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """As `bucket`, each shingle that can be the rarest one which its set shares with a linked set of another label.
+
+    The two then share at most that shingle and the commoner ones, which also bounds the size of the other set.
+    """
+    of_added = frequencies.where(~F.col("whole")).drop("whole").toDF("node", "of_added")
+    of_pivot = frequencies.where("whole").drop("whole").toDF("pivot", "of_pivot")
+    sets = labelled.drop("added").join(of_added, "node", "left").join(of_pivot, "pivot", "left")
+    size, percent = F.col("n_shingles"), resemblance.percent
+
+    def rank(shingle: Column, held: Column, frequency: Column) -> Column:
+        entry = F.struct((-frequency).alias("rarity"), shingle.alias("bucket"))
+        return F.when(held.isNotNull() & frequency.isNotNull(), entry)
+
+    def largest_partner(most_shared: Column) -> Column:
+        return F.floor((100 + percent) * most_shared.cast("long") / percent) - size
+
+    nothing = F.create_map().cast("map<long, long>")
+    known = F.map_concat(F.coalesce("of_pivot", nothing), F.coalesce("of_added", nothing))
+    ranks = F.map_values(F.map_zip_with(F.map_from_arrays("shingles", "shingles"), known, rank))
+    ranked = sets.select("node", "label", size, computed_once(F.sort_array(F.array_compact(ranks))).alias("ranks"))
+    least_shared = F.ceil(percent * size / 100).cast("int")
+    rarest = F.posexplode(F.slice("ranks", least_shared, size.cast("int"))).alias("place", "rank")
+    return ranked.withColumn("partner_limit", largest_partner(F.size("ranks"))).select("*", rarest).select(
+        "node",
+        "label",
+        size,
+        "rank.bucket",
+        largest_partner(least_shared + F.col("place")).alias("largest_partner"),
+        "partner_limit",
     )
-    most_shared, size, percent = F.col("most_shared"), F.col("n_shingles"), resemblance.percent
-    largest_partner = F.floor((100 + percent) * most_shared / percent) - size
-    possible = ranked.where(resemblance.links(most_shared, size, most_shared))
-    through_any_shingle = F.max(largest_partner).over(Window.partitionBy("node")).alias("partner_limit")
-    return possible.select(*entries.columns, largest_partner.alias("largest_partner"), through_any_shingle)
 
 
 def _tiles_across_labels(members: DataFrame) -> DataFrame:
